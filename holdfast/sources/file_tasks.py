@@ -1,0 +1,212 @@
+"""What a task does with its share of the delivered files.
+
+Spark's CSV source cannot open ZIP archives, applies one column order to all files, and gives a
+file with quoted line breaks to a single task. So tasks open the files themselves and hand the
+bytes to Arrow's CSV reader. Fields come back as text; Spark types and checks them.
+"""
+
+from __future__ import annotations
+
+import codecs
+import csv
+import io
+import re
+import sys
+import uuid
+import zipfile
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import Any, BinaryIO
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+from pyarrow import fs
+from pyspark import cloudpickle
+
+# This module travels with its tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Bytes handled at a time, and so the longest record that can be read.
+_BLOCK_BYTES = 32 * 2**20
+
+_ARROW_SCHEMES = {"s3a": "s3"}
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+# Signs of a damaged, encrypted or non-UTF-8 archive. Storage errors are left to fail the task.
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
+
+Row = Mapping[str, Any]
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a fully qualified Hadoop path."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    service = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}"
+    if service not in _connections:
+        _connections[service] = fs.FileSystem.from_uri(service)
+    file_system, root = _connections[service]
+    return file_system, root + path
+
+
+def find_line_ends(blocks: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Per block of a file: its quotes, and its first line end after an even and an odd number."""
+    for block in _rows(blocks):
+        data = np.frombuffer(_read_range(block), np.uint8)
+        quotes, ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+        after_odd = np.searchsorted(quotes, ends) % 2 == 1
+        found = {
+            "quotes": len(quotes),
+            "even_end": next(iter(ends[~after_odd] + block["start"]), None),
+            "odd_end": next(iter(ends[after_odd] + block["start"]), None),
+        }
+        yield pa.RecordBatch.from_pylist([{**block, **found}], schema)
+
+
+def inflate(
+    archives: Iterable[pa.RecordBatch], schema: pa.Schema, folder: str
+) -> Iterator[pa.RecordBatch]:
+    """Unpack archives to plain files in `folder`. A bad archive is passed on as it is."""
+    for archive in _rows(archives):
+        target = f"{folder}/{uuid.uuid4().hex}.csv"
+        with _open(archive["source"]) as packed, create(target) as plain:
+            if _copy_only_file(packed, plain):
+                archive = {**archive, "source": target, "end": plain.tell(), "zipped": False}
+        yield pa.RecordBatch.from_pylist([archive], schema)
+
+
+def read_pieces(
+    pieces: Iterable[pa.RecordBatch], schema: pa.Schema, headings: Mapping[str, Mapping[str, str]]
+) -> Iterator[pa.RecordBatch]:
+    """The records of pieces of files. What cannot be read becomes a row with a `reason`."""
+    for piece in _rows(pieces):
+        for columns in _read_piece(piece, headings.get(piece["feed"])):
+            length = len(next(iter(columns.values())))
+            for name in ("file_key", "file_id", "feed"):
+                columns[name] = pa.repeat(pa.scalar(piece[name], schema.field(name).type), length)
+            absent = pa.nulls(length, pa.string())
+            yield pa.record_batch([columns.get(name, absent) for name in schema.names], schema)
+
+
+def create(uri: str) -> pa.NativeFile:
+    """Open a new file for writing, making its folder if need be."""
+    file_system, path = locate(uri)
+    file_system.create_dir(path.rpartition("/")[0])
+    return file_system.open_output_stream(path, compression=None)
+
+
+def _read_piece(piece: Row, headings: Mapping[str, str] | None) -> Iterator[dict[str, Any]]:
+    if headings is None:
+        yield {"reason": ["unknown_name"]}
+        return
+
+    if piece["zipped"]:
+        with _open(piece["source"]) as packed:
+            # A checksum or encoding error can show at the very end, so check before yielding.
+            entry = _copy_only_file(packed, pa.MockOutputStream())
+            if entry is None:
+                yield {"reason": ["bad_archive"]}
+                return
+            open_text = partial(zipfile.ZipFile(packed).open, entry)
+            yield from _read_csv(open_text, open_text(), entry.file_size, headings, True)
+    else:
+        # Like Spark's own readers, turn bytes that are not UTF-8 into replacement characters.
+        text = _read_range(piece).decode(errors="replace").encode()
+        open_text = partial(_open, piece["source"])
+        is_first = piece["start"] == 0
+        yield from _read_csv(open_text, pa.BufferReader(text), len(text), headings, is_first)
+
+
+def _read_csv(
+    open_file: Callable[[], BinaryIO],
+    body: BinaryIO,
+    size: int,
+    headings: Mapping[str, str],
+    starts_file: bool,
+) -> Iterator[dict[str, Any]]:
+    """Read `body`, a run of whole records, by the header at the top of its file."""
+    header = _header(open_file())
+    if not set(headings.values()) <= set(header):
+        if starts_file:
+            yield {"reason": ["missing_column"]}
+        return
+
+    places = {column: str(header.index(heading)) for column, heading in headings.items()}
+    misshapen: list[str] = []
+    header_rows = int(starts_file)
+    try:
+        for batch in _text_batches(body, size, len(header), list(places.values()), misshapen):
+            records = batch.slice(header_rows)
+            header_rows -= batch.num_rows - records.num_rows
+            yield {column: records[place] for column, place in places.items()}
+    except pa.ArrowInvalid as error:
+        yield {"reason": ["unreadable_remainder"], "record": [str(error)]}
+    if misshapen:
+        yield {"reason": ["field_count"] * len(misshapen), "record": misshapen}
+
+
+def _text_batches(
+    body: BinaryIO, size: int, width: int, wanted: Sequence[str], misshapen: list[str]
+) -> Iterable[pa.RecordBatch]:
+    """Fields as text, named by position. Records of another width go to `misshapen` instead."""
+
+    def set_aside(record: arrow_csv.InvalidRow) -> str:
+        misshapen.append(record.text)
+        return "skip"
+
+    return arrow_csv.open_csv(
+        body,
+        arrow_csv.ReadOptions(
+            column_names=[str(place) for place in range(width)],
+            block_size=min(size + 1, _BLOCK_BYTES),
+            use_threads=False,
+        ),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
+            include_columns=wanted, column_types=dict.fromkeys(wanted, pa.string())
+        ),
+    )
+
+
+def _header(file: BinaryIO) -> list[str]:
+    with io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="") as text:
+        try:
+            return next(filter(None, csv.reader(text)), [])
+        except csv.Error:
+            return []
+
+
+def _copy_only_file(packed: BinaryIO, sink: pa.NativeFile) -> zipfile.ZipInfo | None:
+    """Stream an archive's file to `sink`. None unless it holds exactly one sound UTF-8 file."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        archive = zipfile.ZipFile(packed)
+        entries = [entry for entry in archive.infolist() if not entry.is_dir()]
+        if len(entries) != 1:
+            return None
+        with archive.open(entries[0]) as content:
+            while block := content.read(_BLOCK_BYTES):
+                decoder.decode(block)
+                sink.write(block)
+        decoder.decode(b"", final=True)
+    except _BAD_ARCHIVE:
+        return None
+    return entries[0]
+
+
+def _open(uri: str) -> pa.NativeFile:
+    file_system, path = locate(uri)
+    return file_system.open_input_file(path)
+
+
+def _read_range(piece: Row) -> bytes:
+    with _open(piece["source"]) as file:
+        return file.read_at(piece["end"] - piece["start"], piece["start"])
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
+    for batch in batches:
+        yield from batch.to_pylist()
