@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spellings of a missing value in delivered files.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
-
 # A cast alone is too forgiving: it trims, and accepts partial dates, zones and the year 0.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _INTEGER = r"[+-]?\d+"
@@ -19,13 +18,20 @@ _SHAPES = {
 }
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(text: Column, missing_tokens: Sequence[str]) -> Column:
     """The text, or null if it is one of the spellings of a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(*missing_tokens), text)
+
 
+def parse_strictly(text: Column, data_type: str, pattern: str | None = None) -> Column:
+    """The value that the text spells exactly, or null if it spells none of that type.
 
-def parse_strictly(text: Column, data_type: str) -> Column:
-    """The value that the text spells exactly, or null if it spells none of that type."""
+    Dates are `yyyy-MM-dd` and times `yyyy-MM-dd HH:mm:ss`, unless `pattern` says otherwise.
+    """
     if data_type == "string":
         return text
-    return F.when(text.rlike(rf"\A{_SHAPES[data_type]}\z"), text.try_cast(data_type))
+    if pattern is None:
+        return F.when(text.rlike(rf"\A{_SHAPES[data_type]}\z"), text.try_cast(data_type))
+    # Of Spark's parsers that take a pattern, only this one neither raises nor applies a zone.
+    options = {"timestampNTZFormat": pattern, "sep": "\x1f"}
+    return F.from_csv(text, "value timestamp_ntz", options)["value"].cast(data_type)

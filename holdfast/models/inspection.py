@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.models.churn_model import ChurnModel
+from holdfast.models.examples import input_columns
 from holdfast.operators.frames import literal_rows
 
 
@@ -32,6 +34,34 @@ def coefficients(spark: SparkSession, model: ChurnModel) -> DataFrame:
     return literal_rows(spark, rows, schema)
 
 
+def risk_reasons(model: ChurnModel, features: DataFrame, count: int) -> DataFrame:
+    """Per member, the up to `count` inputs that raise their risk most under a logistic model.
+
+    `log_odds` is what the input's value adds, compared with the mean of the training members.
+    """
+    standardised = input_columns(model.inputs, model.scaling)
+    effects = [
+        F.struct(
+            (standardised[name] * weight).alias("log_odds"),
+            F.lit(name).alias("feature_name"),
+            F.col(name).cast("double").alias("value"),
+        )
+        for name, weight in zip(model.inputs, model.classifier.coefficients, strict=True)
+    ]
+    strongest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, count)
+    return (
+        features.select("member_id", F.posexplode(strongest).alias("place", "effect"))
+        .where(F.col("effect.log_odds") > 0)
+        .select(
+            "member_id",
+            (F.col("place") + 1).alias("reason_rank"),
+            "effect.feature_name",
+            "effect.value",
+            "effect.log_odds",
+        )
+    )
+
+
 def importances(spark: SparkSession, models: Sequence[ChurnModel]) -> DataFrame:
     """Per tree model and input: its share of the impurity that all splits remove, and its rank."""
     rows = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -42,9 +42,20 @@ def feature_table(members: DataFrame, logs: Logs, settings: FeatureSettings) ->
     Each log is aggregated by member before it is joined, and the joins reuse that partitioning.
     """
     summarise = {"web_visits": _web_totals, "app_usage": _app_totals, "claims": _claim_totals}
+    blocks = [summarise[name](log, settings) for name, log in logs.items()]
+    return features_from_totals(members, blocks, settings, logs)
+
+
+def features_from_totals(
+    members: DataFrame,
+    blocks: Iterable[DataFrame],
+    settings: FeatureSettings,
+    logs: Collection[str] = LOGS,
+) -> DataFrame:
+    """The feature table from frames of per-member totals that together cover `logs`."""
     joined = unique_members(members)
-    for name, log in logs.items():
-        joined = joined.join(summarise[name](log, settings), "member_id", "left")
+    for block in blocks:
+        joined = joined.join(block, "member_id", "left")
     features = feature_columns(settings, settings.as_of, logs)
     return joined.select("member_id", *named(features), "churn", "outreach")
 

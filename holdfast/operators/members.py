@@ -41,10 +41,11 @@ def with_rejection_reason(members: DataFrame) -> DataFrame:
     on to meet the others, so an id that fills much of the table never gathers in one task.
     """
     local = Window.partitionBy("member_id", "_slice")
+    is_delegate = F.row_number().over(local.orderBy(*members.columns)) == 1
     counted = members.withColumn("_slice", F.spark_partition_id()).select(
         *members.columns,
         F.count("*").over(local).alias("_local_rows"),
-        F.when(F.row_number().over(local.orderBy("churn")) > 1, F.col("_slice")).alias("_apart"),
+        F.when(~is_delegate, F.col("_slice")).alias("_apart"),
     )
     met = F.count("*").over(Window.partitionBy("member_id", "_apart"))
     reason = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from holdfast.functions.shaping import constant
-from holdfast.session import broadcast_if_small, materialize, session_options
+from holdfast.session import broadcast_if_small, materialize, session_options, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -40,7 +40,8 @@ def in_ranges(frame: DataFrame, order: Order) -> DataFrame:
 
     The cuts are drawn anew in each evaluation, so use the result in one branch of one plan only.
     """
-    return frame.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    ranged = frame.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    return _task_per_range(ranged)
 
 
 def number_rows(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
@@ -101,8 +102,9 @@ def running_totals(
             F.col(f"{amount}_total"),
             F.coalesce(local_next, after).alias(f"{amount}_next"),
         ]
-    spans = rows.groupBy(*span).agg(*span_sums).select(*span, *across_spans)
-    return rows.select("*", *within_span).join(spans, span).select(*frame.columns, *results)
+    spans = broadcast_if_small(rows.groupBy(*span).agg(*span_sums).select(*span, *across_spans))
+    local = _task_per_range(rows).select("*", *within_span)
+    return local.join(spans, span).select(*frame.columns, *results)
 
 
 def top_within(frame: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -123,6 +125,11 @@ def top_within(frame: DataFrame, by: Sequence[str], order: Order, count: int) ->
         return materialize(top)
 
 
+def _task_per_range(ranged: DataFrame) -> DataFrame:
+    """Prepare for windows over `RANGE`. Left to hash it, they would pile ranges on some tasks."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)
+
+
 def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """The rows with `RANGE` and a `_ROW` that counts up within it, stored so the cuts hold."""
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import is_recent, time_literal
 from holdfast.functions.shaping import named
 from holdfast.operators import totals
 from holdfast.operators.features import feature_columns
-from holdfast.operators.frames import stack
 from holdfast.operators.members import unique_members
+from holdfast.operators.ordering import so_far
 from holdfast.settings import FeatureSettings
 from holdfast.sources.tables import Logs
 
-_PERIOD = ["member_id", "known_from"]
+_DATE = "snapshot_date"
+_KEY = [_DATE, "member_id"]
 
 
 def feature_snapshots(
@@ -26,70 +27,49 @@ def feature_snapshots(
     """Features per `snapshot_date` and member who had signed up by then.
 
     A log row counts from its `load_date`, so late rows never change an earlier snapshot. Each row
-    is totalled once, under the first snapshot that knows it. Only these totals are repeated for
-    the later snapshots, so the work on the logs does not grow with the number of dates.
+    is totalled once, under the first snapshot that knows it, and a window of one row per date
+    carries each member's totals forward. More dates therefore mean no more work on the logs.
     """
     dates = sorted(set(dates))
-    known_from = F.coalesce(*(F.when(F.col("load_date") <= day, day) for day in dates))
-    known = {
-        name: log.where(F.col("load_date") <= dates[-1]).withColumn("known_from", known_from)
-        for name, log in logs.items()
-    }
-    per_period = stack(
-        totals.combine(
-            totals.visit_contributions(known["web_visits"], settings, "known_from"), by=_PERIOD
-        ),
-        _session_totals(known["app_usage"], dates, settings.recent_days),
-        _claim_totals(known["claims"], settings),
+    first_to_know = F.coalesce(*(F.when(F.col("load_date") <= day, day) for day in dates))
+    visits, events, claims = (
+        logs[name].where(F.col("load_date") <= dates[-1]).withColumn(_DATE, first_to_know)
+        for name in ("web_visits", "app_usage", "claims")
     )
-
-    day = F.col("snapshot_date")
-    each_date = F.explode(F.lit(dates))
-    carried_forward = (
-        per_period.withColumn("snapshot_date", each_date)
-        .where(day >= F.col("known_from"))
-        .withColumn("recent_sessions", F.when(day <= F.col("recent_to"), F.col("total_sessions")))
-        .drop("known_from", "recent_to")
+    codes = totals.coded_claims(claims).groupBy("member_id", "icd_code")
+    changes = totals.combine(
+        totals.visit_contributions(visits, settings, _DATE),
+        totals.session_contributions(events, F.col("ts").isNotNull(), _DATE),
+        _sessions_ageing_out(events, dates, settings.recent_days),
+        totals.claim_contributions(claims, settings, _DATE),
+        totals.new_code_contributions(codes.agg(F.min(_DATE).alias(_DATE)), _DATE),
+        by=_KEY,
     )
-    key = ["snapshot_date", "member_id"]
+
+    signed_up = F.col("signup_date").isNull() | (F.col("signup_date") <= F.col(_DATE))
+    calendar = unique_members(members).withColumn(_DATE, F.explode(F.lit(dates)))
+    up_to_date = so_far(["member_id"], [_DATE])
+    carried = {name: totals.merged(name).over(up_to_date) for name in changes.drop(*_KEY).columns}
     return (
-        unique_members(members)
-        .withColumn("snapshot_date", each_date)
-        .where(F.col("signup_date").isNull() | (F.col("signup_date") <= day))
-        .join(totals.combine(carried_forward, by=key), key, "left")
-        .select(*key, *named(feature_columns(settings, day)))
+        calendar.withColumn("signed_up", signed_up)
+        .join(changes, _KEY, "full")
+        .withColumns(carried)
+        .where("signed_up")
+        .select(*_KEY, *named(feature_columns(settings, F.col(_DATE))))
     )
 
 
-def _session_totals(events: DataFrame, dates: Sequence[date], days: int) -> DataFrame:
-    """App totals per member, period and `recent_to`, the last snapshot that finds them recent."""
-    dated = events.withColumn("recent_to", _last_recent_snapshot(events, dates, days))
-    recent = F.col("recent_to").isNotNull()
-    contributions = totals.session_contributions(dated, recent, "known_from", "recent_to")
-    return totals.combine(contributions, by=[*_PERIOD, "recent_to"])
-
-
-def _last_recent_snapshot(events: DataFrame, dates: Sequence[date], days: int) -> Column:
-    """Anchors only move forward, so an event that has aged out never becomes recent again."""
+def _sessions_ageing_out(events: DataFrame, dates: Sequence[date], days: int) -> DataFrame:
+    """Every timed session enters as recent. This takes it out where it is first known and old."""
     time = F.col("ts")
-    anchors = events.agg(
-        *(F.max(F.when(F.col("load_date") <= day, time)).cast("string") for day in dates)
-    ).first()
-    still_recent = [
-        F.when(is_recent(time, time_literal(anchor), days), day)
-        for day, anchor in zip(dates, anchors)
+    anchors = events.agg(*(F.max(F.when(F.col(_DATE) <= day, time)).cast("string") for day in dates))
+    too_old = [
+        F.when((F.col(_DATE) <= day) & ~is_recent(time, time_literal(anchor), days), day)
+        for day, anchor in zip(dates, anchors.first())
     ]
-    return F.coalesce(*reversed(still_recent))
-
-
-def _claim_totals(claims: DataFrame, settings: FeatureSettings) -> DataFrame:
-    first_known = (
-        totals.coded_claims(claims)
-        .groupBy("member_id", "icd_code")
-        .agg(F.min("known_from").alias("known_from"))
-    )
-    return totals.combine(
-        totals.claim_contributions(claims, settings, "known_from"),
-        totals.new_code_contributions(first_known, "known_from"),
-        by=_PERIOD,
+    return (
+        totals.identified(events)
+        .where(F.col("event_type").isNotNull())
+        .select("member_id", F.coalesce(*too_old).alias(_DATE), F.lit(-1).alias("recent_sessions"))
+        .dropna(subset=_DATE)
     )

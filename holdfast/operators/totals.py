@@ -38,11 +38,16 @@ def identified(log: DataFrame) -> DataFrame:
     return log.where(F.col("member_id").isNotNull())
 
 
+def merged(name: str) -> Column:
+    """The aggregate that merges the values of one total."""
+    return _EXTREMES.get(name, F.sum)(name)
+
+
 def combine(*parts: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:
     """Merge contributions or totals into one row per key."""
     rows = stack(*parts)
-    totals = [name for name in rows.columns if name not in by]
-    return rows.groupBy(*by).agg(*(_EXTREMES.get(name, F.sum)(name).alias(name) for name in totals))
+    totals = [merged(name).alias(name) for name in rows.columns if name not in by]
+    return rows.groupBy(*by).agg(*totals)
 
 
 def visit_contributions(visits: DataFrame, settings: FeatureSettings, *keep: str) -> DataFrame:

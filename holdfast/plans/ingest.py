@@ -10,13 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.sources.deliveries import (
-    FILE_REASONS,
-    PIECE_BYTES,
-    identify,
-    list_files,
-    read_records,
-)
+from holdfast.settings import FileSettings
+from holdfast.sources.deliveries import FILE_REASONS, identify, list_files, read_records
 from holdfast.sources.feeds import FEEDS
 from holdfast.sources.store import Change, Store
 
@@ -29,30 +24,39 @@ _TABLES = {
 }
 
 
-def ingest(spark: SparkSession, inbox: str, folder: str, piece_bytes: int = PIECE_BYTES) -> Store:
+def ingest(spark: SparkSession, inbox: str, folder: str, settings: FileSettings) -> Store:
     """Add the files under `inbox` that are not landed yet. A file is known by its path."""
     store = Store(spark, folder)
     with store.commit() as change:
-        land_new_files(change, list_files(spark, inbox), piece_bytes)
+        land_new_files(change, list_files(spark, inbox), settings)
     return store
 
 
-def land_new_files(change: Change, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> None:
+def land_new_files(change: Change, files: DataFrame, settings: FileSettings) -> None:
     """Append the content of those listed files that the audit does not hold."""
     if AUDIT in change.store:
         files = files.join(change.store.read(AUDIT), "path", "left_anti")
     files = identify(files)
-    written = change.distribute(_routed(read_records(files, piece_bytes)), _TABLES)
+    written = change.distribute(_routed(read_records(files, settings)), _TABLES)
     change.append_or_compact(AUDIT, _audit(files, written), lambda audit: audit.hint("rebalance"))
 
 
-def land_afresh(change: Change, files: DataFrame) -> None:
+def land_afresh(change: Change, files: DataFrame, settings: FileSettings) -> None:
     """Replace all landed tables with the content of the listed files."""
     files = identify(files)
-    written = change.distribute(_routed(read_records(files)), _TABLES, replace=True)
+    written = change.distribute(_routed(read_records(files, settings)), _TABLES, replace=True)
     change.replace(AUDIT, _audit(files, written))
 
 
+def rejection_summary(store: Store) -> DataFrame:
+    """Per feed and reason: how many files it touches and how many records it set aside."""
+    whole_file = F.col("reason").isin(*FILE_REASONS)
+    per_reason = store.read(REJECTED).groupBy("feed", "reason")
+    return per_reason.agg(
+        F.count_distinct("file_key").alias("files"), F.count_if(~whole_file).alias("records")
+    )
+
+
 def _routed(records: DataFrame) -> DataFrame:
     return records.withColumn("destination", F.nvl2("reason", F.lit(REJECTED), "feed"))
 

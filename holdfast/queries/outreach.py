@@ -57,6 +57,13 @@ def priority_condition_outreach(spark: SparkSession, tables: str) -> DataFrame:
     return risk.riskiest(patients, CALL_LIST_SIZE, by).select(*by, "rank", "member_id", "score")
 
 
+def precision_at_n(spark: SparkSession, tables: str) -> DataFrame:
+    """Churn among the riskiest 50, 100, ... of each side, to see if a list holds up on new members."""
+    step, limit = SETTINGS.outreach.size_step, SETTINGS.outreach.size_limit
+    scores = inputs.split_scores(spark, tables)
+    return risk.precision_by_size(scores, range(step, limit, step), ["model_name", "split"])
+
+
 def profit_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Expected profit of contacting each model's riskiest 50, 100, ... training members."""
     lists = sizing.candidate_lists(inputs.split_scores(spark, tables), SETTINGS.outreach)

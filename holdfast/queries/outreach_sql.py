@@ -89,6 +89,15 @@ FROM scores JOIN (SELECT DISTINCT member_id, condition_name FROM priority_claims
 QUALIFY rank <= 200
 """
 
+PRECISION_AT_N_SQL = f"""
+WITH {SCORES}
+SELECT model_name, split, count(*) OVER from_top AS list_size,
+       (sum(churn) OVER from_top)::BIGINT AS churners, avg(churn) OVER from_top AS "precision"
+FROM scores
+WINDOW from_top AS (PARTITION BY model_name, split ORDER BY score DESC, member_id)
+QUALIFY list_size % 50 = 0 AND list_size < 1500
+"""
+
 PROFIT_CURVE_SQL = f"""
 WITH {SCORES}, {_SIZING}
 SELECT model_name, n AS outreach_size, churners, 10 * n AS cost, 300 * churners AS revenue,

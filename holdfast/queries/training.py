@@ -12,6 +12,8 @@ from holdfast.models import inspection, validation
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.examples import Examples
 from holdfast.models.fitting import fit
+from holdfast.operators.campaign import plan_campaign
+from holdfast.operators.selection import rank_models
 from holdfast.operators.totals import columns_by_log
 from holdfast.plans import modelling
 from holdfast.plans.analysis import MODEL_COMPARISON, Analysis, analyse_tables
@@ -23,6 +25,7 @@ from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 from holdfast.sources.store import Store
 
 BACKTEST_STEP_PERCENT = 20
+REASONS_PER_MEMBER = 3
 
 
 def logistic_regression_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,6 +54,23 @@ def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     return inspection.coefficients(spark, model)
 
 
+def member_risk_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """The three inputs that raise each member's risk most, to give a caller something to go on."""
+    features = materialize(inputs.features(spark, tables))
+    examples = Examples(features, SETTINGS.training.test_fraction)
+    model = fit(Logistic(), examples.train, SETTINGS.training.seed)
+    return inspection.risk_reasons(model, features, REASONS_PER_MEMBER)
+
+
+def logistic_outreach_list(spark: SparkSession, tables: str) -> DataFrame:
+    """The members to contact, straight from the logs: fit, tune the threshold and size the list."""
+    examples = inputs.examples(spark, tables)
+    model = fit(Logistic(), examples.train, SETTINGS.training.seed)
+    scores = materialize(model.score(examples.rows).drop(*examples.inputs))
+    ranking = rank_models(scores, SETTINGS.evaluation)
+    return plan_campaign(scores, ranking, SETTINGS.outreach).outreach_list()
+
+
 def tree_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """The inputs ranked by how much the forest and the boosted trees rely on them."""
     training, seed = inputs.examples(spark, tables).train, SETTINGS.training.seed

@@ -21,7 +21,7 @@ def get_session(name: str = "holdfast") -> SparkSession:
     return (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from datetime import date
 from typing import Any, ClassVar
 
@@ -19,6 +19,9 @@ CATEGORIES = {
 # Priority conditions and their ICD-10 codes.
 CONDITIONS = {"diabetes": "E11.9", "hypertension": "I10", "dietary_counseling": "Z71.3"}
 
+# Spellings of a missing value in delivered files.
+MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
+
 METRICS = ("precision", "recall", "f1", "balanced_accuracy")
 
 
@@ -27,6 +30,23 @@ def _require(condition: bool, message: str) -> None:
         raise ValueError(message)
 
 
+@dataclass(frozen=True)
+class FileSettings:
+    """How delivered files are read.
+
+    The two patterns are Spark datetime patterns, for files that do not write `yyyy-MM-dd` and
+    `yyyy-MM-dd HH:mm:ss`. A file larger than `piece_bytes` is shared between several tasks.
+    """
+
+    missing_tokens: Sequence[str] = MISSING_TOKENS
+    date_pattern: str | None = None
+    time_pattern: str | None = None
+    piece_bytes: int = 128 * 2**20
+
+    def __post_init__(self) -> None:
+        _require(self.piece_bytes > 0, "piece_bytes must be positive")
+
+
 @dataclass(frozen=True)
 class FeatureSettings:
     """How activity becomes features.
@@ -160,6 +180,7 @@ class OutreachSettings:
 class Settings:
     """The settings of a whole analysis."""
 
+    files: FileSettings = FileSettings()
     features: FeatureSettings = field(default_factory=FeatureSettings)
     training: TrainingSettings = TrainingSettings()
     evaluation: EvaluationSettings = EvaluationSettings()
@@ -168,7 +189,7 @@ class Settings:
     @classmethod
     def from_dict(cls, sections: Mapping[str, Mapping[str, Any]]) -> Settings:
         """Build settings from parsed JSON. Whatever is left out keeps its default."""
-        unknown = sections.keys() - {"features", "training", "evaluation", "outreach"}
+        unknown = sections.keys() - {section.name for section in fields(cls)}
         _require(not unknown, f"unknown settings sections: {', '.join(sorted(unknown))}")
 
         features = dict(sections.get("features", {}))
@@ -182,6 +203,7 @@ class Settings:
             training["learners"] = tuple(FAMILIES[key](**values) for key, values in chosen.items())
 
         return cls(
+            FileSettings(**sections.get("files", {})),
             FeatureSettings(**features),
             TrainingSettings(**training),
             EvaluationSettings(**sections.get("evaluation", {})),

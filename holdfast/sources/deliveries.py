@@ -20,17 +20,19 @@ from pyspark.sql.types import StructType
 from holdfast.functions.parsing import null_if_missing, parse_strictly
 from holdfast.functions.shaping import named
 from holdfast.session import materialize, new_work_folder
+from holdfast.settings import FileSettings
 from holdfast.sources import file_tasks
 from holdfast.sources.feeds import COLUMN_TYPES, FEEDS
 from holdfast.sources.folders import Folder
 from holdfast.sources.tables import KEEP_OLD_FILES
 
-# Files beyond this size are cut into pieces of about this size.
-PIECE_BYTES = 128 * 2**20
-
 # The reasons for which a whole file is rejected.
 FILE_REASONS = ("unknown_name", "bad_archive", "missing_column")
 
+# These size the tasks so that each writes Parquet files of a useful size.
+_PIECES_PER_TASK = 8
+_USUAL_COMPRESSION = 5
+
 _NAME = r"(?s)/(?:(-?\d+)_)?([^/]*)\z"
 _FILE = "file_key bigint, file_id bigint, feed string"
 _PIECE = f"{_FILE}, zipped boolean, source string, start bigint, end bigint"
@@ -82,13 +84,13 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_records(files: DataFrame, settings: FileSettings) -> DataFrame:
     """One row per record of identified files, with the columns of all feeds.
 
     An accepted record has a null `reason`. A rejected one has a reason and its text in `record`.
     A rejected file gives a single row, with one of `FILE_REASONS`.
     """
-    whole = files.select(
+    pieces = files.select(
         "file_key",
         "file_id",
         "feed",
@@ -97,19 +99,35 @@ def read_records(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         F.lit(0).cast("long").alias("start"),
         F.when(F.col("feed").isNotNull(), F.col("length")).otherwise(0).alias("end"),
     )
-    total, largest = whole.agg(F.sum("end"), F.max("end")).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (total or 0) // piece_bytes)
-    pieces = _cut_large_files(whole, piece_bytes, tasks) if (largest or 0) > piece_bytes else whole
+    zipped, large = F.col("zipped"), F.col("end") > settings.piece_bytes
+    text_bytes = F.sum(F.col("end") * F.when(zipped, _USUAL_COMPRESSION).otherwise(1))
+    sizes = pieces.agg(text_bytes, F.count_if(large), F.count_if(large & zipped))
+    total, large_files, large_archives = sizes.first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (total or 0) // (settings.piece_bytes * _PIECES_PER_TASK))
+
+    if large_archives:
+        unpacked = _unpack(pieces.where(large & zipped), large_archives)
+        pieces = pieces.where(~(large & zipped)).unionByName(unpacked)
+    if large_files:
+        cut = _cut_between_records(pieces.where(large & ~zipped), settings.piece_bytes, tasks)
+        pieces = pieces.where(~(large & ~zipped)).unionByName(cut)
 
     read = partial(file_tasks.read_pieces, headings={f.table: f.headings for f in FEEDS})
-    return _typed(_in_tasks(pieces, tasks, read, _TEXT_RECORD))
+    return _typed(_in_tasks(pieces, tasks, read, _TEXT_RECORD), settings)
 
 
-def _typed(texts: DataFrame) -> DataFrame:
-    present = texts.withColumns({name: null_if_missing(F.col(name)) for name in COLUMN_TYPES})
+def _typed(texts: DataFrame, settings: FileSettings) -> DataFrame:
+    present = texts.withColumns(
+        {name: null_if_missing(F.col(name), settings.missing_tokens) for name in COLUMN_TYPES}
+    )
+    patterns = {"date": settings.date_pattern, "timestamp_ntz": settings.time_pattern}
     values = {name: F.col(f"{name}_value") for name in COLUMN_TYPES}
     parsed = present.withColumns(
-        {f"{name}_value": parse_strictly(F.col(name), kind) for name, kind in COLUMN_TYPES.items()}
+        {
+            f"{name}_value": parse_strictly(F.col(name), kind, patterns.get(kind))
+            for name, kind in COLUMN_TYPES.items()
+        }
     )
     bad_value = F.coalesce(
         *(
@@ -129,17 +147,12 @@ def _typed(texts: DataFrame) -> DataFrame:
     )
 
 
-def _cut_large_files(whole: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """A compressed stream can only be read from its start, so large archives are unpacked first."""
-    spark = whole.sparkSession
-    large = F.col("end") > piece_bytes
-    large_archive, large_text = large & F.col("zipped"), large & ~F.col("zipped")
+def _unpack(archives: DataFrame, count: int) -> DataFrame:
+    """Swap archives for plain copies in the shared folder: compressed text cannot be cut."""
+    spark = archives.sparkSession
     folder = Folder(spark, new_work_folder(spark, "unpacked")).uri
     inflate = partial(file_tasks.inflate, folder=folder)
-    unpacked = _in_tasks(whole.where(large_archive), tasks, inflate, _PIECE)
-    files = materialize(whole.where(~large_archive).unionByName(unpacked))
-    cut = _cut_between_records(files.where(large_text), piece_bytes, tasks)
-    return files.where(~large_text).unionByName(cut)
+    return materialize(_in_tasks(archives, count, inflate, _PIECE))
 
 
 def _cut_between_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:

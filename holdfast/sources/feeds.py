@@ -31,6 +31,11 @@ class Feed:
     file_name: str
     columns: tuple[str, ...]
 
+    @property
+    def schema(self) -> str:
+        """The columns of the landed table."""
+        return ", ".join(["file_id bigint", *(f"{c} {COLUMN_TYPES[c]}" for c in self.columns)])
+
     @property
     def headings(self) -> dict[str, str]:
         """The name that a file's header must use for each column."""

@@ -14,9 +14,7 @@ import re
 import sys
 import uuid
 import zipfile
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, BinaryIO
 
 import numpy as np
@@ -34,8 +32,8 @@ _BLOCK_BYTES = 32 * 2**20
 _ARROW_SCHEMES = {"s3a": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
-# Signs of a damaged, encrypted or non-UTF-8 archive. Storage errors are left to fail the task.
-_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
+# The one kind of damage that Python reports as an operating system error.
+_DAMAGED_BZIP2 = "Invalid data stream"
 
 Row = Mapping[str, Any]
 
@@ -103,98 +101,93 @@ def _read_piece(piece: Row, headings: Mapping[str, str] | None) -> Iterator[dict
         yield {"reason": ["unknown_name"]}
         return
 
-    if piece["zipped"]:
-        with _open(piece["source"]) as packed:
+    with _open(piece["source"]) as file:
+        text, end = file, piece["end"]
+        if piece["zipped"]:
             # A checksum or encoding error can show at the very end, so check before yielding.
-            entry = _copy_only_file(packed, pa.MockOutputStream())
+            entry = _copy_only_file(file, pa.MockOutputStream())
             if entry is None:
                 yield {"reason": ["bad_archive"]}
                 return
-            open_text = partial(zipfile.ZipFile(packed).open, entry)
-            yield from _read_csv(open_text, open_text(), entry.file_size, headings, True)
-    else:
-        # Like Spark's own readers, turn bytes that are not UTF-8 into replacement characters.
-        text = _read_range(piece).decode(errors="replace").encode()
-        open_text = partial(_open, piece["source"])
-        is_first = piece["start"] == 0
-        yield from _read_csv(open_text, pa.BufferReader(text), len(text), headings, is_first)
-
-
-def _read_csv(
-    open_file: Callable[[], BinaryIO],
-    body: BinaryIO,
-    size: int,
-    headings: Mapping[str, str],
-    starts_file: bool,
-) -> Iterator[dict[str, Any]]:
-    """Read `body`, a run of whole records, by the header at the top of its file."""
-    header = _header(open_file())
-    if not set(headings.values()) <= set(header):
-        if starts_file:
-            yield {"reason": ["missing_column"]}
-        return
+            text, end = zipfile.ZipFile(file).open(entry), entry.file_size
+
+        header, header_end = _header(text)
+        if not set(headings.values()) <= set(header):
+            if piece["start"] == 0:
+                yield {"reason": ["missing_column"]}
+            return
+
+        start = max(piece["start"], header_end)
+        if start < end:
+            text.seek(start)
+            if not piece["zipped"]:
+                # Like Spark's own readers, replace bytes that are not UTF-8.
+                text = pa.BufferReader(text.read(end - start).decode(errors="replace").encode())
+            places = {column: str(header.index(heading)) for column, heading in headings.items()}
+            yield from _records(text, len(header), places)
+
+
+def _header(file: BinaryIO) -> tuple[list[str], int]:
+    """The fields of the first line that is not empty, and the offset of that line's end."""
+    text = io.TextIOWrapper(file, encoding="utf-8", errors="surrogateescape", newline="")
+    consumed: list[str] = []
+
+    def lines() -> Iterator[str]:
+        while line := text.readline(_BLOCK_BYTES):
+            consumed.append(line)
+            yield line.removeprefix("\N{BYTE ORDER MARK}")
 
-    places = {column: str(header.index(heading)) for column, heading in headings.items()}
-    misshapen: list[str] = []
-    header_rows = int(starts_file)
     try:
-        for batch in _text_batches(body, size, len(header), list(places.values()), misshapen):
-            records = batch.slice(header_rows)
-            header_rows -= batch.num_rows - records.num_rows
-            yield {column: records[place] for column, place in places.items()}
-    except pa.ArrowInvalid as error:
-        yield {"reason": ["unreadable_remainder"], "record": [str(error)]}
-    if misshapen:
-        yield {"reason": ["field_count"] * len(misshapen), "record": misshapen}
+        fields = next(filter(None, csv.reader(lines())), [])
+    except csv.Error:
+        fields = []
+    text.detach()
+    return fields, len("".join(consumed).rstrip("\r\n").encode(errors="surrogateescape"))
 
 
-def _text_batches(
-    body: BinaryIO, size: int, width: int, wanted: Sequence[str], misshapen: list[str]
-) -> Iterable[pa.RecordBatch]:
-    """Fields as text, named by position. Records of another width go to `misshapen` instead."""
+def _records(text: BinaryIO, width: int, places: Mapping[str, str]) -> Iterator[dict[str, Any]]:
+    """The fields at `places` of each record, then the records that do not have `width` fields."""
+    misshapen: list[str] = []
 
     def set_aside(record: arrow_csv.InvalidRow) -> str:
         misshapen.append(record.text)
         return "skip"
 
-    return arrow_csv.open_csv(
-        body,
-        arrow_csv.ReadOptions(
-            column_names=[str(place) for place in range(width)],
-            block_size=min(size + 1, _BLOCK_BYTES),
-            use_threads=False,
-        ),
-        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-        arrow_csv.ConvertOptions(
-            include_columns=wanted, column_types=dict.fromkeys(wanted, pa.string())
-        ),
-    )
-
-
-def _header(file: BinaryIO) -> list[str]:
-    with io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="") as text:
-        try:
-            return next(filter(None, csv.reader(text)), [])
-        except csv.Error:
-            return []
+    names = [str(place) for place in range(width)]
+    wanted = dict.fromkeys(places.values(), pa.string())
+    try:
+        for batch in arrow_csv.open_csv(
+            text,
+            arrow_csv.ReadOptions(column_names=names, block_size=_BLOCK_BYTES, use_threads=False),
+            arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            arrow_csv.ConvertOptions(include_columns=list(wanted), column_types=wanted),
+        ):
+            yield {column: batch[place] for column, place in places.items()}
+    except pa.ArrowInvalid as error:
+        yield {"reason": ["unreadable_remainder"], "record": [str(error)]}
+    if misshapen:
+        yield {"reason": ["field_count"] * len(misshapen), "record": misshapen}
 
 
 def _copy_only_file(packed: BinaryIO, sink: pa.NativeFile) -> zipfile.ZipInfo | None:
-    """Stream an archive's file to `sink`. None unless it holds exactly one sound UTF-8 file."""
+    """Stream an archive's file to `sink`. None unless it holds exactly one sound UTF-8 file.
+
+    Damage shows as errors of many kinds. Only those of storage may fail the task, to be retried.
+    """
     decoder = codecs.getincrementaldecoder("utf-8")()
     try:
         archive = zipfile.ZipFile(packed)
-        entries = [entry for entry in archive.infolist() if not entry.is_dir()]
-        if len(entries) != 1:
-            return None
-        with archive.open(entries[0]) as content:
+        (entry,) = (entry for entry in archive.infolist() if not entry.is_dir())
+        with archive.open(entry) as content:
             while block := content.read(_BLOCK_BYTES):
                 decoder.decode(block)
                 sink.write(block)
         decoder.decode(b"", final=True)
-    except _BAD_ARCHIVE:
+    except Exception as error:
+        if isinstance(error, OSError) and str(error) != _DAMAGED_BZIP2:
+            raise
         return None
-    return entries[0]
+    return entry
 
 
 def _open(uri: str) -> pa.NativeFile:

@@ -106,6 +106,10 @@ class Change:
         if self.notes.setdefault(note, value) != value:
             raise ValueError(f"{self.store.folder.uri} was built with {note} {self.notes[note]}")
 
+    def declare(self, name: str, schema: str) -> None:
+        """Let a table exist, empty, before anything is written to it."""
+        self.tables.setdefault(name, {"schema": schema, "parts": []})
+
     def replace(self, name: str, frame: DataFrame) -> DataFrame:
         """Make the frame the whole table. Returns the rows as written."""
         self.tables.pop(name, None)
@@ -175,5 +179,5 @@ class Change:
         return [f"{base}/{child}" for child in found if child.startswith(f"{column}=")]
 
     def _add_parts(self, name: str, parts: Sequence[str], frame: DataFrame) -> None:
-        table = self.tables.setdefault(name, {"schema": frame.schema.toNullable().toDDL()})
-        table["parts"] = [*table.get("parts", []), *parts]
+        self.declare(name, frame.schema.toNullable().toDDL())
+        self.tables[name]["parts"] += parts

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.plans.ingest import land_new_files
+from holdfast.settings import FileSettings
 from holdfast.sources.deliveries import stream_files
+from holdfast.sources.feeds import FEEDS
 from holdfast.sources.store import Store
 from holdfast.streaming.sink import start_stream
 
 
 def keep_landing(
-    spark: SparkSession, inbox: str, folder: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    settings: FileSettings,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append each new archive or CSV file to the same tables as the batch ingest, exactly once.
 
     A file must appear whole: upload it under a name that starts with a dot, then rename it.
     """
-    return start_stream(stream_files(spark, inbox), Store(spark, folder), land_new_files, interval)
+    store = Store(spark, folder)
+    with store.commit() as change:
+        for feed in FEEDS:
+            change.declare(feed.table, feed.schema)
+    land = partial(land_new_files, settings=settings)
+    return start_stream(stream_files(spark, inbox), store, land, interval)
