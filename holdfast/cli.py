@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from holdfast.plans.analysis import MODEL_COMPARISON, analyse_files, analyse_tables
 from holdfast.plans.features import FEATURES, build_features, build_features_from_files
@@ -25,7 +25,7 @@ from holdfast.sources.store import Store
 from holdfast.sources.tables import read_logs, read_table
 from holdfast.streaming.landing import keep_landing
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES = {
     name: function
     for module in (members, activity, features, training, evaluation, outreach)
     for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -101,6 +101,8 @@ def _show(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     store = Store(spark, options.folder)
     if options.table:
         store.read(options.table).show(truncate=False)
+    elif options.superseded:
+        print(*store.superseded(), sep="\n")
     else:
         _list_tables(store)
 
@@ -124,7 +126,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *needs: str) -> argparse.ArgumentParser:
         """Each need names a folder, or alternatives such as `files|tables`."""
-        sub = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        sub = commands.add_parser(run.__name__.strip("_"), help=purpose, description=purpose)
         sub.set_defaults(run=run)
         for need in needs:
             alternatives = sub.add_mutually_exclusive_group(required=True)
@@ -145,4 +148,5 @@ def _parser() -> argparse.ArgumentParser:
     show = command(_show)
     show.add_argument("folder")
     show.add_argument("table", nargs="?")
+    show.add_argument("--superseded", action="store_true", help="list the folders no table uses")
     return parser

@@ -22,6 +22,9 @@ NON_INPUTS = ("member_id", "churn", "outreach", "signup_month", "signup_year")
 _FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 500_000
 
+# A deviation this small beside the mean is the floating-point error of summing equal values.
+_NOISE = 1e-12
+
 # Per input: the mean to subtract and the divisor. Both are None without training members.
 Scaling = Mapping[str, Sequence[float | None]]
 
@@ -71,13 +74,17 @@ class TrainingSet:
     @classmethod
     def measure(cls, rows: DataFrame, inputs: Sequence[str]) -> TrainingSet:
         """The divisor is the population deviation, or 1 for an input that never varies."""
-        moments = [
-            F.array(F.avg(x), F.when(F.min(x) == F.max(x), 1.0).otherwise(F.stddev_pop(x)))
-            for x in input_columns(inputs).values()
-        ]
-        sizes = [F.count("*"), F.count_if(F.col("churn") == 1)]
-        members, churners, *scaling = rows.agg(*sizes, *moments).first()
-        return cls(rows, inputs, members, churners, dict(zip(inputs, scaling)))
+        members, churners, means, deviations = rows.agg(
+            F.count("*"),
+            F.count_if(F.col("churn") == 1),
+            F.array(*map(F.avg, inputs)),
+            F.array(*map(F.stddev_pop, inputs)),
+        ).first()
+        scaling = {
+            name: [mean, 1.0 if members and deviation <= abs(mean) * _NOISE else deviation]
+            for name, mean, deviation in zip(inputs, means, deviations)
+        }
+        return cls(rows, inputs, members, churners, scaling)
 
     @property
     def has_both_classes(self) -> bool:

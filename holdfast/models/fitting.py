@@ -58,7 +58,8 @@ def _logistic(learner: Logistic, training: TrainingSet, inputs: list[Column]) ->
 
     MLlib's Newton solver rescales `regParam` in every pass, so the penalty is given as data
     instead (Greenland's data augmentation prior): for each weight w, one heavy row that is half a
-    churner and has a tiny value in that input alone. Its loss is penalty * w**2 / 2 plus a constant.
+    churner and has a tiny value in that input alone. Up to a constant, that row's loss is
+    penalty * w**2 / 2.
     """
     one = F.lit(1.0)
     members = _labelled_vectors(training.rows, [*inputs, one]).withColumn("weight", one)

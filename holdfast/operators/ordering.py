@@ -24,8 +24,8 @@ Order = Sequence[Column | str]
 RANGE = "_range"
 _ROW = "_row"
 
-# The longest list that each task can afford to keep per group while it scans.
-LONGEST_PRUNED_LIST = 10_000
+# The most rows that one task may be given to merge the top rows of all other tasks.
+MAX_MERGED_ROWS = 5_000_000
 _PRUNING_OPTION = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -111,14 +111,14 @@ def top_within(frame: DataFrame, by: Sequence[str], order: Order, count: int) ->
     """The first `count` rows of each group, with their `rank`.
 
     Each task passes on only its own first `count` rows per group, so no group is shuffled whole.
-    Lists too long for that come from the full ranking.
+    Where even those would be too many for one task, the rows come from the full ranking.
     """
-    if count > LONGEST_PRUNED_LIST:
+    spark = frame.sparkSession
+    if count * shuffle_partitions(spark) > MAX_MERGED_ROWS:
         return rank_within(frame, by, order).where(F.col("rank") <= count).drop("group_size")
 
     numbered = frame.withColumn("rank", F.row_number().over(so_far(by, order)))
     top = numbered.where(F.col("rank") <= count).withColumn("rank", F.col("rank").cast("long"))
-    spark = frame.sparkSession
     if count <= int(spark.conf.get(_PRUNING_OPTION)):
         return top
     with session_options(spark, {_PRUNING_OPTION: count}):

@@ -27,7 +27,7 @@ def riskiest(scores: DataFrame, count: int, by: Sequence[str] = MODEL) -> DataFr
 
 
 def precision_by_size(scores: DataFrame, sizes: range, by: Sequence[str] = MODEL) -> DataFrame:
-    """The churners and churn rate among each group's riskiest members, for each size it can fill."""
+    """Churners and churn rate among each group's riskiest members, for each size it can fill."""
     size = F.col("rank")
     return (
         riskiest(scores, sizes[-1], by)

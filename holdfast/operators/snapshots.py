@@ -62,14 +62,10 @@ def feature_snapshots(
 def _sessions_ageing_out(events: DataFrame, dates: Sequence[date], days: int) -> DataFrame:
     """Every timed session enters as recent. This takes it out where it is first known and old."""
     time = F.col("ts")
-    anchors = events.agg(*(F.max(F.when(F.col(_DATE) <= day, time)).cast("string") for day in dates))
+    latest_known = [F.max(F.when(F.col(_DATE) <= day, time)).cast("string") for day in dates]
     too_old = [
         F.when((F.col(_DATE) <= day) & ~is_recent(time, time_literal(anchor), days), day)
-        for day, anchor in zip(dates, anchors.first())
+        for day, anchor in zip(dates, events.agg(*latest_known).first())
     ]
-    return (
-        totals.identified(events)
-        .where(F.col("event_type").isNotNull())
-        .select("member_id", F.coalesce(*too_old).alias(_DATE), F.lit(-1).alias("recent_sessions"))
-        .dropna(subset=_DATE)
-    )
+    leaving = totals.sessions(events).withColumn(_DATE, F.coalesce(*too_old)).dropna(subset=_DATE)
+    return totals.aged_out_contributions(leaving, _DATE)

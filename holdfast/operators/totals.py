@@ -77,6 +77,16 @@ def session_contributions(events: DataFrame, recent: Column, *keep: str) -> Data
     )
 
 
+def sessions(events: DataFrame) -> DataFrame:
+    """The app events that name both a member and a type."""
+    return identified(events).where(F.col("event_type").isNotNull())
+
+
+def aged_out_contributions(once_recent: DataFrame, *keep: str) -> DataFrame:
+    """What each session takes back when it leaves the recent window."""
+    return once_recent.select("member_id", *keep, F.lit(-1).alias("recent_sessions"))
+
+
 def no_sessions() -> dict[str, Column]:
     """The app totals of a member without any event."""
     zero, never = F.lit(0).cast("long"), time_literal(None)

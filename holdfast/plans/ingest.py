@@ -36,16 +36,13 @@ def land_new_files(change: Change, files: DataFrame, settings: FileSettings) ->
     """Append the content of those listed files that the audit does not hold."""
     if AUDIT in change.store:
         files = files.join(change.store.read(AUDIT), "path", "left_anti")
-    files = identify(files)
-    written = change.distribute(_routed(read_records(files, settings)), _TABLES)
-    change.append_or_compact(AUDIT, _audit(files, written), lambda audit: audit.hint("rebalance"))
+    audit = _land(change, identify(files), settings, replace=False)
+    change.append_or_compact(AUDIT, audit, lambda rows: rows.hint("rebalance"))
 
 
 def land_afresh(change: Change, files: DataFrame, settings: FileSettings) -> None:
     """Replace all landed tables with the content of the listed files."""
-    files = identify(files)
-    written = change.distribute(_routed(read_records(files, settings)), _TABLES, replace=True)
-    change.replace(AUDIT, _audit(files, written))
+    change.replace(AUDIT, _land(change, identify(files), settings, replace=True))
 
 
 def rejection_summary(store: Store) -> DataFrame:
@@ -57,8 +54,11 @@ def rejection_summary(store: Store) -> DataFrame:
     )
 
 
-def _routed(records: DataFrame) -> DataFrame:
-    return records.withColumn("destination", F.nvl2("reason", F.lit(REJECTED), "feed"))
+def _land(change: Change, files: DataFrame, settings: FileSettings, replace: bool) -> DataFrame:
+    """Read each file once, send every record to its table, and return the audit of these files."""
+    records = read_records(files, settings, change.scratch_folder())
+    routed = records.withColumn("destination", F.nvl2("reason", F.lit(REJECTED), "feed"))
+    return _audit(files, change.distribute(routed, _TABLES, replace))
 
 
 def _audit(files: DataFrame, records: DataFrame) -> DataFrame:

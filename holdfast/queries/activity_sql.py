@@ -31,7 +31,9 @@ QUALIFY ts > anchor_ts - INTERVAL 30 DAY
 RECENT_SESSIONS_BY_WINDOW_SQL = """
 SELECT member_id, window_days,
        count(event_type) FILTER (ts > anchor - to_days(window_days)) AS recent_sessions
-FROM (SELECT *, max(ts) OVER () AS anchor, unnest([7, 14, 30, 60, 90]) AS window_days FROM app_usage)
+FROM (
+    SELECT *, max(ts) OVER () AS anchor, unnest([7, 14, 30, 60, 90]) AS window_days FROM app_usage
+)
 WHERE member_id IS NOT NULL
 GROUP BY ALL
 """

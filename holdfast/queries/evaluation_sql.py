@@ -154,7 +154,8 @@ corners AS (
         OR rise IS DISTINCT FROM lead(rise) OVER from_top
         OR run IS DISTINCT FROM lead(run) OVER from_top
 )
-SELECT model_name, fp, tp, threshold, fp / nullif(stayers, 0) AS fpr, tp / nullif(churners, 0) AS tpr
+SELECT model_name, fp, tp, threshold,
+       fp / nullif(stayers, 0) AS fpr, tp / nullif(churners, 0) AS tpr
 FROM (FROM corners UNION ALL SELECT DISTINCT model_name, 0, 0, NULL, churners, stayers FROM points)
 """
 

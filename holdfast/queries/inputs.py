@@ -47,7 +47,7 @@ def all_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def labelled_scores(spark: SparkSession, tables: str, *details: str) -> DataFrame:
-    """The usable delivered scores of labelled members, with `churn` and any other member columns."""
+    """The usable delivered scores of labelled members, with `churn` and the named `details`."""
     members = labelled(spark, tables).select("member_id", "churn", *details)
     return member_scores(read_table(spark, tables, "model_scores"), members)
 

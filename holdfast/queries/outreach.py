@@ -58,7 +58,7 @@ def priority_condition_outreach(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def precision_at_n(spark: SparkSession, tables: str) -> DataFrame:
-    """Churn among the riskiest 50, 100, ... of each side, to see if a list holds up on new members."""
+    """Churn among the riskiest 50, 100, ... of each side: does a list hold up on new members?"""
     step, limit = SETTINGS.outreach.size_step, SETTINGS.outreach.size_limit
     scores = inputs.split_scores(spark, tables)
     return risk.precision_by_size(scores, range(step, limit, step), ["model_name", "split"])

@@ -26,6 +26,7 @@ from holdfast.sources.store import Store
 
 BACKTEST_STEP_PERCENT = 20
 REASONS_PER_MEMBER = 3
+SEARCH_FOLDS = 3
 
 
 def logistic_regression_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,7 +102,8 @@ def cohort_backtest(spark: SparkSession, tables: str) -> DataFrame:
 def model_settings_search(spark: SparkSession, tables: str) -> DataFrame:
     """Cross-validated AUC of several settings per model family, with each family's best marked."""
     examples, folder = inputs.examples(spark, tables), new_work_folder(spark, "search")
-    store = modelling.search_and_keep(examples, validation.SEARCH_SPACE, folder, SETTINGS.training)
+    settings = replace(SETTINGS.training, folds=SEARCH_FOLDS)
+    store = modelling.search_and_keep(examples, validation.SEARCH_SPACE, folder, settings)
     return store.read(modelling.SEARCH_RESULTS)
 
 

@@ -63,6 +63,8 @@ class FeatureSettings:
 
     def __post_init__(self) -> None:
         _require(self.recent_days > 0, "recent_days must be positive")
+        for name in (*self.categories, *self.conditions):
+            _require(name.isidentifier(), f"{name!r} cannot be part of a column name")
         _require("total" not in self.categories, "a category cannot be named 'total'")
         for category, keywords in self.categories.items():
             _require(

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.parsing import null_if_missing, parse_strictly
 from holdfast.functions.shaping import named
-from holdfast.session import materialize, new_work_folder
+from holdfast.session import materialize
 from holdfast.settings import FileSettings
 from holdfast.sources import file_tasks
 from holdfast.sources.feeds import COLUMN_TYPES, FEEDS
@@ -84,11 +84,13 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, settings: FileSettings) -> DataFrame:
+def read_records(files: DataFrame, settings: FileSettings, scratch: str) -> DataFrame:
     """One row per record of identified files, with the columns of all feeds.
 
     An accepted record has a null `reason`. A rejected one has a reason and its text in `record`.
     A rejected file gives a single row, with one of `FILE_REASONS`.
+
+    Compressed text cannot be cut, so large archives are first unpacked under the URI `scratch`.
     """
     pieces = files.select(
         "file_key",
@@ -107,8 +109,9 @@ def read_records(files: DataFrame, settings: FileSettings) -> DataFrame:
     tasks = max(cores, (total or 0) // (settings.piece_bytes * _PIECES_PER_TASK))
 
     if large_archives:
-        unpacked = _unpack(pieces.where(large & zipped), large_archives)
-        pieces = pieces.where(~(large & zipped)).unionByName(unpacked)
+        inflate = partial(file_tasks.inflate, folder=scratch)
+        unpacked = _in_tasks(pieces.where(large & zipped), large_archives, inflate, _PIECE)
+        pieces = pieces.where(~(large & zipped)).unionByName(materialize(unpacked))
     if large_files:
         cut = _cut_between_records(pieces.where(large & ~zipped), settings.piece_bytes, tasks)
         pieces = pieces.where(~(large & ~zipped)).unionByName(cut)
@@ -147,14 +150,6 @@ def _typed(texts: DataFrame, settings: FileSettings) -> DataFrame:
     )
 
 
-def _unpack(archives: DataFrame, count: int) -> DataFrame:
-    """Swap archives for plain copies in the shared folder: compressed text cannot be cut."""
-    spark = archives.sparkSession
-    folder = Folder(spark, new_work_folder(spark, "unpacked")).uri
-    inflate = partial(file_tasks.inflate, folder=folder)
-    return materialize(_in_tasks(archives, count, inflate, _PIECE))
-
-
 def _cut_between_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     """Cut files at line ends that lie outside quotes.
 

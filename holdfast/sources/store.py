@@ -11,6 +11,7 @@ A folder takes one writer at a time. A writer removes superseded subfolders only
 from __future__ import annotations
 
 import copy
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -32,6 +33,7 @@ MAX_PARTS = 16
 GRACE_COMMITS = 5
 
 _COMMITS = "_commits"
+_WRITE_NAME = re.compile(r"(?P<version>\d{6,})-[0-9a-f]{12}")
 
 
 class Store:
@@ -71,7 +73,11 @@ class Store:
     def commit(self, **notes: Any) -> Iterator[Change]:
         """Gather writes, and publish them with the notes if the block ends without an error."""
         change = Change(self, notes)
-        yield change
+        try:
+            yield change
+        finally:
+            for scratch in change.scratch:
+                self.folder.remove(scratch)
         record = f"{_COMMITS}/{change.version:010d}.json"
         self.folder.create_json(
             record, {"version": change.version, "tables": change.tables, "notes": change.notes}
@@ -80,9 +86,24 @@ class Store:
         self._last_needed |= dict.fromkeys([record, *change.written], self.version)
         self._remove_own_superseded_files()
 
-    def _remove_own_superseded_files(self) -> None:
+    def superseded(self) -> list[str]:
+        """The subfolders of past commits that no table uses now, for an operator to clear away."""
+        in_use = self._in_use()
+        return [
+            self.folder.path(f"{name}/{write}")
+            for name in self.folder.names_in(".")
+            for write in self.folder.names_in(name)
+            if (made := _WRITE_NAME.fullmatch(write))
+            and int(made["version"]) <= self.version
+            and f"{name}/{write}" not in in_use
+        ]
+
+    def _in_use(self) -> set[str]:
         parts = {part for table in self.tables.values() for part in table["parts"]}
-        in_use = parts | {dirname(part) for part in parts}
+        return parts | {dirname(part) for part in parts}
+
+    def _remove_own_superseded_files(self) -> None:
+        in_use = self._in_use()
         for path, last_needed in list(self._last_needed.items()):
             if path in in_use:
                 self._last_needed[path] = self.version
@@ -100,6 +121,7 @@ class Change:
         self.tables = copy.deepcopy(store.tables)
         self.notes = {**store.notes, **notes}
         self.written: list[str] = []
+        self.scratch: list[str] = []
 
     def pin(self, note: str, value: str) -> None:
         """Record a value that the stored rows depend on, and refuse a different one later."""
@@ -167,6 +189,11 @@ class Change:
         self.tables[name] = {"parts": [part]}
         return self.store.folder.path(part)
 
+    def scratch_folder(self) -> str:
+        """An unused path for intermediate files. It is removed when the change ends."""
+        self.scratch.append(f"_scratch-{uuid.uuid4().hex}")
+        return self.store.folder.path(self.scratch[-1])
+
     def _new_part(self, name: str) -> str:
         part = f"{name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
         self.written.append(part)

@@ -63,7 +63,7 @@ def keep_app_features(
 def changed_app_totals(
     change: Change, table: KeyedTable, events: DataFrame, settings: FeatureSettings
 ) -> DataFrame:
-    """The new app totals of the members whom a batch affects, given their earlier rows in `table`."""
+    """The new app totals of the members whom a batch affects, from their rows in `table`."""
     change.pin("counting rules", settings.counting_rules)
     increments = totals.combine(session_increments(change, events, settings.recent_days))
     if table.name not in change.store:

@@ -98,8 +98,8 @@ def as_delivered_files(tables: Mapping[str, Iterable[Sequence]]) -> dict[str, st
         text = io.StringIO()
         records = (row[: len(feed.columns)] for row in tables[feed.table])
         csv.writer(text).writerows([feed.headings.values(), *records])
-        is_archive = feed.file_name.endswith(".zip")
-        files[feed.file_name] = zipped({"a.csv": text.getvalue()}) if is_archive else text.getvalue()
+        name, content = feed.file_name, text.getvalue()
+        files[name] = zipped({"a.csv": content}) if name.endswith(".zip") else content
     return files
 
 
@@ -145,7 +145,8 @@ def awkward_tables(seed: int = 7, members: int = 300) -> dict[str, list[tuple]]:
 
     member_rows = with_copies([member_row(maybe(member_id)) for member_id in ids])
     member_rows += [(1, 0, None, 0), (2, 0, None, 1), (3, 1, date(2026, 1, 1), None)]
-    scores = [(m, model, score(model)) for m in [*ids, 7] for model in ("coarse", "crowded", "Fine")]
+    models = ("coarse", "crowded", "Fine")
+    scores = [(member, model, score(model)) for member in [*ids, 7] for model in models]
     scores += [(1, "early stayers/ü", 0.4), (2, "early stayers/ü", 0.05), (3, "", 0.05)]
     codes = ("E11.9", "e11.9", "E11", "I10", "I10 ", "Z71.3", "", "K21")
     updates = [(n, *member_row(someone()), some(time(), datetime(2025, 8, 1))) for n in range(200)]

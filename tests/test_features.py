@@ -115,7 +115,7 @@ def test_keywords_may_be_regular_expressions(logs):
     patterns = {"whole": [r"\brest\b"], "opening": ["^(fiber|managing)"]}
     settings = replace(SETTINGS, categories=patterns, regex_keywords=True)
     counted = web_features(logs["web_visits"], settings).where("member_id <= 2")
-    assert_rows(counted.select("member_id", "whole_visits", "opening_visits"), [(1, 0, 1), (2, 0, 1)])
+    assert_rows(counted.select("whole_visits", "opening_visits"), [(0, 1), (0, 1)])
 
 
 def test_daylight_saving_in_the_session_zone_changes_nothing(spark):

@@ -160,11 +160,13 @@ def test_large_files_are_cut_between_records(spark, tmp_path, monkeypatch, piece
     store = ingest(spark, inbox, tmp_path / "out", FileSettings(piece_bytes=piece_bytes))
     assert_landed(store, files)
     assert store.read(REJECTED).where("file_id = 22").count() == 1
+    assert not list((tmp_path / "out").rglob("*.csv"))
 
 
 def test_one_large_archive_is_parsed_by_many_tasks(spark, tmp_path):
-    inbox = write_files(tmp_path, {"web_visits.zip": zipped({"a": visits_text(2000)})})
-    records = read_records(identify(list_files(spark, inbox)), FileSettings(piece_bytes=2000))
+    inbox = write_files(tmp_path / "in", {"web_visits.zip": zipped({"a": visits_text(2000)})})
+    files = identify(list_files(spark, inbox))
+    records = read_records(files, FileSettings(piece_bytes=2000), f"file:{tmp_path}/scratch")
     loads = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 2000 and max(loads) < 600
 

@@ -62,7 +62,7 @@ def test_running_totals_and_next_amounts_cross_range_boundaries(spark, rows, tea
 
 @pytest.mark.parametrize("count", [0, 30, 1500, 2100])
 def test_top_rows_by_every_route(spark, monkeypatch, rows, teams, count):
-    monkeypatch.setattr(ordering, "LONGEST_PRUNED_LIST", 2000)
+    monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 2000 * 8)
     top = ordering.top_within(frame(spark, rows, SCHEMA), ["team"], best_first(), count)
     assert_rows(top, [(*row, n) for team in teams for n, row in enumerate(team[:count], start=1)])
 

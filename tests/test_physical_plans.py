@@ -62,7 +62,8 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 
 def test_top_lists_are_pruned_before_the_shuffle(plan_of):
-    assert re.search(r"WindowGroupLimit .* 200, Partial", plan_of(outreach.priority_condition_outreach))
+    plan = plan_of(outreach.priority_condition_outreach)
+    assert re.search(r"WindowGroupLimit .* 200, Partial", plan)
 
 
 def test_running_totals_shuffle_their_rows_once_by_range(plan_of):

@@ -26,6 +26,7 @@ def test_json_changes_only_what_it_names():
         {"features": {"categories": {"food": "diet"}}},
         {"features": {"categories": {"food": [""]}}},
         {"features": {"categories": {"total": ["diet"]}}},
+        {"features": {"conditions": {"type.2": "E11.9"}}},
         {"training": {"learners": {"svm": {}}}},
         {"training": {"learners": {}}},
         {"training": {"learners": {"logistic": {"penalty": 0}}}},

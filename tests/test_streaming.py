@@ -50,10 +50,12 @@ def replay(spark, folder, start, *names):
         arrived = {}
         for name, table in rows.items():
             arrived[name] = table[: len(table) * high // 100]
-            write_tables(folder / name / str(number), {name: arrived[name][len(table) * low // 100 :]})
+            batch = arrived[name][len(table) * low // 100 :]
+            write_tables(folder / name / str(number), {name: batch})
         streams = [stream_table(spark, str(folder / name), name) for name in names]
         start(*streams, str(folder / "output")).awaitTermination()
-        yield Store(spark, folder / "output"), write_tables(folder / f"at{number}", TABLES | arrived)
+        so_far = write_tables(folder / f"after_{number}", TABLES | arrived)
+        yield Store(spark, folder / "output"), so_far
         if number == 1:
             forget_last_commit(folder / "output")
 
