@@ -19,7 +19,7 @@ from holdfast.session import materialize, shuffle_partitions
 NON_INPUTS = ("member_id", "churn", "outreach", "signup_month", "signup_year")
 
 # A fit makes hundreds of passes, so a task should be worth starting and still fit in memory.
-_FEWEST_ROWS_PER_TASK = 4_000
+_FEWEST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 500_000
 
 # A deviation this small beside the mean is the floating-point error of summing equal values.

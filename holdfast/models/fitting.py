@@ -97,6 +97,7 @@ def _forest(
         maxDepth=learner.depth,
         featureSubsetStrategy=str(math.isqrt(len(inputs))),
         weightCol="weight",
+        cacheNodeIds=True,
         seed=seed,
     )
     weighted = _labelled_vectors(training.rows, inputs).withColumn("weight", weight)
@@ -107,7 +108,11 @@ def _boosting(
     learner: Boosting, training: TrainingSet, inputs: list[Column], seed: int
 ) -> MllibClassifier:
     boosting = GBTClassifier(
-        maxIter=learner.trees, maxDepth=learner.depth, stepSize=learner.learning_rate, seed=seed
+        maxIter=learner.trees,
+        maxDepth=learner.depth,
+        stepSize=learner.learning_rate,
+        checkpointInterval=5,
+        seed=seed,
     )
     return MllibClassifier(boosting.fit(_labelled_vectors(training.rows, inputs)))
 

@@ -35,7 +35,7 @@ class FileSettings:
     """How delivered files are read.
 
     The two patterns are Spark datetime patterns, for files that do not write `yyyy-MM-dd` and
-    `yyyy-MM-dd HH:mm:ss`. A file larger than `piece_bytes` is shared between several tasks.
+    `yyyy-MM-dd HH:mm:ss`. Tasks share a large file in pieces of up to about `piece_bytes`.
     """
 
     missing_tokens: Sequence[str] = MISSING_TOKENS

@@ -31,6 +31,7 @@ FILE_REASONS = ("unknown_name", "bad_archive", "missing_column")
 
 # These size the tasks so that each writes Parquet files of a useful size.
 _PIECES_PER_TASK = 8
+_SMALLEST_PIECE_BYTES = 2**20
 _USUAL_COMPRESSION = 5
 
 _NAME = r"(?s)/(?:(-?\d+)_)?([^/]*)\z"
@@ -101,25 +102,29 @@ def read_records(files: DataFrame, settings: FileSettings, scratch: str) -> Data
         F.lit(0).cast("long").alias("start"),
         F.when(F.col("feed").isNotNull(), F.col("length")).otherwise(0).alias("end"),
     )
-    zipped, large = F.col("zipped"), F.col("end") > settings.piece_bytes
-    text_bytes = F.sum(F.col("end") * F.when(zipped, _USUAL_COMPRESSION).otherwise(1))
-    sizes = pieces.agg(text_bytes, F.count_if(large), F.count_if(large & zipped))
-    total, large_files, large_archives = sizes.first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, (total or 0) // (settings.piece_bytes * _PIECES_PER_TASK))
-
-    if large_archives:
-        inflate = partial(file_tasks.inflate, folder=scratch)
-        unpacked = _in_tasks(pieces.where(large & zipped), large_archives, inflate, _PIECE)
-        pieces = pieces.where(~(large & zipped)).unionByName(materialize(unpacked))
-    if large_files:
-        cut = _cut_between_records(pieces.where(large & ~zipped), settings.piece_bytes, tasks)
+    tasks, piece_bytes, largest = _divide_work(pieces, settings.piece_bytes)
+
+    if largest > piece_bytes:
+        zipped, large = F.col("zipped"), F.col("end") > piece_bytes
+        unpacked = _unpack(pieces.where(large & zipped), scratch)
+        pieces = pieces.where(~(large & zipped)).unionByName(unpacked)
+        cut = _cut_between_records(pieces.where(large & ~zipped), piece_bytes, tasks)
         pieces = pieces.where(~(large & ~zipped)).unionByName(cut)
 
     read = partial(file_tasks.read_pieces, headings={f.table: f.headings for f in FEEDS})
     return _typed(_in_tasks(pieces, tasks, read, _TEXT_RECORD), settings)
 
 
+def _divide_work(files: DataFrame, max_piece_bytes: int) -> tuple[int, int, int]:
+    """The number of tasks, a piece size that loads them evenly, and the largest file's size."""
+    text_bytes = F.col("end") * F.when(F.col("zipped"), _USUAL_COMPRESSION).otherwise(1)
+    total, largest = files.agg(F.sum(text_bytes), F.max("end")).fillna(0).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, total // (max_piece_bytes * _PIECES_PER_TASK))
+    even_piece_bytes = max(total // (tasks * _PIECES_PER_TASK), _SMALLEST_PIECE_BYTES)
+    return tasks, min(even_piece_bytes, max_piece_bytes), largest
+
+
 def _typed(texts: DataFrame, settings: FileSettings) -> DataFrame:
     present = texts.withColumns(
         {name: null_if_missing(F.col(name), settings.missing_tokens) for name in COLUMN_TYPES}
@@ -150,6 +155,12 @@ def _typed(texts: DataFrame, settings: FileSettings) -> DataFrame:
     )
 
 
+def _unpack(archives: DataFrame, scratch: str) -> DataFrame:
+    count = archives.count()
+    inflate = partial(file_tasks.inflate, folder=scratch)
+    return materialize(_in_tasks(archives, count, inflate, _PIECE)) if count else archives
+
+
 def _cut_between_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     """Cut files at line ends that lie outside quotes.
 

@@ -56,10 +56,12 @@ def find_line_ends(blocks: Iterable[pa.RecordBatch], schema: pa.Schema) -> Itera
         data = np.frombuffer(_read_range(block), np.uint8)
         quotes, ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
         after_odd = np.searchsorted(quotes, ends) % 2 == 1
+        # No record spans a block this long. If one seems to, a stray quote is to blame: cut anyway.
+        anyway = ends[0] + block["start"] if len(data) >= _BLOCK_BYTES and len(ends) else None
         found = {
             "quotes": len(quotes),
-            "even_end": next(iter(ends[~after_odd] + block["start"]), None),
-            "odd_end": next(iter(ends[after_odd] + block["start"]), None),
+            "even_end": next(iter(ends[~after_odd] + block["start"]), anyway),
+            "odd_end": next(iter(ends[after_odd] + block["start"]), anyway),
         }
         yield pa.RecordBatch.from_pylist([{**block, **found}], schema)
 

@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.session import in_parallel
+from holdfast.session import in_parallel, session_options
 from holdfast.sources.folders import Folder
 
 # A table that can be compacted is rewritten instead of growing beyond this many parts.
@@ -32,6 +32,9 @@ MAX_PARTS = 16
 # Superseded files stay for this many commits, so that running readers can finish.
 GRACE_COMMITS = 5
 
+# A task keeps a file open per partition value, up to this many, instead of sorting its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 _COMMITS = "_commits"
 _WRITE_NAME = re.compile(r"(?P<version>\d{6,})-[0-9a-f]{12}")
 
@@ -201,7 +204,8 @@ class Change:
 
     def _write_partitioned(self, name: str, frame: DataFrame, column: str) -> list[str]:
         base = self._new_part(name)
-        frame.write.partitionBy(column).parquet(self.store.folder.path(base))
+        with session_options(frame.sparkSession, _UNSORTED_WRITES):
+            frame.write.partitionBy(column).parquet(self.store.folder.path(base))
         found = self.store.folder.names_in(base)
         return [f"{base}/{child}" for child in found if child.startswith(f"{column}=")]
 

@@ -81,6 +81,11 @@ def assert_landed(store, files):
         assert_rows(store.read(table), rows)
 
 
+def assert_shared_between_tasks(records, count):
+    loads = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == count and max(loads) < 0.3 * count
+
+
 def visits_text(records):
     """Quoted line breaks everywhere, some fields longer than a piece, and lines that look whole."""
     rng, text = random.Random(5), io.StringIO()
@@ -167,8 +172,15 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"web_visits.zip": zipped({"a": visits_text(2000)})})
     files = identify(list_files(spark, inbox))
     records = read_records(files, FileSettings(piece_bytes=2000), f"file:{tmp_path}/scratch")
-    loads = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(loads) == 2000 and max(loads) < 600
+    assert_shared_between_tasks(records, 2000)
+
+
+def test_a_stray_quote_does_not_send_the_rest_of_a_file_to_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.file_tasks._BLOCK_BYTES", 500)
+    inbox = write_files(tmp_path / "in", {"claims.csv": CLAIMS + '1,5",\n' + "2,I10,\n" * 1999})
+    files = identify(list_files(spark, inbox))
+    records = read_records(files, FileSettings(piece_bytes=500), f"file:{tmp_path}/scratch")
+    assert_shared_between_tasks(records.where("reason IS NULL"), 2000)
 
 
 def test_other_spellings_are_settings(spark, tmp_path):
