@@ -147,9 +147,8 @@ class Change:
     def append(self, name: str, frame: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones. Returns the new rows as written."""
         part = self._new_part(name)
-        frame.write.parquet(self.store.folder.path(part))
         self._add_parts(name, [part], frame)
-        return self.store.spark.read.schema(frame.schema).parquet(self.store.folder.path(part))
+        return self._write(frame, self.store.folder.path(part))
 
     def append_or_compact(
         self, name: str, frame: DataFrame, compact: Callable[[DataFrame], DataFrame]
@@ -194,9 +193,17 @@ class Change:
 
     def scratch_folder(self) -> str:
         """An unused path for intermediate files. It is removed when the change ends."""
-        self.scratch.append(f"_scratch-{uuid.uuid4().hex}")
+        self.scratch.append(f"scratch-{uuid.uuid4().hex}")
         return self.store.folder.path(self.scratch[-1])
 
+    def intermediate(self, frame: DataFrame) -> DataFrame:
+        """The frame, computed once into scratch files, from which joins also learn its size."""
+        return self._write(frame, self.scratch_folder())
+
+    def _write(self, frame: DataFrame, path: str) -> DataFrame:
+        frame.write.parquet(path)
+        return self.store.spark.read.schema(frame.schema).parquet(path)
+
     def _new_part(self, name: str) -> str:
         part = f"{name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
         self.written.append(part)
@@ -210,5 +217,9 @@ class Change:
         return [f"{base}/{child}" for child in found if child.startswith(f"{column}=")]
 
     def _add_parts(self, name: str, parts: Sequence[str], frame: DataFrame) -> None:
-        self.declare(name, frame.schema.toNullable().toDDL())
-        self.tables[name]["parts"] += parts
+        schema = frame.schema.toNullable().toDDL()
+        self.declare(name, schema)
+        table = self.tables[name]
+        if set(StructType.fromDDL(table["schema"])) != set(StructType.fromDDL(schema)):
+            raise ValueError(f"{name} holds ({table['schema']}) and cannot take ({schema})")
+        table["parts"] += parts

@@ -36,6 +36,7 @@ def keep_risk_scores(
 
     The first start stores the non-app columns of `features` and scores everyone as inactive. Each
     batch then rescores the members who have new events or whose sessions age out of the window.
+    Scores of two models must not mix, so a newly published model needs a new folder.
     """
     spark = events.sparkSession
     published, store = Store(spark, model_folder), Store(spark, folder)
@@ -53,7 +54,7 @@ def keep_risk_scores(
             RISK_SCORES.upsert(change, scored(fixed.withColumns(totals.no_sessions())))
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        changed = changed_app_totals(change, RISK_SCORES, batch, settings)
+        changed = change.intermediate(changed_app_totals(change, RISK_SCORES, batch, settings))
         RISK_SCORES.upsert(change, scored(changed.join(store.read(_FIXED_FEATURES), "member_id")))
 
     return start_stream(events, store, apply_batch, interval)

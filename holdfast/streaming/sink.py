@@ -35,7 +35,10 @@ def start_stream(
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        if number <= store.notes.get("batch", -1):
+        last = store.notes.get("batch", -1)
+        if number < last:
+            raise RuntimeError(f"{store.folder.uri} is at batch {last}, ahead of its checkpoint")
+        if number == last:
             # The store has this batch, but Spark still needs it evaluated to rebuild its state.
             batch.write.format("noop").mode("append").save()
             return

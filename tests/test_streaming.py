@@ -4,6 +4,7 @@ import time
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.examples import Examples
@@ -121,6 +122,14 @@ def test_risk_scores(spark, tmp_path):
         assert_rows(risk.RISK_SCORES.read(store).select(*counts, "churn_probability"), expected)
 
 
+def test_a_store_ahead_of_its_checkpoint_stops_the_stream_instead_of_losing_rows(spark, tmp_path):
+    with Store(spark, tmp_path / "output").commit(batch=3):
+        pass
+    visits = stream_table(spark, write_tables(tmp_path / "in", {"web_visits": []}), "web_visits")
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        features.keep_web_features(visits, tmp_path / "output", SETTINGS).awaitTermination()
+
+
 def test_each_archive_lands_once_while_running_and_after_a_restart(spark, tmp_path):
     archive = zipped({"a.csv": "member_id,url,title,description,timestamp\n7,/a,,,\n7,/a,,,\n"})
     inbox = write_files(tmp_path / "inbox", {"1_web_visits.zip": archive})
