@@ -53,10 +53,10 @@ def input_columns(inputs: Sequence[str], scaling: Scaling | None = None) -> dict
     return {name: (value - scaling[name][0]) / scaling[name][1] for name, value in columns.items()}
 
 
-def lay_out(rows: DataFrame) -> DataFrame:
+def lay_out(rows: DataFrame, fewest_rows_per_task: int = _FEWEST_ROWS_PER_TASK) -> DataFrame:
     """Store rows in an order that depends on their ids alone, which makes seeded fits repeat."""
     count = rows.count()
-    worthwhile = min(count // _FEWEST_ROWS_PER_TASK, shuffle_partitions(rows.sparkSession))
+    worthwhile = min(count // fewest_rows_per_task, shuffle_partitions(rows.sparkSession))
     tasks = max(1, worthwhile, math.ceil(count / _MOST_ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, "member_id").sortWithinPartitions("member_id"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.metrics import balanced_weight
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import LogisticWeights, MllibClassifier, as_vector
-from holdfast.models.examples import TrainingSet, input_columns, require_both_classes
+from holdfast.models.examples import TrainingSet, input_columns, lay_out, require_both_classes
 from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 
 # Newton's method settles in about ten passes if it settles at all.
@@ -27,6 +27,9 @@ MAX_NEWTON_PASSES = 40
 # The input value of a penalty row. The smaller it is, the closer its loss is to a parabola.
 _PENALTY_ROW_INPUT = 1e-4
 
+# A boosting pass does so little per row that smaller tasks cost more to start than to run.
+_FEWEST_ROWS_PER_BOOSTING_TASK = 6_000
+
 # A fall in held-out log-loss smaller than this is no gain.
 _LEAST_GAIN = 1e-4
 
@@ -114,7 +117,8 @@ def _boosting(
         checkpointInterval=5,
         seed=seed,
     )
-    return MllibClassifier(boosting.fit(_labelled_vectors(training.rows, inputs)))
+    rows = lay_out(training.rows, _FEWEST_ROWS_PER_BOOSTING_TASK)
+    return MllibClassifier(boosting.fit(_labelled_vectors(rows, inputs)))
 
 
 def _network(
