@@ -32,6 +32,11 @@ class RunLength:
     def reached(self, lines: Column, chars: Column) -> Column:
         return (lines >= self.min_lines) | (chars >= self.min_chars)
 
+    @property
+    def extension(self) -> int:
+        """The most lines compared at once. Two at least, to take in the blank lines between."""
+        return max(self.min_lines, 2)
+
 
 def cut_repeated_runs(documents: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     """`doc_id`, the remaining `text` and the numbers of the `removed_lines` of every row.
@@ -96,7 +101,7 @@ def _content_lines() -> Column:
 
 def _fingerprints(hashed: DataFrame, length: RunLength) -> DataFrame:
     """A row per window minimum, with the lines `around` it and its own index `at` among them."""
-    lines, reach = F.col("lines"), length.min_lines - 1
+    lines, reach = F.col("lines"), length.extension - 1
 
     def minimum_from(_: Column, start: Column) -> Column:
         candidates, chars, by_width = [], F.lit(0), []
@@ -127,10 +132,10 @@ def _shared(fingerprints: DataFrame) -> DataFrame:
 
 
 def _extensions(fingerprints: DataFrame, length: RunLength) -> DataFrame:
-    """Each long enough run of at most `min_lines` lines that passes through a fingerprint."""
+    """Each long enough run of at most `extension` lines that passes through a fingerprint."""
     steps = [
         F.struct(F.lit(back).alias("back"), F.lit(width).alias("width"))
-        for width in range(1, length.min_lines + 1)
+        for width in range(1, length.extension + 1)
         for back in range(width)
     ]
     start, run = F.col("at") - F.col("back"), F.col("run")
