@@ -165,11 +165,12 @@ class Mixer:
         longest_first = np.argsort(-sizes, kind="stable")
         for start in range(0, len(sizes), _BLOCKS_AT_A_TIME):
             group = longest_first[start : start + _BLOCKS_AT_A_TIME]
-            yield owner[group], *self._mix(blocks, first[group], sizes[group])
+            yield owner[group], *self.mix(blocks, first[group], sizes[group])
 
-    def _mix(
+    def mix(
         self, blocks: Blocks, first: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
+        """Code lengths in nats and final weights of segments, which must come longest first."""
         weights = np.repeat(self.weights[:, None], len(first), axis=1)
         inertia = np.full_like(weights, _WEIGHT_INERTIA)
         corrections = np.zeros(len(first) * _REFINER_BINS, np.float32)
