@@ -22,7 +22,7 @@ END = b"\xff"
 LOG_ODDS_UNIT = 1 / 12
 
 _HISTORY_BYTES = 8
-_BLOCKS_AT_A_TIME = 48
+_SEGMENTS_AT_A_TIME = 64
 _MAX_LOG_ODDS = 15.99
 _REFINER_BINS = 32
 _WEIGHT_RATE, _WEIGHT_INERTIA, _REFINER_RATE = 0.1, 400.0, 0.005
@@ -104,12 +104,11 @@ class Contexts:
 
     def count(self, texts: pa.Array, counts: np.ndarray) -> None:
         """Add every byte of the texts, and their ends, to `counts`."""
-        blocks = Blocks.of(texts)
-        for start in range(0, len(blocks.used), 4 * _BLOCKS_AT_A_TIME):
-            rows = slice(start, start + 4 * _BLOCKS_AT_A_TIME)
-            in_use = blocks.in_use(rows)
-            cells = self.cells(blocks.data[rows][in_use], blocks.history[rows][in_use])
-            np.add.at(counts, cells.ravel(), 1)
+        blocks, unseen_bits = Blocks.of(texts), 64 - 8 * max(self.orders)
+        events = blocks.history >> unseen_bits << unseen_bits | blocks.data
+        distinct, times = np.unique(events[blocks.in_use(slice(None))], return_counts=True)
+        for cells in self.cells(distinct.astype(np.uint8), distinct):
+            np.add.at(counts, cells.ravel(), np.repeat(times, 2))
 
 
 def bit_predictions(counts: np.ndarray, smoothing: float = 0.4) -> np.ndarray:
@@ -163,8 +162,8 @@ class Mixer:
         first = blocks.offsets[owner] + ranges(np.zeros_like(counts), counts) * SEGMENT_BLOCKS
         sizes = np.minimum(blocks.offsets[owner + 1] - first, SEGMENT_BLOCKS)
         longest_first = np.argsort(-sizes, kind="stable")
-        for start in range(0, len(sizes), _BLOCKS_AT_A_TIME):
-            group = longest_first[start : start + _BLOCKS_AT_A_TIME]
+        for start in range(0, len(sizes), _SEGMENTS_AT_A_TIME):
+            group = longest_first[start : start + _SEGMENTS_AT_A_TIME]
             yield owner[group], *self.mix(blocks, first[group], sizes[group])
 
     def mix(
@@ -182,11 +181,12 @@ class Mixer:
 
             mixed = np.einsum("osbi,osbi->sbi", gates @ weights[:, live], inputs)
             mixed = (mixed * LOG_ODDS_UNIT).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-            bins = (mixed + _REFINER_BINS / 2).astype(np.int32) + own_bins[live]
-            odds_against = np.exp(-signs * (mixed + corrections.take(bins))) * np.abs(signs)
-            nats[live] += np.log(1 + odds_against).sum(axis=(1, 2))
+            bins = (mixed + _REFINER_BINS / 2).astype(np.int64) + own_bins[live]
+            refined = mixed + corrections.take(bins, mode="wrap")
+            one_in = 1 + np.exp(-signs * refined) * np.abs(signs)
+            nats[live] += np.log(one_in).sum(axis=(1, 2))
 
-            errors = signs * odds_against / (1 + odds_against)
+            errors = signs - signs / one_in
             inputs *= errors
             slopes = gates.transpose(0, 2, 1) @ inputs * LOG_ODDS_UNIT
             inertia[:, live] += slopes**2
@@ -197,7 +197,8 @@ class Mixer:
     def _read(self, blocks: Blocks, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each byte: the predictors' inputs, its one-hot gate, and its bits as 1, -1 or 0."""
         data, history = blocks.data[rows], blocks.history[rows]
-        inputs = self.predictions.take(self.contexts.cells(data, history)).view(np.int8)
+        cells = self.contexts.cells(data, history)
+        inputs = self.predictions.take(cells, mode="wrap").view(np.int8)
         gate = 2 * _KINDS.take((history >> 56).view(np.int64)) + (inputs[-1, ..., 0] != 0)
         signs = _SIGNS.take(data, axis=0)
         signs[~blocks.in_use(rows)] = 0
