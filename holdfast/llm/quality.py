@@ -10,7 +10,7 @@ Words are runs of anything but ASCII white space, and lines end at line feeds.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,7 +135,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
             "word_chars": word_chars,
             "n_symbols": occurrences("[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(phrases(words, REPEAT_WINDOW), _words_in_repeated_windows),
+            "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_finished_lines": F.size(F.filter(lines, lambda line: line.rlike(finished))),
             "n_letters": word_chars - occurrences(rf"[^\p{{L}}\p{{M}}{BLANKS}]"),
@@ -147,7 +147,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
     return let(F.length(F.concat_ws("", words)), counts)
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
+def _words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a window that the text has more than once. Most texts have none."""
 
     def repeated_starts(ordered: Column) -> Column:
@@ -163,7 +163,21 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         )
 
     placed = F.transform(
-        windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
+        phrases(words, REPEAT_WINDOW),
+        lambda window, start: F.struct(window.alias("window"), start.alias("start")),
     )
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    exactly = let(let(F.sort_array(placed), repeated_starts), covered)
+    return F.when(_windows_all_differ(words), 0).otherwise(exactly)
+
+
+def _windows_all_differ(words: Column) -> Column:
+    """A quick proof by hashes, which double their width until they span a window."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        later = F.slice(hashes, width + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda first, second: F.xxhash64(first, second))
+
+    hashes = words
+    for doubling in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, width=2**doubling))
+    return F.size(F.array_distinct(hashes)) == F.size(words)
