@@ -16,7 +16,6 @@ import math
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -211,11 +210,7 @@ def _with_band_keys(spans: DataFrame, width: Column, settings: ScanSettings) ->
         )
         return F.xxhash64(rows[0], *minima)
 
-    by_size = reduce(
-        lambda smaller, size: F.when(F.col("piece_size") == size, band_key(size)).otherwise(smaller),
-        PIECE_SIZES[1:],
-        band_key(PIECE_SIZES[0]),
-    )
+    by_size = F.coalesce(*(F.when(F.col("piece_size") == n, band_key(n)) for n in PIECE_SIZES))
     return spans.select("*", unpacked).select("*", F.inline(bands)).withColumn("band_key", by_size)
 
 

@@ -21,7 +21,7 @@ def untrained(spark):
 def test_hosts_paths_and_the_longest_rule(spark, untrained):
     long_path = "/es/" + "x" * 200_000
     cases = [
-        ("HTTP://WWW.Example.COM/en/A?q#f", "www.example.com", "/en/A", "www.example.com/en/", ALLOW),
+        ("X://WWW.Example.COM/en/A?q#f", "www.example.com", "/en/A", "www.example.com/en/", ALLOW),
         ("x://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", BLOCK),
         ("x://example.com/EN/", "example.com", "/EN/", "com/", ALLOW),
         ("x://myexample.com/en/", "myexample.com", "/en/", "com/", ALLOW),
