@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 16 * 2**20
 
+# Per session and option: its original value, then the value of each open `session_options` block.
+_OPEN_BLOCKS: dict[tuple[SparkSession, str], dict[object, str | int | None]] = {}
+_OPTIONS_LOCK = Lock()
+
 
 def get_session(name: str = "holdfast") -> SparkSession:
     """A session for the jobs of this package. Master and sizing are left to `spark-submit`."""
@@ -67,18 +72,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply SQL options for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
+    """Apply SQL options for the length of a block, then put the earlier values back.
+
+    Blocks of different threads may overlap and end in any order. An option has the value of the
+    latest block that is still open, and its original value once none is.
+    """
+    block = object()
+    with _OPTIONS_LOCK:
+        for key, value in options.items():
+            _OPEN_BLOCKS.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _OPTIONS_LOCK:
+            for key in options:
+                _close_block(spark, key, block)
+
+
+def _close_block(spark: SparkSession, key: str, block: object) -> None:
+    del _OPEN_BLOCKS[spark, key][block]
+    *earlier, value = _OPEN_BLOCKS[spark, key].values()
+    if not earlier:
+        del _OPEN_BLOCKS[spark, key]
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def in_parallel[T](

@@ -16,6 +16,7 @@ def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.default.parallelism", "8")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -34,6 +35,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The sample extract of about 2,000 members."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the extract sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -59,3 +60,14 @@ def test_parallel_actions_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_overlapping_blocks_of_options_may_end_in_any_order(spark):
+    key = "spark.sql.shuffle.partitions"
+    original = spark.conf.get(key)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_options(spark, {key: 3}))
+        second.enter_context(session_options(spark, {key: 5}))
+        first.close()
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key) == original
