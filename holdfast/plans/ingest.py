@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.session import materialize
 from holdfast.settings import FileSettings
 from holdfast.sources.deliveries import FILE_REASONS, identify, list_files, read_records
 from holdfast.sources.feeds import FEEDS
@@ -28,21 +29,21 @@ def ingest(spark: SparkSession, inbox: str, folder: str, settings: FileSettings)
     """Add the files under `inbox` that are not landed yet. A file is known by its path."""
     store = Store(spark, folder)
     with store.commit() as change:
-        land_new_files(change, list_files(spark, inbox), settings)
+        land_new_files(change, inbox, list_files(spark, inbox), settings)
     return store
 
 
-def land_new_files(change: Change, files: DataFrame, settings: FileSettings) -> None:
+def land_new_files(change: Change, inbox: str, files: DataFrame, settings: FileSettings) -> None:
     """Append the content of those listed files that the audit does not hold."""
     if AUDIT in change.store:
         files = files.join(change.store.read(AUDIT), "path", "left_anti")
-    audit = _land(change, identify(files), settings, replace=False)
+    audit = _land(change, inbox, files, settings, replace=False)
     change.append_or_compact(AUDIT, audit, lambda rows: rows.hint("rebalance"))
 
 
-def land_afresh(change: Change, files: DataFrame, settings: FileSettings) -> None:
+def land_afresh(change: Change, inbox: str, files: DataFrame, settings: FileSettings) -> None:
     """Replace all landed tables with the content of the listed files."""
-    change.replace(AUDIT, _land(change, identify(files), settings, replace=True))
+    change.replace(AUDIT, _land(change, inbox, files, settings, replace=True))
 
 
 def rejection_summary(store: Store) -> DataFrame:
@@ -54,11 +55,14 @@ def rejection_summary(store: Store) -> DataFrame:
     )
 
 
-def _land(change: Change, files: DataFrame, settings: FileSettings, replace: bool) -> DataFrame:
+def _land(
+    change: Change, inbox: str, listed: DataFrame, settings: FileSettings, replace: bool
+) -> DataFrame:
     """Read each file once, send every record to its table, and return the audit of these files."""
-    records = read_records(files, settings, change.scratch_folder())
+    files = materialize(identify(listed))
+    records = read_records(inbox, files, settings)
     routed = records.withColumn("destination", F.nvl2("reason", F.lit(REJECTED), "feed"))
-    return _audit(files, change.distribute(routed, _TABLES, replace))
+    return _audit(files.drop("modified"), change.distribute(routed, _TABLES, replace))
 
 
 def _audit(files: DataFrame, records: DataFrame) -> DataFrame:

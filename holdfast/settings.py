@@ -6,6 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, fields
 from datetime import date
+from importlib.resources.abc import Traversable
 from typing import Any, ClassVar
 
 # Health content categories and the words that place a page in each.
@@ -32,19 +33,22 @@ def _require(condition: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class FileSettings:
-    """How delivered files are read.
+    """How delivered files and stored tables are read.
 
     The two patterns are Spark datetime patterns, for files that do not write `yyyy-MM-dd` and
-    `yyyy-MM-dd HH:mm:ss`. Tasks share a large file in pieces of up to about `piece_bytes`.
+    `yyyy-MM-dd HH:mm:ss`. Tasks share the text of a large archive in pieces of about `piece_bytes`.
+    With the `id_type` "string", member ids are any text and are compared exactly.
     """
 
     missing_tokens: Sequence[str] = MISSING_TOKENS
     date_pattern: str | None = None
     time_pattern: str | None = None
-    piece_bytes: int = 128 * 2**20
+    piece_bytes: int = 32 * 2**20
+    id_type: str = "bigint"
 
     def __post_init__(self) -> None:
         _require(self.piece_bytes > 0, "piece_bytes must be positive")
+        _require(self.id_type in ("bigint", "string"), "id_type must be bigint or string")
 
 
 @dataclass(frozen=True)
@@ -161,7 +165,8 @@ class OutreachSettings:
     """The economics of a campaign and the list sizes worth trying.
 
     Sizes are the multiples of `size_step` below `size_limit` (None lifts the limit). With too few
-    members to try any, the size is `fallback_size`. A `fixed_size` skips the search.
+    members to try any, the size is `fallback_size`. A `fixed_size` skips the search. The call list
+    is one file, unless `members_per_file` asks for several.
     """
 
     cost_per_outreach: float = 10
@@ -171,6 +176,7 @@ class OutreachSettings:
     size_limit: int | None = 1500
     fallback_size: int = 200
     fixed_size: int | None = None
+    members_per_file: int | None = None
 
     def __post_init__(self) -> None:
         _require(self.size_step > 0, "size_step must be positive")
@@ -188,6 +194,11 @@ class Settings:
     evaluation: EvaluationSettings = EvaluationSettings()
     outreach: OutreachSettings = OutreachSettings()
 
+    @classmethod
+    def from_file(cls, file: Traversable) -> Settings:
+        """Read settings from a JSON file, given as a `Path` or a package resource."""
+        return cls.from_dict(json.loads(file.read_text(encoding="utf-8")))
+
     @classmethod
     def from_dict(cls, sections: Mapping[str, Mapping[str, Any]]) -> Settings:
         """Build settings from parsed JSON. Whatever is left out keeps its default."""

@@ -1,74 +1,60 @@
 """Turning a folder of delivered CSV and ZIP files into typed records.
 
 A file is named after its feed, such as `claims.csv`, optionally behind a delivery number that
-becomes its `file_id`, such as `1042_claims.csv`. Only names and byte ranges are shuffled: a task
-reads its own pieces straight from storage, and a large file is shared between many tasks.
+becomes its `file_id`, such as `1042_claims.csv`. Spark's file sources list, split and read the
+files. A large one is parsed by many tasks, and no size of file, record or header changes a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from holdfast.functions.parsing import null_if_missing, parse_strictly
 from holdfast.functions.shaping import named
+from holdfast.operators.frames import stack
 from holdfast.session import materialize
 from holdfast.settings import FileSettings
-from holdfast.sources import file_tasks
-from holdfast.sources.feeds import COLUMN_TYPES, FEEDS
+from holdfast.sources.archives import inflate, lines_of
+from holdfast.sources.csv_lines import assemble_records, split_fields, unquote
+from holdfast.sources.feeds import COLUMN_TYPES, FEEDS, column_types
 from holdfast.sources.folders import Folder
 from holdfast.sources.tables import KEEP_OLD_FILES
 
 # The reasons for which a whole file is rejected.
 FILE_REASONS = ("unknown_name", "bad_archive", "missing_column")
 
-# These size the tasks so that each writes Parquet files of a useful size.
-_PIECES_PER_TASK = 8
-_SMALLEST_PIECE_BYTES = 2**20
-_USUAL_COMPRESSION = 5
-
 _NAME = r"(?s)/(?:(-?\d+)_)?([^/]*)\z"
-_FILE = "file_key bigint, file_id bigint, feed string"
-_PIECE = f"{_FILE}, zipped boolean, source string, start bigint, end bigint"
-_TEXT_RECORD = ", ".join([_FILE, *(f"{n} string" for n in ("reason", "record", *COLUMN_TYPES))])
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE = ["file_key", "file_id", "feed"]
+
+# What is known of a file takes about a hundred bytes. For more files than this it is shuffled.
+_MAX_BROADCAST_FILES = 200_000
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """`path`, `length` and `modified` of a file, or of the files anywhere under a folder.
 
-    As in Spark's own listings, names that start with a dot or an underscore are hidden. Unlike
-    there, empty files are kept, because an empty delivery has to show up in the audit.
+    Names that start with a dot or an underscore are hidden. Empty files, which a scan skips but
+    the audit has to show, come from the scan's index of files and have no `modified`.
     """
-    uri = Folder(spark, path).uri
-    file_system, root = file_tasks.locate(uri)
-    found = [file_system.get_file_info(root)]
-    if not found[0].is_file:
-        found = file_system.get_file_info(fs.FileSelector(root, recursive=True))
-    relative = {file.path.removeprefix(root): file for file in found if file.is_file}
-    shown = {name: file for name, file in relative.items() if "/_" not in name and "/." not in name}
-    listing = {
-        "path": pa.array([uri + name for name in shown], pa.string()),
-        "length": pa.array([file.size for file in shown.values()], pa.int64()),
-        "modified": pa.array([file.mtime_ns for file in shown.values()], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
+    scan = _scan(spark, path, "binaryFile")
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    indexed = spark._jsparkSession.createDataset(uris, as_text)
+    paths = DataFrame(indexed.toDF(), spark).select(_as_path(F.col("value")).alias("path"))
+    return paths.join(_described(scan), "path", "left").fillna({"length": 0})
 
 
 def stream_files(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`path` and `length` of the non-empty files that arrive under `inbox`, as a stream."""
-    return (
+    """`list_files` as a stream. An empty file starts a batch, but has no row in it."""
+    return _described(
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .schema(_BINARY_FILE)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
         .load(inbox)
-        .select("path", "length")
     )
 
 
@@ -82,69 +68,143 @@ def identify(files: DataFrame) -> DataFrame:
         F.coalesce(*(F.when(name == feed.file_name, feed.table) for feed in FEEDS)).alias("feed"),
         "path",
         "length",
+        "modified",
     )
 
 
-def read_records(files: DataFrame, settings: FileSettings, scratch: str) -> DataFrame:
-    """One row per record of identified files, with the columns of all feeds.
+def read_records(inbox: str, files: DataFrame, settings: FileSettings) -> DataFrame:
+    """One row per record of these identified files under `inbox`, with the columns of all feeds.
 
     An accepted record has a null `reason`. A rejected one has a reason and its text in `record`.
     A rejected file gives a single row, with one of `FILE_REASONS`.
-
-    Compressed text cannot be cut, so large archives are first unpacked under the URI `scratch`.
     """
-    pieces = files.select(
-        "file_key",
-        "file_id",
-        "feed",
-        F.col("file_name").endswith(".zip").alias("zipped"),
-        F.col("path").alias("source"),
-        F.lit(0).cast("long").alias("start"),
-        F.when(F.col("feed").isNotNull(), F.col("length")).otherwise(0).alias("end"),
+    known = files.where(F.col("feed").isNotNull())
+    extent = known.agg(F.count("*"), F.min("modified"), F.max("modified"))
+    count, oldest, newest = extent.fillna(0).first()
+
+    def per_file(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if count <= _MAX_BROADCAST_FILES else rows
+
+    def scan(source: str, suffix: str, **options: str) -> DataFrame:
+        """Spark applies this filter to its listing, so earlier deliveries are not even opened."""
+        found = _scan(files.sparkSession, inbox, source, pathGlobFilter=f"*.{suffix}", **options)
+        modified = F.unix_micros("_metadata.file_modification_time")
+        return found.where(modified.between(oldest, newest))
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return rows.join(per_file(known.select("file_key")), "file_key", "left_semi")
+
+    archives = listed(_archives(scan("binaryFile", "zip"), settings))
+    blocks = materialize(inflate(archives, settings.piece_bytes))
+    damaged = per_file(blocks.where("damaged").select("file_key", "damaged"))
+    unpacked = lines_of(blocks.join(damaged, "file_key", "left_anti"), settings.piece_bytes)
+    plain = listed(_text_lines(scan("text", "csv", lineSep="\n")))
+    headers, records = assemble_records(plain.union(unpacked))
+
+    checked = materialize(_with_layout(files.join(damaged, "file_key", "left"), headers))
+    loads = F.col("reason").isNull()
+    fields = _by_column(records.join(per_file(checked.where(loads)), "file_key"))
+    return _typed(stack(fields, checked.where(~loads).select(*_FILE, "reason")), settings)
+
+
+def _scan(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
+    reader = spark.read.format(source).options(recursiveFileLookup=True, **options)
+    return reader.load(Folder(spark, path).uri)
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def _as_path(uri: Column) -> Column:
+    """A file's URI, spelled as the `path` of binary files is."""
+    without_empty_host = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+
+
+def _text_lines(text: DataFrame) -> DataFrame:
+    """Spark's splits are the pieces. As in its own readers, bytes outside UTF-8 are replaced."""
+    uri = F.col("_metadata.file_path")
+    return text.select(
+        F.xxhash64(F.when(uri.contains("%"), _as_path(uri)).otherwise(uri)).alias("file_key"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("line"),
+        F.make_valid_utf8("value").alias("text"),
+    )
+
+
+def _archives(binary_files: DataFrame, settings: FileSettings) -> DataFrame:
+    """Each archive, with its `content` if that is small enough to be held in a row."""
+    fits = F.col("length") <= settings.piece_bytes
+    keyed = binary_files.select(F.xxhash64("path").alias("file_key"), "path", "length", "content")
+    return stack(keyed.where(fits), keyed.where(~fits).drop("content"))
+
+
+def _with_layout(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file: its `width` and the `places` of its columns, or a `reason` to reject it."""
+
+    def place(column: str) -> Column:
+        return _per_feed(
+            (feed.table, F.array_position("names", feed.headings[column]).cast("int"))
+            for feed in FEEDS
+            if column in feed.columns
+        )
+
+    names = F.transform(split_fields(F.col("text")), unquote).alias("names")
+    empty_archive = F.col("file_name").endswith(".zip") & (F.col("length") == 0)
+    reason = (
+        F.when(F.col("feed").isNull(), "unknown_name")
+        .when(F.col("damaged") | empty_archive, "bad_archive")
+        .when(F.col("width").isNull() | F.array_contains("places", 0), "missing_column")
+    )
+    return (
+        files.join(headers.select("file_key", names), "file_key", "left")
+        .withColumns({"width": F.array_size("names"), "places": F.array(*map(place, COLUMN_TYPES))})
+        .select(*_FILE, "width", "places", reason.alias("reason"))
     )
-    tasks, piece_bytes, largest = _divide_work(pieces, settings.piece_bytes)
 
-    if largest > piece_bytes:
-        zipped, large = F.col("zipped"), F.col("end") > piece_bytes
-        unpacked = _unpack(pieces.where(large & zipped), scratch)
-        pieces = pieces.where(~(large & zipped)).unionByName(unpacked)
-        cut = _cut_between_records(pieces.where(large & ~zipped), piece_bytes, tasks)
-        pieces = pieces.where(~(large & ~zipped)).unionByName(cut)
 
-    read = partial(file_tasks.read_pieces, headings={f.table: f.headings for f in FEEDS})
-    return _typed(_in_tasks(pieces, tasks, read, _TEXT_RECORD), settings)
+def _per_feed(values: Iterable[tuple[str, Column]]) -> Column:
+    return F.coalesce(*(F.when(F.col("feed") == table, value) for table, value in values))
 
 
-def _divide_work(files: DataFrame, max_piece_bytes: int) -> tuple[int, int, int]:
-    """The number of tasks, a piece size that loads them evenly, and the largest file's size."""
-    text_bytes = F.col("end") * F.when(F.col("zipped"), _USUAL_COMPRESSION).otherwise(1)
-    total, largest = files.agg(F.sum(text_bytes), F.max("end")).fillna(0).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, total // (max_piece_bytes * _PIECES_PER_TASK))
-    even_piece_bytes = max(total // (tasks * _PIECES_PER_TASK), _SMALLEST_PIECE_BYTES)
-    return tasks, min(even_piece_bytes, max_piece_bytes), largest
+def _by_column(records: DataFrame) -> DataFrame:
+    """The text of each column, or a `reason` why the record has none."""
+    misshapen = F.size("fields") != F.col("width")
+    reason, sound = F.when(F.col("unclosed"), "unclosed_quote"), F.col("reason").isNull()
+    written = {
+        column: F.when(sound, F.get("fields", F.col("places")[number] - 1))
+        for number, column in enumerate(COLUMN_TYPES)
+    }
+    return (
+        records.withColumn("fields", split_fields(F.col("text")))
+        .withColumn("reason", reason.when(misshapen, "field_count"))
+        .withColumns({**written, "record": F.when(~sound, F.col("text"))})
+        .select(*_FILE, "reason", "record", *(unquote(F.col(c)).alias(c) for c in COLUMN_TYPES))
+    )
 
 
 def _typed(texts: DataFrame, settings: FileSettings) -> DataFrame:
+    types = column_types(settings.id_type)
     present = texts.withColumns(
-        {name: null_if_missing(F.col(name), settings.missing_tokens) for name in COLUMN_TYPES}
+        {name: null_if_missing(F.col(name), settings.missing_tokens) for name in types}
     )
     patterns = {"date": settings.date_pattern, "timestamp_ntz": settings.time_pattern}
-    values = {name: F.col(f"{name}_value") for name in COLUMN_TYPES}
+    values = {name: F.col(f"{name}_value") for name in types}
     parsed = present.withColumns(
         {
             f"{name}_value": parse_strictly(F.col(name), kind, patterns.get(kind))
-            for name, kind in COLUMN_TYPES.items()
+            for name, kind in types.items()
         }
     )
     bad_value = F.coalesce(
         *(
             F.when(F.col(name).isNotNull() & values[name].isNull(), f"bad_{name}")
-            for name, kind in COLUMN_TYPES.items()
+            for name, kind in types.items()
             if kind != "string"
         )
     )
-    fields = [F.concat(F.lit(f"{name}="), name) for name in COLUMN_TYPES]
+    fields = [F.concat(F.lit(f"{name}="), name) for name in types]
     return parsed.select(
         "file_key",
         "file_id",
@@ -153,41 +213,3 @@ def _typed(texts: DataFrame, settings: FileSettings) -> DataFrame:
         F.coalesce("reason", bad_value).alias("reason"),
         F.nvl2(bad_value, F.concat_ws(", ", *fields), "record").alias("record"),
     )
-
-
-def _unpack(archives: DataFrame, scratch: str) -> DataFrame:
-    count = archives.count()
-    inflate = partial(file_tasks.inflate, folder=scratch)
-    return materialize(_in_tasks(archives, count, inflate, _PIECE)) if count else archives
-
-
-def _cut_between_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Cut files at line ends that lie outside quotes.
-
-    Whether a block starts inside a quoted field depends on all the quotes before it. So each block
-    reports a line end for either case, and a running count of quotes picks the true one.
-    """
-    start = F.col("start")
-    starts = F.sequence(start, F.col("end") - 1, F.lit(piece_bytes))
-    blocks = files.withColumn("start", F.explode(starts)).withColumns(
-        {"length": F.col("end"), "end": F.least("end", start + piece_bytes)}
-    )
-    findings = f"{_PIECE}, length bigint, quotes bigint, even_end bigint, odd_end bigint"
-    scanned = _in_tasks(blocks, tasks, file_tasks.find_line_ends, findings)
-
-    in_file_order = Window.partitionBy("source").orderBy("start")
-    inside_quotes = (F.sum("quotes").over(in_file_order) - F.col("quotes")) % 2 == 1
-    cut = F.when(start == 0, 0).when(inside_quotes, F.col("odd_end")).otherwise(F.col("even_end"))
-    return (
-        scanned.withColumn("start", cut)
-        .where(start.isNotNull())
-        .withColumn("end", F.coalesce(F.lead("start").over(in_file_order), "length"))
-        .select(files.columns)
-    )
-
-
-def _in_tasks(
-    work: DataFrame, tasks: int, task: Callable[..., Iterator[pa.RecordBatch]], columns: str
-) -> DataFrame:
-    schema = StructType.fromDDL(columns)
-    return work.repartition(tasks).mapInArrow(partial(task, schema=to_arrow_schema(schema)), schema)

@@ -23,6 +23,11 @@ COLUMN_TYPES = {
 _HEADINGS = {"ts": "timestamp"}
 
 
+def column_types(id_type: str) -> dict[str, str]:
+    """`COLUMN_TYPES` where member ids have the given type."""
+    return COLUMN_TYPES | {"member_id": id_type}
+
+
 @dataclass(frozen=True)
 class Feed:
     """A kind of delivered file and the table that it fills."""
@@ -31,10 +36,10 @@ class Feed:
     file_name: str
     columns: tuple[str, ...]
 
-    @property
-    def schema(self) -> str:
+    def schema(self, id_type: str) -> str:
         """The columns of the landed table."""
-        return ", ".join(["file_id bigint", *(f"{c} {COLUMN_TYPES[c]}" for c in self.columns)])
+        types = column_types(id_type)
+        return ", ".join(["file_id bigint", *(f"{name} {types[name]}" for name in self.columns)])
 
     @property
     def headings(self) -> dict[str, str]:

@@ -52,22 +52,35 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, id_type: str = "bigint") -> DataFrame:
     """Read `<folder>/<name>.parquet`, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema(_schema(name, id_type)).parquet(table_path(folder, name))
 
 
-def read_logs(spark: SparkSession, folder: str) -> Logs:
+def read_logs(spark: SparkSession, folder: str, id_type: str = "bigint") -> Logs:
     """Read the three activity logs."""
-    return {name: read_table(spark, folder, name) for name in LOGS}
+    return {name: read_table(spark, folder, name, id_type) for name in LOGS}
+
+
+def read_members_and_logs(spark: SparkSession, folder: str, id_type: str) -> tuple[DataFrame, Logs]:
+    """Read all that features are built from."""
+    return read_table(spark, folder, "members", id_type), read_logs(spark, folder, id_type)
 
 
 def stream_table(
-    spark: SparkSession, inbox: str, name: str, bytes_per_batch: int = 64 * 2**30
+    spark: SparkSession,
+    inbox: str,
+    name: str,
+    bytes_per_batch: int = 64 * 2**30,
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Read the Parquet files that arrive anywhere under `inbox` as a stream of table `name`."""
     return (
-        spark.readStream.schema(SCHEMAS[name])
+        spark.readStream.schema(_schema(name, id_type))
         .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, **KEEP_OLD_FILES)
         .parquet(inbox)
     )
+
+
+def _schema(name: str, id_type: str) -> str:
+    return SCHEMAS[name].replace("member_id bigint", f"member_id {id_type}")

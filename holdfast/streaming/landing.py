@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.plans.ingest import land_new_files
 from holdfast.settings import FileSettings
-from holdfast.sources.deliveries import stream_files
+from holdfast.sources.deliveries import list_files, stream_files
 from holdfast.sources.feeds import FEEDS
-from holdfast.sources.store import Store
+from holdfast.sources.store import Change, Store
 from holdfast.streaming.sink import start_stream
 
 
@@ -29,6 +28,10 @@ def keep_landing(
     store = Store(spark, folder)
     with store.commit() as change:
         for feed in FEEDS:
-            change.declare(feed.table, feed.schema)
-    land = partial(land_new_files, settings=settings)
+            change.declare(feed.table, feed.schema(settings.id_type))
+
+    def land(change: Change, arrived: DataFrame) -> None:
+        empty = list_files(spark, inbox).where(F.col("length") == 0)
+        land_new_files(change, inbox, empty.union(arrived), settings)
+
     return start_stream(stream_files(spark, inbox), store, land, interval)

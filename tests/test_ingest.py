@@ -86,6 +86,10 @@ def assert_shared_between_tasks(records, count):
     assert sum(loads) == count and max(loads) < 0.3 * count
 
 
+def splits_of(spark, size):
+    return session_options(spark, {"spark.sql.files.maxPartitionBytes": size})
+
+
 def visits_text(records):
     """Quoted line breaks everywhere, some fields longer than a piece, and lines that look whole."""
     rng, text = random.Random(5), io.StringIO()
@@ -151,36 +155,72 @@ def test_a_rerun_adds_only_new_files(spark, tmp_path):
     assert store.read(REJECTED).count() == 1
 
 
-@pytest.mark.parametrize("piece_bytes", [23, 700])
-def test_large_files_are_cut_between_records(spark, tmp_path, monkeypatch, piece_bytes):
-    monkeypatch.setattr("holdfast.sources.deliveries._PIECES_PER_TASK", 1000)
-    events = visits_text(60).replace("url,title", "event_type,other", 1)
+@pytest.mark.parametrize("piece_bytes", [97, 2000])
+def test_large_files_are_cut_anywhere_with_the_same_result(spark, tmp_path, piece_bytes):
+    events = visits_text(30).replace("url,title", "event_type,other", 1)
     files = {
         "20_web_visits.zip": zipped({"a": visits_text(80)}, zipfile.ZIP_STORED),
-        "21_app_usage.csv": "\n" * 30 + events,
-        "22_claims.csv": visits_text(20),
+        "21_app_usage.csv": "\n" * 300 + events,
+        "22_claims.csv": visits_text(5),
         **ODD_FILES,
     }
     inbox = write_files(tmp_path / "in", files)
-    store = ingest(spark, inbox, tmp_path / "out", FileSettings(piece_bytes=piece_bytes))
+    with splits_of(spark, piece_bytes):
+        store = ingest(spark, inbox, tmp_path / "out", FileSettings(piece_bytes=piece_bytes))
     assert_landed(store, files)
     assert store.read(REJECTED).where("file_id = 22").count() == 1
-    assert not list((tmp_path / "out").rglob("*.csv"))
 
 
-def test_one_large_archive_is_parsed_by_many_tasks(spark, tmp_path):
-    inbox = write_files(tmp_path / "in", {"web_visits.zip": zipped({"a": visits_text(2000)})})
-    files = identify(list_files(spark, inbox))
-    records = read_records(files, FileSettings(piece_bytes=2000), f"file:{tmp_path}/scratch")
-    assert_shared_between_tasks(records, 2000)
+@pytest.mark.parametrize("name", ["web_visits.zip", "app_usage.csv"])
+def test_one_large_file_with_a_literal_quote_is_parsed_whole_by_many_tasks(
+    spark, many_ranges, tmp_path, name
+):
+    text = f'event_type,{VISITS}5" screen,1,,,,\n' + '"two\nlines",2,,,,\n' * 1999
+    inbox = write_files(tmp_path, {name: zipped({"a": text}) if name.endswith("zip") else text})
+    with splits_of(spark, 500):
+        files = identify(list_files(spark, inbox))
+        records = read_records(inbox, files, FileSettings(piece_bytes=500))
+    assert_shared_between_tasks(records.where("reason IS NULL"), 2000)
 
 
-def test_a_stray_quote_does_not_send_the_rest_of_a_file_to_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("holdfast.sources.file_tasks._BLOCK_BYTES", 500)
-    inbox = write_files(tmp_path / "in", {"claims.csv": CLAIMS + '1,5",\n' + "2,I10,\n" * 1999})
-    files = identify(list_files(spark, inbox))
-    records = read_records(files, FileSettings(piece_bytes=500), f"file:{tmp_path}/scratch")
-    assert_shared_between_tasks(records.where("reason IS NULL"), 2000)
+def test_no_record_is_lost_around_a_huge_field(spark, tmp_path):
+    lines = [f"{number},/,,,,session," for number in range(1011)]
+    lines[10] += '"' + "x" * 70 * 2**20 + '\n"'
+    text = "\n".join([f"{VISITS.strip()},event_type,notes", *lines])
+    for table, name in [("web_visits", "web_visits.zip"), ("app_usage", "app_usage.csv")]:
+        content = zipped({"a": text}) if name.endswith("zip") else text
+        inbox = write_files(tmp_path / table, {name: content})
+        store = ingest(spark, inbox, tmp_path / "out", SETTINGS)
+        assert_rows(store.read(table).select("member_id"), [(number,) for number in range(1011)])
+    assert store.read(REJECTED).isEmpty()
+
+
+def test_lone_returns_long_headings_and_broken_quotes(spark, tmp_path):
+    files = {
+        "1_claims.csv": "member_id,diagnosis_date,icd_code\r\n1,,I10\rX\r\n2,,\r\r\n3\r,,I10\n",
+        "2_claims.csv": f'"{"h" * 140_000}\n,",{CLAIMS}x,4,I10,\n',
+        "3_claims.csv": CLAIMS + '5,"I"10",\n6,"never closed,\n7,I10,\n',
+    }
+    store = ingest(spark, write_files(tmp_path / "a+b%20", files), tmp_path / "out", SETTINGS)
+    assert_rows(
+        store.read("claims").select("member_id", "icd_code"),
+        [(1, "I10\rX"), (2, "\r"), (4, "I10"), (5, 'I10"')],
+    )
+    assert_rows(
+        store.read(REJECTED).select("reason", "record"),
+        [
+            ("bad_member_id", "member_id=3\r, icd_code=I10"),
+            ("unclosed_quote", '6,"never closed,'),
+            ("unclosed_quote", "7,I10,"),
+        ],
+    )
+
+
+def test_text_ids_land_as_they_are_written(spark, tmp_path):
+    files = {"claims.csv": CLAIMS + '007,,\n7,,\n" a,B ",,\nNA,,\n'}
+    settings = FileSettings(id_type="string")
+    store = ingest(spark, write_files(tmp_path / "in", files), tmp_path / "out", settings)
+    assert_rows(store.read("claims").select("member_id"), [("007",), ("7",), (" a,B ",), (None,)])
 
 
 def test_other_spellings_are_settings(spark, tmp_path):

@@ -151,3 +151,11 @@ def test_each_archive_lands_once_while_running_and_after_a_restart(spark, tmp_pa
     store = Store(spark, output)
     assert_rows(store.read("web_visits").select("file_id", "member_id"), [(1, 7), (3, 7)] * 2)
     assert_rows(store.read(REJECTED).select("file_id", "reason"), [(2, "bad_archive")])
+
+
+def test_an_empty_archive_is_set_aside_also_when_it_arrives_alone(spark, tmp_path):
+    for name in ("1_web_visits.zip", "2_web_visits.zip"):
+        inbox = write_files(tmp_path / "inbox", {name: b""})
+        landing.keep_landing(spark, inbox, tmp_path / "output", FileSettings()).awaitTermination()
+    rejected = Store(spark, tmp_path / "output").read(REJECTED)
+    assert_rows(rejected.select("file_id", "reason"), [(1, "bad_archive"), (2, "bad_archive")])
