@@ -23,12 +23,13 @@ def fold_case(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
-def searchable(texts: Sequence[Column], keywords: Iterable[str]) -> Column:
+def searchable(texts: Sequence[Column], keywords: Iterable[str] | None = None) -> Column:
     """The texts as one case-folded byte string, ready for `mentions_any`.
 
-    Null text is empty. The pass that unifies sigma is skipped unless a keyword holds one.
+    Null text is empty. The pass that unifies sigma is skipped if the given keywords hold none.
     """
-    fold = fold_case if any("σ" in _fold_keyword(word) for word in keywords) else F.lower
+    needs_sigma = keywords is None or any("σ" in _fold_keyword(word) for word in keywords)
+    fold = fold_case if needs_sigma else F.lower
     folded = [fold(F.coalesce(text, F.lit(""))).cast("binary") for text in texts]
     return reduce(lambda left, right: F.concat(left, F.lit(_TEXT_BOUNDARY), right), folded)
 

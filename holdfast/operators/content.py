@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import fold_case, matches_any, mentions_any, searchable
-from holdfast.session import broadcast_if_small
+from holdfast.session import BROADCAST_BYTES, materialize
 from holdfast.settings import FeatureSettings
 
 PAGE_TEXTS = ("title", "description")
 
-# Up to this many keywords are compiled into the scan; a larger table is joined.
-MAX_COMPILED_KEYWORDS = 300
-
 # 2**14 sketch registers keep the standard error of a distinct count near 0.8%.
 _REACH_PRECISION = 14
 
@@ -58,54 +55,42 @@ def monthly_reach(visits: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def topic_visits(
-    visits: DataFrame, topic_keywords: DataFrame, max_compiled: int = MAX_COMPILED_KEYWORDS
+    visits: DataFrame, topic_keywords: DataFrame, chunk_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Visits per member and topic, for topics defined by a table of `(topic, keyword)` rows.
 
     Keywords are plain text. A visit counts once per topic, however many of them it holds.
-    """
-    counted = visits.where(F.col("member_id").isNotNull() & F.col("url").isNotNull())
-    usable = F.col("topic").isNotNull() & (F.col("keyword") != "")
-    keywords = topic_keywords.where(usable).select("topic", "keyword").distinct()
-
-    listed = keywords.limit(max_compiled + 1).collect()
-    if len(listed) > max_compiled:
-        return _topic_visits_by_join(counted, keywords)
-    by_topic = defaultdict(list)
-    for topic, keyword in sorted(listed):
-        by_topic[topic].append(keyword)
-    return (
-        tag_visits(counted, by_topic)
-        .groupBy("member_id", F.col("category").alias("topic"))
-        .agg(F.count("*").alias("visits"))
-    )
 
-
-def _topic_visits_by_join(visits: DataFrame, keywords: DataFrame) -> DataFrame:
-    """The same counts for a keyword table of any size.
-
-    Each different page is cut into all its substrings that are as long as some keyword, and those
-    are joined to the keywords. Visits meet their page's topics through a digest of its text.
+    The keywords are measured and sent to the scan of the visits as one value, so page text is never
+    shuffled. A table of more than `chunk_bytes` is sent in chunks, with one pass for each.
     """
-    folded = broadcast_if_small(keywords.withColumn("keyword", fold_case(F.col("keyword"))))
-    lengths = folded.agg(F.collect_set(F.length("keyword"))).scalar()
-    keyed = visits.withColumn("page", F.unhex(F.sha2(F.to_json(F.struct(*PAGE_TEXTS)), 256)))
-
-    last_start = F.length("text") - F.col("length") + 1
-    page_topics = (
-        keyed.select("page", *PAGE_TEXTS)
-        .distinct()
-        .select("page", F.explode(F.array(*PAGE_TEXTS)).alias("text"))
-        .select("page", fold_case(F.col("text")).alias("text"), lengths.alias("lengths"))
-        .withColumn("length", F.explode("lengths"))
-        .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
-        .select("page", F.substr("text", "start", "length").alias("keyword"))
-        .join(folded, "keyword")
-        .select("page", "topic")
-        .distinct()
+    usable = topic_keywords.where(F.col("topic").isNotNull() & (F.col("keyword") != ""))
+    keywords = usable.select("topic", fold_case(F.col("keyword")).cast("binary").alias("keyword"))
+    size = keywords.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
+    chunks = math.ceil(size / chunk_bytes)
+
+    tagged = visits.dropna(subset=["member_id", "url"]).select(
+        "member_id",
+        # Behind a generator the page is folded once, and not again for each keyword.
+        F.explode(F.array(searchable([F.col(name) for name in PAGE_TEXTS]))).alias("page"),
+        F.array().cast("array<string>").alias("topics"),
     )
+    for number in range(chunks):
+        chunk = keywords.where(F.pmod(F.hash("topic", "keyword"), F.lit(chunks)) == number)
+        tagged = _with_topics_of(materialize(tagged) if number else tagged, chunk)
     return (
-        keyed.join(broadcast_if_small(page_topics), "page")
+        tagged.select("member_id", F.explode_outer("topics").alias("topic"))
+        .where(F.col("topic").isNotNull())
         .groupBy("member_id", "topic")
         .agg(F.count("*").alias("visits"))
     )
+
+
+def _with_topics_of(pages: DataFrame, keywords: DataFrame) -> DataFrame:
+    def mentioned(entry: Column) -> Column:
+        return F.exists(entry.keywords, lambda keyword: F.contains("page", keyword))
+
+    by_topic = keywords.groupBy("topic").agg(F.collect_set("keyword").alias("keywords"))
+    entries = by_topic.agg(F.collect_list(F.struct("topic", "keywords"))).scalar()
+    found = F.array_union("topics", F.filter("entries", mentioned).topic)
+    return pages.withColumn("entries", entries).withColumn("topics", found).drop("entries")

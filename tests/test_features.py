@@ -1,16 +1,19 @@
+import random
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators.content import tag_visits, topic_visits
+from holdfast.operators.content import PAGE_TEXTS, tag_visits, topic_visits
 from holdfast.operators.features import app_features, feature_table, web_features
 from holdfast.operators.members import temporal_features
 from holdfast.plans.features import FEATURES, build_features
 from holdfast.plans.membership import REJECTED
 from holdfast.session import session_options
 from holdfast.settings import FeatureSettings
+from holdfast.sources.tables import read_table
 from tests.building import awkward_tables, frame
 from tests.comparing import assert_rows
 
@@ -144,12 +147,35 @@ def test_case_is_ignored_but_not_accents_and_texts_are_searched_apart(spark):
     assert_rows(tagged.select("member_id", "category"), [(1, "coffee"), (4, "world")])
 
 
-def test_a_large_keyword_table_is_joined_with_the_same_result(spark):
+def test_a_keyword_table_in_chunks_gives_the_same_result(spark):
     tables = awkward_tables()
     visits, keywords = (frame(spark, tables[n], n) for n in ("web_visits", "topic_keywords"))
-    compiled = topic_visits(visits, keywords).collect()
-    assert len({row.topic for row in compiled}) == 4
-    assert_rows(topic_visits(visits, keywords, max_compiled=2), compiled)
+    at_once = topic_visits(visits, keywords).collect()
+    assert len({row.topic for row in at_once}) == 4
+    assert_rows(topic_visits(visits, keywords, chunk_bytes=80), at_once)
+    assert topic_visits(visits, keywords.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("count", [300, 301, 5000])
+def test_many_keywords_of_mixed_lengths_match_plain_search(spark, sample_tables, count):
+    visits = read_table(spark, sample_tables, "web_visits")
+    rows = visits.dropna(subset=["member_id", "url"]).select("member_id", *PAGE_TEXTS).collect()
+    texts = sorted({text for row in rows for text in row[1:] if text})
+    rng, keywords = random.Random(count), []
+    for text in rng.choices(texts, k=count):
+        start = rng.randrange(len(text))
+        keywords.append((f"topic {rng.randrange(40)}", text[start : start + rng.randint(4, 28)]))
+
+    def fold(text):
+        return text.lower().replace("ς", "σ")
+
+    folded = [(topic, fold(keyword)) for topic, keyword in keywords]
+    topics = defaultdict(set)
+    for text, searched in zip(texts, map(fold, texts)):
+        topics[text] = {topic for topic, keyword in folded if keyword in searched}
+    expected = Counter((row[0], t) for row in rows for t in topics[row[1]] | topics[row[2]])
+    found = topic_visits(visits.repartition(8), frame(spark, keywords, "topic_keywords"))
+    assert_rows(found, [(*key, times) for key, times in expected.items()])
 
 
 def test_a_rerun_replaces_the_stored_table(spark, tmp_path, members, logs):
