@@ -26,18 +26,6 @@ def riskiest(scores: DataFrame, count: int, by: Sequence[str] = MODEL) -> DataFr
     return top_within(scores, by, riskiest_first(), count)
 
 
-def precision_by_size(scores: DataFrame, sizes: range, by: Sequence[str] = MODEL) -> DataFrame:
-    """Churners and churn rate among each group's riskiest members, for each size it can fill."""
-    size = F.col("rank")
-    return (
-        riskiest(scores, sizes[-1], by)
-        .withColumn("churners", F.sum("churn").over(so_far(by, ["rank"])))
-        .where(size.isin(*sizes))
-        .select(*by, size.alias("list_size"), "churners")
-        .withColumn("precision", F.col("churners") / F.col("list_size"))
-    )
-
-
 def approx_cutoffs(scores: DataFrame, top_percents: Sequence[int]) -> DataFrame:
     """The score that marks off each model's riskiest shares, from a sketch instead of a sort."""
     levels = [1 - percent / 100 for percent in top_percents]

@@ -90,12 +90,23 @@ QUALIFY rank <= 200
 """
 
 PRECISION_AT_N_SQL = f"""
-WITH {SCORES}
-SELECT model_name, split, count(*) OVER from_top AS list_size,
-       (sum(churn) OVER from_top)::BIGINT AS churners, avg(churn) OVER from_top AS "precision"
-FROM scores
-WINDOW from_top AS (PARTITION BY model_name, split ORDER BY score DESC, member_id)
-QUALIFY list_size % 50 = 0 AND list_size < 1500
+WITH {SCORES},
+lists AS (
+    SELECT model_name, split, count(*) OVER from_top AS size,
+           (sum(churn) OVER from_top)::BIGINT AS churners,
+           count(*) OVER (PARTITION BY model_name, split) AS members
+    FROM scores
+    WINDOW from_top AS (PARTITION BY model_name, split ORDER BY score DESC, member_id)
+)
+SELECT train.model_name, train.size / train.members AS share, train.size AS train_size,
+       train.churners AS train_churners, train.churners / train.size AS train_precision,
+       test.size AS test_size, test.churners AS test_churners,
+       test.churners / test.size AS test_precision
+FROM lists AS train
+LEFT JOIN lists AS test
+    ON test.model_name = train.model_name AND test.split = 'test'
+    AND test.size = ceil(train.size * test.members / train.members)
+WHERE train.split = 'train' AND train.size % 50 = 0
 """
 
 PROFIT_CURVE_SQL = f"""
