@@ -10,6 +10,7 @@ Group columns must not be null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,14 +112,22 @@ def top_within(frame: DataFrame, by: Sequence[str], order: Order, count: int) ->
     """The first `count` rows of each group, with their `rank`.
 
     Each task passes on only its own first `count` rows per group, so no group is shuffled whole.
-    Where even those would be too many for one task, the rows come from the full ranking.
+    Where even those would be too many for one task, several tasks thin them out first. A list so
+    long that this is not enough either comes from the full ranking.
     """
     spark = frame.sparkSession
-    if count * shuffle_partitions(spark) > MAX_MERGED_ROWS:
+    mergers = math.ceil(count * shuffle_partitions(spark) / MAX_MERGED_ROWS)
+    if count * mergers > MAX_MERGED_ROWS:
         return rank_within(frame, by, order).where(F.col("rank") <= count).drop("group_size")
 
-    numbered = frame.withColumn("rank", F.row_number().over(so_far(by, order)))
-    top = numbered.where(F.col("rank") <= count).withColumn("rank", F.col("rank").cast("long"))
+    def first_rows(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        numbered = rows.withColumn("rank", F.row_number().over(so_far(group, order)))
+        return numbered.where(F.col("rank") <= count)
+
+    if mergers > 1:
+        dealt = frame.withColumn(RANGE, F.spark_partition_id() % mergers)
+        frame = first_rows(dealt, [*by, RANGE]).drop(RANGE)
+    top = first_rows(frame, by).withColumn("rank", F.col("rank").cast("long"))
     if count <= int(spark.conf.get(_PRUNING_OPTION)):
         return top
     with session_options(spark, {_PRUNING_OPTION: count}):

@@ -60,13 +60,20 @@ def test_running_totals_and_next_amounts_cross_range_boundaries(spark, rows, tea
     assert_rows(totals, expected)
 
 
-@pytest.mark.parametrize("count", [0, 30, 1500, 2100])
+@pytest.mark.parametrize("count", [0, 30, 1500, 2100, 9000])
 def test_top_rows_by_every_route(spark, monkeypatch, rows, teams, count):
     monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 2000 * 8)
     top = ordering.top_within(frame(spark, rows, SCHEMA), ["team"], best_first(), count)
     assert_rows(top, [(*row, n) for team in teams for n, row in enumerate(team[:count], start=1)])
 
 
+def test_a_short_list_needs_no_full_ranking_however_many_tasks_there_are(spark, monkeypatch, rows):
+    monkeypatch.setattr(ordering, "shuffle_partitions", lambda _: 8000)
+    monkeypatch.delattr(ordering, "rank_within")
+    top = ordering.top_within(frame(spark, rows, SCHEMA), ["team"], best_first(), 1500)
+    assert top.count() == 1500 + 40 + 1
+
+
 def test_no_rows(spark):
     empty = frame(spark, [], SCHEMA)
     assert ordering.number_rows(empty, ["id"], "n")[1] == 0
