@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.shaping import named
 from holdfast.operators.members import has_label
 from holdfast.operators.splits import in_test, in_train, temporal_split
-from holdfast.session import materialize, shuffle_partitions
+from holdfast.session import materialize
 
 # The id, the label, the treatment and the keys of the split. All other features are inputs.
 NON_INPUTS = ("member_id", "churn", "outreach", "signup_month", "signup_year")
@@ -22,6 +22,9 @@ NON_INPUTS = ("member_id", "churn", "outreach", "signup_month", "signup_year")
 _FEWEST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 500_000
 
+# Merging one more task's result costs about as much as this many rows, so tasks grow with the root.
+_ROWS_WORTH_A_MERGE = 225
+
 # A deviation this small beside the mean is the floating-point error of summing equal values.
 _NOISE = 1e-12
 
@@ -54,9 +57,12 @@ def input_columns(inputs: Sequence[str], scaling: Scaling | None = None) -> dict
 
 
 def lay_out(rows: DataFrame, fewest_rows_per_task: int = _FEWEST_ROWS_PER_TASK) -> DataFrame:
-    """Store rows in an order that depends on their ids alone, which makes seeded fits repeat."""
+    """Store rows in tasks and an order that follow from their ids alone.
+
+    MLlib draws its random numbers task by task, so this makes a seeded fit repeat on any cluster.
+    """
     count = rows.count()
-    worthwhile = min(count // fewest_rows_per_task, shuffle_partitions(rows.sparkSession))
+    worthwhile = min(count // fewest_rows_per_task, math.isqrt(count // _ROWS_WORTH_A_MERGE))
     tasks = max(1, worthwhile, math.ceil(count / _MOST_ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, "member_id").sortWithinPartitions("member_id"))
 
@@ -71,6 +77,11 @@ class TrainingSet:
     churners: int
     scaling: Scaling
 
+    @classmethod
+    def of(cls, rows: DataFrame, inputs: Sequence[str]) -> TrainingSet:
+        """Store these labelled rows for a fit, and measure them."""
+        return cls.measure(lay_out(rows.select("member_id", "churn", *inputs)), inputs)
+
     @classmethod
     def measure(cls, rows: DataFrame, inputs: Sequence[str]) -> TrainingSet:
         """The divisor is the population deviation, or 1 for an input that never varies."""
@@ -100,8 +111,7 @@ class Examples:
 
     @cached_property
     def train(self) -> TrainingSet:
-        rows = self.rows.where(in_train()).select("member_id", "churn", *self.inputs)
-        return TrainingSet.measure(lay_out(rows), self.inputs)
+        return TrainingSet.of(self.rows.where(in_train()), self.inputs)
 
     @property
     def test(self) -> DataFrame:

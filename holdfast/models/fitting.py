@@ -19,6 +19,7 @@ from holdfast.functions.metrics import balanced_weight
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import LogisticWeights, MllibClassifier, as_vector
 from holdfast.models.examples import TrainingSet, input_columns, lay_out, require_both_classes
+from holdfast.operators.ordering import number_rows
 from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 
 # Newton's method settles in about ten passes if it settles at all.
@@ -125,12 +126,7 @@ def _network(
     learner: Network, training: TrainingSet, inputs: list[Column], seed: int
 ) -> MllibClassifier:
     """Train `patience` passes at a time and keep the last weights that helped held-out members."""
-    draw = F.pmod(F.xxhash64(F.lit(f"held out {seed}"), "member_id"), 10_000) / 10_000
-    held_out = training.rows.where(draw < learner.held_out_fraction)
-    learning = training.rows.where(draw >= learner.held_out_fraction)
-    if held_out.isEmpty() or learning.isEmpty():
-        held_out = learning = training.rows
-
+    learning, held_out = hold_out(training, learner.held_out_fraction, seed)
     vectors = _labelled_vectors(learning, inputs)
     layers = [len(inputs), *learner.hidden_layers, 2]
     trainer = MultilayerPerceptronClassifier(layers=layers, seed=seed)
@@ -146,6 +142,15 @@ def _network(
     return best
 
 
+def hold_out(training: TrainingSet, fraction: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The members to learn from, and an exact share chosen by hash. Neither side is empty."""
+    size = min(max(1, round(training.members * fraction)), training.members - 1)
+    draw = F.xxhash64(F.lit(f"held out {seed}"), "member_id")
+    drawn, _ = number_rows(training.rows.select(draw.alias("draw")), ["draw"], "place")
+    last = drawn.where(F.col("place") == size).first().draw
+    return training.rows.where(draw > last), training.rows.where(draw <= last)
+
+
 def _log_loss(scores: DataFrame) -> float:
     likelihood = F.when(F.col("churn") == 1, F.col("score")).otherwise(1 - F.col("score"))
     return scores.agg(F.avg(-F.log(F.greatest(likelihood, F.lit(1e-15))))).first()[0]

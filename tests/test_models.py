@@ -1,5 +1,6 @@
 import json
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from holdfast.models import fitting, inspection, validation
 from holdfast.models.churn_model import ChurnModel
-from holdfast.models.examples import Examples, MissingClassError
+from holdfast.models.examples import Examples, MissingClassError, TrainingSet
 from holdfast.models.fitting import fit
 from holdfast.operators.splits import with_stratified_folds
 from holdfast.plans import modelling
+from holdfast.session import session_options
 from holdfast.settings import Forest, Logistic, Network, Settings, TrainingSettings
 from holdfast.sources.store import Store
 from tests import brute_force
@@ -74,6 +76,32 @@ def test_neither_test_labels_nor_the_input_layout_reach_the_fits(features, model
         assert_rows(scores_of(fit(learner, other.train, 42), features), scores_of(model, features))
 
 
+def test_a_seeded_forest_is_the_same_in_sessions_of_any_size(spark, features):
+    copy = F.explode(F.sequence(F.lit(0), F.lit(6)))
+    many = features.withColumn("copy", copy).withColumn("member_id", F.expr("member_id * 7 + copy"))
+    scores = []
+    for partitions in (4, 8):
+        with session_options(spark, {"spark.sql.shuffle.partitions": partitions}):
+            training = Examples(many.drop("copy"), 0.2).train
+            assert training.members > 10_000
+            scores.append(scores_of(fit(Forest(trees=10, depth=4), training, 42), features))
+    assert_rows(*scores)
+
+
+@pytest.mark.parametrize(("members", "held"), [(2, 1), (200, 20)])
+def test_an_exact_tenth_is_held_out_and_at_least_one_member(examples, members, held):
+    training = TrainingSet.measure(examples.train.rows.where(f"member_id < {members}"), INPUTS)
+    assert [side.count() for side in fitting.hold_out(training, 0.1, 42)] == [members - held, held]
+
+
+def test_the_search_varies_every_setting_on_its_own():
+    varied = set()
+    for one, other in combinations(map(vars, validation.SEARCH_SPACE), 2):
+        if one.keys() == other.keys():
+            varied.add(tuple(name for name in one if one[name] != other[name]))
+    assert {("trees",), ("depth",), ("learning_rate",), ("penalty",)} <= varied
+
+
 @each_family
 def test_a_reloaded_bundle_scores_alike_in_any_column_order(
     spark, tmp_path, features, models, learner
