@@ -8,8 +8,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.session import broadcast_if_small
 from holdfast.sources.store import Change, Store
 
+# Up to this many keys are handed to the Parquet reader, which then skips the pages without them.
+MAX_PUSHED_KEYS = 500
+
+
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """Lay rows out so that each key is in one file, and there on one page."""
+    return rows.repartitionByRange(key).sortWithinPartitions(key)
+
+
+def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch, picked out before anything is shuffled.
+
+    Few keys become a filter of the scan. More are broadcast if they measure small enough.
+    """
+    keys = batch.select(key).distinct()
+    listed = [row[0] for row in keys.take(MAX_PUSHED_KEYS + 1)]
+    if len(listed) <= MAX_PUSHED_KEYS:
+        return stored.where(F.col(key).isin(listed))
+    return stored.join(broadcast_if_small(keys), key, "left_semi")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -25,13 +46,17 @@ class KeyedTable:
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         stamped = rows.withColumn("_version", F.lit(change.version).cast("long"))
-        change.append_or_compact(self.name, stamped, self._winners)
+        change.append_or_compact(
+            self.name,
+            stamped.sortWithinPartitions(self.key),
+            lambda all_rows: in_key_order(self._winners(all_rows), self.key),
+        )
 
     def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, of all keys or of those that occur in `keys`."""
         rows = store.read(self.name)
         if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
+            rows = rows_with_keys(rows, keys, self.key)
         return self._winners(rows).drop("_version")
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -182,6 +182,8 @@ class Change:
                 self.tables.pop(name, None)
             own = [part for part in parts if basename(part) == f"destination={name}"]
             self._add_parts(name, own, frame.select(*selected))
+            if own:
+                self._merge_newest_parts(name)
         written = {self.store.folder.path(dirname(part)) for part in parts}
         return self.store.spark.read.schema(frame.schema).parquet(*written)
 
@@ -200,6 +202,20 @@ class Change:
         """The frame, computed once into scratch files, from which joins also learn its size."""
         return self._write(frame, self.scratch_folder())
 
+    def _merge_newest_parts(self, name: str) -> None:
+        """Merge every `MAX_PARTS` additions into one part, as many of those into one, and so on.
+
+        A table that only grows thus keeps few parts without ever being rewritten for a small load.
+        """
+        table, folder = self.tables[name], self.store.folder
+        additions = table["additions"] = table.get("additions", 0) + 1
+        while additions % MAX_PARTS == 0:
+            newest = map(folder.path, table["parts"][-MAX_PARTS:])
+            rows = self.store.spark.read.schema(table["schema"]).parquet(*newest)
+            table["parts"][-MAX_PARTS:] = [self._new_part(name)]
+            self._write(rows.hint("rebalance"), folder.path(table["parts"][-1]))
+            additions //= MAX_PARTS
+
     def _write(self, frame: DataFrame, path: str) -> DataFrame:
         frame.write.parquet(path)
         return self.store.spark.read.schema(frame.schema).parquet(path)

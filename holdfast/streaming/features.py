@@ -68,7 +68,6 @@ def changed_app_totals(
     increments = totals.combine(session_increments(change, events, settings.recent_days))
     if table.name not in change.store:
         return increments
-    # With its size known, a small batch picks out its members without shuffling the whole table.
     increments = change.intermediate(increments)
     earlier = table.read(change.store, keys=increments).select(increments.columns)
     return totals.combine(earlier, increments)

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.models.churn_model import BUNDLE, ChurnModel
 from holdfast.operators import totals
+from holdfast.operators.frames import stack
 from holdfast.operators.members import labelled_members
 from holdfast.operators.risk import riskiest
-from holdfast.operators.scores import member_scores
+from holdfast.operators.scores import usable_scores
+from holdfast.session import broadcast_if_small
 from holdfast.settings import FeatureSettings
-from holdfast.sources.keyed import KeyedTable
+from holdfast.sources.keyed import KeyedTable, in_key_order, rows_with_keys
 from holdfast.sources.store import Change, Store
 from holdfast.streaming.features import changed_app_totals
 from holdfast.streaming.sink import start_stream
@@ -50,12 +52,14 @@ def keep_risk_scores(
     with store.commit() as change:
         change.pin("model", *published.paths(BUNDLE))
         if _FIXED_FEATURES not in store:
-            fixed = change.replace(_FIXED_FEATURES, features.drop(*totals.app_columns()))
+            computed = change.intermediate(features.drop(*totals.app_columns()))
+            fixed = change.replace(_FIXED_FEATURES, in_key_order(computed, "member_id"))
             RISK_SCORES.upsert(change, scored(fixed.withColumns(totals.no_sessions())))
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         changed = change.intermediate(changed_app_totals(change, RISK_SCORES, batch, settings))
-        RISK_SCORES.upsert(change, scored(changed.join(store.read(_FIXED_FEATURES), "member_id")))
+        fixed = rows_with_keys(store.read(_FIXED_FEATURES), changed, "member_id")
+        RISK_SCORES.upsert(change, scored(changed.join(fixed, "member_id")))
 
     return start_stream(events, store, apply_batch, interval)
 
@@ -72,12 +76,23 @@ def keep_outreach_lists(
     if _MEMBERS not in store:
         with store.commit() as change:
             contacted = F.col("outreach").alias("received_outreach")
-            change.replace(_MEMBERS, labelled_members(members).select("member_id", contacted))
+            labelled = labelled_members(members).select("member_id", contacted)
+            change.replace(_MEMBERS, in_key_order(labelled, "member_id"))
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        contenders = member_scores(batch, store.read(_MEMBERS))
-        if OUTREACH_LISTS in store:
-            contenders = contenders.unionByName(store.read(OUTREACH_LISTS).drop("rank")).distinct()
+        listed = [store.read(OUTREACH_LISTS)] if OUTREACH_LISTS in store else []
+        if listed:
+            batch = _within_reach(batch, *listed, size)
+        offered = change.intermediate(usable_scores(batch))
+        known = rows_with_keys(store.read(_MEMBERS), offered, "member_id")
+        contenders = stack(offered.join(known, "member_id"), *listed).drop("rank").distinct()
         change.replace(OUTREACH_LISTS, riskiest(contenders, size))
 
     return start_stream(scores, store, apply_batch, interval)
+
+
+def _within_reach(scores: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+    """The scores that are not below the last one of their model's list, if that is full."""
+    last = lists.where(F.col("rank") == size).select("model_name", F.col("score").alias("to_beat"))
+    compared = scores.join(broadcast_if_small(last), "model_name", "left")
+    return compared.where(F.col("score") >= F.coalesce("to_beat", "score")).drop("to_beat")
