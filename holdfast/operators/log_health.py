@@ -32,6 +32,25 @@ def activity_spans(logs: Logs) -> DataFrame:
     return stack(*spans)
 
 
+def records_per_id(members: DataFrame, logs: Logs) -> DataFrame:
+    """For every id in any of the tables: its label rows and the rows that count in each log."""
+    totals = {
+        "web_visits": "total_visits",
+        "app_usage": "total_sessions",
+        "claims": "total_diagnoses",
+    }
+    counted = (
+        logs[name].select("member_id", F.col(LOGS[name].value).isNotNull().alias(total))
+        for name, total in totals.items()
+    )
+    return (
+        stack(members.select("member_id", F.lit(True).alias("label_rows")), *counted)
+        .dropna(subset="member_id")
+        .groupBy("member_id")
+        .agg(*(F.count_if(name).alias(name) for name in ("label_rows", *totals.values())))
+    )
+
+
 def unknown_member_activity(members: DataFrame, logs: Logs) -> DataFrame:
     """Ids that are active but in no row of the label table, with their rows per log.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.churn_model import ChurnModel
@@ -13,12 +13,19 @@ from holdfast.models.comparison import with_tuned_threshold
 from holdfast.models.examples import Examples, require_both_classes
 from holdfast.models.fitting import fit
 from holdfast.models.validation import search_settings
+from holdfast.operators.log_health import records_per_id
+from holdfast.operators.ordering import number_rows
 from holdfast.operators.splits import TEST, TRAIN
+from holdfast.plans.features import FEATURES, build_features_from_files, landed_inputs
+from holdfast.plans.reporting import RECOMMENDATIONS
 from holdfast.settings import FAMILIES, Learner, Settings, TrainingSettings
+from holdfast.sources.call_lists import write_call_list
 from holdfast.sources.store import Store
 
 MODEL_INPUTS = "model_inputs"
 SCORES = "scores"
+RANKING = "ranking"
+TRAINED_ON = "trained_on"
 SEARCH_RESULTS = "search_results"
 
 
@@ -31,11 +38,15 @@ def store_model_inputs(examples: Examples, folder: str) -> Store:
 
 
 def publish_model(examples: Examples, learner: Learner, folder: str, settings: Settings) -> Store:
-    """Fit on the training side, tune on the test side, and make that the folder's bundle."""
+    """Fit on the training side, tune on the test side, and make that the folder's bundle.
+
+    `TRAINED_ON` lists whom it learnt from, so that it can later be judged on others.
+    """
     fitted = fit(learner, examples.train, settings.training.seed)
     store = Store(examples.rows.sparkSession, folder)
     with store.commit() as change:
         with_tuned_threshold(fitted, examples.test, settings.evaluation).save(change)
+        change.replace(TRAINED_ON, examples.train.rows.select("member_id"))
     return store
 
 
@@ -49,6 +60,50 @@ def score_members(features: DataFrame, model_folder: str, folder: str) -> Store:
     return store
 
 
+def export_call_list(
+    features: DataFrame,
+    model_folder: str,
+    size: int,
+    folder: str,
+    members_per_file: int | None = None,
+) -> Store:
+    """Rank every row of a feature table with a published model, and export the first `size`.
+
+    Nothing is fitted and no label is read. `RANKING` holds everyone, and `RECOMMENDATIONS` the CSV.
+    """
+    spark = features.sparkSession
+    model = ChurnModel.load(Store(spark, model_folder))
+    scored = model.classify(features).withColumnRenamed("churn_probability", "prioritization_score")
+    ranked, _ = number_rows(scored, [F.desc("prioritization_score"), "member_id"], "rank")
+    store = Store(spark, folder)
+    with store.commit(model_name=model.name) as change:
+        everyone = change.replace(RANKING, ranked.withColumn("recommended", F.col("rank") <= size))
+        export = change.replace_files(RECOMMENDATIONS)
+        write_call_list(everyone.where("recommended"), size, export, members_per_file)
+    return store
+
+
+def call_list_from_files(
+    spark: SparkSession, inbox: str, learner: Learner, size: int, folder: str, settings: Settings
+) -> DataFrame:
+    """Land files, build features, publish one model and export its call list, all in `folder`.
+
+    Returns every id that any accepted record names, with its records counted. Members also have
+    their side of the split, their probability and their rank.
+    """
+    store = build_features_from_files(spark, inbox, folder, settings)
+    features = store.read(FEATURES)
+    examples = Examples(features, settings.training.test_fraction)
+    publish_model(examples, learner, folder, settings)
+    ranking = export_call_list(features, folder, size, folder).read(RANKING)
+    probability = F.col("prioritization_score").alias("churn_probability")
+    return (
+        records_per_id(*landed_inputs(store))
+        .join(examples.rows.select("member_id", "split"), "member_id", "left")
+        .join(ranking.select("member_id", probability, "rank"), "member_id", "left")
+    )
+
+
 def search_and_keep(
     examples: Examples, candidates: Sequence[Learner], folder: str, settings: TrainingSettings
 ) -> Store:
