@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -15,14 +14,14 @@ from pyspark.sql import SparkSession
 from holdfast.plans.analysis import MODEL_COMPARISON, analyse_files, analyse_tables
 from holdfast.plans.features import FEATURES, build_features, build_features_from_files
 from holdfast.plans.ingest import ingest, rejection_summary
-from holdfast.plans.modelling import score_members
+from holdfast.plans.modelling import export_call_list, score_members
 from holdfast.plans.refresh import FeatureRefresh
 from holdfast.plans.reporting import SUMMARY
 from holdfast.queries import activity, evaluation, features, members, outreach, training
 from holdfast.session import get_session
 from holdfast.settings import Settings
 from holdfast.sources.store import Store
-from holdfast.sources.tables import read_logs, read_table
+from holdfast.sources.tables import read_members_and_logs
 from holdfast.streaming.landing import keep_landing
 
 QUERIES = {
@@ -37,8 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    sections = json.loads(options.settings.read_text()) if options.settings else {}
-    settings = Settings.from_dict(sections)
+    settings = Settings.from_file(options.settings) if options.settings else Settings()
     options.run(get_session(), options, settings)
 
 
@@ -69,7 +67,7 @@ def _features(spark: SparkSession, options: argparse.Namespace, settings: Settin
     if options.files:
         store = build_features_from_files(spark, options.files, options.output, settings)
     else:
-        inputs = read_table(spark, options.tables, "members"), read_logs(spark, options.tables)
+        inputs = read_members_and_logs(spark, options.tables, settings.files.id_type)
         store = build_features(*inputs, options.output, settings.features)
     _list_tables(store)
 
@@ -77,7 +75,7 @@ def _features(spark: SparkSession, options: argparse.Namespace, settings: Settin
 def _refresh(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     """Merge the log rows loaded since the last refresh into the stored feature table."""
     refresh = FeatureRefresh(spark, options.output, settings.features)
-    inputs = read_table(spark, options.tables, "members"), read_logs(spark, options.tables)
+    inputs = read_members_and_logs(spark, options.tables, settings.files.id_type)
     print("merged" if refresh.catch_up(options.through, *inputs) else "already up to date")
 
 
@@ -87,9 +85,16 @@ def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     _list_tables(score_members(table, options.model, options.output))
 
 
+def _rank(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    """Rank a stored feature table with a published model, and export the call list."""
+    table = Store(spark, options.features).read(FEATURES)
+    per_file = settings.outreach.members_per_file
+    _list_tables(export_call_list(table, options.model, options.size, options.output, per_file))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
-    """Answer one of the ready-made questions, with the default settings."""
-    result = QUERIES[options.name](spark, options.tables)
+    """Answer one of the ready-made questions."""
+    result = QUERIES[options.name](spark, options.tables, settings)
     if options.output:
         with Store(spark, options.output).commit() as change:
             result = change.replace(options.name, result)
@@ -142,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, "tables", "output")
     refresh.add_argument("--through", type=date.fromisoformat, required=True, help="last load_date")
     command(_score, "features", "model", "output")
+    rank = command(_rank, "features", "model", "output")
+    rank.add_argument("--size", type=int, required=True, help="members on the call list")
     query = command(_query, "tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("--output", help=folders["output"])

@@ -1,7 +1,8 @@
 """Ready-made questions over a folder of stored tables, each a function of `(spark, tables)`.
 
-They use the default settings. Those that store something do so in a new subfolder of the cluster's
-shared folder; call the job in `holdfast.plans` to choose the place or the settings yourself.
+A third argument gives them other settings than the defaults, which their descriptions assume.
+Those that store something do so in a new subfolder of the cluster's shared folder; call the job in
+`holdfast.plans` to choose the place yourself.
 
 Each `*_sql` module states the same results independently, in DuckDB SQL over views that are named
 after the tables. The tests compare the two.

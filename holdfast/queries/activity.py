@@ -2,67 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from holdfast.operators import conditions, content, log_health, recency
-from holdfast.queries.inputs import SETTINGS
-from holdfast.sources.tables import read_logs, read_table
+from holdfast.operators import conditions, content, log_health, recency, signals
+from holdfast.operators.splits import in_train
+from holdfast.queries.inputs import Inputs, query
 
 WINDOW_DAYS = (7, 14, 30, 60, 90)
 
 
-def keyword_visits(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def keyword_visits(data: Inputs) -> DataFrame:
     """Each visit once for every health category that its page mentions."""
-    visits = read_table(spark, tables, "web_visits")
-    tagged = content.tag_visits(visits, SETTINGS.features.categories)
+    visits, settings = data.table("web_visits"), data.settings.features
+    tagged = content.tag_visits(visits, settings.categories, settings.regex_keywords)
     return tagged.select("member_id", "url", "ts", "category")
 
 
-def approx_category_reach(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def approx_category_reach(data: Inputs) -> DataFrame:
     """Visits and an estimate of different readers per health category and month."""
-    return content.monthly_reach(read_table(spark, tables, "web_visits"), SETTINGS.features)
+    return content.monthly_reach(data.table("web_visits"), data.settings.features)
 
 
-def custom_topic_visits(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def custom_topic_visits(data: Inputs) -> DataFrame:
     """Visits per member and topic, for the topics in the user's own keyword table."""
-    keywords = read_table(spark, tables, "topic_keywords")
-    return content.topic_visits(read_table(spark, tables, "web_visits"), keywords)
+    keywords = data.table("topic_keywords")
+    return content.topic_visits(data.table("web_visits"), keywords)
 
 
-def recent_app_events(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def recent_app_events(data: Inputs) -> DataFrame:
     """The app events of the 30 days before the newest one."""
-    events = read_table(spark, tables, "app_usage").drop("load_date")
-    return recency.recent_events(events, SETTINGS.features.recent_days)
+    events = data.table("app_usage").drop("load_date")
+    return recency.recent_events(events, data.settings.features.recent_days)
 
 
-def recent_sessions_by_window(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def recent_sessions_by_window(data: Inputs) -> DataFrame:
     """Each member's recent sessions under five window lengths, to help choose one."""
-    return recency.sessions_by_window(read_table(spark, tables, "app_usage"), WINDOW_DAYS)
+    return recency.sessions_by_window(data.table("app_usage"), WINDOW_DAYS)
 
 
-def priority_condition_members(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def priority_condition_members(data: Inputs) -> DataFrame:
     """Who has each priority condition, with their claims and first and last diagnosis."""
-    claims = read_table(spark, tables, "claims")
-    return conditions.condition_history(claims, SETTINGS.features.conditions)
+    claims = data.table("claims")
+    return conditions.condition_history(claims, data.settings.features.conditions)
 
 
-def custom_condition_members(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def custom_condition_members(data: Inputs) -> DataFrame:
     """Who has each of the conditions in the user's own table of code groups."""
-    codes = read_table(spark, tables, "condition_codes")
-    return conditions.custom_condition_claims(read_table(spark, tables, "claims"), codes)
+    codes = data.table("condition_codes")
+    return conditions.custom_condition_claims(data.table("claims"), codes)
 
 
-def member_activity_spans(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def member_activity_spans(data: Inputs) -> DataFrame:
     """When each id was first and last seen in each log, and how often."""
-    return log_health.activity_spans(read_logs(spark, tables))
+    return log_health.activity_spans(data.logs())
 
 
-def unknown_member_activity(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def unknown_member_activity(data: Inputs) -> DataFrame:
     """The ids whose activity is lost to the feature table because no member row names them."""
-    members = read_table(spark, tables, "members")
-    return log_health.unknown_member_activity(members, read_logs(spark, tables))
+    members = data.table("members")
+    return log_health.unknown_member_activity(members, data.logs())
 
 
-def log_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def log_quality_report(data: Inputs) -> DataFrame:
     """Incomplete, repeated, late and unattributable rows per log."""
-    return log_health.quality_report(read_table(spark, tables, "members"), read_logs(spark, tables))
+    return log_health.quality_report(data.table("members"), data.logs())
+
+
+@query
+def churn_signal_screen(data: Inputs) -> DataFrame:
+    """How each word read and each diagnosis code goes with churn among the training members."""
+    train = data.split().where(in_train())
+    return signals.screen_signals(train, data.table("web_visits"), data.table("claims"))

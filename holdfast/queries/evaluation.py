@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators import curves, segments, thresholds
+from holdfast.operators.calibration import calibrate
 from holdfast.operators.conditions import member_conditions
-from holdfast.operators.scores import as_tallies, tally_by_score
+from holdfast.operators.members import unique_members
+from holdfast.operators.scores import as_tallies, member_scores, tally_by_score
 from holdfast.operators.selection import rank_models
-from holdfast.queries import inputs
-from holdfast.queries.inputs import SETTINGS
+from holdfast.operators.significance import compare_aucs
+from holdfast.operators.splits import in_test
+from holdfast.queries.inputs import Inputs, query
 from holdfast.session import materialize
-from holdfast.sources.tables import read_table
 
 
-def threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def threshold_sweep(data: Inputs) -> DataFrame:
     """Confusion counts and four metrics of each model at 80 thresholds."""
-    return thresholds.sweep(_grid(spark, tables))
+    return thresholds.sweep(_grid(data))
 
 
-def optimal_threshold(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def optimal_threshold(data: Inputs) -> DataFrame:
     """Each model's best threshold for each of the four objectives."""
-    return thresholds.best_per_objective(_grid(spark, tables))
+    return thresholds.best_per_objective(_grid(data))
 
 
-def threshold_predictions(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def threshold_predictions(data: Inputs) -> DataFrame:
     """Every scored member's class under the default rule and under the model's tuned threshold."""
-    return thresholds.classify(inputs.labelled_scores(spark, tables), SETTINGS.evaluation).select(
+    return thresholds.classify(data.labelled_scores(), data.settings.evaluation).select(
         "model_name",
         "member_id",
         "score",
@@ -37,69 +42,95 @@ def threshold_predictions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def confusion_matrix(data: Inputs) -> DataFrame:
     """Right and wrong predictions per model under both rules."""
-    return thresholds.confusion_matrices(_tuned(spark, tables))
+    return thresholds.confusion_matrices(_tuned(data))
 
 
-def classification_report(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def classification_report(data: Inputs) -> DataFrame:
     """Per-class precision, recall, F1 and support, with averages, under both rules."""
-    return thresholds.class_reports(_tuned(spark, tables))
+    return thresholds.class_reports(_tuned(data))
 
 
-def threshold_comparison(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def threshold_comparison(data: Inputs) -> DataFrame:
     """What tuning the threshold gains or loses on each metric."""
-    return thresholds.rule_comparison(_tuned(spark, tables))
+    return thresholds.rule_comparison(_tuned(data))
 
 
-def auc_vs_baseline(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def auc_vs_baseline(data: Inputs) -> DataFrame:
     """Each model's exact AUC and its gain over the baseline."""
-    aucs = curves.roc_auc(inputs.labelled_scores(spark, tables)).drop("stayers")
-    return aucs.withColumn("improvement", F.col("auc") - SETTINGS.evaluation.baseline_auc)
+    aucs = curves.roc_auc(data.labelled_scores()).drop("stayers")
+    return aucs.withColumn("improvement", F.col("auc") - data.settings.evaluation.baseline_auc)
 
 
-def approx_roc_auc(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def approx_roc_auc(data: Inputs) -> DataFrame:
     """Each model's AUC to within 0.002, without sorting its scores."""
-    return curves.approx_roc_auc(inputs.labelled_scores(spark, tables))
+    return curves.approx_roc_auc(data.labelled_scores())
 
 
-def roc_curve(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def roc_curve(data: Inputs) -> DataFrame:
     """The corner points of each model's ROC curve."""
-    tallies = tally_by_score(inputs.labelled_scores(spark, tables))
+    tallies = tally_by_score(data.labelled_scores())
     return curves.roc_curve(curves.curve_steps(tallies))
 
 
-def pr_curve(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def pr_curve(data: Inputs) -> DataFrame:
     """Each model's precision-recall curve, with the point of its tuned threshold marked."""
-    evaluation = SETTINGS.evaluation
-    tallies = materialize(tally_by_score(inputs.labelled_scores(spark, tables)))
+    evaluation = data.settings.evaluation
+    tallies = materialize(tally_by_score(data.labelled_scores()))
     tuned = thresholds.tune(thresholds.threshold_grid(tallies, evaluation), evaluation.objective)
     return curves.pr_curve(curves.curve_steps(tallies), tuned)
 
 
-def best_model(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def best_model(data: Inputs) -> DataFrame:
     """The delivered models ranked by AUC on the latest signups."""
-    ranking = rank_models(materialize(inputs.split_scores(spark, tables)), SETTINGS.evaluation)
+    ranking = rank_models(materialize(data.split_scores()), data.settings.evaluation)
     return ranking.drop("optimal_cells", "default_cells")
 
 
-def auc_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def auc_by_cohort(data: Inputs) -> DataFrame:
     """Each model's AUC and calibration per signup month."""
-    return segments.quality_by_cohort(inputs.labelled_scores(spark, tables, "signup_date"))
+    return segments.quality_by_cohort(data.labelled_scores("signup_date"))
 
 
-def metrics_by_condition(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def metrics_by_condition(data: Inputs) -> DataFrame:
     """How well each model and its tuned threshold serve the members with each condition."""
-    claims = read_table(spark, tables, "claims")
-    conditions = member_conditions(claims, SETTINGS.features.conditions)
-    scores = inputs.labelled_scores(spark, tables)
-    return segments.quality_by_condition(scores, conditions, SETTINGS.evaluation)
+    claims = data.table("claims")
+    conditions = member_conditions(claims, data.settings.features.conditions)
+    scores = data.labelled_scores()
+    return segments.quality_by_condition(scores, conditions, data.settings.evaluation)
 
 
-def _grid(spark: SparkSession, tables: str) -> DataFrame:
-    tallies = as_tallies(inputs.labelled_scores(spark, tables))
-    return thresholds.threshold_grid(tallies, SETTINGS.evaluation)
+@query
+def calibrated_scores(data: Inputs) -> DataFrame:
+    """Every member's delivered scores as churn probabilities that match the training members'."""
+    sides = data.split().select("member_id", "split")
+    members = unique_members(data.table("members")).join(sides, "member_id", "left")
+    scores = member_scores(data.table("model_scores"), members)
+    labelled = materialize(scores.select("model_name", "member_id", "split", "score", "churn"))
+    return calibrate(labelled).drop("churn")
 
 
-def _tuned(spark: SparkSession, tables: str) -> DataFrame:
-    return thresholds.tuned_rules(inputs.labelled_scores(spark, tables), SETTINGS.evaluation)
+@query
+def model_significance(data: Inputs) -> DataFrame:
+    """For each pair of delivered models, whether their gap in test AUC is more than chance."""
+    return compare_aucs(data.split_scores().where(in_test()))
+
+
+def _grid(data: Inputs) -> DataFrame:
+    tallies = as_tallies(data.labelled_scores())
+    return thresholds.threshold_grid(tallies, data.settings.evaluation)
+
+
+def _tuned(data: Inputs) -> DataFrame:
+    return thresholds.tuned_rules(data.labelled_scores(), data.settings.evaluation)

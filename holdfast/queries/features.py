@@ -2,83 +2,81 @@
 
 from __future__ import annotations
 
-from calendar import monthrange
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from holdfast.models.examples import input_names
 from holdfast.operators import features, profiles
 from holdfast.operators.members import has_label
 from holdfast.plans.features import FEATURES, SNAPSHOTS, build_features, build_snapshots
 from holdfast.plans.modelling import MODEL_INPUTS, store_model_inputs
-from holdfast.queries import inputs
-from holdfast.queries.inputs import EXTRACT_DATE, SETTINGS
-from holdfast.session import new_work_folder
-from holdfast.sources.tables import read_logs, read_table
-
-# The last day of each month of the extract's year that was over when it was taken.
-SNAPSHOT_DATES = tuple(
-    date(EXTRACT_DATE.year, month, monthrange(EXTRACT_DATE.year, month)[1])
-    for month in range(1, EXTRACT_DATE.month)
-)
+from holdfast.queries.inputs import Inputs, query, snapshot_dates
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
 
-def web_features(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def web_features(data: Inputs) -> DataFrame:
     """Volume, active span, daily rate and visits per health category of each visitor."""
-    return features.web_features(read_table(spark, tables, "web_visits"), SETTINGS.features)
+    return features.web_features(data.table("web_visits"), data.settings.features)
 
 
-def app_features(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def app_features(data: Inputs) -> DataFrame:
     """Sessions, active span, daily rate and recent sessions of each app user."""
-    return features.app_features(read_table(spark, tables, "app_usage"), SETTINGS.features)
+    return features.app_features(data.table("app_usage"), data.settings.features)
 
 
-def clinical_features(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def clinical_features(data: Inputs) -> DataFrame:
     """Diagnoses, priority conditions and different codes of each id with a claim."""
-    return features.clinical_features(read_table(spark, tables, "claims"), SETTINGS.features)
+    return features.clinical_features(data.table("claims"), data.settings.features)
 
 
-def feature_table(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def feature_table(data: Inputs) -> DataFrame:
     """Build and store all features of each member, and return the stored table."""
-    members, logs = read_table(spark, tables, "members"), read_logs(spark, tables)
-    folder = new_work_folder(spark, "features")
-    return build_features(members, logs, folder, SETTINGS.features).read(FEATURES)
+    members, logs = data.table("members"), data.logs()
+    folder = data.work_folder("features")
+    return build_features(members, logs, folder, data.settings.features).read(FEATURES)
 
 
-def feature_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    """Backfill and return the features as they were known at each month end of the year."""
-    members, logs = read_table(spark, tables, "members"), read_logs(spark, tables)
-    folder = new_work_folder(spark, "snapshots")
-    return build_snapshots(members, logs, SNAPSHOT_DATES, folder, SETTINGS.features).read(SNAPSHOTS)
+@query
+def feature_snapshots(data: Inputs) -> DataFrame:
+    """Backfill and return the features as they were known at the last six month ends."""
+    members, logs = data.table("members"), data.logs()
+    dates, folder = snapshot_dates(data.settings.features.as_of), data.work_folder("snapshots")
+    return build_snapshots(members, logs, dates, folder, data.settings.features).read(SNAPSHOTS)
 
 
-def model_inputs(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def model_inputs(data: Inputs) -> DataFrame:
     """Store and return the training and test sets, ready to fit on."""
-    folder = new_work_folder(spark, "model-inputs")
-    return store_model_inputs(inputs.examples(spark, tables), folder).read(MODEL_INPUTS)
+    folder = data.work_folder("model-inputs")
+    return store_model_inputs(data.examples(), folder).read(MODEL_INPUTS)
 
 
-def standard_scale(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def standard_scale(data: Inputs) -> DataFrame:
     """Every labelled member's inputs, standardised by the training side's mean and deviation."""
-    return inputs.examples(spark, tables).standardised()
+    return data.examples().standardised()
 
 
-def feature_churn_profile(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def feature_churn_profile(data: Inputs) -> DataFrame:
     """How each input differs between churners and stayers, and how well it ranks them alone."""
-    labelled = inputs.features(spark, tables).where(has_label())
+    labelled = data.features().where(has_label())
     return profiles.churn_profile(labelled, input_names(labelled))
 
 
-def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def feature_drift(data: Inputs) -> DataFrame:
     """How far each input shifts from the training side to the test side."""
-    both_sides = inputs.examples(spark, tables)
+    both_sides = data.examples()
     return profiles.drift(both_sides.rows, both_sides.inputs)
 
 
-def approx_feature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def approx_feature_quantiles(data: Inputs) -> DataFrame:
     """Estimated percentiles and the maximum of each input over all members."""
-    table = inputs.features(spark, tables)
+    table = data.features()
     return profiles.approx_quantiles(table, input_names(table), PERCENTILES)

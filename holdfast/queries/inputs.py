@@ -1,8 +1,12 @@
-"""The settings and the prepared inputs that several queries start from."""
+"""What queries start from: the stored tables under a user's settings, and frames derived alike."""
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,48 +15,83 @@ from holdfast.operators.features import feature_table
 from holdfast.operators.members import labelled_members
 from holdfast.operators.scores import member_scores, usable_scores
 from holdfast.operators.splits import split_members
+from holdfast.session import new_work_folder
 from holdfast.settings import FeatureSettings, Settings
-from holdfast.sources.tables import read_logs, read_table
+from holdfast.sources.tables import Logs, read_logs, read_table
 
-# The day on which the stored tables were extracted. Tenure runs to it, so results repeat.
+# Without settings, tenure runs to the day on which the sample extract was taken, so results repeat.
 EXTRACT_DATE = date(2025, 7, 16)
-
 SETTINGS = Settings(features=FeatureSettings(as_of=EXTRACT_DATE))
 
+SNAPSHOT_MONTHS = 6
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """A folder of stored tables, read under some settings."""
+
+    spark: SparkSession
+    tables: str
+    settings: Settings = SETTINGS
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.tables, name, self.settings.files.id_type)
+
+    def logs(self) -> Logs:
+        return read_logs(self.spark, self.tables, self.settings.files.id_type)
+
+    def work_folder(self, purpose: str) -> str:
+        return new_work_folder(self.spark, purpose)
+
+    def call_list_size(self) -> int:
+        """The length of lists that are not sized by profit."""
+        outreach = self.settings.outreach
+        return outreach.fallback_size if outreach.fixed_size is None else outreach.fixed_size
 
-def features(spark: SparkSession, tables: str) -> DataFrame:
-    """The feature table, not stored."""
-    members = read_table(spark, tables, "members")
-    return feature_table(members, read_logs(spark, tables), SETTINGS.features)
+    def features(self) -> DataFrame:
+        """The feature table, not stored."""
+        return feature_table(self.table("members"), self.logs(), self.settings.features)
 
+    def examples(self) -> Examples:
+        """The labelled rows of the feature table, split by signup cohort."""
+        return Examples(self.features(), self.settings.training.test_fraction)
 
-def examples(spark: SparkSession, tables: str) -> Examples:
-    """The labelled rows of the feature table, split by signup cohort."""
-    return Examples(features(spark, tables), SETTINGS.training.test_fraction)
+    def labelled(self) -> DataFrame:
+        """The members who are listed once and have a usable label."""
+        return labelled_members(self.table("members"))
 
+    def split(self) -> DataFrame:
+        """The labelled members with their side of the split."""
+        return split_members(self.table("members"), self.settings.training.test_fraction)
 
-def labelled(spark: SparkSession, tables: str) -> DataFrame:
-    """The members who are listed once and have a usable label."""
-    return labelled_members(read_table(spark, tables, "members"))
+    def all_scores(self) -> DataFrame:
+        """The usable delivered scores, whether or not the label table lists the id."""
+        return usable_scores(self.table("model_scores"))
 
+    def labelled_scores(self, *details: str) -> DataFrame:
+        """The usable delivered scores of labelled members, with `churn` and the named `details`."""
+        members = self.labelled().select("member_id", "churn", *details)
+        return member_scores(self.table("model_scores"), members)
 
-def split(spark: SparkSession, tables: str) -> DataFrame:
-    """The labelled members with their side of the split."""
-    return split_members(read_table(spark, tables, "members"), SETTINGS.training.test_fraction)
+    def split_scores(self) -> DataFrame:
+        """The labelled scores with each member's `outreach` and `split`."""
+        members = self.split().select("member_id", "churn", "outreach", "split")
+        return member_scores(self.table("model_scores"), members)
 
 
-def all_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """The usable delivered scores, whether or not the label table lists the id."""
-    return usable_scores(read_table(spark, tables, "model_scores"))
+def query(answer: Callable[[Inputs], DataFrame]) -> Callable[..., DataFrame]:
+    """Offer a function of `Inputs` as one of `(spark, tables)` and, if wanted, `settings`."""
 
+    @wraps(answer, assigned=("__module__", "__name__", "__qualname__", "__doc__"))
+    def ask(spark: SparkSession, tables: str, settings: Settings = SETTINGS) -> DataFrame:
+        return answer(Inputs(spark, tables, settings))
 
-def labelled_scores(spark: SparkSession, tables: str, *details: str) -> DataFrame:
-    """The usable delivered scores of labelled members, with `churn` and the named `details`."""
-    members = labelled(spark, tables).select("member_id", "churn", *details)
-    return member_scores(read_table(spark, tables, "model_scores"), members)
+    del ask.__wrapped__
+    return ask
 
 
-def split_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """The labelled scores with each member's `outreach` and `split`."""
-    members = split(spark, tables).select("member_id", "churn", "outreach", "split")
-    return member_scores(read_table(spark, tables, "model_scores"), members)
+def snapshot_dates(as_of: date) -> list[date]:
+    """The last days of the `SNAPSHOT_MONTHS` months before that of `as_of`."""
+    this_month = as_of.year * 12 + as_of.month - 1
+    months = (divmod(month, 12) for month in range(this_month - SNAPSHOT_MONTHS, this_month))
+    return [date(year, month + 1, monthrange(year, month + 1)[1]) for year, month in months]

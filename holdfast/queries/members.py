@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators import members, segments, splits
 from holdfast.plans.membership import REJECTED, MemberTable, validate_members
-from holdfast.queries import inputs
-from holdfast.queries.inputs import EXTRACT_DATE, SETTINGS
-from holdfast.session import new_work_folder
-from holdfast.sources.tables import read_table
+from holdfast.queries.inputs import Inputs, query
 
 
-def temporal_features(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def temporal_features(data: Inputs) -> DataFrame:
     """Tenure and signup cohort of every row of the label table."""
-    return members.temporal_features(read_table(spark, tables, "members"), EXTRACT_DATE)
+    return members.temporal_features(data.table("members"), data.settings.features.as_of)
 
 
-def member_validation(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def member_validation(data: Inputs) -> DataFrame:
     """Store accepted and rejected member rows, and return the rejected ones with their reason."""
-    folder = new_work_folder(spark, "member-validation")
-    return validate_members(read_table(spark, tables, "members"), folder).read(REJECTED)
+    folder = data.work_folder("member-validation")
+    return validate_members(data.table("members"), folder).read(REJECTED)
 
 
-def members_upsert(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def members_upsert(data: Inputs) -> DataFrame:
     """Store the member table, merge the earlier and then the later updates, and return it."""
-    stored = MemberTable(spark, new_work_folder(spark, "members"))
-    stored.start_from(read_table(spark, tables, "members"))
-    updates = read_table(spark, tables, "member_updates")
+    stored = MemberTable(data.spark, data.work_folder("members"))
+    stored.start_from(data.table("members"))
+    updates = data.table("member_updates")
     middle = updates.agg(F.percentile_approx("update_id", 0.5, 100)).first()[0]
     arrived_early = F.col("update_id") <= F.lit(middle)
     stored.merge(updates.where(arrived_early))
@@ -36,37 +36,43 @@ def members_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return stored.read().select("member_id", "churn", "signup_date", "outreach", "update_id")
 
 
-def class_distribution(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def class_distribution(data: Inputs) -> DataFrame:
     """How many labelled members churned and stayed."""
-    return members.class_distribution(inputs.labelled(spark, tables))
+    return members.class_distribution(data.labelled())
 
 
-def temporal_split(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def temporal_split(data: Inputs) -> DataFrame:
     """Each labelled member's place in signup order, and whether they train or test."""
-    return inputs.split(spark, tables).select("member_id", "split_position", "split")
+    return data.split().select("member_id", "split_position", "split")
 
 
-def split_summary(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def split_summary(data: Inputs) -> DataFrame:
     """Size and churn rate of the population and of its two sides."""
-    return splits.split_summary(inputs.split(spark, tables))
+    return splits.split_summary(data.split())
 
 
-def class_weights(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def class_weights(data: Inputs) -> DataFrame:
     """The weight of each training member in a class-balanced fit."""
-    return splits.with_class_weights(_train_labels(spark, tables))
+    return splits.with_class_weights(_train_labels(data))
 
 
-def stratified_folds(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def stratified_folds(data: Inputs) -> DataFrame:
     """The cross-validation fold of each training member."""
-    training = SETTINGS.training
-    return splits.with_stratified_folds(_train_labels(spark, tables), training.folds, training.seed)
+    training = data.settings.training
+    return splits.with_stratified_folds(_train_labels(data), training.folds, training.seed)
 
 
-def cohort_churn(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def cohort_churn(data: Inputs) -> DataFrame:
     """Churn and engagement per signup month."""
-    visits, events = read_table(spark, tables, "web_visits"), read_table(spark, tables, "app_usage")
-    return segments.cohort_churn(inputs.labelled(spark, tables), visits, events)
+    visits, events = data.table("web_visits"), data.table("app_usage")
+    return segments.cohort_churn(data.labelled(), visits, events)
 
 
-def _train_labels(spark: SparkSession, tables: str) -> DataFrame:
-    return inputs.split(spark, tables).where(splits.in_train()).select("member_id", "churn")
+def _train_labels(data: Inputs) -> DataFrame:
+    return data.split().where(splits.in_train()).select("member_id", "churn")

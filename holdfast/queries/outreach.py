@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators import risk, sizing
@@ -12,100 +12,116 @@ from holdfast.operators.campaign import plan_campaign
 from holdfast.operators.conditions import member_conditions
 from holdfast.operators.selection import rank_models
 from holdfast.plans.reporting import RECOMMENDATIONS, SUMMARY, evaluate_scores, export_call_lists
-from holdfast.queries import inputs
-from holdfast.queries.inputs import SETTINGS
-from holdfast.session import materialize, new_work_folder
+from holdfast.queries.inputs import Inputs, query
+from holdfast.session import materialize
+from holdfast.settings import OutreachSettings
 from holdfast.sources.call_lists import read_call_list_per_model
-from holdfast.sources.tables import read_table
 
-CALL_LIST_SIZE = 200
 CUTOFF_PERCENTS = (1, 5, 10, 20, 50)
 OVERLAP_PERCENTS = (1, 5, 10, 20)
 
 
-def risk_rank(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def risk_rank(data: Inputs) -> DataFrame:
     """Every scored id's rank under each model."""
-    return risk.risk_ranks(inputs.all_scores(spark, tables)).drop("group_size")
+    return risk.risk_ranks(data.all_scores()).drop("group_size")
 
 
-def approx_risk_cutoffs(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def approx_risk_cutoffs(data: Inputs) -> DataFrame:
     """Estimates of the scores that mark off each model's riskiest 1 to 50 percent."""
-    return risk.approx_cutoffs(inputs.all_scores(spark, tables), CUTOFF_PERCENTS)
+    return risk.approx_cutoffs(data.all_scores(), CUTOFF_PERCENTS)
 
 
-def risk_deciles(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def risk_deciles(data: Inputs) -> DataFrame:
     """Churn rate, precision and churners caught as the list grows by tenths."""
-    return risk.decile_gains(inputs.labelled_scores(spark, tables))
+    return risk.decile_gains(data.labelled_scores())
 
 
-def outreach_effect_by_risk(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def outreach_effect_by_risk(data: Inputs) -> DataFrame:
     """Churn of contacted and uncontacted members at equal risk."""
-    return risk.outreach_effect(inputs.labelled_scores(spark, tables, "outreach"))
+    return risk.outreach_effect(data.labelled_scores("outreach"))
 
 
-def outreach_list_overlap(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def outreach_list_overlap(data: Inputs) -> DataFrame:
     """How much of the list would stay if one model replaced another."""
-    return risk.list_overlap(inputs.all_scores(spark, tables), OVERLAP_PERCENTS)
+    return risk.list_overlap(data.all_scores(), OVERLAP_PERCENTS)
 
 
-def priority_condition_outreach(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def priority_condition_outreach(data: Inputs) -> DataFrame:
     """The 200 riskiest members with each priority condition, under each model."""
-    claims = read_table(spark, tables, "claims")
-    conditions = member_conditions(claims, SETTINGS.features.conditions)
-    patients = inputs.labelled_scores(spark, tables).join(conditions, "member_id")
+    claims = data.table("claims")
+    conditions = member_conditions(claims, data.settings.features.conditions)
+    patients = data.labelled_scores().join(conditions, "member_id")
     by = ["model_name", "condition_name"]
-    return risk.riskiest(patients, CALL_LIST_SIZE, by).select(*by, "rank", "member_id", "score")
+    listed = risk.riskiest(patients, data.call_list_size(), by)
+    return listed.select(*by, "rank", "member_id", "score")
 
 
-def precision_at_n(spark: SparkSession, tables: str) -> DataFrame:
-    """Churn among the riskiest 50, 100, ... of each side: does a list hold up on new members?"""
-    step, limit = SETTINGS.outreach.size_step, SETTINGS.outreach.size_limit
-    scores = inputs.split_scores(spark, tables)
-    return risk.precision_by_size(scores, range(step, limit, step), ["model_name", "split"])
+@query
+def precision_at_n(data: Inputs) -> DataFrame:
+    """Churn among the riskiest 50, 100, ... training members and the same share of test members."""
+    scores = materialize(data.split_scores())
+    return sizing.precision_by_share(scores, data.settings.outreach.size_step)
 
 
-def profit_curve(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def profit_curve(data: Inputs) -> DataFrame:
     """Expected profit of contacting each model's riskiest 50, 100, ... training members."""
-    lists = sizing.candidate_lists(inputs.split_scores(spark, tables), SETTINGS.outreach)
-    curve = sizing.profit_curve(lists, SETTINGS.outreach)
-    return _in_whole_units(curve, "cost", "revenue", "profit")
+    lists = sizing.candidate_lists(data.split_scores(), data.settings.outreach)
+    curve = sizing.profit_curve(lists, data.settings.outreach)
+    return _in_whole_units(curve, data.settings.outreach, "cost", "revenue", "profit")
 
 
-def optimal_outreach_size(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def optimal_outreach_size(data: Inputs) -> DataFrame:
     """The most profitable number of members to contact under each model."""
-    lists = sizing.candidate_lists(inputs.split_scores(spark, tables), SETTINGS.outreach)
-    return _in_whole_units(sizing.best_sizes(lists, SETTINGS.outreach).drop("churners"), "profit")
+    lists = sizing.candidate_lists(data.split_scores(), data.settings.outreach)
+    best = sizing.best_sizes(lists, data.settings.outreach).drop("churners")
+    return _in_whole_units(best, data.settings.outreach, "profit")
 
 
-def outreach_plan_sizes(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def outreach_plan_sizes(data: Inputs) -> DataFrame:
     """The most profitable list of any length, per model and row of the user's table of plans."""
-    unlimited = replace(SETTINGS.outreach, size_limit=None)
-    lists = sizing.candidate_lists(inputs.split_scores(spark, tables), unlimited)
-    plans = read_table(spark, tables, "outreach_plans")
+    unlimited = replace(data.settings.outreach, size_limit=None)
+    lists = sizing.candidate_lists(data.split_scores(), unlimited)
+    plans = data.table("outreach_plans")
     best = sizing.best_sizes_per_plan(lists, plans, unlimited.fallback_size)
     return best.drop("train_precision").withColumn("profit", F.col("profit").cast("double"))
 
 
-def outreach_list(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def outreach_list(data: Inputs) -> DataFrame:
     """Choose the model, its threshold and the list size, and return the members to contact."""
-    scores = materialize(inputs.split_scores(spark, tables))
-    ranking = rank_models(scores, SETTINGS.evaluation)
-    return plan_campaign(scores, ranking, SETTINGS.outreach).outreach_list()
+    scores = materialize(data.split_scores())
+    ranking = rank_models(scores, data.settings.evaluation)
+    return plan_campaign(scores, ranking, data.settings.outreach).outreach_list()
 
 
-def recommendations_csv(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def recommendations_csv(data: Inputs) -> DataFrame:
     """Export a call list of 200 per model as CSV, and return what the files hold."""
-    scores, folder = inputs.split_scores(spark, tables), new_work_folder(spark, "call-lists")
-    store = export_call_lists(scores, CALL_LIST_SIZE, folder, SETTINGS.evaluation)
-    return read_call_list_per_model(spark, *store.paths(RECOMMENDATIONS))
+    scores, folder = data.split_scores(), data.work_folder("call-lists")
+    store = export_call_lists(scores, data.call_list_size(), folder, data.settings.evaluation)
+    (path,) = store.paths(RECOMMENDATIONS)
+    return read_call_list_per_model(data.spark, path, data.settings.files.id_type)
 
 
-def analysis_summary(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def analysis_summary(data: Inputs) -> DataFrame:
     """Store the evaluation report of the best delivered model, and return its summary line."""
-    scores, folder = inputs.split_scores(spark, tables), new_work_folder(spark, "report")
-    return evaluate_scores(scores, folder, SETTINGS).read(SUMMARY)
+    scores, folder = data.split_scores(), data.work_folder("report")
+    return evaluate_scores(scores, folder, data.settings).read(SUMMARY)
 
 
-def _in_whole_units(priced: DataFrame, *amounts: str) -> DataFrame:
-    """The default economics give whole amounts of money."""
+def _in_whole_units(priced: DataFrame, economics: OutreachSettings, *amounts: str) -> DataFrame:
+    """Amounts of money as integers, unless the economics can give fractions."""
+    per_churner = economics.revenue_per_retained * economics.retention_percent / 100
+    if economics.cost_per_outreach % 1 or per_churner % 1:
+        return priced
     return priced.withColumns({name: F.col(name).cast("bigint") for name in amounts})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,133 +13,228 @@ from holdfast.models import inspection, validation
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.examples import Examples
 from holdfast.models.fitting import fit
+from holdfast.models.lapses import forecast_lapses
+from holdfast.models.uplift import rank_by_uplift
 from holdfast.operators.campaign import plan_campaign
+from holdfast.operators.features import feature_table
 from holdfast.operators.selection import rank_models
+from holdfast.operators.snapshots import feature_snapshots
 from holdfast.operators.totals import columns_by_log
-from holdfast.plans import modelling
-from holdfast.plans.analysis import MODEL_COMPARISON, Analysis, analyse_tables
+from holdfast.plans import modelling, promotion
+from holdfast.plans.analysis import MODEL_COMPARISON, RANKED_MEMBERS, Analysis, analyse_tables
+from holdfast.plans.features import FEATURES
+from holdfast.plans.membership import MemberTable
 from holdfast.plans.reporting import SUMMARY
-from holdfast.queries import inputs
-from holdfast.queries.inputs import SETTINGS
+from holdfast.queries.inputs import Inputs, query, snapshot_dates
 from holdfast.session import in_parallel, materialize, new_work_folder
-from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
+from holdfast.settings import (
+    CATEGORIES,
+    CONDITIONS,
+    Boosting,
+    Forest,
+    Learner,
+    Logistic,
+    Network,
+    Settings,
+)
 from holdfast.sources.store import Store
 
 BACKTEST_STEP_PERCENT = 20
 REASONS_PER_MEMBER = 3
-SEARCH_FOLDS = 3
 
 
-def logistic_regression_scores(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def logistic_regression_scores(data: Inputs) -> DataFrame:
     """Every labelled member's churn probability under a regularised logistic regression."""
-    return _fit_and_score(spark, tables, Logistic())
+    return _fit_and_score(data, Logistic())
 
 
-def random_forest_scores(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def random_forest_scores(data: Inputs) -> DataFrame:
     """Every labelled member's churn probability under a class-balanced random forest."""
-    return _fit_and_score(spark, tables, Forest())
+    return _fit_and_score(data, Forest())
 
 
-def gradient_boosting_scores(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def gradient_boosting_scores(data: Inputs) -> DataFrame:
     """Every labelled member's churn probability under gradient-boosted trees."""
-    return _fit_and_score(spark, tables, Boosting())
+    return _fit_and_score(data, Boosting())
 
 
-def neural_network_scores(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def neural_network_scores(data: Inputs) -> DataFrame:
     """Every labelled member's churn probability under a network with two hidden layers."""
-    return _fit_and_score(spark, tables, Network())
+    return _fit_and_score(data, Network())
 
 
-def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def logistic_coefficients(data: Inputs) -> DataFrame:
     """How strongly each standardised input raises or lowers risk in the logistic model."""
-    model = fit(Logistic(), inputs.examples(spark, tables).train, SETTINGS.training.seed)
-    return inspection.coefficients(spark, model)
+    model = fit(Logistic(), data.examples().train, data.settings.training.seed)
+    return inspection.coefficients(data.spark, model)
 
 
-def member_risk_reasons(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def member_risk_reasons(data: Inputs) -> DataFrame:
     """The three inputs that raise each member's risk most, to give a caller something to go on."""
-    features = materialize(inputs.features(spark, tables))
-    examples = Examples(features, SETTINGS.training.test_fraction)
-    model = fit(Logistic(), examples.train, SETTINGS.training.seed)
+    features = materialize(data.features())
+    examples = Examples(features, data.settings.training.test_fraction)
+    model = fit(Logistic(), examples.train, data.settings.training.seed)
     return inspection.risk_reasons(model, features, REASONS_PER_MEMBER)
 
 
-def logistic_outreach_list(spark: SparkSession, tables: str) -> DataFrame:
-    """The members to contact, straight from the logs: fit, tune the threshold and size the list."""
-    examples = inputs.examples(spark, tables)
-    model = fit(Logistic(), examples.train, SETTINGS.training.seed)
+@query
+def logistic_outreach_list(data: Inputs) -> DataFrame:
+    """From the logs to the most profitable list of any length: fit, tune the threshold, size."""
+    examples = data.examples()
+    model = fit(Logistic(), examples.train, data.settings.training.seed)
     scores = materialize(model.score(examples.rows).drop(*examples.inputs))
-    ranking = rank_models(scores, SETTINGS.evaluation)
-    return plan_campaign(scores, ranking, SETTINGS.outreach).outreach_list()
+    ranking = rank_models(scores, data.settings.evaluation)
+    unlimited = replace(data.settings.outreach, size_limit=None)
+    return plan_campaign(scores, ranking, unlimited).outreach_list()
 
 
-def tree_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def tree_feature_importance(data: Inputs) -> DataFrame:
     """The inputs ranked by how much the forest and the boosted trees rely on them."""
-    training, seed = inputs.examples(spark, tables).train, SETTINGS.training.seed
+    training, seed = data.examples().train, data.settings.training.seed
     fits = [partial(fit, learner, training, seed) for learner in (Forest(), Boosting())]
-    return inspection.importances(spark, in_parallel(spark, fits))
+    return inspection.importances(data.spark, in_parallel(data.spark, fits))
 
 
-def cross_validated_auc(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def cross_validated_auc(data: Inputs) -> DataFrame:
     """The logistic model's AUC in each of five folds of the training side."""
-    training = inputs.examples(spark, tables).train
-    folds = validation.cross_validate(training, [Logistic()], SETTINGS.training)
+    training = data.examples().train
+    folds = validation.cross_validate(training, [Logistic()], data.settings.training)
     return folds.drop("model_name", "settings")
 
 
-def source_ablation_auc(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def source_ablation_auc(data: Inputs) -> DataFrame:
     """The logistic model's test AUC with all feeds, and without each of them."""
-    left_out = {"none": {}, **columns_by_log(SETTINGS.features)}
-    examples = inputs.examples(spark, tables)
-    return validation.ablate(examples, left_out, Logistic(), SETTINGS.training)
+    left_out = {"none": {}, **columns_by_log(data.settings.features)}
+    examples = data.examples()
+    return validation.ablate(examples, left_out, Logistic(), data.settings.training)
 
 
-def cohort_backtest(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def cohort_backtest(data: Inputs) -> DataFrame:
     """The logistic model's AUC on each fifth of the signups after training on all before it."""
-    examples = inputs.examples(spark, tables)
-    return validation.backtest(examples, BACKTEST_STEP_PERCENT, Logistic(), SETTINGS.training)
+    examples = data.examples()
+    return validation.backtest(examples, BACKTEST_STEP_PERCENT, Logistic(), data.settings.training)
 
 
-def model_settings_search(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def model_settings_search(data: Inputs) -> DataFrame:
     """Cross-validated AUC of several settings per model family, with each family's best marked."""
-    examples, folder = inputs.examples(spark, tables), new_work_folder(spark, "search")
-    settings = replace(SETTINGS.training, folds=SEARCH_FOLDS)
-    store = modelling.search_and_keep(examples, validation.SEARCH_SPACE, folder, settings)
+    examples, folder = data.examples(), data.work_folder("search")
+    space, settings = validation.SEARCH_SPACE, data.settings.training
+    store = modelling.search_and_keep(examples, space, folder, settings)
     return store.read(modelling.SEARCH_RESULTS)
 
 
-def model_comparison(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def model_comparison(data: Inputs) -> DataFrame:
     """The four model families side by side, on the latest signups and by cross-validation."""
-    analysis = Analysis.of_tables(spark, tables, new_work_folder(spark, "comparison"), SETTINGS)
+    folder = data.work_folder("comparison")
+    analysis = Analysis.of_tables(data.spark, data.tables, folder, data.settings)
     return analysis.comparison.read(MODEL_COMPARISON)
 
 
-def model_bundle(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def model_bundle(data: Inputs) -> DataFrame:
     """Publish the logistic model, load it again, and describe what the bundle holds."""
-    folder = new_work_folder(spark, "bundle")
-    modelling.publish_model(inputs.examples(spark, tables), Logistic(), folder, SETTINGS)
-    return inspection.describe(spark, ChurnModel.load(Store(spark, folder)))
+    folder = data.work_folder("bundle")
+    modelling.publish_model(data.examples(), Logistic(), folder, data.settings)
+    return inspection.describe(data.spark, ChurnModel.load(Store(data.spark, folder)))
 
 
-def score_members(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def score_members(data: Inputs) -> DataFrame:
     """Publish the logistic model, then score and classify every member from the saved bundle."""
-    features, folder = materialize(inputs.features(spark, tables)), new_work_folder(spark, "scores")
-    examples = Examples(features, SETTINGS.training.test_fraction)
-    modelling.publish_model(examples, Logistic(), folder, SETTINGS)
+    features, folder = materialize(data.features()), data.work_folder("scores")
+    examples = Examples(features, data.settings.training.test_fraction)
+    modelling.publish_model(examples, Logistic(), folder, data.settings)
     return modelling.score_members(features, folder, folder).read(modelling.SCORES)
 
 
-def resumable_analysis(spark: SparkSession, tables: str) -> DataFrame:
+@query
+def resumable_analysis(data: Inputs) -> DataFrame:
     """The summary of an analysis done in two sittings: up to the first fit, then all the rest."""
-    settings = replace(SETTINGS, training=replace(SETTINGS.training, cross_validate=False))
-    folder = new_work_folder(spark, "analysis")
-    Analysis.of_tables(spark, tables, folder, settings).fitted(settings.training.learners[0])
-    summary = analyse_tables(spark, tables, folder, settings).read(SUMMARY)
+    training = replace(data.settings.training, cross_validate=False)
+    settings, folder = replace(data.settings, training=training), data.work_folder("analysis")
+    Analysis.of_tables(data.spark, data.tables, folder, settings).fitted(training.learners[0])
+    summary = analyse_tables(data.spark, data.tables, folder, settings).read(SUMMARY)
     sides = ["train_members", "test_members"]
     return summary.select(*sides, *summary.drop(*sides, "objective").columns)
 
 
-def _fit_and_score(spark: SparkSession, tables: str, learner: Learner) -> DataFrame:
-    examples = inputs.examples(spark, tables)
-    scored = fit(learner, examples.train, SETTINGS.training.seed).score(examples.rows)
+@query
+def bundle_call_list(data: Inputs) -> DataFrame:
+    """Publish the logistic model; then, from the bundle alone, rank everyone and export the top."""
+    features, folder = materialize(data.features()), data.work_folder("call-list")
+    examples = Examples(features, data.settings.training.test_fraction)
+    modelling.publish_model(examples, Logistic(), folder, data.settings)
+    unlabelled = features.drop("churn", "outreach")
+    store = modelling.export_call_list(unlabelled, folder, data.call_list_size(), folder)
+    return store.read(modelling.RANKING)
+
+
+def configured_analysis(
+    spark: SparkSession, tables: str, settings: Settings | None = None
+) -> DataFrame:
+    """The whole analysis under a settings file, by default the example `renewal_campaign.json`.
+
+    Beside each labelled member's rank stand the features that settings shape: tenure, recent
+    sessions, and the categories and conditions that are not standard ones.
+    """
+    settings = settings or Settings.from_file(resources.files() / "renewal_campaign.json")
+    analysis = Analysis.of_tables(spark, tables, new_work_folder(spark, "analysis"), settings)
+    ranked = analysis.run().read(RANKED_MEMBERS)
+    return ranked.join(analysis.features.read(FEATURES), "member_id").select(
+        "member_id",
+        "split",
+        "tenure_days",
+        *(f"{name}_visits" for name in settings.features.categories if name not in CATEGORIES),
+        "recent_sessions",
+        *(f"has_{name}" for name in settings.features.conditions if name not in CONDITIONS),
+        "churn_probability",
+        "optimal_threshold",
+        "rank",
+        "recommended",
+    )
+
+
+@query
+def retrain_and_promote(data: Inputs) -> DataFrame:
+    """Publish a model, merge the member updates, retrain, and keep whichever model ranks better."""
+    settings, folder = data.settings, data.work_folder("promotion")
+    modelling.publish_model(data.examples(), Logistic(), folder, settings)
+    members = MemberTable(data.spark, data.work_folder("members"))
+    members.start_from(data.table("members"))
+    members.merge(data.table("member_updates"))
+    features = feature_table(members.read(), data.logs(), settings.features)
+    updated = Examples(features, settings.training.test_fraction)
+    store = promotion.retrain_and_promote(updated, Logistic(), folder, settings)
+    return store.read(promotion.DECISION)
+
+
+@query
+def lapse_forecast(data: Inputs) -> DataFrame:
+    """Each member's chance at each month end of falling silent for the next 30 days."""
+    logs, dates = data.logs(), snapshot_dates(data.settings.features.as_of)
+    snapshots = feature_snapshots(data.table("members"), logs, dates, data.settings.features)
+    return forecast_lapses(snapshots, logs, dates, Logistic(), data.settings.training.seed)
+
+
+@query
+def outreach_uplift(data: Inputs) -> DataFrame:
+    """How much a contact would lower each member's churn risk, and for whom that pays."""
+    return rank_by_uplift(materialize(data.features()), Logistic(), data.settings)
+
+
+def _fit_and_score(data: Inputs, learner: Learner) -> DataFrame:
+    examples = data.examples()
+    scored = fit(learner, examples.train, data.settings.training.seed).score(examples.rows)
     return scored.select("member_id", "split", "churn", F.col("score").alias("churn_probability"))

@@ -29,8 +29,8 @@ def best_f1_threshold(labels: np.ndarray, scores: np.ndarray) -> float:
     return max((percent / 100 for percent in range(10, 90)), key=f1)
 
 
-def best_list_size(ranked_labels: np.ndarray) -> int:
-    sizes = range(50, min(1500, len(ranked_labels)), 50)
+def best_list_size(ranked_labels: np.ndarray, limit: float = 1500) -> int:
+    sizes = range(50, min(limit, len(ranked_labels)), 50)
     return max(sizes, key=lambda n: 300 * ranked_labels[:n].sum() - 10 * n, default=200)
 
 

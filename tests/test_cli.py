@@ -6,6 +6,8 @@ from holdfast import cli
 from holdfast.plans.analysis import RANKED_MEMBERS
 from holdfast.plans.features import FEATURES
 from holdfast.plans.modelling import SCORES
+from holdfast.plans.reporting import RECOMMENDATIONS
+from holdfast.sources.call_lists import read_call_list
 from holdfast.sources.store import Store
 from tests.building import as_delivered_files, planted_tables, write_files, write_tables
 from tests.comparing import assert_rows
@@ -19,9 +21,9 @@ def run(spark, tmp_path, monkeypatch, capsys):
     write_tables(tmp_path / "tables", planted_tables())
     training = {"learners": {"logistic": {}}, "cross_validate": False}
     settings = {"features": {"as_of": "2025-07-16"}, "training": training}
-    (tmp_path / "settings.json").write_text(json.dumps(settings))
 
-    def run_line(line):
+    def run_line(line, **changes):
+        (tmp_path / "settings.json").write_text(json.dumps(settings | changes))
         words = f"--settings @/settings.json {line}".split()
         cli.main([word.replace("@", str(tmp_path)) for word in words])
         return capsys.readouterr().out
@@ -40,6 +42,12 @@ def test_a_model_from_files_scores_refreshed_features_alike(spark, tmp_path, run
     scored = Store(spark, tmp_path / "scores").read(SCORES).where("member_id >= 0").select(columns)
     assert_rows(scored, ranked.collect())
 
+    run("rank --features @/daily --model @/analysis/results --size 7 --output @/calls")
+    contacts = read_call_list(spark, *Store(spark, tmp_path / "calls").paths(RECOMMENDATIONS))
+    everyone = Store(spark, tmp_path / "scores").read(SCORES).collect()
+    riskiest = sorted(everyone, key=lambda row: (-row.churn_probability, row.member_id))[:7]
+    assert [row.member_id for row in contacts.collect()] == [row.member_id for row in riskiest]
+
 
 def test_features_are_the_same_from_files_and_from_tables(spark, tmp_path, run):
     run("features --files @/files --output @/a")
@@ -53,3 +61,12 @@ def test_results_can_be_stored_and_shown(run):
     printed = run("query class_distribution --tables @/tables --output @/answers")
     assert "No Churn" in printed
     assert run("show @/answers class_distribution") == printed
+
+
+def test_settings_reach_queries(spark, tmp_path, run):
+    member = "SELECT '007' member_id, 0 churn, DATE'2030-01-01' signup_date, 0 outreach"
+    spark.sql(member).write.parquet(str(tmp_path / "own/members.parquet"))
+    line = "query temporal_features --tables @/own --output @/answers"
+    run(line, features={"as_of": "2030-01-11"}, files={"id_type": "string"})
+    answer = Store(spark, tmp_path / "answers").read("temporal_features")
+    assert_rows(answer, [("007", 10, 1, 2030)])

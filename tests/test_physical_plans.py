@@ -7,6 +7,8 @@ import pytest
 from holdfast.queries import activity, evaluation, features, inputs, members, outreach
 from holdfast.session import session_options
 
+unstored_features = inputs.query(inputs.Inputs.features)
+
 
 @pytest.fixture
 def plan_of(spark, sample_tables):
@@ -27,7 +29,7 @@ def plan_of(spark, sample_tables):
 @pytest.mark.parametrize(
     "query",
     [
-        inputs.features,
+        unstored_features,
         members.temporal_split,
         activity.custom_topic_visits,
         activity.recent_app_events,
@@ -44,14 +46,16 @@ def test_no_python_no_product_and_no_window_over_everything(plan_of, query):
 
 
 def test_the_feature_table_joins_on_the_partitioning_of_its_aggregates(plan_of):
-    plan = plan_of(inputs.features)
+    plan = plan_of(unstored_features)
     assert plan.count("web_visits.parquet") == plan.count("claims.parquet") == 1
     below_shuffles = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
     assert len(below_shuffles) == 5
     assert all("HashAggregate" in step and "partial_" in step for step in below_shuffles)
 
 
-@pytest.mark.parametrize("query", [features.web_features, activity.keyword_visits])
+@pytest.mark.parametrize(
+    "query", [features.web_features, activity.keyword_visits, activity.custom_topic_visits]
+)
 def test_page_text_is_lowered_once_however_many_keywords(plan_of, query):
     assert plan_of(query).count("lower(") == 2
 

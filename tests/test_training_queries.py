@@ -4,22 +4,27 @@ import numpy as np
 import pytest
 
 from holdfast.queries import training
-from holdfast.queries.features_sql import FEATURE_TABLE_SQL
+from holdfast.queries.features_sql import FEATURE_SNAPSHOTS_SQL, FEATURE_TABLE_SQL
 from holdfast.queries.features_sql import INPUTS as INPUT_NAMES
-from holdfast.queries.members_sql import TEMPORAL_SPLIT_SQL
+from holdfast.queries.members_sql import MEMBERS_UPSERT_SQL, TEMPORAL_SPLIT_SQL
 from tests import brute_force
+from tests.building import write_tables
 from tests.comparing import assert_rows, connect
 
 INPUTS = list(INPUT_NAMES)
 
 
-@pytest.fixture(scope="module")
-def members(sample_tables):
+def split_features(connection):
     sql = f"FROM ({FEATURE_TABLE_SQL}) LEFT JOIN ({TEMPORAL_SPLIT_SQL}) USING (member_id)"
-    table = connect(sample_tables).sql(sql).df().set_index("member_id").sort_index()
+    table = connection.sql(sql).df().set_index("member_id").sort_index()
     return table.fillna({"churn": -1, "split_position": 0}).astype({"churn": int})
 
 
+@pytest.fixture(scope="module")
+def members(sample_tables):
+    return split_features(connect(sample_tables))
+
+
 @pytest.fixture(scope="module")
 def exact(members):
     train = members[members.split == "train"]
@@ -95,7 +100,7 @@ def test_outreach_list(spark, sample_tables, members, exact, threshold):
     labelled = members.dropna(subset="split")
     ranked = labelled.assign(score=exact.score(labelled[INPUTS]))
     ranked = ranked.sort_values("score", ascending=False, kind="stable")
-    size = brute_force.best_list_size(ranked[ranked.split == "train"].churn.to_numpy())
+    size = brute_force.best_list_size(ranked[ranked.split == "train"].churn.to_numpy(), np.inf)
     expected = [
         (member, int(score >= threshold), rank)
         for rank, (member, score) in enumerate(ranked.score.head(size).items(), start=1)
@@ -124,3 +129,102 @@ def test_backtest(spark, sample_tables, members):
         auc = held_out_auc(ordered.iloc[:cut], ordered.iloc[cut:end])
         expected.append((percent, cut, end - cut, auc))
     assert_rows(training.cohort_backtest(spark, sample_tables), expected)
+
+
+def assert_ranked_by(table, column):
+    in_order = table.sort_values(column, ascending=False, kind="stable")
+    assert list(in_order["rank"]) == list(range(1, len(table) + 1))
+
+
+def test_a_best_list_of_thousands_is_found(spark, tmp_path):
+    """Every second member churns, and exactly those have a claim."""
+    tables = {"members": [(n, n % 2, None, 0) for n in range(5000)], "web_visits": []}
+    tables |= {"claims": [(n, "I10", None, None) for n in range(1, 5000, 2)], "app_usage": []}
+    assert training.logistic_outreach_list(spark, write_tables(tmp_path, tables)).count() == 2000
+
+
+def test_call_list_from_the_bundle(spark, sample_tables, members, exact, threshold):
+    ranked = by_member(training.bundle_call_list(spark, sample_tables))
+    assert np.allclose(ranked.prioritization_score, exact.score(members[INPUTS]), atol=1e-6)
+    assert (ranked.churn_prediction == (ranked.prioritization_score >= threshold)).all()
+    assert (ranked.recommended == (ranked["rank"] <= 200)).all()
+    assert_ranked_by(ranked, "prioritization_score")
+
+
+def test_uplift(spark, sample_tables, members):
+    result = by_member(training.outreach_uplift(spark, sample_tables))
+    train, risks = members[members.split == "train"], []
+    for outreach in (0, 1):
+        group = train[train.outreach.fillna(-1) == outreach]
+        risks.append(brute_force.ExactLogistic(group[INPUTS], group.churn).score(members[INPUTS]))
+    assert np.allclose(result.uplift, risks[0] - risks[1], atol=1e-6)
+    assert (result.recommended == (result.uplift > 0.01)).all()
+    assert list(result.split.fillna("")) == list(members.split.fillna(""))
+    assert_ranked_by(result, "uplift")
+
+
+def test_lapse_forecast(spark, sample_tables):
+    rows = connect(sample_tables).sql(f"""
+        WITH activity AS (
+            SELECT member_id, ts FROM web_visits WHERE url IS NOT NULL
+            UNION ALL SELECT member_id, ts FROM app_usage WHERE event_type IS NOT NULL
+        )
+        SELECT *, NOT EXISTS (
+            FROM activity WHERE activity.member_id = snapshot.member_id
+                AND ts::DATE - snapshot_date BETWEEN 1 AND 30
+        ) AS lapsed
+        FROM ({FEATURE_SNAPSHOTS_SQL}) AS snapshot ORDER BY snapshot_date, member_id
+    """).df()
+    month = rows.snapshot_date.dt.month
+    model = brute_force.ExactLogistic(rows[month < 5][INPUTS], rows.lapsed[month < 5])
+
+    forecast = training.lapse_forecast(spark, sample_tables)
+    result = forecast.orderBy("snapshot_date", "member_id").toPandas()
+    assert list(result.split) == list(month.map({5: "test", 6: "forecast"}).fillna("train"))
+    assert list(result.lapsed.fillna(-1)) == list(np.where(month == 6, -1, rows.lapsed))
+    assert np.allclose(result.lapse_probability, model.score(rows[INPUTS]), atol=1e-4)
+
+
+def test_retraining(spark, tmp_path, sample_tables, members):
+    connection = connect(sample_tables)
+    connection.execute(f"COPY ({MEMBERS_UPSERT_SQL}) TO '{tmp_path}/updated.parquet'")
+    connection.execute(f"CREATE OR REPLACE VIEW members AS FROM '{tmp_path}/updated.parquet'")
+    updated = split_features(connection)
+    taught = [table[table.split == "train"] for table in (members, updated)]
+    unseen = updated[(updated.split == "test") & ~updated.index.isin(taught[0].index)]
+    old, new = (held_out_auc(train, unseen) for train in taught)
+    judged = len(unseen), int(unseen.churn.sum())
+    assert_rows(
+        training.retrain_and_promote(spark, sample_tables),
+        [
+            ("current", len(taught[0]), *judged, old, old >= new),
+            ("candidate", len(taught[1]), *judged, new, new > old),
+        ],
+    )
+
+
+def test_the_settings_file_reaches_every_stage(spark, sample_tables, members):
+    result = by_member(training.configured_analysis(spark, sample_tables))
+    train, test = result[result.split == "train"], result[result.split == "test"]
+    assert len(train) == len(result) * 3 // 4
+    inputs = connect(sample_tables).sql("""
+        SELECT member_id, coalesce(DATE '2025-09-30' - signup_date, 0),
+            (SELECT count(url) FROM web_visits WHERE member_id = m.member_id
+                AND regexp_matches(concat(title, ' ', description), '(?i)invoice|co-pay')),
+            (SELECT count(event_type) FROM app_usage WHERE member_id = m.member_id
+                AND ts > (SELECT max(ts) - INTERVAL 14 DAY FROM app_usage)),
+            EXISTS (FROM claims WHERE member_id = m.member_id AND icd_code = 'E11')::INT
+        FROM members AS m
+    """)
+    shaped = result[["tenure_days", "billing_visits", "recent_sessions", "has_other_diabetes"]]
+    assert_rows(shaped.itertuples(), [row for row in inputs.fetchall() if row[0] in result.index])
+
+    def balanced_accuracy(threshold):
+        right = (test.churn_probability >= threshold) == members.churn[test.index]
+        return right.groupby(members.churn[test.index]).mean().mean()
+
+    best = max((percent / 100 for percent in range(10, 90)), key=balanced_accuracy)
+    assert set(result.optimal_threshold) == {best}
+    labels = members.churn[train.sort_values("rank").index].to_numpy()
+    size = max(range(50, len(train), 50), key=lambda n: 200 * labels[:n].sum() - 60 * n)
+    assert (result.recommended == (result["rank"] <= size)).all()
