@@ -57,7 +57,7 @@ def test_the_feature_table_joins_on_the_partitioning_of_its_aggregates(plan_of):
     "query", [features.web_features, activity.keyword_visits, activity.custom_topic_visits]
 )
 def test_page_text_is_lowered_once_however_many_keywords(plan_of, query):
-    assert plan_of(query).count("lower(") == 2
+    assert len(re.findall(r"lower\((?!keyword)", plan_of(query))) == 2
 
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):
