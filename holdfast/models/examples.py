@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from holdfast.session import materialize
 NON_INPUTS = ("member_id", "churn", "outreach", "signup_month", "signup_year")
 
 # A fit makes hundreds of passes, so a task should be worth starting and still fit in memory.
-_FEWEST_ROWS_PER_TASK = 1_000
+FEWEST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 500_000
 
 # Merging one more task's result costs about as much as this many rows, so tasks grow with the root.
@@ -56,7 +56,7 @@ def input_columns(inputs: Sequence[str], scaling: Scaling | None = None) -> dict
     return {name: (value - scaling[name][0]) / scaling[name][1] for name, value in columns.items()}
 
 
-def lay_out(rows: DataFrame, fewest_rows_per_task: int = _FEWEST_ROWS_PER_TASK) -> DataFrame:
+def lay_out(rows: DataFrame, fewest_rows_per_task: int = FEWEST_ROWS_PER_TASK) -> DataFrame:
     """Store rows in tasks and an order that follow from their ids alone.
 
     MLlib draws its random numbers task by task, so this makes a seeded fit repeat on any cluster.
@@ -76,6 +76,7 @@ class TrainingSet:
     members: int
     churners: int
     scaling: Scaling
+    fewest_rows_per_task: int = FEWEST_ROWS_PER_TASK
 
     @classmethod
     def of(cls, rows: DataFrame, inputs: Sequence[str]) -> TrainingSet:
@@ -97,6 +98,12 @@ class TrainingSet:
         }
         return cls(rows, inputs, members, churners, scaling)
 
+    def in_tasks_of(self, fewest_rows: int) -> TrainingSet:
+        """The same members, stored anew unless they are laid out for tasks of that size."""
+        if fewest_rows == self.fewest_rows_per_task:
+            return self
+        return replace(self, rows=lay_out(self.rows, fewest_rows), fewest_rows_per_task=fewest_rows)
+
     @property
     def has_both_classes(self) -> bool:
         return 0 < self.churners < self.members

@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.metrics import balanced_weight
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import LogisticWeights, MllibClassifier, as_vector
-from holdfast.models.examples import TrainingSet, input_columns, lay_out, require_both_classes
+from holdfast.models.examples import (
+    FEWEST_ROWS_PER_TASK,
+    TrainingSet,
+    input_columns,
+    require_both_classes,
+)
 from holdfast.operators.ordering import number_rows
 from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 
@@ -38,6 +43,7 @@ _LEAST_GAIN = 1e-4
 def fit(learner: Learner, training: TrainingSet, seed: int) -> ChurnModel:
     """Fit one model. Trees see the inputs as they are; the other families see them standardised."""
     require_both_classes("training", training.members, training.churners)
+    training = training.in_tasks_of(fewest_rows_per_task(learner))
     scaling = training.scaling if isinstance(learner, Logistic | Network) else None
     inputs = list(input_columns(training.inputs, scaling).values())
     match learner:
@@ -52,6 +58,11 @@ def fit(learner: Learner, training: TrainingSet, seed: int) -> ChurnModel:
     return ChurnModel(learner.name, training.inputs, scaling, classifier)
 
 
+def fewest_rows_per_task(learner: Learner) -> int:
+    """The layout that `fit` needs. Rows that already have it are not stored again."""
+    return _FEWEST_ROWS_PER_BOOSTING_TASK if isinstance(learner, Boosting) else FEWEST_ROWS_PER_TASK
+
+
 def _labelled_vectors(rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
     label = F.col("churn").cast("double")
     return rows.select(label.alias("label"), as_vector(inputs).alias("features"))
@@ -118,8 +129,7 @@ def _boosting(
         checkpointInterval=5,
         seed=seed,
     )
-    rows = lay_out(training.rows, _FEWEST_ROWS_PER_BOOSTING_TASK)
-    return MllibClassifier(boosting.fit(_labelled_vectors(rows, inputs)))
+    return MllibClassifier(boosting.fit(_labelled_vectors(training.rows, inputs)))
 
 
 def _network(
