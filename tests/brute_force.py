@@ -13,6 +13,8 @@ import numpy as np
 from holdfast.settings import MISSING_TOKENS
 from holdfast.sources.feeds import COLUMN_TYPES, Feed
 
+_HIDDEN_RETURN = "\ue00d"
+
 
 def auc(labels: np.ndarray, scores: np.ndarray) -> float | None:
     """Compare every churner with every stayer."""
@@ -68,7 +70,10 @@ def read_file(content: bytes, feed: Feed) -> tuple[str, list[tuple], int]:
         except (zipfile.BadZipFile, ValueError):
             return "bad_archive", [], 0
 
-    lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
+    # Python's reader would end a line at a lone CR, so that is hidden from it.
+    text = re.sub("\r(?!\n)", _HIDDEN_RETURN, content.decode("utf-8-sig"))
+    rows = csv.reader(io.StringIO(text, newline=""))
+    lines = ([field.replace(_HIDDEN_RETURN, "\r") for field in row] for row in rows)
     header, *records = [line for line in lines if line] or [[]]
     if not set(feed.headings.values()) <= set(header):
         return "missing_column", [], 0
