@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,7 +72,8 @@ def place_in(names: list[str], column: str) -> Column:
 
 
 def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(buckets))
+    """Case and punctuation around a word say nothing about its domain."""
+    return F.pmod(F.hash(F.lower(F.btrim(word, F.lit(string.punctuation)))), F.lit(buckets))
 
 
 def _sum_at(values: np.ndarray, places: Column) -> Column:
