@@ -114,15 +114,13 @@ def _fingerprints(hashed: DataFrame, length: RunLength) -> DataFrame:
             by_width.append(F.when(is_window, F.array_min(F.array(*candidates))["index"]))
         return F.coalesce(*by_width)
 
+    def described(index: Column) -> Column:
+        at = F.least(index, F.lit(reach))
+        around = F.slice(lines, index - at + 1, at + 1 + reach).alias("around")
+        return F.struct(lines[index].hash.alias("fingerprint"), around, at.alias("at"))
+
     minima = F.array_distinct(F.array_compact(F.transform(lines, minimum_from)))
-    index = F.col("index")
-    at = F.least(index, F.lit(reach))
-    return hashed.select("key", "lines", F.explode(minima).alias("index")).select(
-        "key",
-        lines[index].hash.alias("fingerprint"),
-        F.slice(lines, index - at + 1, at + 1 + reach).alias("around"),
-        at.alias("at"),
-    )
+    return hashed.select("key", F.inline(F.transform(minima, described)))
 
 
 def _shared(fingerprints: DataFrame) -> DataFrame:

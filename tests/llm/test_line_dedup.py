@@ -46,6 +46,12 @@ def test_a_worked_case_among_odd_rows(spark):
     assert_rows(own_columns(dedup_lines(given), given), expected)
 
 
+def test_a_text_of_very_many_lines(spark):
+    half = "\n".join(map(str, range(75_000)))
+    cut = cut_repeated_runs(documents(spark, [(1, f"{half}\n{half}")]))
+    assert cut.first().text == half
+
+
 def test_no_rows(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
