@@ -27,7 +27,7 @@ from holdfast.llm.batches import (
     split_words,
     struct_of,
 )
-from holdfast.llm.columns import fields_once, or_empty
+from holdfast.llm.columns import fields_once, let, or_empty
 from holdfast.llm.suffix_array import STOP, find_phrases, sort_suffixes
 from holdfast.session import materialize
 
@@ -54,10 +54,13 @@ def find_matches(
     they are. Null and empty texts have no words, on either side. A null `item_id` is reported as
     empty text, a repeated item counts once, and an empty benchmark matches nothing.
     """
+
+    def once_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda match, at: ~match.eqNullSafe(F.get(ordered, at - 1)))
+
     searched = _search(documents.select("doc_id", "text"), benchmark, min_words, block_bytes)
-    return searched.select(
-        "row.doc_id", "n_words", F.sort_array(F.array_distinct("matches")).alias("matches")
-    )
+    matches = let(F.sort_array("matches"), once_each)
+    return searched.select("row.doc_id", "n_words", matches.alias("matches"))
 
 
 def decontaminate(

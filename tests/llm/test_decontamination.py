@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm.decontamination import decontaminate, find_matches
+from holdfast.llm.decontamination import decontaminate, find_matches, words_covered
 from holdfast.llm.queries import benchmark_overlap
 from holdfast.llm.suffix_array import STOP, find_phrases, sort_suffixes
 from tests.building import frame
@@ -84,6 +84,11 @@ def test_ten_words_contaminate_but_nine_or_two_halves_do_not(spark):
     assert_rows(own_columns(decontaminate(given, benchmark), given), clean)
 
 
+def test_a_text_with_very_many_matches(spark):
+    found = find_matches(documents(spark, [(1, "a b " * 100_000)]), frame(spark, [(1, "b")], ITEMS))
+    assert_rows(found.select("n_words", words_covered("matches")), [(200_000, 100_000)])
+
+
 def test_empty_tables(spark):
     some, items = documents(spark, [(1, "a b")]), frame(spark, [(1, "a")], ITEMS)
     assert_rows(find_matches(some, items.limit(0)), [(1, 2, [])])
