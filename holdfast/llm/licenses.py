@@ -16,6 +16,7 @@ import math
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -183,35 +184,40 @@ def _with_band_keys(spans: DataFrame, width: Column, settings: ScanSettings) ->
 
     Each row of a band orders the hashes by their product with its own odd number, modulo 2**31.
     """
-    draw = random.Random(0)
-    rows = [f"factor_{row}" for row in range(settings.rows_per_band)]
-    factors = [
-        [{row: draw.getrandbits(31) | 1 for row in rows} for _ in range(settings.bands(size))]
-        if size in PIECE_SIZES
-        else []
-        for size in range(max(PIECE_SIZES) + 1)
-    ]
-    fields = ", ".join(f"{row}: bigint" for row in rows)
-    bands = constant(factors, f"array<array<struct<{fields}>>>")[F.col("piece_size")]
+    draw, rows = random.Random(0), settings.rows_per_band
+    counts = [settings.bands(n) if n in PIECE_SIZES else 0 for n in range(max(PIECE_SIZES) + 1)]
+    numbers = [list(range(end - count, end)) for count, end in zip(counts, accumulate(counts))]
+    bands = constant(numbers, "array<array<int>>")[F.col("piece_size")]
+    odd = constant([draw.getrandbits(31) | 1 for _ in range(sum(counts) * rows)], "array<bigint>")
+    factors = {f"factor_{row}": _item(odd, F.col("band") * rows + row) for row in range(rows)}
 
     # Repeating a hash leaves a minimum as it is, so short spans repeat their last one.
-    last = F.least(F.col("start") + width, F.size("hashes")) - 1
-    members = {
-        f"hash_{place}": F.col("hashes")[F.least(F.col("start") + place, last)]
-        for place in range(_window_size(max(PIECE_SIZES)))
-    }
-    unpacked = fields_once(F.struct(*(value.alias(name) for name, value in members.items())))
+    members = [f"hash_{place}" for place in range(_window_size(max(PIECE_SIZES)))]
+    hashes = (
+        _item(F.col("hashes"), F.least(F.col("start") + place, "last")).alias(name)
+        for place, name in enumerate(members)
+    )
 
     def band_key(size: int) -> Column:
-        names = list(members)[: _window_size(size)]
-        minima = (
-            F.least(*((F.col(name) * F.col(row)).bitwiseAND(2**31 - 1) for name in names))
-            for row in rows
-        )
-        return F.xxhash64(rows[0], *minima)
+        products = ([F.col(name) * F.col(factor) for name in members] for factor in factors)
+        orders = ([value.bitwiseAND(2**31 - 1) for value in row] for row in products)
+        return F.xxhash64("band", *(F.least(*row[: _window_size(size)]) for row in orders))
+
+    # A join key that might be null would be computed a second time, just to test for that.
+    cases = (F.when(F.col("piece_size") == size, band_key(size)) for size in PIECE_SIZES[:-1])
+    by_size = F.coalesce(*cases, band_key(PIECE_SIZES[-1]))
+    return (
+        spans.withColumn("last", F.least(F.col("start") + width, F.size("hashes")) - 1)
+        .select("*", fields_once(F.struct(*hashes)))
+        .withColumn("band", F.explode(bands))
+        .withColumns(factors)
+        .withColumn("band_key", by_size)
+    )
+
 
-    by_size = F.coalesce(*(F.when(F.col("piece_size") == n, band_key(n)) for n in PIECE_SIZES))
-    return spans.select("*", unpacked).select("*", F.inline(bands)).withColumn("band_key", by_size)
+def _item(numbers: Column, index: Column) -> Column:
+    """An item that is known to exist. Null checks would make the band loop too long for the JIT."""
+    return F.coalesce(F.get(numbers, index), F.lit(0))
 
 
 def _window_size[Size: (int, Column)](piece_size: Size) -> Size:

@@ -5,6 +5,7 @@ import pytest
 from holdfast.llm.license_notices import NOTICES, Notice
 from holdfast.llm.licenses import PIECE_SIZES, ScanSettings, find_licenses
 from holdfast.llm.queries import document_licenses
+from holdfast.session import session_options
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose, stored_rows
 
@@ -62,3 +63,10 @@ def test_the_sample_corpus_against_plain_search(spark, sample_tables):
     assert any(row[1] for row in expected)
     result = document_licenses(spark, sample_tables)
     assert_rows(result.select("doc_id", "n_licenses", "licenses"), expected)
+
+
+def test_the_band_loop_is_short_enough_for_the_jvm_to_compile(spark):
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = find_licenses(documents(spark, [(1, "text")]))._jdf.queryExecution()
+        generated = spark._jvm.PythonSQLUtils.explainString(plan, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
