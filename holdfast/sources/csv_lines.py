@@ -55,14 +55,14 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record as they are written. Most records have no quotes to look at."""
+    """The values of a record's fields. Most records have no quotes to look at."""
     any_field = F.lit(f',((?:"{_QUOTED_TEXT}")?+[^,]*+)')
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), any_field)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+    unquoted = F.transform(around_quotes, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value of one of `split_fields`."""
+def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
     value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), value).otherwise(field)
@@ -127,17 +127,18 @@ def _chain(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     the last settled one, flipped as often as steps since have done. `before_*` lags by one step.
     """
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    up_to_here, in_order = so_far(group, [order]), Window.partitionBy(*group).orderBy(order)
-    flipped = F.count_if(from_outside & ~from_inside).over(up_to_here) % 2 == 1
+    flips, up_to_here = from_outside & ~from_inside, so_far(group, [order])
     settles = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
-    start = {case: F.lit(case == "from_inside") for case in _ENDS_RECORD}
-    after = {case: F.coalesce("settled", start[case]) != F.col("flipped") for case in start}
-    before = {f"before_{c}": F.coalesce(F.lag(c).over(in_order), start[c]) for c in start}
+    earlier = up_to_here.rowsBetween(Window.unboundedPreceding, -1)
+    states = {}
+    for case in _ENDS_RECORD:
+        before = F.coalesce("settled", F.lit(case == "from_inside")) != (F.col("flipped") != flips)
+        states[f"before_{case}"] = before
+        states[case] = F.when(before, from_inside).otherwise(from_outside)
     return (
-        steps.withColumn("flipped", flipped)
-        .withColumn("settled", F.last(settles, ignorenulls=True).over(up_to_here))
-        .withColumns(after)
-        .withColumns(before)
+        steps.withColumn("flipped", F.count_if(flips).over(up_to_here) % 2 == 1)
+        .withColumn("settled", F.last(settles, ignorenulls=True).over(earlier))
+        .withColumns(states)
         .drop("flipped", "settled")
     )
 

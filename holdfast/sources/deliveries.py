@@ -18,7 +18,7 @@ from holdfast.operators.frames import stack
 from holdfast.session import materialize
 from holdfast.settings import FileSettings
 from holdfast.sources.archives import inflate, lines_of
-from holdfast.sources.csv_lines import assemble_records, split_fields, unquote
+from holdfast.sources.csv_lines import assemble_records, split_fields
 from holdfast.sources.feeds import COLUMN_TYPES, FEEDS, column_types
 from holdfast.sources.folders import Folder
 from holdfast.sources.tables import KEEP_OLD_FILES
@@ -103,7 +103,7 @@ def read_records(inbox: str, files: DataFrame, settings: FileSettings) -> DataFr
 
     checked = materialize(_with_layout(files.join(damaged, "file_key", "left"), headers))
     loads = F.col("reason").isNull()
-    fields = _by_column(records.join(per_file(checked.where(loads)), "file_key"))
+    fields = _by_column(records.join(per_file(checked.where(loads)), "file_key"), settings)
     return _typed(stack(fields, checked.where(~loads).select(*_FILE, "reason")), settings)
 
 
@@ -150,7 +150,7 @@ def _with_layout(files: DataFrame, headers: DataFrame) -> DataFrame:
             if column in feed.columns
         )
 
-    names = F.transform(split_fields(F.col("text")), unquote).alias("names")
+    names = split_fields(F.col("text")).alias("names")
     empty_archive = F.col("file_name").endswith(".zip") & (F.col("length") == 0)
     reason = (
         F.when(F.col("feed").isNull(), "unknown_name")
@@ -168,30 +168,31 @@ def _per_feed(values: Iterable[tuple[str, Column]]) -> Column:
     return F.coalesce(*(F.when(F.col("feed") == table, value) for table, value in values))
 
 
-def _by_column(records: DataFrame) -> DataFrame:
-    """The text of each column, or a `reason` why the record has none."""
+def _by_column(records: DataFrame, settings: FileSettings) -> DataFrame:
+    """The text of each column, null if it is missing, or a `reason` why the record has none."""
+    fields = F.transform(
+        split_fields(F.col("text")), lambda field: null_if_missing(field, settings.missing_tokens)
+    )
     misshapen = F.size("fields") != F.col("width")
     reason, sound = F.when(F.col("unclosed"), "unclosed_quote"), F.col("reason").isNull()
-    written = {
-        column: F.when(sound, F.get("fields", F.col("places")[number] - 1))
+    texts = {
+        column: F.get("fields", F.get("places", number) - 1)
         for number, column in enumerate(COLUMN_TYPES)
     }
+    either = {"fields": F.when(sound, F.col("fields")), "record": F.when(~sound, F.col("text"))}
     return (
-        records.withColumn("fields", split_fields(F.col("text")))
+        records.withColumn("fields", fields)
         .withColumn("reason", reason.when(misshapen, "field_count"))
-        .withColumns({**written, "record": F.when(~sound, F.col("text"))})
-        .select(*_FILE, "reason", "record", *(unquote(F.col(c)).alias(c) for c in COLUMN_TYPES))
+        .withColumns(either)
+        .select(*_FILE, "reason", "record", *named(texts))
     )
 
 
 def _typed(texts: DataFrame, settings: FileSettings) -> DataFrame:
     types = column_types(settings.id_type)
-    present = texts.withColumns(
-        {name: null_if_missing(F.col(name), settings.missing_tokens) for name in types}
-    )
     patterns = {"date": settings.date_pattern, "timestamp_ntz": settings.time_pattern}
     values = {name: F.col(f"{name}_value") for name in types}
-    parsed = present.withColumns(
+    parsed = texts.withColumns(
         {
             f"{name}_value": parse_strictly(F.col(name), kind, patterns.get(kind))
             for name, kind in types.items()
