@@ -3,8 +3,8 @@
 Notices are cut into pieces of a few word pairs, and texts into windows of nearly twice that size
 which overlap by half, so that every piece of a quoted notice lies wholly inside some window. That
 bounds their Jaccard similarity from below, and enough MinHash bands are used for such a pair to
-collide almost surely. A collision retrieves the notice and the passage where it should be; the
-exact share of the notice's word pairs that the passage contains then decides.
+collide almost surely. A collision whose window holds at least half the piece retrieves the notice
+and the passage where it should be. The exact share of the notice's word pairs in it then decides.
 
 Texts are read once. Windows and bands exist only inside that scan, against a broadcast index of a
 bounded block of notices, and only retrieved passages are shuffled.
@@ -142,7 +142,11 @@ def _index(notices: DataFrame, settings: ScanSettings) -> DataFrame:
     )
     pieces = notices.withColumn("piece_size", fitting).withColumn("start", F.explode(starts))
     return _with_band_keys(pieces, size, settings).select(
-        "band_key", "notice", F.col("start").alias("offset"), F.size("words").alias("notice_words")
+        "band_key",
+        "notice",
+        F.col("start").alias("offset"),
+        F.slice("hashes", F.col("start") + 1, size).alias("piece"),
+        F.size("words").alias("notice_words"),
     )
 
 
@@ -155,8 +159,12 @@ def _retrieve(documents: DataFrame, index: DataFrame, settings: ScanSettings) ->
         .withColumn("piece_size", F.explode(F.lit(list(PIECE_SIZES))))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("hashes") - 1, size)))
     )
-    hits = _with_band_keys(windows, _window_size(size), settings).join(
-        F.broadcast(index), "band_key"
+    window = F.slice("hashes", F.col("start") + 1, _window_size(size))
+    hits = (
+        _with_band_keys(windows, _window_size(size), settings)
+        .join(F.broadcast(index), "band_key")
+        # One everyday word pair can cause a collision. A quotation shares most of the piece.
+        .where(2 * F.size(F.array_except("piece", window)) <= size)
     )
     # Passages start on a grid, so that the many collisions of one quotation give few of them.
     slack = F.greatest(size, (F.col("notice_words") / 4).cast("int"))
