@@ -109,7 +109,7 @@ def format_conversations(
 
     A null role or text is empty. Rows with the same turn are all kept, ordered by role and text.
     Rows without a turn come last, in a null part, and those without an id form one conversation.
-    No rows give no rows.
+    No text is truncated, other columns are ignored, and no rows give no rows.
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     part = F.floor(F.col("turn") / turns_per_part)

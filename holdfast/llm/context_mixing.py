@@ -60,6 +60,7 @@ def score_documents(documents: DataFrame, mixer: Mixer) -> DataFrame:
 
     Each text is scored whole, and what the mixer learns from it reaches no other text. So equal
     texts tie, null or repeated ids do not matter, and no rows give no rows. A null text is empty.
+    Other columns are ignored.
     """
     return documents.select("doc_id", *score_columns(mixer))
 

@@ -73,7 +73,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     A null text, one without letters, or any text when no language was learnt is `UNDETERMINED` with
     score 0. Ties, also at no evidence, go to the language with the most training text. Null or
-    repeated ids and repeated rows come back as they are, and no rows give no rows.
+    repeated ids and repeated rows come back as they are, and no rows give no rows. Other columns
+    are ignored.
     """
     predicted = documents.select("doc_id", filters.predict("text").alias("predicted"))
     return predicted.select("doc_id", "predicted.*")

@@ -64,7 +64,8 @@ def find_licenses(
     good ones are all reported. Of several places, the best and then the first is given.
 
     Null and empty texts have no license. Rows that share an id, or have none, are reported as one
-    document. Notices of under three words are never found, and no rows give no rows.
+    document. Notices of under three words are never found, and no rows give no rows. Texts of any
+    length are scanned whole, and other columns are ignored.
     """
     matches = stack(*(_scan(documents, block, settings) for block in _in_blocks(notices)))
     quality = F.struct("containment", (-F.col("first_word")).alias("earliness"), "found", "license")

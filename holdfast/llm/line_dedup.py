@@ -45,7 +45,8 @@ def cut_repeated_runs(documents: DataFrame, length: RunLength = RunLength()) ->
     lines do not count towards a run, and go only from inside one. The earliest copy of a run stays:
     the one in the lowest `doc_id`, then on the lowest line. Null ids come last, and different texts
     under one id are ordered by their hash. Rows that repeat both id and text are one document and
-    get the same result. Null and empty texts stay as they are; no rows give no rows.
+    get the same result. Null and empty texts stay as they are; no rows give no rows. Texts of any
+    length are cut whole, and other columns are ignored.
     """
     cut = _cut(documents.select("doc_id", "text"), length)
     return cut.select("row.doc_id", "text", "removed_lines")

@@ -69,7 +69,8 @@ def fit_mixture(documents: DataFrame, model: DomainModel, targets: Targets = Tar
     `rates` has `key`, `doc_id`, `source`, `n_tokens`, `posteriors` and `rate` for every row. Null
     and empty texts get rate 0. Ids may be null or repeated, and a repeated row counts each time.
     Documents with equal memberships get equal rates. Targets that cannot be met are approached as
-    far as the bounds allow, which the report shows. No rows give no rates.
+    far as the bounds allow, which the report shows. No rows give no rates. Texts of any length are
+    classified and counted whole, and other columns are ignored.
     """
 
     def describe(words: Column) -> Column:

@@ -64,7 +64,8 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
     Linked documents form a component, directly or through others. Its smallest id names it, and
     that document is kept. Null ids count as largest, and different texts under one id are ordered
     by their hash. A text without words is linked with nothing. Rows that repeat both id and text
-    are one document and get the same result. No rows give no rows.
+    are one document and get the same result. No rows give no rows. Texts of any length are compared
+    whole, and other columns are ignored.
     """
     return _grouped(documents, similarity).select(
         "key.doc_id",

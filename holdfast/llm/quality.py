@@ -73,6 +73,7 @@ def build_ledger(documents: DataFrame) -> DataFrame:
 
     Each row is measured whole and by itself, so null or repeated ids and repeated rows come back as
     they are, and no rows give no rows. A null text is an empty one: it fails `too_few_words` only.
+    A text exactly at a limit passes. Other columns are ignored.
     """
     return _judged(documents, F.col("doc_id"))
 

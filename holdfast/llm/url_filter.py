@@ -57,6 +57,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     are empty for a null URL or one without `://`, which the model's intercept then decides. The
     longest fitting rule gives the verdict, of equally long ones the first. Otherwise a probability
     above one half blocks. Rows are judged by themselves, whatever their ids, and none give none.
+    URLs of any length are read whole, and other columns are ignored.
     """
     grams = _grams(len(model.weights) - 1)
     judged = F.struct(
