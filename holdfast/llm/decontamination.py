@@ -52,8 +52,8 @@ def find_matches(
 
     Each row is searched whole and by itself, so null or repeated ids and repeated rows come back as
     they are. Null and empty texts have no words, on either side. A null `item_id` is reported as
-    empty text, a repeated item counts once, and an empty benchmark matches nothing. A very long text
-    is a shard of its own. Other columns are ignored, and no rows give no rows.
+    empty text, a repeated item counts once, and an empty benchmark matches nothing. A very long
+    text is a shard of its own. Other columns are ignored, and no rows give no rows.
     """
 
     def once_each(ordered: Column) -> Column:
