@@ -22,12 +22,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from holdfast.llm.columns import or_empty
+from holdfast.llm.encoders import Encoder, load_encoder
 
 TURN_START, TEXT_START, TURN_END = MARKERS = ("<turn>", "<text>", "</turn>")
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 _TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
 _CONVERSATIONS_PER_BATCH = 128
@@ -40,25 +40,19 @@ class ChatFormat:
     With `learn_to_stop`, the loss also covers the marker that ends each of those turns.
     """
 
-    tokenizer: Tokenizer
+    encoder: Encoder
     needs_escape: re.Pattern
     loss_roles: tuple[str, ...] = ("assistant",)
     learn_to_stop: bool = False
 
     @classmethod
     def load(cls, path: str | None = None, **options) -> ChatFormat:
-        """From a `tokenizers` JSON file, by default the byte-level one in `$TOKENIZER_DIR`."""
-        file = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        tokenizer = Tokenizer.from_file(str(file))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A post-processor may trim white space from offsets, which would leave gaps in the mask.
-        tokenizer.post_processor = None
-        tokenizer.add_special_tokens(list(MARKERS))
-        added = tokenizer.get_added_tokens_decoder().values()
-        controls = [token.content for token in added if token.special]
+        """From a rank or JSON vocabulary, by default the byte-level one in `$TOKENIZER_DIR`."""
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+        encoder = load_encoder(file, MARKERS)
+        controls = encoder.controls.values()
         first_letters = (f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in controls)
-        return cls(tokenizer, re.compile("|".join([r"\\", *first_letters])), **options)
+        return cls(encoder, re.compile("|".join([r"\\", *first_letters])), **options)
 
     def escape(self, text: str) -> str:
         return self.needs_escape.sub(r"\g<0>\\", text)
@@ -74,20 +68,18 @@ class ChatFormat:
                 spans.append((start, length if self.learn_to_stop else length - len(TURN_END)))
         return "".join(pieces), np.array(spans, np.int64).reshape(-1, 2)
 
-    def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[int], np.ndarray]:
+    def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
         """The formatted conversation, its token ids, and which tokens are under the loss."""
         text, spans = self.render(turns)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        changes = np.zeros(len(encoding) + 1, np.int64)
-        np.add.at(changes, np.searchsorted(token_ends, spans[:, 0], "right"), 1)
-        np.add.at(changes, np.searchsorted(token_starts, spans[:, 1], "left"), -1)
-        return text, encoding.ids, np.cumsum(changes[:-1]) > 0
+        tokens = self.encoder.encode(text)
+        changes = np.zeros(len(tokens.ids) + 1, np.int64)
+        np.add.at(changes, np.searchsorted(tokens.ends, spans[:, 0], "right"), 1)
+        np.add.at(changes, np.searchsorted(tokens.starts, spans[:, 1], "left"), -1)
+        return text, tokens.ids, np.cumsum(changes[:-1]) > 0
 
     def text_under_loss(self, token_ids: np.ndarray, loss_mask: np.ndarray) -> str:
         """What a model is taught to say: the masked tokens, decoded and unescaped."""
-        taught = token_ids[loss_mask].tolist()
-        return unescape(self.tokenizer.decode(taught, skip_special_tokens=False))
+        return unescape(self.encoder.decode(token_ids[loss_mask]))
 
 
 def unescape(text: str) -> str:

@@ -1,6 +1,7 @@
 """All conversations here are made up."""
 
 import hashlib
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -27,6 +28,11 @@ def chat_format():
     return ChatFormat.load()
 
 
+@pytest.fixture(scope="module")
+def json_format():
+    return ChatFormat.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def digests(rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -43,12 +49,24 @@ def digests(rows):
 def test_no_text_can_pose_as_a_marker_or_leak_into_the_loss(chat_format, turns):
     text, token_ids, mask = chat_format.encode(turns)
     assert read_turns(text) == turns
-    special = chat_format.tokenizer.get_added_tokens_decoder()
-    assert [special[n].content for n in token_ids if n in special] == [*MARKERS] * len(turns)
+    special = chat_format.encoder.controls
+    assert [special[n] for n in token_ids if n in special] == [*MARKERS] * len(turns)
     taught = "".join(said for role, said in turns if role == "assistant")
     assert chat_format.text_under_loss(np.array(token_ids), mask) == taught
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(TRICKY | st.text("ab '7\t語ß"), max_size=6).map("".join))
+def test_both_vocabulary_files_give_the_same_tokens_and_spans(chat_format, json_format, text):
+    np.testing.assert_equal(chat_format.encoder.encode(text), json_format.encoder.encode(text))
+
+
+@pytest.mark.parametrize("blanks", [1024, 1025, 1026, 2049, 1_100_000])
+def test_long_stretches_of_white_space_are_encoded_alike(chat_format, json_format, blanks):
+    turns = [("assistant", "\n" * blanks + "end")]
+    np.testing.assert_equal(chat_format.encode(turns), json_format.encode(turns))
+
+
 def test_the_loss_can_cover_the_end_of_a_turn():
     stopping = ChatFormat.load(learn_to_stop=True)
     _, token_ids, mask = stopping.encode([("user", "Hello"), ("assistant", "Hi"), ("user", "Bye")])
@@ -61,7 +79,7 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, chat_format
     parts = format_conversations(rows, chat_format, turns_per_part=8).orderBy("part").collect()
     text, token_ids, mask = chat_format.encode(turns)
     assert len(parts) == 7 and "".join(part.text for part in parts) == text
-    assert [n for part in parts for n in part.token_ids] == token_ids
+    assert [n for part in parts for n in part.token_ids] == token_ids.tolist()
     assert [masked for part in parts for masked in part.loss_mask] == mask.tolist()
 
 
