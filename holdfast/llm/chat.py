@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.columns import or_empty
 from holdfast.llm.encoders import Encoder, load_encoder
+from holdfast.session import broadcast_if_small
 
 TURN_START, TEXT_START, TURN_END = MARKERS = ("<turn>", "<text>", "</turn>")
 DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -94,10 +95,10 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat, turns_per_part: int = 1024
 ) -> DataFrame:
-    """`conv_id`, `part`, `text`, `token_ids` and `loss_mask` from `conv_id, turn, role, text` rows.
+    """`conv_id, part, n_parts, text, token_ids, loss_mask` from `conv_id, turn, role, text` rows.
 
     No conversation has to fit into one task: every `turns_per_part` turn numbers make a `part`, and
-    the parts in order add up to exactly the text, tokens and mask of the whole.
+    the `n_parts` parts in order add up to exactly the text, tokens and mask of the whole.
 
     A null role or text is empty. Rows with the same turn are all kept, ordered by role and text.
     Rows without a turn come last, in a null part, and those without an id form one conversation.
@@ -105,10 +106,17 @@ def format_conversations(
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     part = F.floor(F.col("turn") / turns_per_part)
+    placed = turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+    divided = (
+        placed.groupBy(F.col("conv_id").alias("divided_id"))
+        .agg(F.count_distinct(F.struct("part")).alias("n_parts"))
+        .where(F.col("n_parts") > 1)
+    )
     parts = (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
+        placed.groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .join(broadcast_if_small(divided), F.expr("conv_id <=> divided_id"), "left")
+        .select("conv_id", "part", F.coalesce("n_parts", F.lit(1)).alias("n_parts"), "turns")
     )
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +127,7 @@ def format_conversations(
     id_type = turns.schema["conv_id"].dataType.simpleString()
     return parts.mapInArrow(
         encode,
-        f"conv_id {id_type}, part bigint, text string, token_ids array<int>,"
+        f"conv_id {id_type}, part bigint, n_parts bigint, text string, token_ids array<int>,"
         " loss_mask array<boolean>",
     )
 
@@ -134,6 +142,7 @@ def _encoded(parts: pa.RecordBatch, chat_format: ChatFormat) -> pa.RecordBatch:
         {
             "conv_id": parts["conv_id"],
             "part": parts["part"],
+            "n_parts": parts["n_parts"],
             "text": pa.array(texts, pa.string()),
             "token_ids": pa.array(token_ids, pa.list_(pa.int32())),
             "loss_mask": pa.array(masks, pa.list_(pa.bool_())),

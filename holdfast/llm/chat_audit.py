@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -15,59 +16,90 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.chat import ChatFormat, read_turns
 
+type _Record = dict[str, Any]
+
 _DIGESTS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint, n_tokens bigint, loss_tokens bigint"
 )
-_ROWS_PER_BATCH = 1024
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
+_CHARS_PER_BATCH = 2**20
 
 
 def audit_conversations(formatted: DataFrame, chat_format: ChatFormat) -> DataFrame:
     """Counts and SHA-256 digests per conversation, from the output of `format_conversations` alone.
 
     `turns_sha256` covers the role and the text of each parsed turn, each followed by a line feed.
-    `loss_sha256` and `loss_chars` cover the decoded tokens under the mask. A digest is sequential,
-    so the parts of a conversation stream through one task, but only one at a time is in memory.
+    `loss_sha256` and `loss_chars` cover the decoded tokens under the mask.
+
+    Every part is parsed and decoded where it lies, and a conversation of one part is digested there
+    too. A digest is sequential, so the texts of a longer one then stream through one task, which
+    only hashes them, a batch at a time.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_struct_array())
-        rows = (
-            {"conv_id": conv_id, **_digests(own_parts, chat_format)}
-            for conv_id, own_parts in groupby(parts, lambda part: part["conv_id"].as_py())
-        )
-        for some in batched(rows, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
-
-    in_order = formatted.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("part")
+    def read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[_Record]:
+        for batch in batches:
+            yield from (_read_part(part, chat_format) for part in batch.to_struct_array())
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[_Record]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        for (conv_id, whole), own in groupby(parts, itemgetter("conv_id", "whole")):
+            yield from own if whole else [{"conv_id": conv_id, **_digests(own)}]
+
+    of_parts = f"{_DIGESTS}, part bigint, whole boolean, said string, taught string"
+    in_order = (
+        _map_to_records(formatted, read_back, of_parts)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
     )
-    return in_order.mapInArrow(audit, schema)
+    return _map_to_records(in_order, combine, _DIGESTS)
 
 
-def _digests(parts: Iterable[pa.StructScalar], chat_format: ChatFormat) -> dict[str, Any]:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = n_tokens = loss_tokens = 0
-    for part in parts:
-        text = part["text"].as_py()
-        for role, said in read_turns(text):
-            of_turns.update(f"{role}\n{said}\n".encode())
-            n_turns += 1
-        mask = part["loss_mask"].values.to_numpy(zero_copy_only=False)
-        taught = chat_format.text_under_loss(part["token_ids"].values.to_numpy(), mask)
-        of_loss.update(taught.encode())
-        loss_chars += len(taught)
-        formatted_chars += len(text)
-        n_tokens += len(mask)
-        loss_tokens += int(mask.sum())
-    return {
-        "n_turns": n_turns,
-        "turns_sha256": of_turns.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": of_loss.hexdigest(),
-        "formatted_chars": formatted_chars,
-        "n_tokens": n_tokens,
-        "loss_tokens": loss_tokens,
+def _read_part(part: pa.StructScalar, chat_format: ChatFormat) -> _Record:
+    """A part's counts, with its digests if it is a whole conversation and else with its texts."""
+    text = part["text"].as_py()
+    turns = read_turns(text)
+    mask = part["loss_mask"].values.to_numpy(zero_copy_only=False)
+    taught = chat_format.text_under_loss(part["token_ids"].values.to_numpy(), mask)
+    content = {
+        "said": "".join(f"{role}\n{said}\n" for role, said in turns),
+        "taught": taught,
+        "n_turns": len(turns),
+        "loss_chars": len(taught),
+        "formatted_chars": len(text),
+        "n_tokens": len(mask),
+        "loss_tokens": int(mask.sum()),
     }
+    whole = part["n_parts"].as_py() == 1
+    place = {"conv_id": part["conv_id"].as_py(), "part": part["part"].as_py(), "whole": whole}
+    return place | (_digests([content]) if whole else content)
+
+
+def _digests(parts: Iterable[_Record]) -> _Record:
+    of_turns, of_loss, counts = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_COUNTS, 0)
+    for part in parts:
+        of_turns.update(part["said"].encode())
+        of_loss.update(part["taught"].encode())
+        for name in _COUNTS:
+            counts[name] += part[name]
+    return counts | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+
+
+def _map_to_records(
+    rows: DataFrame, convert: Callable[[Iterable[pa.RecordBatch]], Iterator[_Record]], fields: str
+) -> DataFrame:
+    """The records that `convert` makes of each task's rows, as `conv_id` and these `fields`."""
+    schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(fields)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, chars = [], 0
+        for record in convert(batches):
+            records.append(record)
+            chars += record["formatted_chars"]
+            if chars >= _CHARS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(records, arrow_schema)
+                records, chars = [], 0
+        yield pa.RecordBatch.from_pylist(records, arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)

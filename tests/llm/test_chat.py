@@ -78,6 +78,7 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, chat_format
     rows = frame(spark, [(1, n, *turn) for n, turn in enumerate(turns)][::-1], TURNS)
     parts = format_conversations(rows, chat_format, turns_per_part=8).orderBy("part").collect()
     text, token_ids, mask = chat_format.encode(turns)
+    assert {part.n_parts for part in parts} == {7}
     assert len(parts) == 7 and "".join(part.text for part in parts) == text
     assert [n for part in parts for n in part.token_ids] == token_ids.tolist()
     assert [masked for part in parts for masked in part.loss_mask] == mask.tolist()
@@ -94,6 +95,9 @@ def test_odd_rows_make_the_round_trip(spark, chat_format):
         (3, 0, "assistant", ""),
         (None, 1, "assistant", "\x00\r\n"),
         (None, 0, "user", "nobody's"),
+        (None, None, "assistant", "in a part of its own"),
+        (4, None, "assistant", "whole, without a turn"),
+        (5, 9000, "assistant", "whole, in a late part"),
     ]
     formatted = format_conversations(with_clashes(frame(spark, rows, TURNS)), chat_format)
     audited = audit_conversations(formatted, chat_format).collect()
