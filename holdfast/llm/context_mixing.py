@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import per_text, slices
 from holdfast.llm.bit_mixer import Contexts, Mixer, bit_predictions
 from holdfast.llm.columns import or_empty
-from holdfast.session import materialize
+from holdfast.llm.sampling import sample_distinct
 
 _TUNING_TASKS = 4
 _TUNING_PASSES = 8
@@ -33,14 +33,14 @@ def fit_mixer(
 
     Tasks count into tables of their own, which Spark adds up cell by cell, so at most
     `contexts.n_cells` counts leave the executors. The starting weights are learnt on at most
-    `tuning_texts` texts chosen by hash, against counts that leave those texts out.
+    `tuning_texts` distinct texts chosen by hash, against counts that leave those texts out.
 
     A null text is empty and a repeated one counts each time. Without rows, every byte takes 8 bits
     until the mixer has adapted.
     """
     texts = training.select(or_empty("text").alias("text"))
     counts = _count_cells(texts, contexts)
-    sample = materialize(texts.orderBy(F.xxhash64("text")).limit(tuning_texts))
+    sample = sample_distinct(texts, tuning_texts)
     others = bit_predictions(counts - _count_cells(sample, contexts))
     weights = _tune(Mixer.untuned(contexts, others), sample)
     return Mixer(contexts, bit_predictions(counts), weights)

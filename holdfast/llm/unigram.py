@@ -21,6 +21,9 @@ from holdfast.session import materialize
 # No word is empty, so the empty word can stand for the end of a text.
 _END = ""
 
+# Counts are graded on a log scale with this many steps per doubling, so there are few grades.
+_GRADES_PER_DOUBLING = 8
+
 
 @dataclass(frozen=True)
 class TokenCounts:
@@ -54,12 +57,12 @@ def unigram_scores(
 ) -> DataFrame:
     """The columns `beside`, then `n_tokens`, `n_known` and the log10 `base_score`, for every row.
 
-    The `common_words` most frequent words of up to `max_common_bytes` go to the tasks, and all
-    others are looked up by a join. The result is exact either way, but frequent words never meet in
-    a shuffle. Rows are scored by themselves, whatever their ids.
+    The most frequent words of up to `max_common_bytes`, at most `common_words`, go to the tasks,
+    and all others are looked up by a join. The result is exact either way, but frequent words never
+    meet in a shuffle. Rows are scored by themselves, whatever their ids.
     """
     words = model.counts.where(F.octet_length("word").between(1, max_common_bytes))
-    common = words.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    common = _most_frequent(words, common_words).toArrow()
     known = common["word"].combine_chunks().cast(pa.large_string())
     log_counts = np.append(np.log10(common["n"].to_numpy() + 1.0), 0)
 
@@ -100,6 +103,16 @@ def unigram_scores(
     )
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows in as many of the highest grades of `n` as fit into `limit`, without a sort."""
+    grade = F.floor(F.log2("n") * _GRADES_PER_DOUBLING)
+    for level, size in sorted(counts.groupBy(grade).count().collect(), reverse=True):
+        limit -= size
+        if limit < 0:
+            return counts.where(grade > level)
+    return counts
+
+
 def _count_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch["text"]):
