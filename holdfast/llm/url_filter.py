@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.shaping import constant
 from holdfast.llm.columns import ascii_lower, fields_once, let, or_empty, sliding
+from holdfast.llm.sampling import sample_distinct
 from holdfast.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -98,13 +99,9 @@ def fit_url_model(
     At most `max_examples` distinct rows are used, chosen by hash. Rows whose verdict is neither
     `ALLOW` nor `BLOCK` are ignored. Without examples every probability is one half, which allows.
     """
-    chosen = materialize(
-        labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-        .select((F.col("verdict") == BLOCK).cast("double").alias("blocked"), _host_and_path())
-        .distinct()
-        .orderBy(F.xxhash64("host", "path", "blocked"))
-        .limit(max_examples)
-    )
+    usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
+    blocked = (F.col("verdict") == BLOCK).cast("double").alias("blocked")
+    chosen = sample_distinct(usable.select(_host_and_path(), blocked), max_examples)
     n_examples, start = chosen.count(), np.zeros(buckets + 1)
     if not n_examples:
         return UrlModel(start)
