@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.shaping import named
 from holdfast.operators.members import has_label
-from holdfast.operators.splits import in_test, in_train, temporal_split
+from holdfast.operators.splits import in_test, in_train, with_sides
 from holdfast.session import materialize
 
 # The id, the label, the treatment and the keys of the split. All other features are inputs.
@@ -114,7 +114,7 @@ class Examples:
 
     def __init__(self, features: DataFrame, test_fraction: float) -> None:
         self.inputs = input_names(features)
-        self.rows = temporal_split(features.where(has_label()), test_fraction)
+        self.rows = with_sides(features.where(has_label()), test_fraction)
 
     @cached_property
     def train(self) -> TrainingSet:

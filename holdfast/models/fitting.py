@@ -24,7 +24,7 @@ from holdfast.models.examples import (
     input_columns,
     require_both_classes,
 )
-from holdfast.operators.ordering import number_rows
+from holdfast.operators.ordering import value_at
 from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 
 # Newton's method settles in about ten passes if it settles at all.
@@ -156,8 +156,7 @@ def hold_out(training: TrainingSet, fraction: float, seed: int) -> tuple[DataFra
     """The members to learn from, and an exact share chosen by hash. Neither side is empty."""
     size = min(max(1, round(training.members * fraction)), training.members - 1)
     draw = F.xxhash64(F.lit(f"held out {seed}"), "member_id")
-    drawn, _ = number_rows(training.rows.select(draw.alias("draw")), ["draw"], "place")
-    last = drawn.where(F.col("place") == size).first().draw
+    last = value_at(training.rows, draw, size)
     return training.rows.where(draw > last), training.rows.where(draw <= last)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,13 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, i
     return rows.select(*frame.columns, position.alias(name)), total
 
 
+def value_at(frame: DataFrame, value: Column | str, place: int) -> Any:
+    """The value in this place of the ascending order, counted from 1. No other column moves."""
+    numbered, _ = number_rows(frame.select(value).toDF("value"), ["value"], "place")
+    (found,) = numbered.where(F.col("place") == place).collect()
+    return found.value
+
+
 def rank_within(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add `rank`, counted from 1 within each group, and `group_size`."""
     rows = _sorted_ranges(frame, [*by, *order])

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.metrics import balanced_weight
 from holdfast.functions.shaping import rows_of
 from holdfast.operators.members import labelled_members, with_cohort
-from holdfast.operators.ordering import number_rows
+from holdfast.operators.ordering import number_rows, value_at
+from holdfast.session import materialize
 
 TRAIN, TEST = "train", "test"
 
+_UNKNOWN_COHORT = -(2**31)
+
 
 def in_train() -> Column:
     return F.col("split") == TRAIN
@@ -30,11 +33,31 @@ def temporal_split(cohorts: DataFrame, test_fraction: float) -> DataFrame:
     Members are ordered by `signup_year`, `signup_month` (0, meaning unknown, comes first) and id.
     The day is ignored, and the cut may fall inside a month.
     """
-    month = F.when(F.col("signup_month") > 0, F.col("signup_year") * 12 + F.col("signup_month"))
-    numbered, total = number_rows(cohorts, [month, "member_id"], "split_position")
-    train_size = math.floor(total * (1 - Fraction(str(test_fraction))))
-    side = F.when(F.col("split_position") <= train_size, TRAIN).otherwise(TEST)
-    return numbered.withColumn("split", side)
+    numbered, total = in_signup_order(cohorts)
+    return _with_side(numbered, F.col("split_position") <= _train_size(total, test_fraction))
+
+
+def in_signup_order(cohorts: DataFrame) -> tuple[DataFrame, int]:
+    """Add the `split_position` of `temporal_split`. Also returns the number of members."""
+    return number_rows(cohorts, [_cohort(), "member_id"], "split_position")
+
+
+def with_sides(cohorts: DataFrame, test_fraction: float) -> DataFrame:
+    """Store members with distinct ids, and add the `split` of `temporal_split` without positions.
+
+    A count per signup month tells in which month the cut falls. Only that month's ids are sorted,
+    and the rows themselves stay where they are.
+    """
+    rows, cohort = materialize(cohorts), _cohort()
+    sizes = dict(rows.groupBy(cohort).count().collect())
+    still_to_train = _train_size(sum(sizes.values()), test_fraction)
+    for month, size in sorted(sizes.items()):
+        if still_to_train < size:
+            first_tested = value_at(rows.where(cohort == month), "member_id", still_to_train + 1)
+            before_the_cut = (cohort == month) & (F.col("member_id") < first_tested)
+            return _with_side(rows, (cohort < month) | before_the_cut)
+        still_to_train -= size
+    return _with_side(rows, F.lit(True))
 
 
 def split_members(members: DataFrame, test_fraction: float) -> DataFrame:
@@ -78,3 +101,16 @@ def with_stratified_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
     shuffled = ["churn", F.xxhash64(F.lit(seed), "member_id"), "member_id"]
     dealt, _ = number_rows(train, shuffled, "fold")
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int"))
+
+
+def _cohort() -> Column:
+    month = F.col("signup_year") * 12 + F.col("signup_month")
+    return F.when(F.col("signup_month") > 0, month).otherwise(_UNKNOWN_COHORT)
+
+
+def _train_size(members: int, test_fraction: float) -> int:
+    return math.floor(members * (1 - Fraction(str(test_fraction))))
+
+
+def _with_side(rows: DataFrame, trains: Column) -> DataFrame:
+    return rows.withColumn("split", F.when(trains, TRAIN).otherwise(TEST))

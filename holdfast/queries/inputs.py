@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.examples import Examples
 from holdfast.operators.features import feature_table
-from holdfast.operators.members import labelled_members
+from holdfast.operators.members import labelled_members, with_cohort
 from holdfast.operators.scores import member_scores, usable_scores
-from holdfast.operators.splits import split_members
+from holdfast.operators.splits import with_sides
 from holdfast.session import new_work_folder
 from holdfast.settings import FeatureSettings, Settings
 from holdfast.sources.tables import Logs, read_logs, read_table
@@ -62,7 +62,7 @@ class Inputs:
 
     def split(self) -> DataFrame:
         """The labelled members with their side of the split."""
-        return split_members(self.table("members"), self.settings.training.test_fraction)
+        return with_sides(with_cohort(self.labelled()), self.settings.training.test_fraction)
 
     def all_scores(self) -> DataFrame:
         """The usable delivered scores, whether or not the label table lists the id."""

@@ -45,7 +45,8 @@ def class_distribution(data: Inputs) -> DataFrame:
 @query
 def temporal_split(data: Inputs) -> DataFrame:
     """Each labelled member's place in signup order, and whether they train or test."""
-    return data.split().select("member_id", "split_position", "split")
+    split = splits.split_members(data.table("members"), data.settings.training.test_fraction)
+    return split.select("member_id", "split_position", "split")
 
 
 @query

@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators.members import class_distribution
-from holdfast.operators.splits import split_members, with_class_weights, with_stratified_folds
+from holdfast.operators.splits import (
+    split_members,
+    with_class_weights,
+    with_sides,
+    with_stratified_folds,
+)
 from holdfast.plans.membership import ACCEPTED, REJECTED, MemberTable, validate_members
 from holdfast.queries.members import stratified_folds, temporal_split
 from tests.building import awkward_tables, frame
@@ -38,6 +43,24 @@ def test_the_cut_is_exact_where_doubles_fall_short(spark):
     assert split_members(members, 0.3).where("split = 'train'").count() == 63
 
 
+@pytest.mark.parametrize(
+    ("count", "test_fraction", "id_type"),
+    [
+        (40, 0.2, "bigint"),
+        (40, 0.25, "bigint"),
+        (40, 0.9, "string"),
+        (1, 0.2, "bigint"),
+        (0, 0.2, "bigint"),
+    ],
+)
+def test_sides_alone_equal_those_of_the_full_order(spark, count, test_fraction, id_type):
+    signups = ["2025-03-28", None, "2024-12-31", "2025-01-20"]
+    members = frame(spark, [(n, 0, signups[n % 4], 0) for n in range(count)], "members")
+    members = members.withColumn("member_id", members.member_id.cast(id_type))
+    ordered = split_members(members, test_fraction).drop("split_position")
+    assert_rows(with_sides(ordered.drop("split"), test_fraction), ordered.collect())
+
+
 def test_classes_keep_their_names_when_churners_are_the_majority(spark):
     labelled = frame(spark, [(1, 1), (2, 1), (3, 1), (4, 0)], LABEL)
     assert_rows(class_distribution(labelled), [(1, "Churn", 3, 0.75), (0, "No Churn", 1, 0.25)])
