@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.shaping import constant
 from holdfast.llm.columns import let, words_of
-from holdfast.llm.grouping import commonest
+from holdfast.llm.grouping import by_frequency
 from holdfast.session import materialize
 
-# Stands for the labels beyond the commonest, and for everything when there are no labels.
+# Stands for what has no name, and for the labels that a caller asks to pool.
 OTHER = "(other)"
 
 _SMOOTHING = 0.5
@@ -38,22 +38,26 @@ class DomainModel:
 
         def scores(buckets: Column) -> Column:
             scale = F.least(F.try_divide(F.lit(self.evidence_words), F.size(buckets)), F.lit(1.0))
-            return F.array(*(_sum_at(shares, buckets) * scale for shares in self.log_shares))
+            table = constant(self.log_shares.tolist(), "array<array<double>>")
+            return let(scale, lambda by: F.transform(table, lambda row: _sum_at(row, buckets) * by))
 
         buckets = F.transform(words, lambda word: _bucket(word, self.log_shares.shape[1]))
         return let(let(buckets, scores), _softmax)
 
 
-def fit_domains(labelled: DataFrame, buckets: int = 2**13, max_domains: int = 64) -> DomainModel:
+def fit_domains(
+    labelled: DataFrame, buckets: int = 2**13, max_domains: int | None = None
+) -> DomainModel:
     """Learn from rows of `text` and `domain`. Rows without a domain are ignored.
 
-    The model, which is all that leaves the executors, has at most `max_domains + 1` rows of
-    `buckets` numbers. Without labelled rows it knows the single domain `OTHER`.
+    Every label becomes a domain, unless `max_domains` asks to pool the rarer ones as `OTHER`. The
+    model, which is all that leaves the executors, has `buckets` numbers for each domain. Without
+    labelled rows it knows the single domain `OTHER`.
     """
     examples = materialize(labelled.select("text", "domain").where(F.col("domain").isNotNull()))
-    names = commonest(examples, "domain", max_domains + 1)
+    names = by_frequency(examples, "domain")
     named = names[:max_domains]
-    domains = (*named, OTHER) if len(names) in (0, max_domains + 1) else tuple(named)
+    domains = tuple(names) if names and named == names else (*named, OTHER)
     tallies = (
         examples.select(place_in(named, "domain").alias("row"), F.explode(words_of("text")))
         .groupBy("row", _bucket(F.col("col"), buckets))
@@ -76,9 +80,8 @@ def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.hash(F.lower(F.btrim(word, F.lit(string.punctuation)))), F.lit(buckets))
 
 
-def _sum_at(values: np.ndarray, places: Column) -> Column:
-    table = constant(values.tolist(), "array<double>")
-    return F.aggregate(places, F.lit(0.0), lambda so_far, place: so_far + table[place])
+def _sum_at(values: Column, places: Column) -> Column:
+    return F.aggregate(places, F.lit(0.0), lambda so_far, place: so_far + values[place])
 
 
 def _softmax(scores: Column) -> Column:

@@ -49,7 +49,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return rows.join(groups.withColumn("salt", F.explode(in_use)).drop("salts"), [key, "salt"])
 
 
-def commonest(rows: DataFrame, column: str, limit: int) -> list:
-    """The up to `limit` most frequent values of a column, nulls aside."""
+def by_frequency(rows: DataFrame, column: str) -> list:
+    """The values of a column of labels, the most frequent first, nulls aside."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").collect()]

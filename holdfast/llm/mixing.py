@@ -5,8 +5,8 @@ source. It gets a rate: the number of times it is expected in the mix. The rates
 squared gaps between expected and target token totals of all domains and sources, each relative to
 the tokens it has, subject to `0 <= rate <= max_rate`.
 
-The solver is projected gradient descent. A step is one aggregate over a narrow table, which returns
-a row per source, and one expression that moves every document's rate. Rates stay on the executors.
+The solver is projected gradient descent. A step aggregates a narrow table to a row per source, and
+joins those rows back to move every document's rate. Rates and sources stay on the executors.
 """
 
 from __future__ import annotations
@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.shaping import constant
 from holdfast.llm.columns import fields_once, let, words_of
-from holdfast.llm.domains import OTHER, DomainModel, place_in
-from holdfast.llm.grouping import commonest, document_key, with_facts
+from holdfast.llm.domains import OTHER, DomainModel
+from holdfast.llm.grouping import document_key, join_groups, salted, salts_in_use, with_facts
 from holdfast.operators.frames import literal_rows
-from holdfast.session import materialize
+from holdfast.session import BROADCAST_BYTES, materialize, new_work_folder
 
 # A document's memberships add up to 2, which bounds the curvature; any step below 1 converges.
 _STEP = 2 / 3
 _STEPS_PER_CHECKPOINT = 8
 
+# What a source's pull takes in a broadcast, besides its name.
+_PULL_BYTES = 48
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -36,8 +39,8 @@ class Targets:
 
     `domains` and `sources` map names to weights; names left out get none, and the weight of a name
     without tokens is shared among the rest. Without a mapping, present token shares are raised to
-    `exponent`: 1 keeps them, 0 makes them equal. Null sources and those beyond the `max_sources`
-    commonest are weighed together as `OTHER`. The mix has `size` times the corpus's tokens.
+    `exponent`: 1 keeps them, 0 makes them equal. Every source has a target of its own, and the
+    null source goes by the name `OTHER`. The mix has `size` times the corpus's tokens.
     """
 
     domains: Mapping[str, float] | None = None
@@ -45,7 +48,6 @@ class Targets:
     exponent: float = 0.5
     size: float = 1.0
     max_rate: float = 4.0
-    max_sources: int = 256
     tolerance: float = 1e-3
     max_steps: int = 100
 
@@ -79,30 +81,29 @@ def fit_mixture(documents: DataFrame, model: DomainModel, targets: Targets = Tar
 
     described = fields_once(let(words_of("text"), describe))
     members = materialize(documents.select(document_key("source"), "source", described))
-    sources = list(targets.sources or commonest(members, "source", targets.max_sources))
-    state = members.withColumns(
-        {
-            "group": place_in(sources, "source"),
-            "rate": F.lit(float(min(targets.size, targets.max_rate))),
-        }
+    # Unlike a bare null, a struct of one finds its match in a join.
+    state = salted(members, "key").withColumns(
+        {"group": F.struct("source"), "rate": F.lit(float(min(targets.size, targets.max_rate)))}
     )
 
-    n_domains, n_groups = len(model.domains), len(sources) + 1
-    available = _token_totals(state.withColumn("rate", F.lit(1.0)), n_domains, n_groups)
-    wanted = np.concatenate(
-        [
-            _wanted(available[:n_domains], model.domains, targets.domains, targets),
-            _wanted(available[n_domains:], [*sources, OTHER], targets.sources, targets),
-        ]
+    tokens, n_domains = F.col("n_tokens"), len(model.domains)
+    present = materialize(
+        state.groupBy("group").agg(
+            F.sum(tokens).alias("available"), _by_domain(tokens, n_domains), salts_in_use()
+        )
     )
-    state, expected = _descend(state, available, wanted, n_domains, targets)
+    available = np.array(present.agg(_domain_totals(n_domains)).first()[0])
+    wanted = _domain_targets(available, model.domains, targets)
+    sources = materialize(_source_targets(present.drop("by_domain"), targets))
+    state, sources, expected = _descend(state, sources, available, wanted, targets)
 
-    kinds = ["domain"] * n_domains + ["source"] * n_groups
-    names = [*model.domains, *sources, OTHER]
-    report = literal_rows(
+    of_domains = literal_rows(
         documents.sparkSession,
-        zip(kinds, names, available.tolist(), wanted.tolist(), expected.tolist(), strict=True),
-        "kind string, name string, available double, wanted double, expected double",
+        zip(model.domains, available.tolist(), wanted.tolist(), expected.tolist(), strict=True),
+        "name string, available double, wanted double, expected double",
+    )
+    report = of_domains.select(F.lit("domain").alias("kind"), "*").union(
+        sources.select(F.lit("source"), *of_domains.columns)
     )
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0).alias("rate")
     rates = state.select("key", "key.doc_id", "source", "n_tokens", "posteriors", rate)
@@ -122,47 +123,103 @@ def draw(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _wanted(
-    available: np.ndarray,
-    names: Sequence[str],
-    weights: Mapping[str, float] | None,
-    targets: Targets,
-) -> np.ndarray:
+def _domain_targets(available: np.ndarray, names: Sequence[str], targets: Targets) -> np.ndarray:
+    weights = targets.domains
     shares = [weights.get(name, 0) for name in names] if weights else available**targets.exponent
     shares = np.where(available > 0, shares, 0.0)
     return shares / (shares.sum() or 1) * available.sum() * targets.size
 
 
+def _source_targets(present: DataFrame, targets: Targets) -> DataFrame:
+    """Every present or named source, with the tokens `wanted` and those `expected` at the start."""
+    available = F.col("available")
+    sources = present.withColumn("name", F.coalesce("group.source", F.lit(OTHER)))
+    if targets.sources:
+        named = ((name, float(weight)) for name, weight in targets.sources.items())
+        weights = literal_rows(present.sparkSession, named, "name string, weight double")
+        sources = sources.join(weights, "name", "full").fillna(0, ["available", "weight"])
+    else:
+        sources = sources.withColumn("weight", available**targets.exponent)
+    share = F.when(available > 0, F.col("weight")).otherwise(0.0)
+    shares, tokens = sources.agg(F.sum(share), F.sum(available)).first()
+    return sources.withColumns(
+        {
+            "wanted": share / (shares or 1) * (tokens or 0) * targets.size,
+            "expected": available * float(min(targets.size, targets.max_rate)),
+        }
+    )
+
+
 def _descend(
-    state: DataFrame, available: np.ndarray, wanted: np.ndarray, n_domains: int, targets: Targets
-) -> tuple[DataFrame, np.ndarray]:
-    """Step until the totals are within the tolerance of their targets, or have stopped moving."""
-    scale = np.where(available > 0, available, 1)
+    state: DataFrame,
+    sources: DataFrame,
+    available: np.ndarray,
+    wanted: np.ndarray,
+    targets: Targets,
+) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """Step until the totals are within the tolerance of their targets, or have stopped moving.
+
+    The arrays are those of the domains. Returns documents, sources and the domains' totals.
+    """
+    scale, source_scale = np.where(available > 0, available, 1), F.greatest("available", F.lit(1))
     expected = available * min(targets.size, targets.max_rate)
+    gap = (F.col("wanted") - F.col("expected")) / source_scale
+    move = (F.col("expected") - F.col("before")) / source_scale
+    pull_bytes = F.coalesce(F.sum(F.octet_length("name") + _PULL_BYTES), F.lit(0))
+    source_gap, size = sources.agg(_largest(gap), pull_bytes).first()
     for step in range(1, targets.max_steps + 1):
         gaps = (wanted - expected) / scale
-        if np.abs(gaps).max() <= targets.tolerance:
+        if max(np.abs(gaps).max(), source_gap) <= targets.tolerance:
             break
         # Rounding hides the order in which tasks were summed, so that reruns draw the same mix.
-        pulls = constant((_STEP * gaps).round(9).tolist(), "array<double>")
-        moved = F.col("rate") + pulls[F.col("group") + n_domains]
-        for domain in range(n_domains):
-            moved += F.col("posteriors")[domain] * pulls[domain]
+        of_domains = constant((_STEP * gaps).round(9).tolist(), "array<double>")
+        of_sources = sources.select("group", "salts", F.round(_STEP * gap, 9).alias("pull"))
+        if size <= BROADCAST_BYTES:
+            state = state.join(F.broadcast(of_sources.drop("salts")), "group")
+        else:
+            state = join_groups(state, of_sources, "group")
+        pulls = F.zip_with("posteriors", of_domains, lambda posterior, pull: posterior * pull)
+        moved = F.aggregate(pulls, F.col("rate") + F.col("pull"), lambda rate, pull: rate + pull)
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(targets.max_rate)))
-        state = state.withColumn("rate", projected)
+        state = state.withColumn("rate", projected).drop("pull")
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
-        before, expected = expected, _token_totals(state, n_domains, len(available) - n_domains)
-        if np.abs((expected - before) / scale).max() <= targets.tolerance / 10:
+
+        sources = _with_totals(sources, state, len(available))
+        totals, source_gap, source_move = sources.agg(
+            _domain_totals(len(available)), _largest(gap), _largest(move)
+        ).first()
+        before, expected = expected, np.array(totals)
+        if max(np.abs((expected - before) / scale).max(), source_move) <= targets.tolerance / 10:
             break
-    return state, expected
+    return state, sources, expected
+
+
+def _with_totals(sources: DataFrame, state: DataFrame, n_domains: int) -> DataFrame:
+    """The sources with the tokens now `expected`, also `by_domain`, and those expected `before`.
+
+    They are stored as Parquet, whose size Spark measures. A checkpoint would keep the estimated
+    size of the joins, which the next step multiplies by itself.
+    """
+    tokens, spark = F.col("n_tokens") * F.col("rate"), state.sparkSession
+    sums = F.sum(tokens).alias("expected"), _by_domain(tokens, n_domains)
+    earlier = sources.drop("before", "by_domain").withColumnRenamed("expected", "before")
+    updated = earlier.join(state.groupBy("group").agg(*sums), "group", "left").fillna(0, "expected")
+    folder = new_work_folder(spark, "sources")
+    updated.write.parquet(folder)
+    return spark.read.schema(updated.schema).parquet(folder)
 
 
-def _token_totals(state: DataFrame, n_domains: int, n_groups: int) -> np.ndarray:
-    """The expected tokens of each domain, followed by those of each source."""
-    tokens = F.col("n_tokens") * F.col("rate")
+def _by_domain(tokens: Column, n_domains: int) -> Column:
+    """Aggregate of documents: `by_domain`, their tokens as shared out by their posteriors."""
     sums = (F.sum(tokens * F.col("posteriors")[domain]) for domain in range(n_domains))
-    table = np.zeros((n_groups, n_domains))
-    for group, *by_domain in state.groupBy("group").agg(*sums).collect():
-        table[group] = by_domain
-    return np.concatenate([table.sum(axis=0), table.sum(axis=1)])
+    return F.array(*sums).alias("by_domain")
+
+
+def _domain_totals(n_domains: int) -> Column:
+    sums = (F.sum(F.col("by_domain")[domain]) for domain in range(n_domains))
+    return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
+
+
+def _largest(value: Column) -> Column:
+    return F.coalesce(F.max(F.abs(value)), F.lit(0.0))

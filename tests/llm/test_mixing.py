@@ -4,9 +4,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from holdfast.llm import mixing
 from holdfast.llm.domains import OTHER, fit_domains
 from holdfast.llm.mixing import Targets, copies, draw, fit_mixture
 from holdfast.llm.queries import source_mixture
+from holdfast.session import session_options
 from tests.building import frame
 from tests.llm.corpus import documents, odd_documents, own_columns, stored_rows
 
@@ -72,6 +74,34 @@ def test_a_target_out_of_reach_stops_at_the_highest_rate(spark, model):
     assert {row.rate for row in rates if row.doc_id < 2} == {3}
 
 
+def test_a_thousand_equal_sources_are_all_kept_as_they_are(spark):
+    given = documents(spark, [(n, "law1 news1", f"s{n}") for n in range(1000)], ", source string")
+    mixture = fit_mixture(given, fit_domains(frame(spark, [], LABELLED)))
+    assert [row.rate for row in mixture.rates.collect()] == pytest.approx([1] * 1000)
+    assert mixture.report.where("kind = 'source'").count() == 1000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_each_of_many_sources_meets_its_own_target(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", broadcast_bytes)
+    names = [None, OTHER, *(f"s{n}" for n in range(400))]
+    sizes = np.arange(len(names)) % 9 + 1
+    rows = [(n, "word " * sizes[n], name) for n, name in enumerate(names)]
+    one_domain = fit_domains(frame(spark, [], LABELLED))
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rates = fit_mixture(documents(spark, rows, ", source string"), one_domain).rates
+        found = [row.rate for row in rates.orderBy("doc_id").collect()]
+    assert found == pytest.approx(sizes.sum() / np.sqrt(sizes).sum() / np.sqrt(sizes), abs=1e-3)
+
+
+def test_every_label_is_a_domain_of_its_own(spark):
+    labels = [f"d{n}" for n in range(70)]
+    model = fit_domains(frame(spark, [(f"{label} " * 9, label) for label in labels], LABELLED))
+    given = documents(spark, [(n, label, "s") for n, label in enumerate(labels)], ", source string")
+    rates = fit_mixture(given, model).rates.orderBy("doc_id").collect()
+    assert [model.domains[np.argmax(row.posteriors)] for row in rates] == labels
+
+
 def test_rare_labels_are_pooled(spark):
     labelled = frame(spark, [("x", "a"), ("x", "a"), ("y", "b"), ("z", "c")], LABELLED)
     assert fit_domains(labelled, max_domains=1).domains == ("a", OTHER)
