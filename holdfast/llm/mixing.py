@@ -3,7 +3,7 @@
 A document gives its tokens to the domains in proportion to its posteriors, and wholly to its
 source. It gets a rate: the number of times it is expected in the mix. The rates minimise the
 squared gaps between expected and target token totals of all domains and sources, each relative to
-the tokens it has, subject to `0 <= rate <= max_rate`.
+the tokens it has, subject to `rate >= 0`, and to `rate <= max_rate` if the caller sets one.
 
 The solver is projected gradient descent. A step aggregates a narrow table to a row per source, and
 joins those rows back to move every document's rate. Rates and sources stay on the executors.
@@ -11,6 +11,7 @@ joins those rows back to move every document's rate. Rates and sources stay on t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -47,7 +48,7 @@ class Targets:
     sources: Mapping[str, float] | None = None
     exponent: float = 0.5
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-3
     max_steps: int = 100
 

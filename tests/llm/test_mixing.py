@@ -74,6 +74,12 @@ def test_a_target_out_of_reach_stops_at_the_highest_rate(spark, model):
     assert {row.rate for row in rates if row.doc_id < 2} == {3}
 
 
+def test_a_rare_domain_is_repeated_as_often_as_its_target_needs(spark, model):
+    rows = [(n, about("news" if n else "law"), "s") for n in range(200)]
+    rates = fit_mixture(documents(spark, rows, ", source string"), model).rates
+    assert rates.where("doc_id = 0").first().rate == pytest.approx(200 / (1 + 199**0.5), rel=0.01)
+
+
 def test_a_thousand_equal_sources_are_all_kept_as_they_are(spark):
     given = documents(spark, [(n, "law1 news1", f"s{n}") for n in range(1000)], ", source string")
     mixture = fit_mixture(given, fit_domains(frame(spark, [], LABELLED)))
