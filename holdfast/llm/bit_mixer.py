@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.batches import GOLDEN, LOWER_CASE, offsets_of, ranges
+from holdfast.llm.batches import LOWER_CASE, lists_of, offsets_of, owners, ranges
 
 # The mixer learns after every block. It starts afresh with every segment, so that the segments of a
 # long text can be mixed side by side like short texts.
@@ -37,6 +37,10 @@ _KINDS = np.array(
 _GATES = np.eye(8, dtype=np.float32)
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
+# A slot holds a binary tree of log odds, level by level. These nodes lead to each half byte.
+NODES = 15
+_PATHS = np.array([[2**bit - 1 + (half >> 4 - bit) for bit in range(4)] for half in range(16)])
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -73,52 +77,132 @@ class Blocks:
 
 @dataclass(frozen=True)
 class Contexts:
-    """How many earlier bytes each predictor looks at, and the size of their shared hash table.
+    """How many earlier bytes each predictor looks at.
 
-    A slot has 16 cells, one for each value of a half byte. A context hashes to the slot of the
-    first half of the next byte, and the 16 slots after it serve the second half.
+    An event is a byte with the longest of its contexts. A context has one slot for the first half
+    of the next byte and 16 for the second. A slot's 64-bit key is one-to-one in order, context and
+    half, so no two contexts ever share counts.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 4)
-    slot_bits: int = 18
 
     def __post_init__(self) -> None:
         if not self.orders or not all(0 < order < _HISTORY_BYTES for order in self.orders):
             raise ValueError(f"orders must lie between 1 and {_HISTORY_BYTES - 1}")
 
-    @property
-    def n_cells(self) -> int:
-        return (2**self.slot_bits + 16) * 16
+    def events(self, blocks: Blocks) -> np.ndarray:
+        seen = 2**64 - 2 ** (64 - 8 * max(self.orders))
+        events = blocks.history & np.uint64(seen)
+        events |= blocks.data
+        return events
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct events of the texts, their ends included, and how often each occurs."""
+        blocks = Blocks.of(texts)
+        return np.unique(self.events(blocks)[blocks.in_use(slice(None))], return_counts=True)
 
-    def cells(self, data: np.ndarray, history: np.ndarray) -> np.ndarray:
-        """The two cells of each byte under each order, shaped `(orders, *data.shape, 2)`."""
-        wide = data.astype(np.int64)
-        first_half, second_half = wide >> 4, wide + 16
-        cells = np.empty((len(self.orders), *data.shape, 2), np.int64)
+    def cells(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot keys and the half bytes of events, both shaped `(orders, events, 2)`."""
+        byte = (events & 255).view(np.int64)
+        keys = np.empty((len(self.orders), len(events), 2), np.int64)
         for place, order in enumerate(self.orders):
-            context = (history >> 64 - 8 * order) + (1 << 8 * order)
-            slot = (context * GOLDEN >> 64 - self.slot_bits << 4).view(np.int64)
-            np.add(slot, first_half, out=cells[place, ..., 0])
-            np.add(slot, second_half, out=cells[place, ..., 1])
-        return cells
+            keys[place, :, 0] = ((events >> 64 - 8 * order) + (1 << 8 * order) << 5).view(np.int64)
+        keys[..., 1] = keys[..., 0] + 1 + (byte >> 4)
+        halves = np.stack([byte >> 4, byte & 15], axis=1).astype(np.int8)
+        return keys, np.broadcast_to(halves, keys.shape)
 
-    def count(self, texts: pa.Array, counts: np.ndarray) -> None:
-        """Add every byte of the texts, and their ends, to `counts`."""
-        blocks, unseen_bits = Blocks.of(texts), 64 - 8 * max(self.orders)
-        events = blocks.history >> unseen_bits << unseen_bits | blocks.data
-        distinct, times = np.unique(events[blocks.in_use(slice(None))], return_counts=True)
-        for cells in self.cells(distinct.astype(np.uint8), distinct):
-            np.add.at(counts, cells.ravel(), np.repeat(times, 2))
+
+@dataclass(frozen=True)
+class Slots:
+    """The log `odds` of slots, in the order of their `keys`."""
+
+    keys: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def of(cls, keys: pa.Array, odds: pa.Array) -> Slots:
+        """From keys, which may repeat, and the bytes of their rows of `bit_predictions`."""
+        distinct, first = np.unique(keys.to_numpy(), return_index=True)
+        packed = odds.take(first).buffers()[2] or b""
+        return cls(distinct, np.frombuffer(packed, np.int8, len(first) * NODES).reshape(-1, NODES))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, or -1."""
+        if not len(self.keys):
+            return np.full(keys.shape, -1)
+        rows = np.searchsorted(self.keys, keys)
+        return np.where(self.keys.take(rows, mode="clip") == keys, rows, -1)
 
 
 def bit_predictions(counts: np.ndarray, smoothing: float = 0.4) -> np.ndarray:
-    """For each cell, the log odds of a 1 at the four bits that lead to it, packed into 32 bits."""
-    packed = np.empty((len(counts), 4), np.int8)
-    for bit in range(4):
-        halves = counts.reshape(-1, 2, 8 >> bit).sum(axis=2, dtype=np.float32) + smoothing
-        units = np.rint(np.log(halves[:, 1] / halves[:, 0]) / LOG_ODDS_UNIT).clip(-127, 127)
-        packed[:, bit] = np.repeat(units.astype(np.int8), 16 >> bit)
-    return packed.view(np.uint32).ravel()
+    """From the counts of the 16 half bytes in each slot, the log odds of a 1 at each node."""
+    levels = [counts.reshape(len(counts), 2**bit, 2, 8 >> bit).sum(axis=3) for bit in range(4)]
+    sides = np.concatenate(levels, axis=1) + smoothing
+    units = np.rint(np.log(sides[..., 1] / sides[..., 0]) / LOG_ODDS_UNIT)
+    return units.clip(-127, 127).astype(np.int8)
+
+
+@dataclass(frozen=True)
+class Predictors:
+    """Contexts and the tables that hold their slots. A slot in none of them has even odds."""
+
+    contexts: Contexts
+    tables: Sequence[Slots]
+
+    def plus(self, table: Slots) -> Predictors:
+        return Predictors(self.contexts, (*self.tables, table))
+
+    def inputs(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log odds of the events' bits, shaped `(orders, events, 8)`, and the events' gates."""
+        keys, halves = self.contexts.cells(events)
+        odds = np.zeros((keys.size, 4), np.int8)
+        for table in self.tables:
+            rows = table.find(keys.ravel())
+            found = np.flatnonzero(rows >= 0)
+            paths = _PATHS.take(halves.ravel()[found], axis=0)
+            paths += rows[found, None] * NODES
+            odds.view(np.int32)[found] = table.odds.take(paths).view(np.int32)
+        odds = odds.reshape(*keys.shape[:2], 8)
+        return odds, 2 * _KINDS.take((events >> 56).view(np.int64)) + (odds[-1, :, 0] != 0)
+
+    def read(self, blocks: Blocks) -> Opinions:
+        events, codes = self._distinct_events(blocks)
+        odds, gates = self.inputs(events)
+        return Opinions(codes, odds.view(np.int64), gates.astype(np.uint8))
+
+    def lacking(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the keys of the slots that it asks for and the tables do not hold."""
+        blocks = Blocks.of(texts)
+        events, codes = self._distinct_events(blocks)
+        keys = self.lacking_for(events)
+        sizes = np.diff(keys.offsets.to_numpy())
+        rows, columns = np.nonzero((sizes > 0)[codes] & blocks.in_use(slice(None)))
+        pairs = np.unique(owners(blocks.offsets)[rows] * len(events) + codes[rows, columns])
+        text, event = np.divmod(pairs, len(events))
+        per_text = np.bincount(text, sizes[event], len(texts)).astype(np.int64)
+        return lists_of(per_text, keys.take(event).flatten())
+
+    def lacking_for(self, events: np.ndarray) -> pa.ListArray:
+        """For each event, the keys of the slots that it asks for and the tables do not hold."""
+        keys, _ = self.contexts.cells(events)
+        absent = np.all([table.find(keys) < 0 for table in self.tables], axis=0).swapaxes(0, 1)
+        return lists_of(absent.sum(axis=(1, 2)), keys.swapaxes(0, 1)[absent])
+
+    def _distinct_events(self, blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
+        """The events in order, which keeps searches local, and each byte's place among them."""
+        encoded = pa.array(self.contexts.events(blocks).ravel()).dictionary_encode()
+        events, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        codes = places.astype(np.int32)[encoded.indices.to_numpy()]
+        return events, codes.reshape(blocks.data.shape)
+
+
+@dataclass(frozen=True)
+class Opinions:
+    """The packed log `odds` and the `gates` of distinct events, and the `codes` of the bytes."""
+
+    codes: np.ndarray
+    odds: np.ndarray
+    gates: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -127,18 +211,18 @@ class Mixer:
 
     `weights[order, gate, bit]` are where every segment starts. The gate is the kind of the previous
     byte and whether the last predictor has an opinion. The mixed log odds then pass an adaptive
-    map, which learns how far each range of them has been off in this segment. Both learn only from
-    blocks that have been scored, so the result is a true probability of the text.
+    map for each bit of the byte, which learns how far each range of them has been off, also where
+    no predictor knows the context. Both learn only from blocks that have been scored, so the result
+    is a true probability of the text.
     """
 
-    contexts: Contexts
-    predictions: np.ndarray
+    predictors: Predictors
     weights: np.ndarray
 
     @classmethod
-    def untuned(cls, contexts: Contexts, predictions: np.ndarray) -> Mixer:
-        shape = (len(contexts.orders), len(_GATES), 8)
-        return cls(contexts, predictions, np.full(shape, 1 / shape[0], np.float32))
+    def untuned(cls, predictors: Predictors) -> Mixer:
+        shape = (len(predictors.contexts.orders), len(_GATES), 8)
+        return cls(predictors, np.full(shape, 1 / shape[0], np.float32))
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text takes, its end included."""
@@ -157,6 +241,7 @@ class Mixer:
     def _segments(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For groups of segments of similar length: their texts, code lengths and final weights."""
         blocks = Blocks.of(texts)
+        opinions = self.predictors.read(blocks)
         counts = -(-np.diff(blocks.offsets) // SEGMENT_BLOCKS)
         owner = np.repeat(np.arange(len(texts)), counts)
         first = blocks.offsets[owner] + ranges(np.zeros_like(counts), counts) * SEGMENT_BLOCKS
@@ -164,20 +249,20 @@ class Mixer:
         longest_first = np.argsort(-sizes, kind="stable")
         for start in range(0, len(sizes), _SEGMENTS_AT_A_TIME):
             group = longest_first[start : start + _SEGMENTS_AT_A_TIME]
-            yield owner[group], *self.mix(blocks, first[group], sizes[group])
+            yield owner[group], *self.mix(blocks, opinions, first[group], sizes[group])
 
     def mix(
-        self, blocks: Blocks, first: np.ndarray, sizes: np.ndarray
+        self, blocks: Blocks, opinions: Opinions, first: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Code lengths in nats and final weights of segments, which must come longest first."""
         weights = np.repeat(self.weights[:, None], len(first), axis=1)
         inertia = np.full_like(weights, _WEIGHT_INERTIA)
-        corrections = np.zeros(len(first) * _REFINER_BINS, np.float32)
-        own_bins = np.arange(len(first))[:, None, None] * _REFINER_BINS
+        corrections = np.zeros(len(first) * 8 * _REFINER_BINS, np.float32)
+        own_bins = np.arange(len(first) * 8).reshape(-1, 1, 8) * _REFINER_BINS
         nats = np.zeros(len(first))
         for step in range(sizes[0]):
             live = slice(np.count_nonzero(sizes > step))
-            inputs, gates, signs = self._read(blocks, first[live] + step)
+            inputs, gates, signs = _read(blocks, opinions, first[live] + step)
 
             mixed = np.einsum("osbi,osbi->sbi", gates @ weights[:, live], inputs)
             mixed = (mixed * LOG_ODDS_UNIT).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
@@ -194,12 +279,13 @@ class Mixer:
             np.add.at(corrections, bins.ravel(), _REFINER_RATE * errors.ravel())
         return nats, weights
 
-    def _read(self, blocks: Blocks, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each byte: the predictors' inputs, its one-hot gate, and its bits as 1, -1 or 0."""
-        data, history = blocks.data[rows], blocks.history[rows]
-        cells = self.contexts.cells(data, history)
-        inputs = self.predictions.take(cells, mode="wrap").view(np.int8)
-        gate = 2 * _KINDS.take((history >> 56).view(np.int64)) + (inputs[-1, ..., 0] != 0)
-        signs = _SIGNS.take(data, axis=0)
-        signs[~blocks.in_use(rows)] = 0
-        return inputs.astype(np.float32), _GATES.take(gate, axis=0), signs
+
+def _read(
+    blocks: Blocks, opinions: Opinions, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each byte: the predictors' inputs, its one-hot gate, and its bits as 1, -1 or 0."""
+    codes = opinions.codes[rows]
+    inputs = opinions.odds.take(codes, axis=1).view(np.int8)
+    signs = _SIGNS.take(blocks.data[rows], axis=0)
+    signs[~blocks.in_use(rows)] = 0
+    return inputs.astype(np.float32), _GATES.take(opinions.gates.take(codes), axis=0), signs

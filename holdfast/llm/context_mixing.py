@@ -1,6 +1,6 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
-Several predictors, each keyed by a hash of the last few bytes, give the odds of every bit. Their
+Several predictors, each keyed by the last few bytes, give the odds of every bit. Their exact
 counts are gathered from all training texts. A logistic mixer combines them with gated weights and
 goes on adapting to each text as it scores it. Ordinary prose takes few bits per byte; junk and
 foreign matter take many. Texts are modelled as UTF-8 with A to Z lower-cased, and an end mark.
@@ -9,88 +9,107 @@ foreign matter take many. Texts are modelled as UTF-8 with A to Z lower-cased, a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import per_text, slices
-from holdfast.llm.bit_mixer import Contexts, Mixer, bit_predictions
+from holdfast.llm.batches import SLICE_BYTES, per_text, slices
+from holdfast.llm.bit_mixer import Contexts, Mixer
 from holdfast.llm.columns import or_empty
+from holdfast.llm.context_counts import COMMON_SLOTS, SlotTable, count_events, tabulate, with_rare
 from holdfast.llm.sampling import sample_distinct
 
 _TUNING_TASKS = 4
 _TUNING_PASSES = 8
 
+# The texts of a slice share their look-ups and their steps, so larger slices are cheaper.
+_SCORING_BYTES = 2 * SLICE_BYTES
+
+
+@dataclass(frozen=True)
+class ContextModel:
+    """The `slots` of all training contexts, and the `weights` that the mixer starts from."""
+
+    slots: SlotTable
+    weights: np.ndarray
+
 
 def fit_mixer(
-    training: DataFrame, contexts: Contexts = Contexts(), tuning_texts: int = 200
-) -> Mixer:
+    training: DataFrame,
+    contexts: Contexts = Contexts(),
+    tuning_texts: int = 200,
+    *,
+    common_slots: int = COMMON_SLOTS,
+) -> ContextModel:
     """Count the contexts of every `text`, and tune the weights that the mixer starts from.
 
-    Tasks count into tables of their own, which Spark adds up cell by cell, so at most
-    `contexts.n_cells` counts leave the executors. The starting weights are learnt on at most
-    `tuning_texts` distinct texts chosen by hash, against counts that leave those texts out.
+    Every context keeps counts of its own, and at most `common_slots` slots leave the executors at a
+    time. The starting weights are learnt on at most `tuning_texts` distinct texts chosen by hash,
+    against counts that leave those texts out.
 
     A null text is empty and a repeated one counts each time. Without rows, every byte takes 8 bits
     until the mixer has adapted.
     """
     texts = training.select(or_empty("text").alias("text"))
-    counts = _count_cells(texts, contexts)
-    sample = sample_distinct(texts, tuning_texts)
-    others = bit_predictions(counts - _count_cells(sample, contexts))
-    weights = _tune(Mixer.untuned(contexts, others), sample)
-    return Mixer(contexts, bit_predictions(counts), weights)
-
+    events, sample = count_events(texts, contexts), sample_distinct(texts, tuning_texts)
+    less = count_events(sample, contexts).withColumn("n", -F.col("n"))
+    others = events.union(less).groupBy("event").agg(F.sum("n").alias("n")).where("n > 0")
+    weights = _tune(tabulate(others, contexts, common_slots), sample)
+    return ContextModel(tabulate(events, contexts, common_slots), weights)
 
-def score_columns(mixer: Mixer) -> list[Column]:
-    """`score`, the log10 probability of `text`, and its `bits_per_byte`, counting the end mark."""
-    bits = per_text(lambda texts: pa.array(mixer.code_lengths(texts)), "double", "text")
-    return [
-        (bits * -math.log10(2)).alias("score"),
-        (bits / (F.octet_length(or_empty("text")) + 1)).alias("bits_per_byte"),
-    ]
 
+def score_documents(
+    documents: DataFrame, model: ContextModel, beside: Sequence[Column | str] = ("doc_id",)
+) -> DataFrame:
+    """The columns `beside`, made of `doc_id` and `text`, then `score` and `bits_per_byte`.
 
-def score_documents(documents: DataFrame, mixer: Mixer) -> DataFrame:
-    """`doc_id`, `score` and `bits_per_byte` of every row, without a shuffle.
+    `score` is the log10 probability of the text, and both count the end mark. Texts are shuffled
+    only if the rare slots that they ask for are too many to broadcast.
 
     Each text is scored whole, and what the mixer learns from it reaches no other text. So equal
     texts tie, null or repeated ids do not matter, and no rows give no rows. A null text is empty.
     Other columns are ignored.
     """
-    return documents.select("doc_id", *score_columns(mixer))
-
+    common, weights = model.slots.common, model.weights
+
+    def code_lengths(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        bits, start = [], 0
+        for part in slices(texts, _SCORING_BYTES):
+            predictors = with_rare(common, rare.slice(start, len(part)))
+            bits.append(Mixer(predictors, weights).code_lengths(part))
+            start += len(part)
+        return pa.array(np.concatenate(bits))
+
+    rows = _with_slots(documents.select("doc_id", "text"), model.slots)
+    bits = F.arrow_udf(code_lengths, "double")("text", "rare")
+    return rows.select(
+        *beside,
+        (bits * -math.log10(2)).alias("score"),
+        (bits / (F.octet_length(or_empty("text")) + 1)).alias("bits_per_byte"),
+    )
 
-def _count_cells(texts: DataFrame, contexts: Contexts) -> np.ndarray:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(contexts.n_cells, np.int64)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                contexts.count(part, counts)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "n": counts[cells]})
 
-    summed = texts.mapInArrow(count, "cell int, n bigint").groupBy("cell").sum("n").toArrow()
-    counts = np.zeros(contexts.n_cells, np.int64)
-    counts[summed[0].to_numpy()] = summed[1].to_numpy()
-    return counts
+def _with_slots(texts: DataFrame, slots: SlotTable) -> DataFrame:
+    return slots.attach(texts, per_text(slots.common.lacking, "array<long>", "text"))
 
 
-def _tune(mixer: Mixer, sample: DataFrame) -> np.ndarray:
+def _tune(slots: SlotTable, sample: DataFrame) -> np.ndarray:
     """Each task lets the mixer learn from its share several times over; results are averaged."""
+    mixer = Mixer.untuned(slots.common)
 
     def learn(share: pa.Table) -> pa.Table:
-        tuned = mixer
+        tuned = Mixer.untuned(with_rare(mixer.predictors, share["rare"].combine_chunks()))
         for _ in range(_TUNING_PASSES):
             for texts in slices(share.sort_by("text")["text"]):
                 tuned = replace(tuned, weights=tuned.final_weights(texts))
         return pa.table({"share": share["share"][:1], "weights": [tuned.weights.tobytes()]})
 
-    shares = sample.withColumn("share", F.pmod(F.hash("text"), F.lit(_TUNING_TASKS)))
+    share = F.pmod(F.hash("text"), F.lit(_TUNING_TASKS))
+    shares = _with_slots(sample, slots).withColumn("share", share)
     learnt = shares.groupBy("share").applyInArrow(learn, "share int, weights binary").collect()
     weights = [np.frombuffer(row.weights, np.float32) for row in sorted(learnt)]
     return np.mean(weights, axis=0).reshape(mixer.weights.shape) if weights else mixer.weights

@@ -115,9 +115,10 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's context-mixing score beside its unigram score. A seventh is held out."""
     documents, held_out = read_table(spark, tables, "documents"), _in_fold(2, of=7)
     training = documents.where(~held_out)
-    mixer, counts = context_mixing.fit_mixer(training), unigram.count_tokens(training)
-    beside = ["doc_id", held_out.alias("held_out"), *context_mixing.score_columns(mixer)]
-    return unigram.unigram_scores(documents, counts, beside).select(
+    model, counts = context_mixing.fit_mixer(training), unigram.count_tokens(training)
+    scored = context_mixing.score_documents(documents, model, ["doc_id", "text"])
+    beside = ["doc_id", held_out.alias("held_out"), "score", "bits_per_byte"]
+    return unigram.unigram_scores(scored, counts, beside).select(
         "doc_id",
         "held_out",
         "n_tokens",

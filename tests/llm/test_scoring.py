@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     stored_rows,
 )
 
-CONTEXTS = Contexts(slot_bits=14)
+CONTEXTS = Contexts()
 VOCABULARY = prose("vocabulary", 50).split()
 
 
@@ -32,10 +32,16 @@ TRAINING = [(n, sentence(n)) for n in range(150)] + [(None, None)] * 2
 
 
 @pytest.fixture(scope="module")
-def mixer(spark):
+def model(spark):
     return fit_mixer(documents(spark, TRAINING), CONTEXTS, tuning_texts=30)
 
 
+@pytest.fixture(scope="module")
+def mixer(model):
+    assert model.slots.rare is None
+    return Mixer(model.slots.common, model.weights)
+
+
 def unigram_by_hand(training, rows):
     def tokens(text):
         return [*blank_words(ascii_lower(text)), None]
@@ -48,11 +54,37 @@ def unigram_by_hand(training, rows):
 
 
 def test_tasks_together_count_what_one_would(mixer):
-    counts = np.zeros(CONTEXTS.n_cells, np.int64)
-    CONTEXTS.count(pa.array([text or "" for _, text in TRAINING]), counts)
+    events, times = CONTEXTS.count(pa.array([text or "" for _, text in TRAINING]))
+    keys, halves = CONTEXTS.cells(events)
+    slots, rows = np.unique(keys, return_inverse=True)
+    counts = np.zeros((len(slots), 16), np.int64)
+    np.add.at(counts, (rows, halves), times[:, None])
     n_bytes = sum(len(text or "") + 1 for _, text in TRAINING)
     assert counts.sum() == 2 * len(CONTEXTS.orders) * n_bytes
-    assert np.array_equal(mixer.predictions, bit_predictions(counts))
+    (table,) = mixer.predictors.tables
+    assert np.array_equal(table.keys, slots)
+    assert np.array_equal(table.odds, bit_predictions(counts))
+
+
+def test_every_context_has_slots_of_its_own_however_many_there_are(spark):
+    # Made up for the test: random characters, so that nearly every context is new.
+    text = bytes(np.random.default_rng(0).integers(33, 65, 150_000, np.uint8))
+    padded = b"\xff" * 4 + text + b"\xff"
+    needed = {
+        (padded[at - order : at], half)
+        for at in range(4, len(padded))
+        for order in CONTEXTS.orders
+        for half in (None, padded[at] >> 4)
+    }
+    (table,) = fit_mixer(documents(spark, [(1, text.decode())])).slots.common.tables
+    assert len(table.keys) == len(needed) > 2**18
+
+
+def test_scores_are_the_same_however_many_slots_are_joined(spark, model):
+    joined = fit_mixer(documents(spark, TRAINING), CONTEXTS, tuning_texts=30, common_slots=200)
+    assert 0 < len(joined.slots.common.tables[0].keys) <= 200 < joined.slots.rare.count()
+    rows = documents(spark, [(1, sentence(700)), (2, prose(2)), *odd_documents()])
+    assert_rows(score_documents(rows, joined), score_documents(rows, model).collect())
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
@@ -63,21 +95,22 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
     data, used = blocks.data.copy(), blocks.used.copy()
     data[rows[:256], column] = range(256)
     used[rows[256]] -= 1
-    nats, _ = mixer.mix(Blocks(data, blocks.history, used, blocks.offsets), first, sizes)
+    varied = Blocks(data, blocks.history, used, blocks.offsets)
+    nats, _ = mixer.mix(varied, mixer.predictors.read(varied), first, sizes)
     assert np.exp(nats[256] - nats[:256]).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_tuning_and_adapting_both_save_bits(mixer):
     unseen = pa.array([sentence(n) for n in range(500, 520)])
-    untuned = Mixer.untuned(CONTEXTS, mixer.predictions)
+    untuned = Mixer.untuned(mixer.predictors)
     assert mixer.code_lengths(unseen).sum() < untuned.code_lengths(unseen).sum()
     short, long = mixer.code_lengths(pa.array(["wxyz" * 30, "wxyz" * 1800]))
     assert long / 60 < 0.9 * short
 
 
-def test_familiar_text_takes_fewer_bits_and_odd_rows_are_scored_alone(spark, mixer):
+def test_familiar_text_takes_fewer_bits_and_odd_rows_are_scored_alone(spark, model, mixer):
     rows = [(1, sentence(700)), (2, sentence(700).upper()), (3, prose(3)), *odd_documents()]
-    scored = score_documents(documents(spark, rows), mixer).collect()
+    scored = score_documents(documents(spark, rows), model).collect()
     by_id = {row.doc_id: row for row in scored}
     assert by_id[1].bits_per_byte == by_id[2].bits_per_byte < 1.5 < 5 < by_id[3].bits_per_byte
     alone = [mixer.code_lengths(pa.array([text or ""]))[0] * -math.log10(2) for _, text in rows]
@@ -94,9 +127,9 @@ def test_unigram_scores_are_exact_however_many_words_are_joined(spark, common_wo
     assert_rows(scored, unigram_by_hand(training, rows))
 
 
-def test_empty_tables(spark, mixer):
+def test_empty_tables(spark, model):
     none, one = documents(spark, []), documents(spark, [(1, "a b")])
-    assert score_documents(none, mixer).isEmpty()
+    assert score_documents(none, model).isEmpty()
     assert score_documents(one, fit_mixer(none, CONTEXTS)).first().bits_per_byte == pytest.approx(8)
     assert_rows(unigram_scores(one, count_tokens(none)), [(1, 3, 0, 0.0)])
 
