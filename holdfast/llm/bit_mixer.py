@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +10,8 @@ import pyarrow as pa
 
 from holdfast.llm.batches import LOWER_CASE, lists_of, offsets_of, owners, ranges
 
-# The mixer learns after every block. It starts afresh with every segment, so that the segments of a
-# long text can be mixed side by side like short texts.
+# The mixer learns after every block, and keeps what it has learnt to the end of the text.
 BLOCK_BYTES = 128
-SEGMENT_BLOCKS = 64
 
 # Ends every text and pads its last block. UTF-8 never uses this byte.
 END = b"\xff"
@@ -22,7 +20,7 @@ END = b"\xff"
 LOG_ODDS_UNIT = 1 / 12
 
 _HISTORY_BYTES = 8
-_SEGMENTS_AT_A_TIME = 64
+_TEXTS_AT_A_TIME = 64
 _MAX_LOG_ODDS = 15.99
 _REFINER_BINS = 32
 _WEIGHT_RATE, _WEIGHT_INERTIA, _REFINER_RATE = 0.1, 400.0, 0.005
@@ -209,7 +207,7 @@ class Opinions:
 class Mixer:
     """Combines the predictors' log odds for each bit, and keeps learning while it reads a text.
 
-    `weights[order, gate, bit]` are where every segment starts. The gate is the kind of the previous
+    `weights[order, gate, bit]` are where every text starts. The gate is the kind of the previous
     byte and whether the last predictor has an opinion. The mixed log odds then pass an adaptive
     map for each bit of the byte, which learns how far each range of them has been off, also where
     no predictor knows the context. Both learn only from blocks that have been scored, so the result
@@ -226,35 +224,19 @@ class Mixer:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text takes, its end included."""
-        bits = np.zeros(len(texts))
-        for owner, nats, _ in self._segments(texts):
-            np.add.at(bits, owner, nats / np.log(2))
-        return bits
-
-    def final_weights(self, texts: pa.Array) -> np.ndarray:
-        """The mean of the weights that the segments of the texts end with."""
-        summed, count = np.zeros_like(self.weights), 0
-        for owner, _, weights in self._segments(texts):
-            summed, count = summed + weights.sum(axis=1), count + len(owner)
-        return summed / count
-
-    def _segments(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For groups of segments of similar length: their texts, code lengths and final weights."""
-        blocks = Blocks.of(texts)
-        opinions = self.predictors.read(blocks)
-        counts = -(-np.diff(blocks.offsets) // SEGMENT_BLOCKS)
-        owner = np.repeat(np.arange(len(texts)), counts)
-        first = blocks.offsets[owner] + ranges(np.zeros_like(counts), counts) * SEGMENT_BLOCKS
-        sizes = np.minimum(blocks.offsets[owner + 1] - first, SEGMENT_BLOCKS)
+        blocks, bits = Blocks.of(texts), np.zeros(len(texts))
+        opinions, sizes = self.predictors.read(blocks), np.diff(blocks.offsets)
         longest_first = np.argsort(-sizes, kind="stable")
-        for start in range(0, len(sizes), _SEGMENTS_AT_A_TIME):
-            group = longest_first[start : start + _SEGMENTS_AT_A_TIME]
-            yield owner[group], *self.mix(blocks, opinions, first[group], sizes[group])
+        for start in range(0, len(sizes), _TEXTS_AT_A_TIME):
+            group = longest_first[start : start + _TEXTS_AT_A_TIME]
+            nats = self.mix(blocks, opinions, blocks.offsets[group], sizes[group])
+            bits[group] = nats / np.log(2)
+        return bits
 
     def mix(
         self, blocks: Blocks, opinions: Opinions, first: np.ndarray, sizes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Code lengths in nats and final weights of segments, which must come longest first."""
+    ) -> np.ndarray:
+        """Code lengths in nats of texts mixed side by side, which must come longest first."""
         weights = np.repeat(self.weights[:, None], len(first), axis=1)
         inertia = np.full_like(weights, _WEIGHT_INERTIA)
         corrections = np.zeros(len(first) * 8 * _REFINER_BINS, np.float32)
@@ -277,7 +259,7 @@ class Mixer:
             inertia[:, live] += slopes**2
             weights[:, live] += _WEIGHT_RATE * slopes / np.sqrt(inertia[:, live])
             np.add.at(corrections, bins.ravel(), _REFINER_RATE * errors.ravel())
-        return nats, weights
+        return nats
 
 
 def _read(

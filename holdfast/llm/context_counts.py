@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import slices
+from holdfast.llm.batches import SLICE_BYTES, slices
 from holdfast.llm.bit_mixer import NODES, Contexts, Predictors, Slots, bit_predictions
 from holdfast.session import BROADCAST_BYTES, broadcast_if_small, materialize
 
@@ -24,6 +24,9 @@ COMMON_SLOTS = BROADCAST_BYTES // (8 + NODES)
 # Counts are graded on a log scale with this many steps per doubling, so there are few grades.
 _GRADES_PER_DOUBLING = 8
 
+# A slice gives a row per distinct event, so larger slices give fewer rows in all.
+_COUNTING_BYTES = 2 * SLICE_BYTES
+
 
 @dataclass(frozen=True)
 class SlotTable:
@@ -58,16 +61,20 @@ def with_rare(common: Predictors, rare: pa.ListArray) -> Predictors:
 
 
 def count_events(texts: DataFrame, contexts: Contexts) -> DataFrame:
-    """The count `n` of every `event` of the `text` column."""
+    """The count `n` of every `event` in each `fold`, 0 or 1. Equal texts are in the same fold."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
-                events, times = contexts.count(part)
-                yield pa.record_batch({"event": events.view(np.int64), "n": times})
-
-    counted = texts.mapInArrow(count, "event long, n long")
-    return materialize(counted.groupBy("event").agg(F.sum("n").alias("n")))
+            for fold in (0, 1):
+                own = batch["text"].filter(batch["fold"].to_numpy() == fold)
+                for part in slices(own, _COUNTING_BYTES):
+                    events, times = contexts.count(part)
+                    columns = [np.full(len(events), fold, np.int8), events.view(np.int64), times]
+                    yield pa.record_batch(columns, names=["fold", "event", "n"])
+
+    folded = texts.select("text", F.pmod(F.hash("text"), F.lit(2)).alias("fold"))
+    counted = folded.mapInArrow(count, "fold byte, event long, n long")
+    return materialize(counted.groupBy("fold", "event").agg(F.sum("n").alias("n")))
 
 
 def tabulate(events: DataFrame, contexts: Contexts, common_slots: int = COMMON_SLOTS) -> SlotTable:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,7 @@ from holdfast.llm.batches import SLICE_BYTES, per_text, slices
 from holdfast.llm.bit_mixer import Contexts, Mixer
 from holdfast.llm.columns import or_empty
 from holdfast.llm.context_counts import COMMON_SLOTS, SlotTable, count_events, tabulate, with_rare
-from holdfast.llm.sampling import sample_distinct
-
-_TUNING_TASKS = 4
-_TUNING_PASSES = 8
+from holdfast.llm.mixer_weights import fit_weights
 
 # The texts of a slice share their look-ups and their steps, so larger slices are cheaper.
 _SCORING_BYTES = 2 * SLICE_BYTES
@@ -39,26 +36,18 @@ class ContextModel:
 
 
 def fit_mixer(
-    training: DataFrame,
-    contexts: Contexts = Contexts(),
-    tuning_texts: int = 200,
-    *,
-    common_slots: int = COMMON_SLOTS,
+    training: DataFrame, contexts: Contexts = Contexts(), *, common_slots: int = COMMON_SLOTS
 ) -> ContextModel:
     """Count the contexts of every `text`, and tune the weights that the mixer starts from.
 
     Every context keeps counts of its own, and at most `common_slots` slots leave the executors at a
-    time. The starting weights are learnt on at most `tuning_texts` distinct texts chosen by hash,
-    against counts that leave those texts out.
+    time. The starting weights are learnt from all texts, each half against the other's counts.
 
     A null text is empty and a repeated one counts each time. Without rows, every byte takes 8 bits
     until the mixer has adapted.
     """
-    texts = training.select(or_empty("text").alias("text"))
-    events, sample = count_events(texts, contexts), sample_distinct(texts, tuning_texts)
-    less = count_events(sample, contexts).withColumn("n", -F.col("n"))
-    others = events.union(less).groupBy("event").agg(F.sum("n").alias("n")).where("n > 0")
-    weights = _tune(tabulate(others, contexts, common_slots), sample)
+    events = count_events(training.select(or_empty("text").alias("text")), contexts)
+    weights = fit_weights(events, contexts, common_slots)
     return ContextModel(tabulate(events, contexts, common_slots), weights)
 
 
@@ -84,32 +73,11 @@ def score_documents(
             start += len(part)
         return pa.array(np.concatenate(bits))
 
-    rows = _with_slots(documents.select("doc_id", "text"), model.slots)
+    lacking = per_text(common.lacking, "array<long>", "text")
+    rows = model.slots.attach(documents.select("doc_id", "text"), lacking)
     bits = F.arrow_udf(code_lengths, "double")("text", "rare")
     return rows.select(
         *beside,
         (bits * -math.log10(2)).alias("score"),
         (bits / (F.octet_length(or_empty("text")) + 1)).alias("bits_per_byte"),
     )
-
-
-def _with_slots(texts: DataFrame, slots: SlotTable) -> DataFrame:
-    return slots.attach(texts, per_text(slots.common.lacking, "array<long>", "text"))
-
-
-def _tune(slots: SlotTable, sample: DataFrame) -> np.ndarray:
-    """Each task lets the mixer learn from its share several times over; results are averaged."""
-    mixer = Mixer.untuned(slots.common)
-
-    def learn(share: pa.Table) -> pa.Table:
-        tuned = Mixer.untuned(with_rare(mixer.predictors, share["rare"].combine_chunks()))
-        for _ in range(_TUNING_PASSES):
-            for texts in slices(share.sort_by("text")["text"]):
-                tuned = replace(tuned, weights=tuned.final_weights(texts))
-        return pa.table({"share": share["share"][:1], "weights": [tuned.weights.tobytes()]})
-
-    share = F.pmod(F.hash("text"), F.lit(_TUNING_TASKS))
-    shares = _with_slots(sample, slots).withColumn("share", share)
-    learnt = shares.groupBy("share").applyInArrow(learn, "share int, weights binary").collect()
-    weights = [np.frombuffer(row.weights, np.float32) for row in sorted(learnt)]
-    return np.mean(weights, axis=0).reshape(mixer.weights.shape) if weights else mixer.weights

@@ -33,7 +33,7 @@ TRAINING = [(n, sentence(n)) for n in range(150)] + [(None, None)] * 2
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_mixer(documents(spark, TRAINING), CONTEXTS, tuning_texts=30)
+    return fit_mixer(documents(spark, TRAINING), CONTEXTS)
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,7 @@ def test_every_context_has_slots_of_its_own_however_many_there_are(spark):
 
 
 def test_scores_are_the_same_however_many_slots_are_joined(spark, model):
-    joined = fit_mixer(documents(spark, TRAINING), CONTEXTS, tuning_texts=30, common_slots=200)
+    joined = fit_mixer(documents(spark, TRAINING), CONTEXTS, common_slots=200)
     assert 0 < len(joined.slots.common.tables[0].keys) <= 200 < joined.slots.rare.count()
     rows = documents(spark, [(1, sentence(700)), (2, prose(2)), *odd_documents()])
     assert_rows(score_documents(rows, joined), score_documents(rows, model).collect())
@@ -96,7 +96,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
     data[rows[:256], column] = range(256)
     used[rows[256]] -= 1
     varied = Blocks(data, blocks.history, used, blocks.offsets)
-    nats, _ = mixer.mix(varied, mixer.predictors.read(varied), first, sizes)
+    nats = mixer.mix(varied, mixer.predictors.read(varied), first, sizes)
     assert np.exp(nats[256] - nats[:256]).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -108,6 +108,18 @@ def test_tuning_and_adapting_both_save_bits(mixer):
     assert long / 60 < 0.9 * short
 
 
+def test_a_long_text_keeps_what_the_mixer_has_learnt(mixer):
+    once, twice = mixer.code_lengths(pa.array(["wxyz" * 2048, "wxyz" * 4096]))
+    assert twice - once < 0.97 * once
+
+
+def test_a_gate_that_few_of_many_texts_use_is_tuned(spark):
+    texts = [sentence(n, 5) for n in range(20_000)] + ["éàü" * (40 + n) for n in range(5)]
+    weights = fit_mixer(documents(spark, list(enumerate(texts)))).weights
+    after_another_script = weights[:, 5]
+    assert np.abs(after_another_script - 1 / len(CONTEXTS.orders)).max() > 0.01
+
+
 def test_familiar_text_takes_fewer_bits_and_odd_rows_are_scored_alone(spark, model, mixer):
     rows = [(1, sentence(700)), (2, sentence(700).upper()), (3, prose(3)), *odd_documents()]
     scored = score_documents(documents(spark, rows), model).collect()
