@@ -1,6 +1,6 @@
 """Deleting runs of lines that the corpus has had before, found by winnowing line hashes.
 
-A run of consecutive lines is long enough with `min_lines` lines or `min_chars` characters. The
+A run of consecutive lines is long enough once it has `min_lines`, `min_chars` or `min_words`. The
 shortest such run from each line is a window, and each window's smallest line hash is a fingerprint.
 Two copies of a long enough run contain the same window, so they are sure to share a fingerprint.
 
@@ -17,20 +17,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.columns import BLANKS, fields_once, let, or_empty, total
+from holdfast.llm.columns import BLANKS, fields_once, let, or_empty, total, words_of
 from holdfast.llm.grouping import document_key, join_groups, salted, salts_in_use, with_facts
 from holdfast.session import materialize
 
 
 @dataclass(frozen=True)
 class RunLength:
-    """When a repeated run is long enough to delete. Either limit is enough."""
+    """When a repeated run is long enough to delete. Any one limit is enough."""
 
     min_lines: int = 3
     min_chars: int = 200
+    min_words: int = 51
 
-    def reached(self, lines: Column, chars: Column) -> Column:
-        return (lines >= self.min_lines) | (chars >= self.min_chars)
+    def reached(self, lines: Column, chars: Column, words: Column) -> Column:
+        return (lines >= self.min_lines) | (chars >= self.min_chars) | (words >= self.min_words)
 
     @property
     def extension(self) -> int:
@@ -67,7 +68,7 @@ def dedup_lines(documents: DataFrame, length: RunLength = RunLength()) -> DataFr
 
 
 def _cut(documents: DataFrame, length: RunLength) -> DataFrame:
-    hashed = materialize(documents.select(document_key(), _content_lines().alias("lines")))
+    hashed = materialize(documents.select(document_key(), _content_lines(length).alias("lines")))
     runs = _extensions(_shared(_fingerprints(hashed, length)), length)
     removed = (
         _later_copies(runs)
@@ -88,13 +89,19 @@ def _cut(documents: DataFrame, length: RunLength) -> DataFrame:
     return with_facts(documents, removed, document_key(), "left").select("row", fields_once(result))
 
 
-def _content_lines() -> Column:
-    """`number`, `hash` and `chars` of each line of the text that is not blank."""
+def _content_lines(length: RunLength) -> Column:
+    """`number`, `hash`, `chars` and `words` of each line of the text that is not blank.
+
+    Words are left uncounted in a line that is long enough by its characters alone.
+    """
     lines = F.transform(F.split(or_empty("text"), "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
     described = F.transform(
         lines,
         lambda line, number: F.struct(
-            number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
+            number.alias("number"),
+            F.xxhash64(line).alias("hash"),
+            F.length(line).alias("chars"),
+            F.size(words_of(F.when(F.length(line) < length.min_chars, line))).alias("words"),
         ),
     )
     return F.filter(described, lambda line: line.chars > 0)
@@ -105,13 +112,14 @@ def _fingerprints(hashed: DataFrame, length: RunLength) -> DataFrame:
     lines, reach = F.col("lines"), length.extension - 1
 
     def minimum_from(_: Column, start: Column) -> Column:
-        candidates, chars, by_width = [], F.lit(0), []
+        candidates, chars, words, by_width = [], F.lit(0), F.lit(0), []
         for width in range(1, length.min_lines + 1):
             index = start + (width - 1)
             line = F.get(lines, index)
             candidates.append(F.struct(line.hash.alias("hash"), index.alias("index")))
             chars += line.chars
-            is_window = line.isNotNull() & length.reached(F.lit(width), chars)
+            words += line.words
+            is_window = line.isNotNull() & length.reached(F.lit(width), chars, words)
             by_width.append(F.when(is_window, F.array_min(F.array(*candidates))["index"]))
         return F.coalesce(*by_width)
 
@@ -142,7 +150,7 @@ def _extensions(fingerprints: DataFrame, length: RunLength) -> DataFrame:
         fingerprints.select("key", "around", "at", F.inline(F.array(*steps)))
         .where((start >= 0) & (start + F.col("width") <= F.size("around")))
         .select("key", F.slice("around", F.greatest(start, F.lit(0)) + 1, "width").alias("run"))
-        .where(length.reached(F.size(run), total(run.chars)))
+        .where(length.reached(F.size(run), total(run.chars), total(run.words)))
         .select(
             F.xxhash64(run.hash, run.chars).alias("content"),
             F.struct("key", run[0].number.alias("first")).alias("place"),

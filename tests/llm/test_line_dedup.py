@@ -6,7 +6,7 @@ from holdfast.llm.columns import BLANKS
 from holdfast.llm.line_dedup import RunLength, cut_repeated_runs, dedup_lines
 from holdfast.llm.queries import line_dedup
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, odd_documents, own_columns, prose, stored_rows
+from tests.llm.corpus import blank_words, documents, odd_documents, own_columns, prose, stored_rows
 
 
 def brute_force(rows, length):
@@ -20,7 +20,7 @@ def brute_force(rows, length):
             for last in numbers[start:]:
                 run += (lines[last].strip(BLANKS),)
                 enough = len(run) >= length.min_lines or sum(map(len, run)) >= length.min_chars
-                if enough and run in seen:
+                if run in seen and (enough or len(blank_words(" ".join(run))) >= length.min_words):
                     removed.update(range(first, last + 1))
                 seen.add(run)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -28,7 +28,9 @@ def brute_force(rows, length):
     return result
 
 
-@pytest.mark.parametrize("length", [RunLength(1, 99), RunLength(3, 12), RunLength(5, 16)])
+@pytest.mark.parametrize(
+    "length", [RunLength(1, 99), RunLength(3, 12), RunLength(5, 16), RunLength(4, 99, 4)]
+)
 def test_winnowing_finds_all_that_brute_force_does(spark, length):
     rng = random.Random(length.min_lines)
     lines = ["hot"] * 6 + ["", " ", "a", "a\r", "bb", "ccc", "é", "eight ch", "a much longer line"]
@@ -46,6 +48,13 @@ def test_a_worked_case_among_odd_rows(spark):
     assert_rows(own_columns(dedup_lines(given), given), expected)
 
 
+def test_a_run_of_over_fifty_words_goes_however_few_its_characters(spark):
+    one_line, two_lines, fifty = "a " * 51, "b " * 25 + "\n" + "c " * 26, "d " * 50
+    rows = list(enumerate([one_line, two_lines, fifty] * 2))
+    cut = cut_repeated_runs(documents(spark, rows)).select("doc_id", "text")
+    assert_rows(cut, [*rows[:3], (3, ""), (4, ""), (5, fifty)])
+
+
 def test_a_text_of_very_many_lines(spark):
     half = "\n".join(map(str, range(75_000)))
     cut = cut_repeated_runs(documents(spark, [(1, f"{half}\n{half}")]))
