@@ -1,4 +1,6 @@
+import math
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +9,7 @@ import corpus_pipeline
 from holdfast.llm import queries
 from holdfast.llm.tables import SCHEMAS, read_table
 from tests.building import arrow_table
-from tests.llm.corpus import odd_documents, own_columns, prose, with_clashes
+from tests.llm.corpus import blank_words, odd_documents, own_columns, prose, with_clashes
 
 CLEAN = range(100, 160)
 PASSAGE, QUESTION = prose("passage"), prose("question", 15)
@@ -49,7 +51,14 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert set(ids["near_dedup"]) == {*sound, 7} and ids["near_dedup"].count(9006) == 1
     assert set(ids["decontamination"]) == sound
     assert set(ids["source_mixing"]) <= sound
-    assert ids["source_mixing"].count(100) == 4
+
+    tokens = Counter()
+    for _, text, _, source, _ in after["decontamination"]:
+        tokens[source] += len(blank_words(text))
+    roots = sum(map(math.sqrt, tokens.values()))
+    for doc_id, source in ((100, "tiny"), (101, "small")):
+        rate = math.sqrt(tokens[source]) / roots * tokens.total() / tokens[source]
+        assert rate > 2 and abs(ids["source_mixing"].count(doc_id) - rate) < 1
 
 
 def test_an_empty_corpus(spark, tmp_path):
