@@ -40,10 +40,14 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
     """Consecutive runs of whole texts of about `size` bytes, with nulls made empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    for start, end in pairwise([0, *cuts, len(texts)]):
-        yield texts[start:end].fill_null("").cast(pa.large_string())
+    for run in runs_of(pc.binary_length(texts).fill_null(0).to_numpy(), size):
+        yield texts[run].fill_null("").cast(pa.large_string())
+
+
+def runs_of(sizes: np.ndarray, total: int) -> list[slice]:
+    """Cut items of these sizes into consecutive runs of about `total`. There is at least one."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // total)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)])]
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:

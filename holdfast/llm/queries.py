@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.shaping import constant
 from holdfast.llm import context_mixing, decontamination, mixing, near_dedup, quality, unigram
+from holdfast.llm.collocations import mine_collocations
 from holdfast.llm.domains import DomainModel, fit_domains
+from holdfast.llm.hard_negatives import mine_hard_negatives
 from holdfast.llm.language_id import fit_filters, identify_languages
 from holdfast.llm.licenses import find_licenses
 from holdfast.llm.line_dedup import cut_repeated_runs
+from holdfast.llm.sentence_pieces import decoded, encode_documents, load_model
 from holdfast.llm.tables import read_table
 from holdfast.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_rules
 
@@ -23,6 +26,9 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+# Rows whose id is a multiple of this are the anchors of the mined triplets.
+ANCHOR_EVERY = 50
+
 
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: how many words repeat benchmark text, from which items, and the longest run."""
@@ -136,6 +142,33 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return near_dedup.find_groups(documents, near_dedup.Similarity(shingle_words=2))
 
 
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, and digests of them and of their text."""
+    model = load_model()
+    encoded = encode_documents(read_table(spark, tables, "documents"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """The `training_triplets` of the stored embeddings."""
+    return training_triplets(read_table(spark, tables, "embeddings"))
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth id."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words."""
+    return mine_collocations(read_table(spark, tables, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A stable split by id. Documents without one are in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

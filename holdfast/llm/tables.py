@@ -1,7 +1,9 @@
-"""The stored corpus tables and their declared schemas."""
+"""The stored corpus tables with their declared schemas, and the stored vocabularies."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.tables import table_path
@@ -11,6 +13,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
@@ -18,3 +21,10 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`, a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a vocabulary file in the folder that `$TOKENIZER_DIR` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"pass a tokenizer's path, or set TOKENIZER_DIR to the folder of {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
