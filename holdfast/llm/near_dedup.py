@@ -5,6 +5,9 @@
 3. Each node is compared with the leaders of its buckets. This linear step joins nearly every group.
 4. In buckets that still hold several components, the nodes outside the largest are compared with
    all others, so no link is lost to an unlucky leader.
+5. Where those are many, as among pages that share a template, that would be quadratic. Such nodes
+   go through steps 3 and 4 in new buckets, one for each of their rarest shingles, which an exact
+   prefix filter keeps free of pages that have too much of their own.
 
 Comparisons happen in tiles of bounded size, however large a bucket is. The sketches' estimate rules
 out hopeless pairs, the full sets decide the rest, and a tile returns only links that join two
@@ -19,15 +22,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import offsets_of, per_text, slices, struct_of
+from holdfast.llm.batches import lists_of, offsets_of, per_text, slices, struct_of
 from holdfast.llm.components import connected_components
 from holdfast.llm.grouping import document_key, join_groups, salted, salts_in_use, with_facts
 from holdfast.llm.hyperminhash import BUCKETS, REGISTER, Sketches, shingle_sets, sketch
 from holdfast.session import materialize
 
+# A band's bucket with more nodes than this outside its largest component counts as crowded.
+_MAX_OUTSIDERS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -77,12 +83,12 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `find_groups` keeps, with all columns, and one row of a repeated one."""
-    kept = _grouped(documents, similarity).where(F.col("key") == F.col("first"))
-    counts = materialize(kept.groupBy("key").count())
-    single, repeated = (
-        with_facts(documents, counts.where(condition).select("key"), document_key(), "left_semi")
-        for condition in (F.col("count") == 1, F.col("count") > 1)
-    )
+    by_key = _grouped(documents, similarity).groupBy("key", "first").count()
+    kept = F.col("key") == F.col("first")
+    affected = materialize(by_key.where(~kept | (F.col("count") > 1)))
+    single = with_facts(documents, affected.select("key"), document_key(), "left_anti")
+    kept_twice = affected.where(kept).select("key")
+    repeated = with_facts(documents, kept_twice, document_key(), "left_semi")
     one_of_each = repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return single.unionByName(one_of_each).select("row.*")
 
@@ -136,8 +142,15 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
         return tiles.applyInArrow(lambda tile: _link(tile, similarity), "node bigint, other bigint")
 
     stars = connected_components(links(_seats_beside_leaders(members, similarity)))
-    missed = links(_seats_in_split_buckets(_placed(members, stars), similarity))
-    return connected_components(stars.union(missed))
+    split = materialize(_in_split_buckets(members.withColumn("may_be_smaller", F.lit(True)), stars))
+    crowded = F.col("outsiders") > _MAX_OUTSIDERS
+    if not split.where(crowded).isEmpty():
+        crowd = details.join(split.where(crowded).select("node").distinct(), "node")
+        sorted_anew = materialize(_in_prefix_buckets(crowd, similarity))
+        found = links(_seats_beside_leaders(sorted_anew, similarity))
+        stars = connected_components(stars.union(found))
+        split = split.where(~crowded).union(_in_split_buckets(sorted_anew, stars))
+    return connected_components(stars.union(links(_seats_beside_probes(split, similarity))))
 
 
 def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,11 +158,8 @@ def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     band_bytes = similarity.band_registers * REGISTER.itemsize
     bands = F.sequence(F.lit(0), F.lit(BUCKETS // similarity.band_registers - 1))
     registers = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
-    least_load = F.lit(similarity.tile_shingles // similarity.tile_rows)
     banded = nodes.withColumn("band", F.explode(bands)).select(
-        "node",
-        F.xxhash64("band", registers).alias("bucket"),
-        F.greatest("n_shingles", least_load).alias("load"),
+        "node", F.xxhash64("band", registers).alias("bucket"), _load(similarity)
     )
     spread = salted(banded, "node")
     buckets = spread.groupBy("bucket").agg(
@@ -161,6 +171,44 @@ def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return join_groups(spread, buckets.where(F.col("size") > 1).drop("size"), "bucket")
 
 
+def _in_prefix_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same with a bucket per shingle that could be the rarest one that a linked pair shares.
+
+    A node then shares at most the shingles that are not rarer, which limits the size of a partner
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). It stays in the
+    bucket only if the leader, the smallest node there, is within that `reach`.
+    """
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, similarity.shingle_words)
+        return lists_of([len(own) for own in sets], np.concatenate(sets).view(np.int64))
+
+    each_shingle = F.explode_outer(per_text(shingles, "array<bigint>", "text")).alias("bucket")
+    having = salted(nodes.select("node", "n_shingles", each_shingle), "node")
+    counts = having.groupBy("bucket").agg(F.count("*").alias("nodes"), salts_in_use())
+    not_rarer = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("nodes"), "bucket"))
+    size, reach, percent = F.col("n_shingles"), F.col("reach"), similarity.min_percent
+    prefixes = materialize(
+        join_groups(having, counts.where(F.col("nodes") > 1), "bucket")
+        .withColumn("reach", F.floor(not_rarer.cast("long") * (100 + percent) / percent) - size)
+        .where(100 * reach >= percent * size)
+        .select("bucket", "salt", "node", "n_shingles", "reach", _load(similarity))
+    )
+    buckets = prefixes.groupBy("bucket").agg(
+        F.min(size).alias("smallest"),
+        F.min_by("node", F.struct(size, "node")).alias("leader"),
+        F.sum("load").alias("bucket_load"),
+        salts_in_use(),
+    )
+    within_reach = join_groups(prefixes, buckets, "bucket").where(reach >= F.col("smallest"))
+    return within_reach.withColumn("may_be_smaller", reach >= size)
+
+
+def _load(similarity: Similarity) -> Column:
+    least = similarity.tile_shingles // similarity.tile_rows
+    return F.greatest("n_shingles", F.lit(least)).alias("load")
+
+
 def _placed(rows: DataFrame, stars: DataFrame) -> DataFrame:
     """Add the `component` of each row's node."""
     joined = rows.join(stars, "node", "left")
@@ -183,18 +231,42 @@ def _seats_beside_leaders(members: DataFrame, similarity: Similarity) -> DataFra
     ).distinct()
 
 
-def _seats_in_split_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that set each share of a bucket's outsiders against each share of all its nodes."""
-    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"), salts_in_use())
+def _in_split_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several components. Buckets of the same nodes become one.
+
+    Any missing link has an end outside the largest component, and an end that `may_be_smaller` than
+    the other. Whichever of the two kinds is rarer in a bucket is marked as its `probe`.
+    """
+    placed, load, smaller = _placed(members, stars), F.col("load"), F.col("may_be_smaller")
+    parts = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("nodes"),
+        F.sum(load).alias("load"),
+        F.sum(load * smaller.cast("int")).alias("smaller_load"),
+        F.bit_xor(F.xxhash64("node", smaller)).alias("content"),
+        salts_in_use(),
+    )
+    outside_load, smaller_load = F.sum(load) - F.max(load), F.sum("smaller_load")
+    largest = F.max(F.struct("load", "component", "nodes"))
     split = parts.groupBy("bucket").agg(
-        F.max(F.struct("load", "component")).component.alias("largest"),
-        _shares(F.sum("load") - F.max("load"), similarity).alias("probe_shares"),
-        _shares(F.sum("load"), similarity).alias("shares"),
+        largest.component.alias("largest"),
+        (F.sum("nodes") - largest.nodes).alias("outsiders"),
+        (smaller_load < outside_load).alias("by_size"),
+        F.least(smaller_load, outside_load).alias("probe_load"),
+        F.sum(load).alias("whole_load"),
+        F.bit_xor("content").alias("content"),
         F.bit_or("salts").alias("salts"),
     )
+    probe = F.when(F.col("by_size"), smaller).otherwise(F.col("component") != F.col("largest"))
+    rows = join_groups(placed, split.where(F.col("probe_load") > 0), "bucket")
+    of_bucket = ["content", "outsiders", "probe_load", "whole_load"]
+    return rows.select(*of_bucket, "node", "component", probe.alias("probe"))
+
+
+def _seats_beside_probes(split: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles that set each share of a bucket's probes against each share of all its nodes."""
 
     def seat(row: Column, column: Column, probe: bool) -> Column:
-        tile = F.xxhash64("bucket", row, column)
+        tile = F.xxhash64("content", row, column)
         return F.struct(tile.alias("tile"), F.lit(probe).alias("probe"))
 
     def up_to(count: str) -> Column:
@@ -203,10 +275,10 @@ def _seats_in_split_buckets(members: DataFrame, similarity: Similarity) -> DataF
     own_row, own_column = _share_of("node", "probe_shares"), _share_of("node", "shares")
     as_target = F.transform(up_to("probe_shares"), lambda row: seat(row, own_column, False))
     as_probe = F.transform(up_to("shares"), lambda column: seat(own_row, column, True))
-    outsider = F.col("component") != F.col("largest")
-    seats = F.when(outsider, F.concat(as_target, as_probe)).otherwise(as_target)
+    seats = F.when(F.col("probe"), F.concat(as_target, as_probe)).otherwise(as_target)
     return (
-        join_groups(members, split.where(F.col("probe_shares") > 0), "bucket")
+        split.withColumn("probe_shares", _shares(F.col("probe_load"), similarity))
+        .withColumn("shares", _shares(F.col("whole_load"), similarity))
         .select("node", "component", F.inline(seats))
         .groupBy("tile", "node", "component")
         .agg(F.max("probe").alias("probe"))

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from holdfast.llm import near_dedup
 from holdfast.llm.components import connected_components
 from holdfast.llm.hyperminhash import Sketches, shingle_sets, sketch
 from holdfast.llm.near_dedup import Similarity, drop_near_duplicates, find_groups
@@ -93,6 +94,41 @@ def test_no_link_is_lost_in_a_crowd_of_borderline_copies_cut_into_small_tiles(sp
     assert_rows(find_groups(documents(spark, rows), Similarity(2, tile_rows=16)), expected)
 
 
+def templated_pages(count, own_words):
+    template = prose("template", 170)
+    return [(n, f"{template} {prose(n, own_words[n % len(own_words)])}") for n in range(count)]
+
+
+def test_pages_of_one_template_on_both_sides_of_the_threshold(spark):
+    rows = templated_pages(300, range(18, 45))
+    rows += [(1000 + n, f"{text} and more") for n, text in rows[20:60]]
+    expected = all_pairs(rows, 2)
+    assert 100 < sum(row[3] for row in expected) < 290
+    assert_rows(find_groups(documents(spark, rows), Similarity(2, tile_rows=32)), expected)
+
+
+def test_comparisons_among_pages_of_one_template_are_few_per_page(spark, monkeypatch):
+    compared, link = spark.sparkContext.accumulator(0), near_dedup._link
+
+    def counting(tile, similarity):
+        compared.add(sum(tile["probe"].to_pylist()) * len(tile))
+        return link(tile, similarity)
+
+    monkeypatch.setattr(near_dedup, "_link", counting)
+    groups = find_groups(documents(spark, templated_pages(3000, [30])), Similarity(2))
+    assert groups.where("kept").count() == 3000
+    assert 3000 < compared.value < 3000 * 20
+
+
+def test_null_and_repeated_ids(spark):
+    text, other = prose(1), prose(2)
+    rows = [(None, text), (7, text), (7, text), (7, other), (8, other)]
+    rows += [(None, prose(3)), (None, None)]
+    expected = [(None, 56, 7, False), *[(7, 56, 7, True)] * 3, (8, 56, 7, False)]
+    expected += [(None, 56, None, True), (None, 0, None, True)]
+    assert_rows(find_groups(documents(spark, rows)), expected)
+
+
 def test_one_of_each_group_stays_among_odd_rows(spark):
     text, odd = prose("copied", 200), odd_documents()
     copies = [(n, f"{text} {n % 50}") for n in range(2, 900)] + [(None, text)]
