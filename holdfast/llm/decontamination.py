@@ -1,8 +1,9 @@
 """Finding benchmark text inside training documents, with suffix arrays of the training side.
 
 Every task cuts its documents into shards, builds a word-level suffix array of each, and
-binary-searches every suffix of every benchmark item in it. The corpus is read once and never
-shuffled. The benchmark is sent to the tasks in blocks of bounded size, one pass per block.
+binary-searches the suffixes of all benchmark items in it, less those whose first words the shard
+cannot hold. The benchmark is sent to the tasks in blocks of bounded size, with one scan per block.
+Between scans only the keys and matches of affected documents are stored.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A match
 is a run of at least `min_words` words of an item, or a whole item that is shorter than that.
@@ -24,16 +25,22 @@ from holdfast.llm.batches import (
     lists_of,
     per_text,
     ranges,
+    scramble,
     split_words,
     struct_of,
 )
 from holdfast.llm.columns import fields_once, let, or_empty
+from holdfast.llm.grouping import document_key, with_facts
 from holdfast.llm.suffix_array import STOP, find_phrases, sort_suffixes
+from holdfast.operators.frames import stack
 from holdfast.session import materialize
 
 MIN_WORDS = 10
 BLOCK_BYTES = 16 * 2**20
 
+# A shard marks the hashes of its runs of up to this many words in a table with so many bits.
+_OPENING_WORDS, _OPENING_BITS = 5, 24
+
 _END_OF_ITEM = -1
 _OCCURRENCES_AT_A_TIME = 2**20
 _MATCH = "struct<start: bigint, length: bigint, item_id: string, item_start: bigint>"
@@ -90,18 +97,24 @@ def words_covered(matches: Column | str) -> Column:
 def _search(
     documents: DataFrame, benchmark: DataFrame, min_words: int, block_bytes: int
 ) -> DataFrame:
-    searched = documents.select(
-        F.struct("*").alias("row"), F.array().cast(f"array<{_MATCH}>").alias("matches")
-    )
-    for number, items in enumerate(_in_blocks(benchmark, block_bytes)):
-        # Storing each pass keeps a single block in a worker's memory.
-        earlier = materialize(searched) if number else searched
-        block = _Block.of(items, min_words)
-        found = per_text(block.search, f"n_words bigint, found array<{_MATCH}>", "row.text")
-        searched = earlier.select("row", "matches", fields_once(found)).select(
-            "row", "n_words", F.concat("matches", "found").alias("matches")
-        )
-    return searched
+    def found_in(items: list[Row], text: str) -> Column:
+        search = _Block.of(items, min_words).search
+        return fields_once(per_text(search, f"n_words bigint, found array<{_MATCH}>", text))
+
+    blocks, earlier = _in_blocks(benchmark, block_bytes), []
+    items = next(blocks)
+    for following in blocks:
+        keyed = documents.select(document_key(), found_in(items, "text"))
+        earlier.append(materialize(keyed.where(F.size("found") > 0).distinct()))
+        items = following
+
+    rows, matches = documents.select(F.struct("*").alias("row")), F.col("found")
+    if earlier:
+        before = stack(*earlier).groupBy("key").agg(F.collect_list("found").alias("before"))
+        rows = with_facts(documents, before, document_key(), "left")
+        matches = F.concat(F.coalesce(F.flatten("before"), F.array()), matches)
+    searched = rows.select("*", found_in(items, "row.text"))
+    return searched.select("row", "n_words", matches.alias("matches"))
 
 
 def _in_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -130,6 +143,7 @@ class _Block:
     words: np.ndarray
     suffixes: np.ndarray
     words_needed: np.ndarray
+    openings: np.ndarray
 
     @classmethod
     def of(cls, items: list[Row], min_words: int) -> _Block:
@@ -138,14 +152,13 @@ class _Block:
         sizes, starts = np.diff(split.offsets), split.offsets[:-1] + np.arange(len(items))
         needed = np.minimum(sizes, min_words)
         n_suffixes = np.where(sizes > 0, sizes - needed + 1, 0)
-        return cls(
-            item_ids=pa.array([item.item_id for item in items], pa.string()),
-            item_starts=starts,
-            vocabulary=split.vocabulary,
-            words=np.insert(split.codes + 1, split.offsets[1:], _END_OF_ITEM),
-            suffixes=ranges(starts, n_suffixes),
-            words_needed=np.repeat(needed, n_suffixes),
-        )
+        words = np.insert(split.codes + 1, split.offsets[1:], _END_OF_ITEM)
+        suffixes, words_needed = ranges(starts, n_suffixes), np.repeat(needed, n_suffixes)
+        openings = np.zeros(len(suffixes), np.uint32)
+        for size, hashes in enumerate(_opening_hashes(words), 1):
+            openings[words_needed >= size] = hashes[suffixes[words_needed >= size]]
+        item_ids = pa.array([item.item_id for item in items], pa.string())
+        return cls(item_ids, starts, split.vocabulary, words, suffixes, words_needed, openings)
 
     def search(self, texts: pa.Array) -> pa.StructArray:
         """Index one shard of training texts and report each text's matches."""
@@ -172,21 +185,37 @@ class _Block:
         A long match shows as a chain of found suffixes. Only the two ends of each chain are kept,
         so memory follows the number of matches even where both sides are highly repetitive.
         """
+        present = np.zeros(2**_OPENING_BITS, bool)
+        for size, hashes in enumerate(_opening_hashes(shard), 1):
+            if size == _OPENING_WORDS or size in self.words_needed:
+                present[hashes] = True
+        possible = np.flatnonzero(present[self.openings])
+        suffixes, words_needed = self.suffixes[possible], self.words_needed[possible]
+
         order = sort_suffixes(shard)
-        low, high = find_phrases(shard, order, self.words, self.suffixes, self.words_needed)
+        low, high = find_phrases(shard, order, self.words, suffixes, words_needed)
         cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // _OCCURRENCES_AT_A_TIME)) + 1
         starts, ends = [], []
         for part in np.split(np.arange(len(low)), cuts):
             counts = high[part] - low[part]
             suffix = np.repeat(part, counts)
-            start = np.stack([self.suffixes[suffix], order[ranges(low[part], counts)]])
-            end = start + self.words_needed[suffix]
+            start = np.stack([suffixes[suffix], order[ranges(low[part], counts)]])
+            end = start + words_needed[suffix]
             starts.append(start[:, self.words[start[0] - 1] != shard[start[1] - 1]])
             ends.append(end[:, self.words[end[0]] != shard[end[1]]])
         start, end = _in_chain_order(np.hstack(starts)), _in_chain_order(np.hstack(ends))
         return start[0], start[1], end[0] - start[0]
 
 
+def _opening_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
+    """For sizes 1 to `_OPENING_WORDS`: a short hash of the run that starts at each word."""
+    ahead, hashes = words.astype(np.uint64), np.zeros(len(words), np.uint64)
+    for _ in range(_OPENING_WORDS):
+        hashes = scramble(hashes + ahead)
+        yield (hashes >> 64 - _OPENING_BITS).astype(np.uint32)
+        ahead, hashes = ahead[1:], hashes[:-1]
+
+
 def _in_chain_order(places: np.ndarray) -> np.ndarray:
     in_items, in_shard = places
     return places[:, np.lexsort((in_items, in_shard - in_items))]
