@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 Each language has a Bloom filter of its characteristic n-grams. The filters share their hash
-functions and are stored side by side, a bit per language in every slot, so ANDing an n-gram's slots
-gives all languages that contain it at once. A text's set bits are counted per language, the share
-that false positives explain is taken off, and the highest count decides.
+functions and are stored side by side in blocks of eight, a bit per language in every slot, so
+ANDing an n-gram's slots gives all languages that contain it at once. A text's set bits are counted
+per language, the share that false positives explain is taken off, and the highest count decides.
 """
 
 from __future__ import annotations
@@ -19,13 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.shaping import constant
 from holdfast.llm.batches import offsets_of, per_text, slices, struct_of
-from holdfast.session import materialize
+from holdfast.operators.frames import literal_rows
+from holdfast.session import broadcast_if_small, materialize
 
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3, 4)
-MAX_LANGUAGES = 512
+
+# With three probes, this many slots for each n-gram give about 1% false positives.
+_SLOTS_PER_GRAM = 12
+
+# Filters of this many slots cost so little that none starts smaller. None is halved below a word.
+_CHEAP_SLOTS, _FEWEST_SLOTS = 2**19, 8
 
 # Arbitrary odd multipliers: one rolls letters into an n-gram, the others pick its filter slots.
 _ROLL = np.uint32(0x2F0B4C47)
@@ -34,10 +39,10 @@ _PROBES = np.array([0x9E3779B1, 0x7A3D9F25, 0xD1B54A33], np.uint32)
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """`slots[byte, slot]` holds the bits of eight of the `languages`, which come largest first."""
+    """Each of the `blocks` has a byte per slot for eight `languages`, which come largest first."""
 
     languages: tuple[str, ...]
-    slots: np.ndarray
+    blocks: tuple[np.ndarray, ...]
     false_positive_rates: np.ndarray
 
     def predict(self, text: Column | str) -> Column:
@@ -49,12 +54,12 @@ class LanguageFilters:
         n_grams, hits = np.zeros(len(texts)), np.zeros((len(self.languages), len(texts)))
         for grams, usable in _grams(letters):
             n_grams += np.add.reduceat(usable, starts, dtype=np.int32)
-            masks = usable * np.uint8(0xFF)
-            for slot in _probe(grams, self.slots.shape[1]):
-                masks = masks & self.slots.take(slot, axis=1)
-            for language in range(len(self.languages)):
-                has_gram = masks[language // 8] >> language % 8 & 1
-                hits[language] += np.add.reduceat(has_gram, starts, dtype=np.int32)
+            for number, block in enumerate(self.blocks):
+                masks = usable * np.uint8(0xFF)
+                for slot in _probe(grams, len(block)):
+                    masks &= block.take(slot)
+                for bit, own in enumerate(hits[8 * number : 8 * number + 8]):
+                    own += np.add.reduceat(masks >> bit & 1, starts, dtype=np.int32)
 
         by_chance = self.false_positive_rates[:, None]
         corrected = np.maximum(hits - by_chance * n_grams, 0) / np.maximum(1 - by_chance, 1e-9)
@@ -82,16 +87,18 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 def fit_filters(
     labelled: DataFrame,
-    min_share: float = 1e-5,
+    noise_share: float = 1e-3,
     min_relative_share: float = 0.25,
-    slot_bits: int = 19,
+    max_bytes: int = 128 * 2**20,
 ) -> LanguageFilters:
     """Learn from all rows of `text` and `lang`. Rows without a language or letters teach nothing.
 
-    A language's filter takes the n-grams that make up `min_share` of its own, which bounds their
-    number, and are at least `min_relative_share` as common there as in any other language, which
-    keeps quoted and mislabelled text out. Only the finished filters leave the executors:
-    `2**slot_bits` bits for each of at most `MAX_LANGUAGES` languages.
+    A language's filter takes all its n-grams, however many, with two exceptions that keep junk and
+    quoted text out: the rarest, while together they make up at most `noise_share` of its text, and
+    those that are less than `min_relative_share` as common there as in another language.
+
+    Filters are sized by their numbers of n-grams, and are all that leaves the executors. If they
+    would take more than `max_bytes`, the largest are halved, which costs only false positives.
     """
     counts = materialize(
         labelled.select("lang", "text")
@@ -100,41 +107,56 @@ def fit_filters(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang")
-    totals = dict(sizes.take(MAX_LANGUAGES + 1))
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
-
-    def build_filter(grams: pa.Table) -> pa.Table:
-        bits = np.zeros(2**slot_bits, bool)
-        for slot in _probe(grams["gram"].to_numpy().view(np.uint32), len(bits)):
-            bits[slot] = True
-        return pa.table({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    share = F.col("n") / constant(totals, "map<string, bigint>")[F.col("lang")]
-    highest = F.max("share").over(Window.partitionBy("gram"))
-    built = (
-        counts.withColumn("share", share)
-        .where(F.col("share") >= min_share)
-        .withColumn("highest", highest)
-        .where(F.col("share") >= F.col("highest") * min_relative_share)
-        .groupBy("lang")
-        .applyInArrow(build_filter, "lang string, bits binary")
+    limits = broadcast_if_small(_totals_and_limits(counts, noise_share))
+    languages = tuple(row.lang for row in limits.orderBy(F.desc("total"), "lang").collect())
+    places = literal_rows(counts.sparkSession, enumerate(languages), "place int, lang string")
+    share = F.col("n") / F.col("total")
+    chosen = materialize(
+        counts.join(limits, "lang")
+        .where(F.col("n") >= F.col("least"))
+        .withColumn("highest", F.max(share).over(Window.partitionBy("gram")))
+        .where(share >= F.col("highest") * min_relative_share)
+        .join(places, "lang")
+        .select("place", "gram")
     )
-    return _side_by_side(tuple(totals), dict(built.collect()), 2**slot_bits)
 
-
-def _side_by_side(
-    languages: tuple[str, ...], packed: dict[str, bytes], n_slots: int
-) -> LanguageFilters:
-    slots = np.zeros((-(-len(languages) // 8), n_slots), np.uint8)
-    filled = np.zeros(len(languages))
-    for place, language in enumerate(languages):
-        if language in packed:
-            bits = np.unpackbits(np.frombuffer(packed[language], np.uint8))
-            slots[place // 8] |= bits << place % 8
-            filled[place] = bits.mean()
-    return LanguageFilters(languages, slots, filled ** len(_PROBES))
+    sizes = [_CHEAP_SLOTS] * -(-len(languages) // 8)
+    for place, n_grams in chosen.groupBy("place").count().collect():
+        sizes[place // 8] = max(sizes[place // 8], 2 ** (n_grams * _SLOTS_PER_GRAM).bit_length())
+    while sum(sizes) > max_bytes and max(sizes) > _FEWEST_SLOTS:
+        sizes[sizes.index(max(sizes))] //= 2
+    blocks = _filled_blocks(chosen, sizes)
+    filled = [(blocks[place // 8] >> place % 8 & 1).mean() for place in range(len(languages))]
+    return LanguageFilters(languages, blocks, np.array(filled) ** len(_PROBES))
+
+
+def _totals_and_limits(counts: DataFrame, noise_share: float) -> DataFrame:
+    """Per language: the `total` of its n-grams, and the `least` count of one that is not noise."""
+    own = Window.partitionBy("lang")
+    sums = {"total": F.sum("mass").over(own), "up_to": F.sum("mass").over(own.orderBy("n"))}
+    by_count = counts.groupBy("lang", "n").agg(F.sum("n").alias("mass")).withColumns(sums)
+    above_noise = by_count.where(F.col("up_to") > F.col("total") * noise_share)
+    return above_noise.groupBy("lang", "total").agg(F.min("n").alias("least"))
+
+
+def _filled_blocks(grams: DataFrame, sizes: list[int]) -> tuple[np.ndarray, ...]:
+    """Set the bits of all n-grams by an aggregate over words of eight slots."""
+    starts = offsets_of(sizes).astype(np.int64)
+
+    def bits_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, hashes = batch["place"].to_numpy(), batch["gram"].to_numpy().view(np.uint32)
+            for block in np.unique(places // 8):
+                own = places // 8 == block
+                for slot in _probe(hashes[own], sizes[block]):
+                    word, bit = np.divmod((starts[block] + slot) * 8 + places[own] % 8, 64)
+                    yield pa.record_batch({"word": word, "bits": 1 << bit})
+
+    merged = grams.mapInArrow(bits_of, "word long, bits long").groupBy("word").agg(F.bit_or("bits"))
+    places, bits = (column.to_numpy() for column in merged.toArrow().columns)
+    words = np.zeros(starts[-1] // 8, "<i8")
+    words[places] = bits
+    return tuple(np.split(words.view(np.uint8), starts[1:])[:-1])
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

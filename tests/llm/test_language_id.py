@@ -6,7 +6,7 @@ from holdfast.llm.language_id import UNDETERMINED, fit_filters, identify_languag
 from holdfast.llm.queries import document_languages
 from tests.building import frame
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, odd_documents, prose, stored_rows
+from tests.llm.corpus import documents, odd_documents, prose, stored_rows, windows
 
 LABELLED = "text string, lang string"
 
@@ -48,12 +48,40 @@ def test_odd_rows(spark, filters):
 
 def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
     rows = [(prose(1, 4000, "fghijklmnopq"), "crowded"), (prose(1, 300, "ab"), "sparse")]
-    small = fit_filters(frame(spark, rows, LABELLED), slot_bits=14)
+    small = fit_filters(frame(spark, rows, LABELLED), max_bytes=2**14)
     assert small.false_positive_rates[small.languages.index("crowded")] > 0.5
     text = f"{prose(2, 100, 'ab')} {prose(2, 200, 'αβγδεжзи')}"
     assert identify_languages(documents(spark, [(1, text)]), small).first().lang_pred == "sparse"
 
 
+def test_scores_follow_exact_sets_of_grams(spark):
+    def grams(text):
+        words = (f" {word} " for word in text.rstrip(".").split())
+        return [gram for word in words for size in (2, 3, 4) for gram in windows(word, size)]
+
+    training = {name: speak(name, 0, 400) for name in ("l0", "l1", "l2")}
+    rows = [(text, name) for name, text in training.items()]
+    fitted = fit_filters(frame(spark, rows, LABELLED), noise_share=0, min_relative_share=0)
+    sets = {name: set(grams(text)) for name, text in training.items()}
+    texts = [prose(n, 300, LETTERS[n % 6 : n % 6 + 6]) for n in range(18)]
+    for row in identify_languages(documents(spark, enumerate(texts)), fitted).collect():
+        own = grams(texts[row.doc_id])
+        hits = {name: sum(gram in known for gram in own) for name, known in sets.items()}
+        assert hits[row.lang_pred] == max(hits.values())
+        assert row.score == pytest.approx(max(hits.values()) / sum(hits.values()), abs=0.02)
+
+
+def test_six_hundred_languages_and_one_with_very_many_grams(spark):
+    scripts = ["".join(chr(0x4E00 + 3 * n + k) for k in range(3)) for n in range(600)]
+    large = prose("large", 12_000, "".join(map(chr, range(0x6000, 0x7000))))
+    rows = [(prose(n, 20, script), str(n)) for n, script in enumerate(scripts)] + [(large, "600")]
+    fitted = fit_filters(frame(spark, rows, LABELLED))
+    assert fitted.false_positive_rates.max() < 0.02
+    unseen = [(n, prose(-n, 9, script)) for n, script in enumerate(scripts)] + [(600, large[-90:])]
+    predicted = identify_languages(documents(spark, unseen), fitted)
+    assert_rows(predicted.drop("score"), [(n, str(n)) for n in range(601)])
+
+
 def test_empty_tables(spark, filters):
     assert identify_languages(documents(spark, []), filters).isEmpty()
     untrained = fit_filters(frame(spark, [], LABELLED))
