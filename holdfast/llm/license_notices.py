@@ -6,18 +6,27 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """One wording by which a text declares a license."""
+    """One wording by which a text declares a license.
+
+    Parts between `[[` and `]]` tell it from its relatives, so they may not be reworded.
+    """
 
     license: str
     text: str
 
 
-# Names and versions of the GNU licenses, and the kinds and versions of Creative Commons ones.
-_GNU = {
-    "GPL": ("General Public License", ("2", "3")),
-    "LGPL": ("Lesser General Public License", ("2.1", "3")),
-    "AGPL": ("Affero General Public License", ("3",)),
-}
+# The GNU licenses: SPDX id, name, version and date of issue.
+_GNU = (
+    ("GPL-1.0", "General", "1", "February 1989"),
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+)
+
+# The kinds of Creative Commons license, short and spelled out.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -28,10 +37,12 @@ _CREATIVE_COMMONS = {
 }
 
 # Customary one-line notices and the standard openings of common licenses, under their SPDX ids.
-NOTICES = (
+_WORDINGS = (
     Notice("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    Notice("MIT", "Released under the MIT License."),
-    Notice("MIT", "Licensed under the MIT License."),
+    *(
+        Notice("MIT", f"{verb} under the [[MIT License]].")
+        for verb in ("Distributed", "Licensed", "Released")
+    ),
     Notice(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
@@ -39,7 +50,8 @@ NOTICES = (
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
         " publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Notice("Apache-2.0", "Licensed under the [[Apache License, Version 2]].0"),
+    Notice("Apache-2.0", "[[Apache License Version 2.0]], January 2004"),
     Notice(
         "LicenseRef-BSD",
         "Redistribution and use in source and binary forms, with or without modification, are"
@@ -53,18 +65,20 @@ NOTICES = (
     ),
     Notice(
         "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the [[Mozilla]] Public License,"
+        " v. [[2.0]].",
     ),
+    Notice("MPL-2.0", "[[Mozilla Public License Version 2]].0"),
     Notice("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Notice("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    Notice("CC0-1.0", "[[CC0]] 1.0 Universal Public Domain Dedication"),
     *(
-        Notice(f"{short}-{float(version)}", wording.format(name=name, version=version))
-        for short, (name, versions) in _GNU.items()
-        for version in versions
+        Notice(license, wording.format(f"[[GNU {name} Public License]]", f"[[version {version}]]"))
+        for license, name, version, issued in _GNU
         for wording in (
-            "licensed under the GNU {name}, version {version}",
-            "you can redistribute it and/or modify it under the terms of the GNU {name} as"
-            " published by the Free Software Foundation, either version {version} of the License",
+            "{} {}, " + issued,
+            "licensed under the {}, {}",
+            "you can redistribute it and/or modify it under the terms of the {} as published by"
+            " the Free Software Foundation, either {} of the License",
         )
     ),
     *(
@@ -72,8 +86,20 @@ NOTICES = (
         for short, name in _CREATIVE_COMMONS.items()
         for version in ("3.0", "4.0")
         for wording in (
-            "Licensed under CC {short} {version}",
-            "licensed under a Creative Commons {name} {version}",
+            "Licensed under [[CC {short} {version}]]",
+            "licensed under a Creative [[Commons {name} {version}]]",
         )
     ),
 )
+
+# Further ids that source files commonly give in a tag.
+_ONLY_TAGGED = ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "EPL-2.0", "MIT-0", "Zlib")
+
+NOTICES = (
+    *_WORDINGS,
+    *(
+        Notice(license, f"SPDX-License-[[Identifier: {license}]]")
+        for license in sorted({*_ONLY_TAGGED, *(notice.license for notice in _WORDINGS)})
+        if not license.startswith("LicenseRef")
+    ),
+)

@@ -4,7 +4,8 @@ Notices are cut into pieces of a few word pairs, and texts into windows of nearl
 which overlap by half, so that every piece of a quoted notice lies wholly inside some window. That
 bounds their Jaccard similarity from below, and enough MinHash bands are used for such a pair to
 collide almost surely. A collision whose window holds at least half the piece retrieves the notice
-and the passage where it should be. The exact share of the notice's word pairs in it then decides.
+and the passage where it should be. The exact share of the notice's word pairs in it then decides,
+provided that it holds the notice's name and version word for word.
 
 Texts are read once. Windows and bands exist only inside that scan, against a broadcast index of a
 bounded block of notices, and only retrieved passages are shuffled.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -54,19 +55,23 @@ class ScanSettings:
 
 def find_licenses(
     documents: DataFrame,
-    notices: Sequence[Notice] = NOTICES,
+    notices: Sequence[Notice] | DataFrame = NOTICES,
     settings: ScanSettings = ScanSettings(),
 ) -> DataFrame:
     """A row per document and license found: `doc_id`, `license`, `containment`, `first_word`.
 
+    `notices` may also be a table of `license` and `text`, such as whole license texts.
+
     Words are runs of letters and digits in any case, counted from 0. A match that another one in
     the document explains better is dropped, so `CC BY-NC` is not also reported as `CC BY`; equally
     good ones are all reported. Of several places, the best and then the first is given.
 
     Null and empty texts have no license. Rows that share an id, or have none, are reported as one
-    document. Notices of under three words are never found, and no rows give no rows. Texts of any
+    document. Notices of one or two words must occur exactly, and no rows give no rows. Texts of any
     length are scanned whole, and other columns are ignored.
     """
+    if isinstance(notices, DataFrame):
+        notices = notices.select(*Notice._fields).dropna().toLocalIterator()
     matches = stack(*(_scan(documents, block, settings) for block in _in_blocks(notices)))
     quality = F.struct("containment", (-F.col("first_word")).alias("earliness"), "found", "license")
     best = matches.groupBy("doc_id", "notice").agg(F.max(quality).alias("best"))
@@ -92,7 +97,7 @@ def find_licenses(
     )
 
 
-def _in_blocks(notices: Sequence[Notice]) -> Iterator[list[tuple[int, str, str]]]:
+def _in_blocks(notices: Iterable[Notice]) -> Iterator[list[tuple[int, str, str]]]:
     """At least one list of numbered notices, each small enough for its index to be broadcast."""
     block, size = [], 0
     for number, notice in enumerate(notices):
@@ -108,11 +113,12 @@ def _scan(
     documents: DataFrame, block: list[tuple[int, str, str]], settings: ScanSettings
 ) -> DataFrame:
     listed = literal_rows(documents.sparkSession, block, "notice int, license string, text string")
-    notices = listed.select("notice", "license", _words_and_hashes())
+    marked = F.regexp_extract_all("text", F.lit(r"(?s)\[\[(.*?)]]"))
+    required = F.transform(marked, lambda part: _padded(F.array_join(_words(part), " ")))
+    notices = listed.select("notice", "license", required.alias("required"), _words_and_hashes())
     passages = _retrieve(documents, _index(notices, settings), settings)
-    wanted = notices.select(
-        "notice", "license", F.array_distinct(phrases(F.col("words"), SHINGLE_WORDS)).alias("all")
-    )
+    all_shingles = F.array_distinct(phrases(F.col("words"), SHINGLE_WORDS))
+    wanted = notices.select("notice", "license", "required", all_shingles.alias("all"))
 
     def compare(shingles: Column) -> Column:
         def described(found: Column) -> Column:
@@ -127,11 +133,36 @@ def _scan(
         return let(F.array_intersect(shingles, "all"), described)
 
     compared = let(let(F.split("passage", " "), lambda w: phrases(w, SHINGLE_WORDS)), compare)
-    return (
+    matches = (
         passages.join(F.broadcast(wanted), "notice")
+        .where(F.forall("required", lambda part: _padded(F.col("passage")).contains(part)))
         .select("doc_id", "notice", "license", fields_once(compared))
         .where(F.col("containment") >= settings.min_containment)
     )
+    short = notices.where(F.size("words").between(1, SHINGLE_WORDS))
+    return matches if short.isEmpty() else stack(matches, _exact_matches(documents, short))
+
+
+def _exact_matches(documents: DataFrame, notices: DataFrame) -> DataFrame:
+    """Notices that are too short for a piece are looked up among all words and word pairs."""
+    words = documents.select("doc_id", fields_once(F.struct(_words(F.col("text")).alias("words"))))
+    each_size = F.array(*(phrases(F.col("words"), size + 1) for size in range(SHINGLE_WORDS)))
+    wanted = notices.select("notice", "license", F.array_join("words", " ").alias("phrase"))
+    return (
+        words.select("doc_id", F.explode(each_size).alias("phrases"))
+        .select("doc_id", F.posexplode("phrases").alias("first_word", "phrase"))
+        .join(F.broadcast(wanted), "phrase")
+        .withColumns({"found": F.array("phrase"), "containment": F.lit(1.0)})
+        .drop("phrase")
+    )
+
+
+def _padded(words: Column) -> Column:
+    return F.concat(F.lit(" "), words, F.lit(" "))
+
+
+def _words(text: Column) -> Column:
+    return words_of(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
 def _index(notices: DataFrame, settings: ScanSettings) -> DataFrame:
@@ -185,7 +216,7 @@ def _words_and_hashes() -> Column:
         hashes = sliding(words, SHINGLE_WORDS, shingle_hash)
         return F.struct(words.alias("words"), hashes.alias("hashes"))
 
-    return fields_once(let(words_of(F.lower("text"), r"[^\p{L}\p{N}]+"), both))
+    return fields_once(let(_words(F.col("text")), both))
 
 
 def _with_band_keys(spans: DataFrame, width: Column, settings: ScanSettings) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -6,8 +7,9 @@ from holdfast.llm.license_notices import NOTICES, Notice
 from holdfast.llm.licenses import PIECE_SIZES, ScanSettings, find_licenses
 from holdfast.llm.queries import document_licenses
 from holdfast.session import session_options
+from tests.building import frame
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, odd_documents, prose, stored_rows
+from tests.llm.corpus import documents, odd_documents, prose, stored_rows, windows
 
 
 @pytest.mark.parametrize("piece_size", PIECE_SIZES)
@@ -42,9 +44,48 @@ def test_rewording_scattering_and_odd_rows_in_blocks_of_notices(spark, monkeypat
         *odd_documents(),
     ]
     expected = [(1, "own", 37 / 40, 0), (4, "short", 1.0, 30_000), (None, "short", 1.0, 0)]
+    expected += [(3, "x", 1.0, 1), (4, "x", 1.0, 30_001), (None, "x", 1.0, 1)]
     assert_rows(find_licenses(documents(spark, rows), notices), expected)
 
 
+def test_a_header_names_its_own_license_and_no_relative(spark):
+    header = (
+        "This is free software; you can redistribute it and/or modify it under the terms of the GNU"
+        " {} Public License as published by the Free Software Foundation; either version {}, or (at"
+        " your option) any later version."
+    )
+    declared = {
+        header.format("Library General", "2 of the License"): "LGPL-2.0",
+        header.format("General", "1"): "GPL-1.0",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "Apache License\n   Version 2.0, January 2004": "Apache-2.0",
+    }
+    unknown = [header.format("General", "7 of the License"), "SPDX-License-Identifier: Apache-1.0"]
+    found = find_licenses(documents(spark, enumerate([*declared, *unknown])))
+    assert_rows(found.select("doc_id", "license"), enumerate(declared.values()))
+
+
+def test_edited_notices_from_a_table_against_plain_containment(spark):
+    rng, templates = random.Random(7), [prose(n, 12 + 9 * n).rstrip(".") for n in range(25)]
+    notices = [*((str(n), text) for n, text in enumerate(templates)), ("tie", templates[9])]
+    rows, expected = [], set()
+    for doc_id in range(400):
+        words = templates[doc_id % 25].split()
+        for _ in range(rng.randrange(2 + len(words) // 6)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = ["edit"] * rng.randrange(2)
+        rows.append((doc_id, f"{prose(-doc_id - 1, doc_id % 40)} {' '.join(words)} {prose('end')}"))
+        for name, text in notices:
+            pairs = set(windows(text.split(), 2))
+            if len(pairs & set(windows(words, 2))) / len(pairs) >= 0.8:
+                expected.add((doc_id, name))
+    table = frame(spark, [*notices, (None, "x"), ("x", None)], "license string, text string")
+    found = {row[:2] for row in find_licenses(documents(spark, rows), table).collect()}
+    assert 200 < len(expected) < 416 and any(name == "tie" for _, name in found)
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+
+
 def test_no_documents_and_no_notices(spark):
     assert find_licenses(documents(spark, [])).isEmpty()
     assert find_licenses(documents(spark, [(1, "All rights reserved.")]), []).isEmpty()
