@@ -12,7 +12,6 @@ character. So no text can pose as a marker, and removing the escapes restores it
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.columns import or_empty
 from holdfast.llm.encoders import Encoder, load_encoder
+from holdfast.llm.tables import tokenizer_file
 from holdfast.session import broadcast_if_small
 
 TURN_START, TEXT_START, TURN_END = MARKERS = ("<turn>", "<text>", "</turn>")
@@ -49,8 +49,7 @@ class ChatFormat:
     @classmethod
     def load(cls, path: str | None = None, **options) -> ChatFormat:
         """From a rank or JSON vocabulary, by default the byte-level one in `$TOKENIZER_DIR`."""
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        encoder = load_encoder(file, MARKERS)
+        encoder = load_encoder(Path(path or tokenizer_file(DEFAULT_TOKENIZER)), MARKERS)
         controls = encoder.controls.values()
         first_letters = (f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in controls)
         return cls(encoder, re.compile("|".join([r"\\", *first_letters])), **options)

@@ -11,9 +11,11 @@ joins those rows back to move every document's rate. Rates and sources stay on t
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,9 @@ from holdfast.llm.domains import OTHER, DomainModel
 from holdfast.llm.grouping import document_key, join_groups, salted, salts_in_use, with_facts
 from holdfast.operators.frames import literal_rows
 from holdfast.session import BROADCAST_BYTES, materialize, new_work_folder
+from holdfast.sources.folders import Folder
+
+log = logging.getLogger(__name__)
 
 # A document's memberships add up to 2, which bounds the curvature; any step below 1 converges.
 _STEP = 2 / 3
@@ -50,7 +55,6 @@ class Targets:
     size: float = 1.0
     max_rate: float = math.inf
     tolerance: float = 1e-3
-    max_steps: int = 100
 
     def __post_init__(self) -> None:
         weights = [*(self.domains or {}).values(), *(self.sources or {}).values()]
@@ -60,7 +64,10 @@ class Targets:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted `rates` per document, and a `report` of tokens available, wanted and expected."""
+    """Fitted `rates` per document, and a `report` of tokens available, wanted and expected.
+
+    The report's `gap` is wanted less expected, as a share of what is available.
+    """
 
     rates: DataFrame
     report: DataFrame
@@ -106,9 +113,10 @@ def fit_mixture(documents: DataFrame, model: DomainModel, targets: Targets = Tar
     report = of_domains.select(F.lit("domain").alias("kind"), "*").union(
         sources.select(F.lit("source"), *of_domains.columns)
     )
+    gap = (F.col("wanted") - F.col("expected")) / F.greatest("available", F.lit(1))
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0).alias("rate")
     rates = state.select("key", "key.doc_id", "source", "n_tokens", "posteriors", rate)
-    return Mixture(rates, report)
+    return Mixture(rates, report.withColumn("gap", gap))
 
 
 def copies(seed: int = 0) -> Column:
@@ -118,7 +126,11 @@ def copies(seed: int = 0) -> Column:
 
 
 def draw(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The mix itself: each row of the fitted documents `copies` times, with all its columns."""
+    """The mix itself: each row of the fitted documents `copies` times, with all its columns.
+
+    Null and empty texts have rate 0 and go, and texts of any length stay whole. Ids and sources may
+    be null, every copy of a repeated row is drawn equally often, and no rows give no rows.
+    """
     drawn = mixture.rates.select("key", copies(seed).alias("copies")).where(F.col("copies") > 0)
     rows = with_facts(documents, drawn.distinct(), document_key("source"), "inner")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
@@ -160,6 +172,7 @@ def _descend(
 ) -> tuple[DataFrame, DataFrame, np.ndarray]:
     """Step until the totals are within the tolerance of their targets, or have stopped moving.
 
+    There is no limit on steps: each lowers a convex sum of squares, so the moves die away.
     The arrays are those of the domains. Returns documents, sources and the domains' totals.
     """
     scale, source_scale = np.where(available > 0, available, 1), F.greatest("available", F.lit(1))
@@ -168,7 +181,8 @@ def _descend(
     move = (F.col("expected") - F.col("before")) / source_scale
     pull_bytes = F.coalesce(F.sum(F.octet_length("name") + _PULL_BYTES), F.lit(0))
     source_gap, size = sources.agg(_largest(gap), pull_bytes).first()
-    for step in range(1, targets.max_steps + 1):
+    folder = Folder(state.sparkSession, new_work_folder(state.sparkSession, "sources"))
+    for step in count(1):
         gaps = (wanted - expected) / scale
         if max(np.abs(gaps).max(), source_gap) <= targets.tolerance:
             break
@@ -185,18 +199,21 @@ def _descend(
         state = state.withColumn("rate", projected).drop("pull")
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
+            for superseded in set(folder.names_in(".")) - {str(step - 1)}:
+                folder.remove(superseded)
 
-        sources = _with_totals(sources, state, len(available))
+        sources = _with_totals(sources, state, len(available), folder.path(str(step)))
         totals, source_gap, source_move = sources.agg(
             _domain_totals(len(available)), _largest(gap), _largest(move)
         ).first()
         before, expected = expected, np.array(totals)
         if max(np.abs((expected - before) / scale).max(), source_move) <= targets.tolerance / 10:
+            log.warning("the mix has settled short of its targets; its report shows the gaps")
             break
     return state, sources, expected
 
 
-def _with_totals(sources: DataFrame, state: DataFrame, n_domains: int) -> DataFrame:
+def _with_totals(sources: DataFrame, state: DataFrame, n_domains: int, folder: str) -> DataFrame:
     """The sources with the tokens now `expected`, also `by_domain`, and those expected `before`.
 
     They are stored as Parquet, whose size Spark measures. A checkpoint would keep the estimated
@@ -206,7 +223,6 @@ def _with_totals(sources: DataFrame, state: DataFrame, n_domains: int) -> DataFr
     sums = F.sum(tokens).alias("expected"), _by_domain(tokens, n_domains)
     earlier = sources.drop("before", "by_domain").withColumnRenamed("expected", "before")
     updated = earlier.join(state.groupBy("group").agg(*sums), "group", "left").fillna(0, "expected")
-    folder = new_work_folder(spark, "sources")
     updated.write.parquet(folder)
     return spark.read.schema(updated.schema).parquet(folder)
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.shaping import constant
 from holdfast.llm import context_mixing, decontamination, mixing, near_dedup, quality, unigram
+from holdfast.llm.chat import ChatFormat, format_conversations
+from holdfast.llm.chat_audit import audit_conversations
 from holdfast.llm.collocations import mine_collocations
 from holdfast.llm.domains import DomainModel, fit_domains
 from holdfast.llm.hard_negatives import mine_hard_negatives
@@ -16,6 +18,8 @@ from holdfast.llm.line_dedup import cut_repeated_runs
 from holdfast.llm.sentence_pieces import decoded, encode_documents, load_model
 from holdfast.llm.tables import read_table
 from holdfast.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_rules
+from holdfast.operators.ordering import top_within
+from holdfast.session import materialize
 
 # The crawl's allow and block list.
 URL_RULES = (
@@ -70,20 +74,39 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def mixture_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The tokens that `source_mixture` has, wants and expects of each language and source."""
+    documents = read_table(spark, tables, "documents")
+    model = language_domains(documents, read_table(spark, tables, "labels"))
+    return mixing.fit_mixture(documents, model).report
+
+
 def language_domains(
     documents: DataFrame, labels: DataFrame, max_examples: int = 5_000
 ) -> DomainModel:
-    """Languages as domains, learnt from at most `max_examples` documents labelled as good."""
+    """Languages as domains, learnt from a sample of the documents that are labelled as good.
+
+    The languages share `max_examples` equally, and each gets at least one. Null ids and languages
+    give no example, and a repeated label counts once. Without examples there is a single domain.
+    """
     good = labels.where(F.col("quality") == 1).select("doc_id")
-    chosen = good.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
+    named = documents.select("doc_id", "lang").dropna()
+    offered = materialize(named.join(good, "doc_id", "left_semi").distinct())
+    each = max(1, max_examples // (offered.select("lang").distinct().count() or 1))
+    chosen = top_within(offered, ["lang"], [F.xxhash64("doc_id")], each)
+    examples = documents.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     return fit_domains(examples.select("text", F.col("lang").alias("domain")))
 
 
-def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Allow or block every page: by `URL_RULES`, else by a model of the URLs that they decide."""
+def url_verdicts(spark: SparkSession, tables: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page: by `URL_RULES`, else by a model of `labelled` URLs and verdicts.
+
+    Without such a table the model learns from the pages that the rules decide, and is as one-sided
+    as they are.
+    """
     pages = read_table(spark, tables, "pages")
-    return judge_urls(pages, fit_url_model(label_by_rules(pages, URL_RULES)), URL_RULES)
+    examples = label_by_rules(pages, URL_RULES) if labelled is None else labelled
+    return judge_urls(pages, fit_url_model(examples), URL_RULES)
 
 
 def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,6 +117,11 @@ def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def quality_ablations(spark: SparkSession, tables: str) -> DataFrame:
+    """Per quality rule: the documents that fail it, and those whose fate it alone decides."""
+    return quality.ablations(quality.build_ledger(read_table(spark, tables, "documents")))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's predicted language. A fifth is held out, to measure accuracy on."""
     documents, held_out = read_table(spark, tables, "documents"), _in_fold(0, of=5)
@@ -117,6 +145,17 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     return documents.select("doc_id").join(found, "doc_id", "left").fillna({"n_licenses": 0})
 
 
+def chat_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """The `conversation_digests` of the stored conversations."""
+    return conversation_digests(read_table(spark, tables, "conversations"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format every conversation, then read its turns and its loss text back from the output."""
+    chat_format = ChatFormat.load()
+    return audit_conversations(format_conversations(turns, chat_format), chat_format)
+
+
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's context-mixing score beside its unigram score. A seventh is held out."""
     documents, held_out = read_table(spark, tables, "documents"), _in_fold(2, of=7)

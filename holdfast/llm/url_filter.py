@@ -25,6 +25,9 @@ GRAM_SIZES = (3, 4, 5)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _EXAMPLES_PER_TASK = 2_500
 
+# Gradients and step lengths below this are lost in the rounding of sums.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -92,12 +95,13 @@ def fit_url_model(
     max_examples: int = 10_000,
     buckets: int = 2**14,
     penalty: float = 1e-4,
-    max_steps: int = 40,
+    tolerance: float = 0.01,
 ) -> UrlModel:
     """Fit to rows of `url` and `verdict`, minimising mean log loss plus an L2 `penalty`.
 
     At most `max_examples` distinct rows are used, chosen by hash. Rows whose verdict is neither
     `ALLOW` nor `BLOCK` are ignored. Without examples every probability is one half, which allows.
+    The fit runs until the gradient has shrunk to `tolerance` times its first size, or raises.
     """
     usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     blocked = (F.col("verdict") == BLOCK).cast("double").alias("blocked")
@@ -115,7 +119,7 @@ def fit_url_model(
             gradient / n_examples + penalty * weights,
         )
 
-    return UrlModel(_minimise(objective, start, max_steps).round(6))
+    return UrlModel(_minimise(objective, start, tolerance).round(6))
 
 
 def _host_and_path() -> Column:
@@ -184,19 +188,19 @@ def _loss_and_gradient(examples: DataFrame, model: UrlModel) -> tuple[float, np.
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """L-BFGS with backtracking, until the gradient has shrunk a hundredfold."""
+    """L-BFGS with backtracking."""
     value, gradient = objective(point)
-    flat_enough = np.linalg.norm(gradient) / 100
+    flat_enough = np.linalg.norm(gradient) * tolerance + _ROUNDING
     history: list[tuple[np.ndarray, np.ndarray]] = []
     length = 1.0
-    for _ in range(max_steps):
-        if np.linalg.norm(gradient) <= flat_enough:
-            break
+    while np.linalg.norm(gradient) > flat_enough:
+        if length < _ROUNDING:
+            raise ArithmeticError(f"the URL model cannot be fitted to a tolerance of {tolerance}")
         move = -length * _times_inverse_curvature(gradient, history)
         new_value, new_gradient = objective(point + move)
-        if new_value > value + 1e-4 * move @ gradient:
+        if new_value >= value + 1e-4 * move @ gradient:
             length /= 2
             continue
         history.append((move, new_gradient - gradient))

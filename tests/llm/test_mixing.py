@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from holdfast.llm import mixing
 from holdfast.llm.domains import OTHER, fit_domains
 from holdfast.llm.mixing import Targets, copies, draw, fit_mixture
-from holdfast.llm.queries import source_mixture
+from holdfast.llm.queries import language_domains, mixture_report, source_mixture
 from holdfast.session import session_options
 from tests.building import frame
 from tests.llm.corpus import documents, odd_documents, own_columns, stored_rows
@@ -67,6 +68,37 @@ def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(corpus,
     assert all(drawn[n] == count for n, count in rates.groupby("doc_id").copies.sum().items())
 
 
+def test_conflicting_targets_end_at_the_nonnegative_least_squares_totals(spark, model, caplog):
+    kinds = [("law", "a"), ("news", "b"), ("news code", "b"), ("law news", "c"), ("code", "c")]
+    rows = [(n, " ".join(map(about, own.split())), name) for n, (own, name) in enumerate(kinds)]
+    targets = Targets({"law": 8, "news": 1, "code": 1}, {"a": 1, "b": 8, "c": 1}, tolerance=3e-3)
+    mixture = fit_mixture(documents(spark, rows, ", source string"), model, targets)
+    rates, report = mixture.rates.toPandas(), mixture.report.toPandas().set_index("name")
+    report = report.loc[[*model.domains, *"abc"]]
+
+    shares = np.c_[np.stack(rates.posteriors), rates.source.to_numpy()[:, None] == [*"abc"]]
+    tokens, scale = shares.T * rates.n_tokens.to_numpy(), np.sqrt(report.available.to_numpy())
+    fits = []
+    for used in product([False, True], repeat=len(rows)):
+        solved = np.linalg.lstsq(tokens[:, used] / scale[:, None], report.wanted / scale)[0]
+        if (solved >= 0).all():
+            fits.append(tokens[:, used] @ solved)
+    best = min(fits, key=lambda totals: (((totals - report.wanted) / scale) ** 2).sum())
+    assert list(report.expected) == pytest.approx(best, abs=0.5)
+    assert report.gap.abs().max() > 0.1 and "short of its targets" in caplog.text
+
+
+def test_labels_of_absent_documents_take_no_place_from_a_rare_language(spark):
+    rows = [(n, about("news" if n else "law"), "common" if n else "rare") for n in range(200)]
+    given = documents(spark, rows + [(*row, None) for row in odd_documents()], ", lang string")
+    few, many = (
+        language_domains(given, spark.range(count).selectExpr("id doc_id", "1 quality"), 20)
+        for count in (200, 100_000)
+    )
+    assert few.domains == many.domains == ("common", "rare")
+    assert np.array_equal(few.log_shares, many.log_shares)
+
+
 def test_a_target_out_of_reach_stops_at_the_highest_rate(spark, model):
     rows = [(n, about("law" if n < 2 else "news"), "s") for n in range(100)]
     targets = Targets({"law": 1, "news": 1}, max_rate=3)
@@ -128,3 +160,5 @@ def test_the_sample_corpus(spark, sample_tables):
     expected = (mix.n_tokens * mix.rate).groupby(mix.source).sum()
     assert np.allclose(expected, roots / roots.sum() * mix.n_tokens.sum(), rtol=0.005)
     assert mix.rate.groupby(languages).mean().idxmin() == languages.mode()[0]
+    report = mixture_report(spark, sample_tables).where("kind = 'source'").toPandas()
+    assert dict(zip(report.name, report.expected)) == pytest.approx(expected.to_dict())

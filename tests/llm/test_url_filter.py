@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from holdfast.llm.queries import URL_RULES, url_verdicts
-from holdfast.llm.url_filter import ALLOW, BLOCK, fit_url_model, judge_urls
+from holdfast.llm.tables import read_table
+from holdfast.llm.url_filter import ALLOW, BLOCK, _grams, fit_url_model, judge_urls, label_by_rules
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import stored_rows, with_clashes
@@ -61,6 +63,25 @@ def test_the_model_is_right_about_unseen_urls_and_tells_host_from_path(spark):
     assert sum(row.verdict == unseen[row.page_id][1] for row in judged) >= 297
 
 
+def test_the_fit_equals_newtons_method_on_the_same_grams(spark):
+    rng = random.Random(1)
+    urls = [f"x://{rng.randrange(999)}.test/{rng.choice(['ad', 'news'])}/{n}" for n in range(80)]
+    blocked = np.array([rng.random() < (0.8 if "/ad/" in url else 0.1) for url in urls])
+    labelled = frame(spark, zip(urls, np.where(blocked, BLOCK, ALLOW).tolist()), LABELLED)
+    model = fit_url_model(labelled, buckets=256, penalty=0.01, tolerance=1e-4)
+    judged = judge_urls(frame(spark, enumerate(urls), PAGES), model)
+    judged = judged.withColumn("grams", _grams(256)).orderBy("page_id").toPandas()
+
+    design, weights = np.zeros((80, 257)), np.zeros(257)
+    for row, grams in zip(design, judged.grams):
+        row[grams], row[-1] = len(grams) ** -0.5, 1
+    for _ in range(12):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        curvature = (design.T * chances * (1 - chances)) @ design / 80 + 0.01 * np.eye(257)
+        weights -= np.linalg.solve(curvature, design.T @ (chances - blocked) / 80 + 0.01 * weights)
+    assert np.allclose(judged.block_probability, chances, atol=1e-3)
+
+
 def test_no_rows(spark, untrained):
     assert judge_urls(frame(spark, [], PAGES), untrained).isEmpty()
 
@@ -70,3 +91,10 @@ def test_the_sample_pages(spark, sample_tables):
     assert len(judged) == len(stored_rows(sample_tables, "pages", "page_id"))
     ruled = judged.dropna(subset="rule")
     assert ((ruled.block_probability > 0.5) == (ruled.verdict == BLOCK)).mean() > 0.95
+
+
+def test_held_out_accuracy_with_a_labelled_table(spark, sample_tables):
+    seen = read_table(spark, sample_tables, "pages").where("page_id % 3 > 0")
+    judged = url_verdicts(spark, sample_tables, label_by_rules(seen, URL_RULES))
+    unseen = judged.where("page_id % 3 = 0 AND rule IS NOT NULL").toPandas()
+    assert ((unseen.block_probability > 0.5) == (unseen.verdict == BLOCK)).mean() > 0.9
