@@ -43,6 +43,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Thin out and repeat documents until sources and languages have their target token shares.
 
     The targets follow the square roots of the present shares, and the mix is as large as its input.
+    A null source is a source of its own, null and empty texts go, long ones count whole, and each
+    copy of a repeated row is drawn alike. No rows give no rows, and extra columns pass through.
     """
     model = language_domains(docs, read_table(spark, sf_dir, "labels"))
     return draw(docs, fit_mixture(docs, model))
