@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.frames import stack
 from holdfast.session import materialize
 from holdfast.settings import FileSettings
-from holdfast.sources.deliveries import FILE_REASONS, identify, list_files, read_records
+from holdfast.sources.deliveries import FILE_REASONS, identify, in_passes, list_files, read_records
 from holdfast.sources.feeds import FEEDS
+from holdfast.sources.keyed import in_key_order, rows_with_keys
 from holdfast.sources.store import Change, Store
 
 AUDIT = "files"
@@ -29,21 +31,34 @@ def ingest(spark: SparkSession, inbox: str, folder: str, settings: FileSettings)
     """Add the files under `inbox` that are not landed yet. A file is known by its path."""
     store = Store(spark, folder)
     with store.commit() as change:
-        land_new_files(change, inbox, list_files(spark, inbox), settings)
+        land_more(change, not_landed(store, list_files(spark, inbox)), settings)
     return store
 
 
-def land_new_files(change: Change, inbox: str, files: DataFrame, settings: FileSettings) -> None:
-    """Append the content of those listed files that the audit does not hold."""
-    if AUDIT in change.store:
-        files = files.join(change.store.read(AUDIT), "path", "left_anti")
-    audit = _land(change, inbox, files, settings, replace=False)
-    change.append_or_compact(AUDIT, audit, lambda rows: rows.hint("rebalance"))
+def not_landed(store: Store, listed: DataFrame) -> DataFrame:
+    """The listed files that the audit lacks, identified. Only their rows of it are looked at."""
+    files = materialize(identify(listed))
+    if AUDIT not in store:
+        return files
+    audited = rows_with_keys(store.read(AUDIT), files, "file_key")
+    return materialize(files.join(audited, "path", "left_anti").select(files.columns))
+
+
+def land_more(change: Change, files: DataFrame, settings: FileSettings) -> dict[str, DataFrame]:
+    """Append the content of files that are `not_landed`. Returns the new rows of each table."""
+    records = _land(change, files, settings, replace=False)
+    audit = _audit(files, records).sortWithinPartitions("file_key")
+    change.append_or_compact(AUDIT, audit, lambda rows: in_key_order(rows, "file_key"))
+    return {
+        name: records.where(F.col("destination") == name).select(*columns)
+        for name, columns in _TABLES.items()
+    }
 
 
-def land_afresh(change: Change, inbox: str, files: DataFrame, settings: FileSettings) -> None:
+def land_afresh(change: Change, listed: DataFrame, settings: FileSettings) -> None:
     """Replace all landed tables with the content of the listed files."""
-    change.replace(AUDIT, _land(change, inbox, files, settings, replace=True))
+    files = materialize(identify(listed))
+    change.replace(AUDIT, _audit(files, _land(change, files, settings, replace=True)))
 
 
 def rejection_summary(store: Store) -> DataFrame:
@@ -55,14 +70,14 @@ def rejection_summary(store: Store) -> DataFrame:
     )
 
 
-def _land(
-    change: Change, inbox: str, listed: DataFrame, settings: FileSettings, replace: bool
-) -> DataFrame:
-    """Read each file once, send every record to its table, and return the audit of these files."""
-    files = materialize(identify(listed))
-    records = read_records(inbox, files, settings)
-    routed = records.withColumn("destination", F.nvl2("reason", F.lit(REJECTED), "feed"))
-    return _audit(files.drop("modified"), change.distribute(routed, _TABLES, replace))
+def _land(change: Change, files: DataFrame, settings: FileSettings, replace: bool) -> DataFrame:
+    """Send every record of the files to its table, and return all of them as written."""
+    written = []
+    for some_files in in_passes(files):
+        records = read_records(some_files, settings, change.scratch_folder())
+        routed = records.withColumn("destination", F.nvl2("reason", F.lit(REJECTED), "feed"))
+        written.append(change.distribute(routed, _TABLES, replace and not written))
+    return stack(*written)
 
 
 def _audit(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -78,7 +93,7 @@ def _audit(files: DataFrame, records: DataFrame) -> DataFrame:
         files.join(outcomes, "file_key", "left")
         .fillna(0, subset=["file_reason", "accepted", "rejected"])
         .select(
-            *files.columns,
+            *files.drop("modified").columns,
             F.lit(["loaded", *FILE_REASONS])[F.col("file_reason")].alias("status"),
             F.when(loaded, F.col("accepted")).alias("accepted_records"),
             F.when(loaded, F.col("rejected")).alias("rejected_records"),

@@ -1,83 +1,120 @@
-"""Inflating ZIP archives into lines, which Spark's own sources cannot do."""
+"""Inflating ZIP archives into blocks of lines, which Spark's own sources cannot do.
+
+Python opens no file here: all bytes arrive as rows. An archive has its directory at the end but is
+inflated from the front. So one that comes in many chunks is preceded by a preview of their sizes
+and last bytes, and then streams past once. Neither it nor its text is ever held whole.
+"""
 
 from __future__ import annotations
 
-import codecs
 import io
 import sys
 import zipfile
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
-from urllib.parse import quote
+from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.shaping import rows_of
+
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Text is handed to Spark in blocks of whole lines, of this size plus the rest of a line.
-_BLOCK_BYTES = 2**20
-
-# The one kind of damage that Python reports as an operating system error.
-_DAMAGED_BZIP2 = "Invalid data stream"
+# Room for the longest comment, and for a directory with some two thousand folders beside the file.
+_TAIL_BYTES = 2**18
 
 _BLOCK = pa.schema(
-    {"file_key": pa.int64(), "start": pa.int64(), "lines": pa.string(), "damaged": pa.bool_()}
+    {"file_key": pa.int64(), "block": pa.int64(), "text": pa.string(), "damaged": pa.bool_()}
 )
 
 
-def inflate(archives: DataFrame, piece_bytes: int) -> DataFrame:
-    """Blocks of `lines` with their `start`, from archives with `file_key`, `path` and `content`.
+def inflate_whole(archives: DataFrame, block_bytes: int) -> DataFrame:
+    """Blocks of `text`, in whole lines, from archives that are one chunk each. Nothing moves.
 
-    An archive without `content` is streamed from its path, so it may have any size. Unless it holds
-    exactly one sound UTF-8 file, its last row is marked `damaged` and the others must not be used.
+    Unless an archive holds exactly one sound UTF-8 file, it also gives a row that is marked
+    `damaged`, and its others must not be used.
     """
+    return _inflate(archives.withColumns(_preview(F.col("content"))), block_bytes)
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            with _open(archive["path"], archive["content"]) as packed:
-                for block in _blocks(packed, min(piece_bytes, _BLOCK_BYTES)):
-                    yield pa.RecordBatch.from_pylist([archive | block], _BLOCK)
 
-    return archives.mapInArrow(read, "file_key bigint, start bigint, lines string, damaged boolean")
+def inflate_chunked(chunks: DataFrame, block_bytes: int) -> DataFrame:
+    """The same for archives in many chunks, which meet in order while they are still packed."""
+    last_bytes = F.substr("content", F.greatest(-F.length("content"), F.lit(-_TAIL_BYTES)))
+    passes = [_preview(last_bytes), _preview(F.col("content")) | {"preview": False}]
+    twice = chunks.select("file_key", "length", "block", rows_of(passes)).repartition("file_key")
+    return _inflate(twice.sortWithinPartitions("file_key", F.desc("preview"), "block"), block_bytes)
 
 
-def lines_of(blocks: DataFrame, piece_bytes: int) -> DataFrame:
-    """The lines of inflated blocks, in pieces that different tasks can take."""
-    lines = blocks.select("file_key", "start", F.posexplode(F.split("lines", "\n")))
-    return lines.select(
-        "file_key",
-        F.floor(F.col("start") / piece_bytes).alias("piece"),
-        (F.col("start") + F.col("pos")).alias("line"),
-        F.col("col").alias("text"),
-    )
+def _preview(shown: Column) -> dict[str, Column]:
+    return {"preview": F.lit(True), "size": F.length("content"), "content": shown}
+
+
+def _inflate(chunks: DataFrame, block_bytes: int) -> DataFrame:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for file_key, own in groupby(rows, itemgetter("file_key")):
+            for block in _blocks(_PassingFile(own), block_bytes):
+                yield pa.RecordBatch.from_pylist([{"file_key": file_key, **block}], _BLOCK)
+
+    return chunks.mapInArrow(read, "file_key bigint, block bigint, text string, damaged boolean")
 
 
-def _blocks(packed: BinaryIO, size: int) -> Iterator[dict]:
-    """Damage shows as errors of many kinds. Only those of storage fail the task, to be retried."""
+def _blocks(packed: _PassingFile, size: int) -> Iterator[dict]:
+    """Damage shows as errors of many kinds. Failing storage is not among them: Spark sees that."""
     try:
         archive = zipfile.ZipFile(packed)
         (entry,) = (entry for entry in archive.infolist() if not entry.is_dir())
         with io.BufferedReader(archive.open(entry)) as text:
-            start = 0
-            while block := text.read(size) + text.readline():
-                lines = block if start else block.removeprefix(codecs.BOM_UTF8)
-                yield {"start": start, "lines": lines.decode().removesuffix("\n"), "damaged": False}
-                start += len(block)
-    except Exception as error:
-        if isinstance(error, OSError | MemoryError) and str(error) != _DAMAGED_BZIP2:
-            raise
+            for block in count():
+                if not (lines := text.read(size) + text.readline()):
+                    return
+                ended = lines if lines.endswith(b"\n") else lines + b"\n"
+                yield {"block": block, "text": ended.decode(), "damaged": False}
+    except MemoryError:
+        raise
+    except Exception:
         yield {"damaged": True}
 
 
-def _open(path: str, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    scheme, _, rest = path.partition(":")
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
-    file_system, inner_path = fs.FileSystem.from_uri(uri)
-    return file_system.open_input_file(inner_path)
+class _PassingFile(io.RawIOBase):
+    """A file whose tail can be read at any time, and the rest only from front to back."""
+
+    def __init__(self, chunks: Iterator[dict]) -> None:
+        self._chunks, self._at, self._start, self._held, self._tail = chunks, 0, 0, b"", b""
+        size = 0
+        for chunk in chunks:
+            if not chunk["preview"]:
+                self._held = chunk["content"]
+                break
+            adjoins = len(chunk["content"]) == chunk["size"]
+            self._tail = self._tail[-_TAIL_BYTES:] * adjoins + chunk["content"]
+            size += chunk["size"]
+        self._tail_start, self._length = size - len(self._tail), min(size, chunk["length"])
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._at = max(0, offset + (0, self._at, self._length)[whence])
+        return self._at
+
+    def read(self, size: int = -1) -> bytes:
+        end, parts = self._length if size < 0 else min(self._at + size, self._length), []
+        while self._at < end:
+            start, content = self._around(self._at)
+            parts.append(content[self._at - start : end - start])
+            self._at += len(parts[-1])
+        return b"".join(parts)
+
+    def _around(self, place: int) -> tuple[int, bytes]:
+        if place >= self._tail_start:
+            return self._tail_start, self._tail
+        if place < self._start:
+            raise zipfile.BadZipFile("the directory is too long for an archive of one file")
+        while place >= self._start + len(self._held):
+            self._start, self._held = self._start + len(self._held), next(self._chunks)["content"]
+        return self._start, self._held

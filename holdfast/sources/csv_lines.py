@@ -1,57 +1,59 @@
-"""From the lines of CSV files to their records and fields, all in Spark SQL.
+"""From blocks of the lines of CSV files to their records and fields, all in Spark SQL.
 
 Spark's CSV source applies one column order to all files, and gives a file with quoted line breaks
-to a single task. Its text source has neither limit, so files are read as lines and put together
-here. A field is quoted only if it starts with a quote, and any other quote is plain text. The same
-patterns decide where records end and where fields end, so how a file is split never matters.
+to a single task. Here a first scan notes, for each block, whether it ends inside a quoted field if
+it starts outside one and if it starts inside. Chaining those two bits per block tells where each
+really starts. Records are then cut out of the blocks where they lie. Only a record that reaches
+from one block into the next is shuffled.
+
+A field is quoted only if it starts with a quote, and any other quote is plain text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.shaping import rows_of
 from holdfast.operators.ordering import so_far
-from holdfast.session import broadcast_if_small, materialize
+from holdfast.session import BROADCAST_BYTES, materialize
 
-# Every repeat is possessive, so matching needs no stack however long a field is.
+# Every repeat is possessive, so matching needs no stack however long a field or a block is.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'(?>"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_TO_LINE_END = rf"(?:,{_FIELD})*+\z"
-
-# A line that ends its record, by whether it starts outside or inside a quoted field.
-_ENDS_RECORD = {
-    "from_outside": rf"\A{_FIELD}{_TO_LINE_END}",
-    "from_inside": rf'\A{_QUOTED_TEXT}"[^,]*+{_TO_LINE_END}',
-}
+_QUOTES = rf'(?<=[^,\n])"|"{_QUOTED_TEXT}"'
+_ALL_CLOSED = rf'(?:[^"]++|{_QUOTES})*+\z'
+_RECORD = rf'(?:[^"\n]++|{_QUOTES})*+'
+_EMPTY_LINES = r"(?:\r?\n)*+"
+_REST_OF_RECORD = rf'{_QUOTED_TEXT}"{_RECORD}\n'
 
-_PIECE = ["file_key", "piece"]
+_BLOCK = ["file_key", "block"]
+_BYTES_PER_MARK = 80
 
 
-def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The headers and the other records of lines `(file_key, piece, line, text)`, less empty ones.
+def assemble_records(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers and the other records of blocks `(file_key, block, text)`, less empty lines.
 
-    A `piece` is a run of lines that one task can handle; it and `line` only have to increase. Both
-    results have `file_key` and `text`. If a file ends inside a quoted field, the lines of that last
-    record stay apart and are marked `unclosed`.
+    `block` rises through a file from 0, and each `text` ends with a line feed. The blocks are read
+    up to three times. Both results have `file_key` and `text`. If a file ends inside a quoted
+    field, the lines of that last record stay apart and are marked `unclosed`.
     """
-    placed = _placed(lines)
-    unclosed, is_header = F.col("unclosed"), F.col("record") == 1
-    gather = (F.col("partial") | is_header) & ~unclosed
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "line", "text")))
-    gathered = materialize(
-        placed.where(gather)
-        .groupBy("file_key", "record", "unclosed")
-        .agg(F.array_join(in_order.text, "\n").alias("text"))
-    )
+    outline = materialize(_outline(blocks))
+    marked, seams = outline.agg(F.count("*"), F.count_if("starts_inside")).first()
+    marks = outline.withColumn("header_goes_on", F.col("header") == "").drop("header")
+    if marked * _BYTES_PER_MARK <= BROADCAST_BYTES:
+        marks = F.broadcast(marks)
+
+    headers = outline.where(F.col("header") != "").select("file_key", F.col("header").alias("text"))
+    records = _records_in_place(blocks.join(marks, _BLOCK, "left"))
+    if seams:
+        mended = materialize(_records_across_blocks(blocks, marks))
+        headers = headers.union(mended.where("is_header").select(headers.columns))
+        others = mended.where(~F.col("is_header"))
+        records = records.union(others.select("file_key", "text", F.lit(False)))
 
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    columns = ["file_key", without_return.alias("text"), "unclosed"]
-    headers, others = (gathered.where(kind).select(columns) for kind in (is_header, ~is_header))
-    return headers, placed.where(~gather).select(columns).union(others)
+    return headers.withColumn("text", without_return), records.withColumn("text", without_return)
 
 
 def split_fields(record: Column) -> Column:
@@ -68,81 +70,98 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), value).otherwise(field)
 
 
-def _placed(lines: DataFrame) -> DataFrame:
-    """Add the number of each line's `record`, and whether it is `partial` or `unclosed`.
+def _outline(blocks: DataFrame) -> DataFrame:
+    """The blocks that `starts_inside` or `ends_inside` a quoted field, or in which a header begins.
 
-    A piece cannot know whether it starts inside a quoted field, so it works out both cases. The
-    same scan over the few pieces of each file then tells which one holds.
+    Those that share an unfinished last record share its `seam`; the last seam of a file is never
+    closed. `header` is empty if it is such a record.
     """
-    text = F.col("text")
-    left_open = {
-        case: F.when(text.contains('"'), ~text.rlike(pattern)).otherwise(case == "from_inside")
-        for case, pattern in _ENDS_RECORD.items()
-    }
-    chained = _chain(lines.withColumns(left_open), _PIECE, "line")
-    started = {
-        f"records_{case}": F.count_if(~F.col(f"before_{case}") & ~text.isin("", "\r")).over(
-            so_far(_PIECE, ["line"])
-        )
-        for case in _ENDS_RECORD
-    }
-    both_cases = materialize(chained.withColumns(started))
-
-    record = F.col("records_before") + _true_case("records_")
-    return (
-        both_cases.join(broadcast_if_small(_piece_starts(both_cases)), _PIECE)
-        .where(_true_case("before_") | ~text.isin("", "\r"))
-        .select(
-            *lines.columns,
-            record.alias("record"),
-            (_true_case("before_") | _true_case("")).alias("partial"),
-            record.eqNullSafe(F.col("unclosed_record")).alias("unclosed"),
-        )
+    text, starts_inside = F.col("text"), F.col("starts_inside")
+    may_close = (F.col("block") > 0) & text.contains('"')
+    both_ways = blocks.select(
+        *_BLOCK,
+        (text.contains('"') & ~text.rlike(rf"\A{_ALL_CLOSED}")).alias("from_outside"),
+        (~(may_close & text.rlike(rf'\A{_QUOTED_TEXT}"{_ALL_CLOSED}'))).alias("from_inside"),
+        (may_close & text.rlike(rf"\A{_REST_OF_RECORD}")).alias("ends_record"),
+        (~text.rlike(rf"\A{_EMPTY_LINES}\z")).alias("filled"),
+        F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_RECORD})\n", 1).alias("first_record"),
     )
-
-
-def _piece_starts(lines: DataFrame) -> DataFrame:
-    """Per piece: `starts_inside`, `records_before`, and its file's `unclosed_record` if any."""
-    outcomes = [f"{prefix}{case}" for case in _ENDS_RECORD for prefix in ("", "records_")]
-    pieces = lines.groupBy(_PIECE).agg(*(F.max_by(name, "line").alias(name) for name in outcomes))
-    records, whole_file = _true_case("records_"), Window.partitionBy("file_key")
-    records_so_far = F.sum(records).over(so_far(["file_key"], ["piece"]))
-    ends_inside = F.max_by("from_outside", "piece").over(whole_file)
+    in_file, up_to_here = Window.partitionBy("file_key"), so_far(["file_key"], ["block"])
+    leads = F.col("filled") & (F.count_if("filled").over(up_to_here) == 1)
+    new_seams = F.count_if(~starts_inside | F.col("ends_record"))
     return (
-        _chain(pieces, ["file_key"], "piece")
-        .withColumnRenamed("before_from_outside", "starts_inside")
+        _with_ends_inside(both_ways)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file.orderBy("block")))
         .select(
-            *_PIECE,
+            *_BLOCK,
             "starts_inside",
-            (records_so_far - records).alias("records_before"),
-            F.when(ends_inside, F.sum(records).over(whole_file)).alias("unclosed_record"),
+            "ends_inside",
+            new_seams.over(up_to_here).alias("seam"),
+            (new_seams.over(up_to_here) == new_seams.over(in_file)).alias("last_seam"),
+            F.when(leads, F.col("first_record")).alias("header"),
         )
+        .where(starts_inside | F.col("ends_inside") | F.col("header").isNotNull())
     )
 
 
-def _chain(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Turn whether a quote is open after each step alone into the same for all steps so far.
+def _with_ends_inside(blocks: DataFrame) -> DataFrame:
+    """A block settles whether a quote is open whatever came before it, or keeps that, or flips it.
 
-    A step either settles that whatever came before it, or keeps it, or flips it. So the answer is
-    the last settled one, flipped as often as steps since have done. `before_*` lags by one step.
+    So the answer is the last settled one, flipped as often as blocks since have done.
     """
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    flips, up_to_here = from_outside & ~from_inside, so_far(group, [order])
-    settles = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
-    earlier = up_to_here.rowsBetween(Window.unboundedPreceding, -1)
-    states = {}
-    for case in _ENDS_RECORD:
-        before = F.coalesce("settled", F.lit(case == "from_inside")) != (F.col("flipped") != flips)
-        states[f"before_{case}"] = before
-        states[case] = F.when(before, from_inside).otherwise(from_outside)
+    up_to_here, flipped = so_far(["file_key"], ["block"]), F.col("flipped")
+    settles = F.when(from_outside == from_inside, from_outside != flipped)
+    settled = F.coalesce(F.last(settles, ignorenulls=True).over(up_to_here), F.lit(False))
+    flips = F.count_if(from_outside & ~from_inside).over(up_to_here)
+    counted = blocks.withColumn("flipped", flips % 2 == 1)
+    return counted.withColumn("ends_inside", settled != flipped)
+
+
+def _records_in_place(blocks: DataFrame) -> DataFrame:
+    def records_after(anchor: str) -> Column:
+        return F.regexp_extract_all("text", F.lit(rf"{anchor}{_EMPTY_LINES}({_RECORD})\n"))
+
+    past_the_seam = records_after(rf"(?:\A{_REST_OF_RECORD}|\G(?!\A))")
+    whole = F.when(F.col("starts_inside"), past_the_seam).otherwise(records_after(r"\G"))
+    lines = F.array_remove(F.split(_unfinished_record(), "\n"), "")
+    left_over = F.when(F.col("ends_inside") & F.col("last_seam"), lines).otherwise(F.array())
+    is_header = F.col("header_goes_on").isNotNull() & (F.col("pos") == 0)
+    return (
+        blocks.select("file_key", "header_goes_on", whole.alias("whole"), left_over.alias("lines"))
+        .withColumn("closed", F.size("whole"))
+        .select("file_key", "header_goes_on", "closed", F.posexplode(F.concat("whole", "lines")))
+        .where(~is_header)
+        .select("file_key", "col", F.col("pos") >= F.col("closed"))
+        .toDF("file_key", "text", "unclosed")
+    )
+
+
+def _records_across_blocks(blocks: DataFrame, marks: DataFrame) -> DataFrame:
+    starts_inside, goes_on = F.col("starts_inside"), F.col("ends_inside") & ~F.col("last_seam")
+    closing = F.regexp_extract("text", rf'\A({_QUOTED_TEXT}"{_RECORD})\n', 1)
+    parts = [
+        {"seam": F.col("seam") - 1, "part": F.when(starts_inside, closing), "is_header": False},
+        {
+            "seam": F.col("seam"),
+            "part": F.when(goes_on, _unfinished_record()),
+            "is_header": F.col("header_goes_on"),
+        },
+    ]
+    in_order = F.sort_array(F.collect_list(F.struct("block", "part")))
     return (
-        steps.withColumn("flipped", F.count_if(flips).over(up_to_here) % 2 == 1)
-        .withColumn("settled", F.last(settles, ignorenulls=True).over(earlier))
-        .withColumns(states)
-        .drop("flipped", "settled")
+        blocks.join(marks.where(starts_inside | goes_on), _BLOCK)
+        .select(*_BLOCK, rows_of(parts))
+        .where(F.col("part") != "")
+        .groupBy("file_key", "seam")
+        .agg(F.array_join(in_order.part, "").alias("text"), F.max("is_header").alias("is_header"))
     )
 
 
-def _true_case(prefix: str) -> Column:
-    inside, outside = F.col(f"{prefix}from_inside"), F.col(f"{prefix}from_outside")
-    return F.when(F.col("starts_inside"), inside).otherwise(outside)
+def _unfinished_record() -> Column:
+    whole = rf"(?:{_RECORD}\n)*+"
+    from_inside, from_outside = (
+        F.regexp_extract("text", rf"(?s)\A{finished}(.*)", 1)
+        for finished in (f"(?:{_REST_OF_RECORD}{whole})?+", whole)
+    )
+    return F.when(F.col("starts_inside"), from_inside).otherwise(from_outside)

@@ -7,9 +7,10 @@ files. A large one is parsed by many tasks, and no size of file, record or heade
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.parsing import null_if_missing, parse_strictly
@@ -17,7 +18,8 @@ from holdfast.functions.shaping import named
 from holdfast.operators.frames import stack
 from holdfast.session import materialize
 from holdfast.settings import FileSettings
-from holdfast.sources.archives import inflate, lines_of
+from holdfast.sources.archives import inflate_chunked, inflate_whole
+from holdfast.sources.chunks import as_path, block_bytes, read_in_chunks, read_whole
 from holdfast.sources.csv_lines import assemble_records, split_fields
 from holdfast.sources.feeds import COLUMN_TYPES, FEEDS, column_types
 from holdfast.sources.folders import Folder
@@ -30,8 +32,10 @@ _NAME = r"(?s)/(?:(-?\d+)_)?([^/]*)\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE = ["file_key", "file_id", "feed"]
 
-# What is known of a file takes about a hundred bytes. For more files than this it is shuffled.
-_MAX_BROADCAST_FILES = 200_000
+# The paths of this many files are handed to Spark at a time, and some facts on each are broadcast.
+FILES_PER_PASS = 100_000
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -40,11 +44,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     Names that start with a dot or an underscore are hidden. Empty files, which a scan skips but
     the audit has to show, come from the scan's index of files and have no `modified`.
     """
-    scan = _scan(spark, path, "binaryFile")
+    scan = spark.read.load(Folder(spark, path).uri, "binaryFile", recursiveFileLookup=True)
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     indexed = spark._jsparkSession.createDataset(uris, as_text)
-    paths = DataFrame(indexed.toDF(), spark).select(_as_path(F.col("value")).alias("path"))
+    paths = DataFrame(indexed.toDF(), spark).select(as_path(F.col("value")).alias("path"))
     return paths.join(_described(scan), "path", "left").fillna({"length": 0})
 
 
@@ -72,72 +76,74 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(inbox: str, files: DataFrame, settings: FileSettings) -> DataFrame:
-    """One row per record of these identified files under `inbox`, with the columns of all feeds.
-
-    An accepted record has a null `reason`. A rejected one has a reason and its text in `record`.
-    A rejected file gives a single row, with one of `FILE_REASONS`.
-    """
-    known = files.where(F.col("feed").isNotNull())
-    extent = known.agg(F.count("*"), F.min("modified"), F.max("modified"))
-    count, oldest, newest = extent.fillna(0).first()
-
-    def per_file(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows) if count <= _MAX_BROADCAST_FILES else rows
+def in_passes(files: DataFrame) -> list[DataFrame]:
+    """Stored, identified files in at least one group, each of about `FILES_PER_PASS` at most."""
+    passes = max(1, math.ceil(files.count() / FILES_PER_PASS))
+    return [files.where(F.pmod("file_key", F.lit(passes)) == number) for number in range(passes)]
 
-    def scan(source: str, suffix: str, **options: str) -> DataFrame:
-        """Spark applies this filter to its listing, so earlier deliveries are not even opened."""
-        found = _scan(files.sparkSession, inbox, source, pathGlobFilter=f"*.{suffix}", **options)
-        modified = F.unix_micros("_metadata.file_modification_time")
-        return found.where(modified.between(oldest, newest))
 
-    def listed(rows: DataFrame) -> DataFrame:
-        return rows.join(per_file(known.select("file_key")), "file_key", "left_semi")
+def read_records(files: DataFrame, settings: FileSettings, scratch: str) -> DataFrame:
+    """One row per record of one pass of files, with the columns of all feeds.
 
-    archives = listed(_archives(scan("binaryFile", "zip"), settings))
-    blocks = materialize(inflate(archives, settings.piece_bytes))
-    damaged = per_file(blocks.where("damaged").select("file_key", "damaged"))
-    unpacked = lines_of(blocks.join(damaged, "file_key", "left_anti"), settings.piece_bytes)
-    plain = listed(_text_lines(scan("text", "csv", lineSep="\n")))
-    headers, records = assemble_records(plain.union(unpacked))
+    An accepted record has a null `reason`. A rejected one has a reason and its text in `record`.
+    A rejected file gives a single row, with one of `FILE_REASONS`. No other file is opened. The
+    text of archives is written to the unused path `scratch`, from where many tasks parse it.
+    """
+    spark = files.sparkSession
+    known = files.where(F.col("feed").isNotNull()).select("path", "length").collect()
+    archives, plain = ([row for row in known if row.path.endswith(end)] for end in ("zip", "csv"))
+    inflated = _inflated(spark, archives, settings.piece_bytes, scratch)
+    damaged = F.broadcast(inflated.where("damaged").select("file_key", "damaged"))
+    sound = inflated.join(damaged, "file_key", "left_anti").drop("damaged")
+
+    text = F.col("text")
+    marked = (F.col("block") == 0) & text.startswith(_BYTE_ORDER_MARK)
+    blocks = sound.union(_decoded(spark, plain, settings.piece_bytes))
+    blocks = blocks.withColumn("text", F.when(marked, F.substr(text, F.lit(2))).otherwise(text))
+    headers, records = assemble_records(blocks)
 
     checked = materialize(_with_layout(files.join(damaged, "file_key", "left"), headers))
     loads = F.col("reason").isNull()
-    fields = _by_column(records.join(per_file(checked.where(loads)), "file_key"), settings)
+    fields = _by_column(records.join(F.broadcast(checked.where(loads)), "file_key"), settings)
     return _typed(stack(fields, checked.where(~loads).select(*_FILE, "reason")), settings)
 
 
-def _scan(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
-    reader = spark.read.format(source).options(recursiveFileLookup=True, **options)
-    return reader.load(Folder(spark, path).uri)
-
-
 def _described(files: DataFrame) -> DataFrame:
     return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
 
 
-def _as_path(uri: Column) -> Column:
-    """A file's URI, spelled as the `path` of binary files is."""
-    without_empty_host = F.replace(uri, F.lit(":///"), F.lit(":/"))
-    return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+def _inflated(spark: SparkSession, files: Sequence[Row], piece_bytes: int, path: str) -> DataFrame:
+    """Row groups are kept small, as they are what tasks can share of one archive's text."""
+    small, large = _by_size(files, piece_bytes)
+    size = block_bytes(piece_bytes)
+    blocks = inflate_whole(read_whole(spark, small), size)
+    if not files:
+        return blocks.limit(0)
+    if large:
+        blocks = blocks.union(inflate_chunked(read_in_chunks(spark, large, piece_bytes), size))
+    layout = {
+        "parquet.block.size": size,
+        "parquet.page.size.row.check.min": 1,
+        "parquet.page.size.row.check.max": 1,
+        "parquet.enable.dictionary": False,
+    }
+    blocks.write.options(**layout).parquet(path)
+    return spark.read.schema(blocks.schema).parquet(path)
 
 
-def _text_lines(text: DataFrame) -> DataFrame:
-    """Spark's splits are the pieces. As in its own readers, bytes outside UTF-8 are replaced."""
-    uri = F.col("_metadata.file_path")
-    return text.select(
-        F.xxhash64(F.when(uri.contains("%"), _as_path(uri)).otherwise(uri)).alias("file_key"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("line"),
-        F.make_valid_utf8("value").alias("text"),
-    )
+def _decoded(spark: SparkSession, files: Sequence[Row], piece_bytes: int) -> DataFrame:
+    """As in Spark's own readers, bytes outside UTF-8 are replaced."""
+    small, large = _by_size(files, block_bytes(piece_bytes))
+    chunks = read_whole(spark, small)
+    if large:
+        chunks = chunks.union(read_in_chunks(spark, large, piece_bytes))
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return chunks.select("file_key", "block", text.alias("text"))
 
 
-def _archives(binary_files: DataFrame, settings: FileSettings) -> DataFrame:
-    """Each archive, with its `content` if that is small enough to be held in a row."""
-    fits = F.col("length") <= settings.piece_bytes
-    keyed = binary_files.select(F.xxhash64("path").alias("file_key"), "path", "length", "content")
-    return stack(keyed.where(fits), keyed.where(~fits).drop("content"))
+def _by_size(files: Sequence[Row], limit: int) -> tuple[list[str], list[str]]:
+    small = [row.path for row in files if row.length <= limit]
+    return small, [row.path for row in files if row.length > limit]
 
 
 def _with_layout(files: DataFrame, headers: DataFrame) -> DataFrame:

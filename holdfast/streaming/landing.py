@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.plans.ingest import land_new_files
+from holdfast.plans.ingest import land_more, not_landed
 from holdfast.settings import FileSettings
 from holdfast.sources.deliveries import list_files, stream_files
 from holdfast.sources.feeds import FEEDS
 from holdfast.sources.store import Change, Store
 from holdfast.streaming.sink import start_stream
 
+# Spark's file stream does not show empty files, so the inbox is searched for them this rarely.
+BATCHES_PER_SEARCH = 100
+
 
 def keep_landing(
     spark: SparkSession,
@@ -24,14 +27,23 @@ def keep_landing(
     """Append each new archive or CSV file to the same tables as the batch ingest, exactly once.
 
     A file must appear whole: upload it under a name that starts with a dot, then rename it.
+    A batch opens only its own files. Empty ones, which hold no records, enter the audit at every
+    start and after every `BATCHES_PER_SEARCH` batches.
     """
     store = Store(spark, folder)
+
+    def empty_files() -> DataFrame:
+        return list_files(spark, inbox).where(F.col("length") == 0)
+
     with store.commit() as change:
         for feed in FEEDS:
             change.declare(feed.table, feed.schema(settings.id_type))
+        if not (overlooked := not_landed(store, empty_files())).isEmpty():
+            land_more(change, overlooked, settings)
 
     def land(change: Change, arrived: DataFrame) -> None:
-        empty = list_files(spark, inbox).where(F.col("length") == 0)
-        land_new_files(change, inbox, empty.union(arrived), settings)
+        if (change.notes["batch"] + 1) % BATCHES_PER_SEARCH == 0:
+            arrived = arrived.union(empty_files())
+        land_more(change, not_landed(store, arrived), settings)
 
     return start_stream(stream_files(spark, inbox), store, land, interval)

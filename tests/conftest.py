@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -45,3 +47,12 @@ def many_ranges(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles spread over all tasks, as large ones are."""
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def remote(spark: SparkSession, tmp_path: Path) -> str:
+    """The test's folder under an address that only Hadoop's file systems can open."""
+    mount = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{mount}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{mount}/data"

@@ -8,11 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.plans.features import build_features_from_files
 from holdfast.plans.ingest import AUDIT, REJECTED, ingest, rejection_summary
-from holdfast.session import session_options
-from holdfast.settings import FileSettings
+from holdfast.session import materialize, session_options
+from holdfast.settings import FileSettings, Settings
+from holdfast.sources import csv_lines
 from holdfast.sources.deliveries import identify, list_files, read_records
 from holdfast.sources.feeds import FEEDS
+from holdfast.sources.store import Store
+from holdfast.streaming.landing import keep_landing
 from tests import brute_force
 from tests.building import write_files, zipped
 from tests.comparing import assert_rows
@@ -165,8 +169,7 @@ def test_large_files_are_cut_anywhere_with_the_same_result(spark, tmp_path, piec
         **ODD_FILES,
     }
     inbox = write_files(tmp_path / "in", files)
-    with splits_of(spark, piece_bytes):
-        store = ingest(spark, inbox, tmp_path / "out", FileSettings(piece_bytes=piece_bytes))
+    store = ingest(spark, inbox, tmp_path / "out", FileSettings(piece_bytes=piece_bytes))
     assert_landed(store, files)
     assert store.read(REJECTED).where("file_id = 22").count() == 1
 
@@ -176,11 +179,11 @@ def test_one_large_file_with_a_literal_quote_is_parsed_whole_by_many_tasks(
     spark, many_ranges, tmp_path, name
 ):
     text = f'event_type,{VISITS}5" screen,1,,,,\n' + '"two\nlines",2,,,,\n' * 1999
-    inbox = write_files(tmp_path, {name: zipped({"a": text}) if name.endswith("zip") else text})
+    content = zipped({"a": text}) if name.endswith("zip") else text
+    files = identify(list_files(spark, write_files(tmp_path / "in", {name: content})))
+    records = read_records(files, FileSettings(piece_bytes=500), str(tmp_path / "scratch"))
     with splits_of(spark, 500):
-        files = identify(list_files(spark, inbox))
-        records = read_records(inbox, files, FileSettings(piece_bytes=500))
-    assert_shared_between_tasks(records.where("reason IS NULL"), 2000)
+        assert_shared_between_tasks(records.where("reason IS NULL"), 2000)
 
 
 def test_no_record_is_lost_around_a_huge_field(spark, tmp_path):
@@ -199,7 +202,7 @@ def test_lone_returns_long_headings_and_broken_quotes(spark, tmp_path):
     files = {
         "1_claims.csv": "member_id,diagnosis_date,icd_code\r\n1,,I10\rX\r\n2,,\r\r\n3\r,,I10\n",
         "2_claims.csv": f'"{"h" * 140_000}\n,",{CLAIMS}x,4,I10,\n',
-        "3_claims.csv": CLAIMS + '5,"I"10",\n6,"never closed,\n7,I10,\n',
+        "{x}[*]/3_claims.csv": CLAIMS + '5,"I"10",\n6,"never closed,\n7,I10,\n',
     }
     store = ingest(spark, write_files(tmp_path / "a+b%20", files), tmp_path / "out", SETTINGS)
     assert_rows(
@@ -249,3 +252,52 @@ def test_no_damage_to_a_file_stops_the_job(spark, tmp_path):
     store = ingest(spark, write_files(tmp_path / "in", files), tmp_path / "out", SETTINGS)
     assert store.read(AUDIT).count() == len(files)
     assert_rows(store.read("claims").where("file_id = 0"), [(0, 1, "I10", None)])
+
+
+def test_archives_of_any_size_land_alike_from_remote_storage(spark, tmp_path, remote):
+    lines = [f"{number},/,,,,{'padding ' * 600}" for number in range(7200)]
+    text = "\n".join([f"{VISITS.strip()},notes", *lines])
+    small, large = (zipped({"a": text}, how) for how in (zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED))
+    assert len(small) < SETTINGS.piece_bytes < len(large)
+    write_files(tmp_path / "in", {"1_web_visits.zip": small, "2_web_visits.zip": large})
+
+    ingest(spark, f"{remote}/in", f"{remote}/batch", SETTINGS)
+    keep_landing(spark, f"{remote}/in", tmp_path / "stream", SETTINGS).awaitTermination()
+    expected = [(file_id, number) for file_id in (1, 2) for number in range(7200)]
+    for output in ("batch", "stream"):
+        landed = Store(spark, tmp_path / output).read("web_visits")
+        assert_rows(landed.select("file_id", "member_id"), expected)
+
+
+def test_archives_in_chunks_are_judged_as_whole_ones(spark, tmp_path):
+    """Each is longer than its previewed tail. Some are cut or corrupted on purpose."""
+    rng = random.Random(1)
+    text = VISITS + "".join(f"{n},{rng.randbytes(4000).hex()},,,\n" for n in range(200))
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    archives = [zipped({"folder/": "", "folder/a": text}, method) for method in methods]
+    stored = archives[0]
+    archives += [stored[:-1], stored[:-2] + b"\x01\x00\n", b"prefix" + stored]
+    archives += [stored.replace(b"\n7,", b"\n8,"), zipped({"a": text, "b": ""}), text.encode()]
+    files = {f"{number}_web_visits.zip": content for number, content in enumerate(archives)}
+    inbox, settings = write_files(tmp_path / "in", files), FileSettings(piece_bytes=300_000)
+    assert_landed(ingest(spark, inbox, tmp_path / "out", settings), files)
+
+
+def test_only_records_that_cross_a_block_are_stored_or_shuffled(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        csv_lines, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+    )
+    text = CLAIMS + ('1,"I10",\n' * 4 + '2,"I\n1\n0",\n') * 1000
+    files = identify(list_files(spark, write_files(tmp_path / "in", {"claims.csv": text})))
+    records = read_records(files, FileSettings(piece_bytes=4001), str(tmp_path / "scratch"))
+    assert records.where("reason IS NULL").count() == 5000
+    assert len(stored) == 2 and all(0 < rows.count() <= 2 * len(text) / 4001 for rows in stored)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "partitioning" not in plan and "SinglePartition" not in plan
+
+
+def test_many_files_are_landed_in_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.deliveries.FILES_PER_PASS", 10)
+    inbox = write_files(tmp_path / "in", ODD_FILES)
+    assert_landed(build_features_from_files(spark, inbox, tmp_path / "out", Settings()), ODD_FILES)
