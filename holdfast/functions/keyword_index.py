@@ -1,0 +1,84 @@
+"""Searching texts for any number of keywords in one pass, inside the JVM.
+
+The beginnings of all keywords form one regular expression in the shape of a search tree, so the
+work at each character follows the length of a keyword and not their number. A hash table then leads
+from each beginning found to its topics, and to longer keywords that remain to be confirmed.
+"""
+
+from __future__ import annotations
+
+import zlib
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import groupby
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from holdfast.functions.shaping import constant
+from holdfast.functions.text import any_of
+
+# The characters of a keyword that enter the tree. This bounds the nesting of the expression.
+STEM_LENGTH = 32
+
+# Java tries alternatives one by one, so more than these are halved by their first character.
+_MAX_ALTERNATIVES = 4
+
+_TABLE = "array<array<struct<stem: string, topic: string, unconfirmed: string>>>"
+
+
+def topics_in(texts: Sequence[Column], keywords: Iterable[tuple[str, str]]) -> Column:
+    """The different topics of those `(topic, keyword)` pairs whose keyword is in one of the texts.
+
+    Characters compare exactly. Keywords must not be empty, and texts not null. Each text is used
+    more than once, so pass columns that are already computed.
+    """
+    by_stem = defaultdict(list)
+    for topic, keyword in sorted(set(keywords)):
+        unconfirmed = keyword if len(keyword) > STEM_LENGTH else None
+        by_stem[keyword[:STEM_LENGTH]].append((topic, unconfirmed))
+    if not by_stem:
+        return F.array().cast("array<string>")
+
+    # Only the longest stem at a place is found, so it also stands for those that it begins with.
+    slots = [[] for _ in by_stem]
+    for stem in by_stem:
+        implied = (entry for end in range(len(stem)) for entry in by_stem.get(stem[: end + 1], ()))
+        slots[zlib.crc32(stem.encode()) % len(slots)] += [
+            {"stem": stem, "topic": topic, "unconfirmed": unconfirmed}
+            for topic, unconfirmed in dict.fromkeys(implied)
+        ]
+    table, pattern = constant(slots, _TABLE), F.lit(f"(?=({_tree(sorted(by_stem))}))")
+
+    def topics_of(stem: Column) -> Column:
+        def holds(entry: Column) -> Column:
+            confirmed = any_of(text.contains(entry.unconfirmed) for text in texts)
+            return (entry.stem == stem) & (entry.unconfirmed.isNull() | confirmed)
+
+        return F.filter(table[F.crc32(stem) % len(slots)], holds).topic
+
+    stems = F.concat(*(F.regexp_extract_all(text, pattern) for text in texts))
+    return F.array_distinct(F.flatten(F.transform(F.array_distinct(stems), topics_of)))
+
+
+def _tree(stems: Sequence[str]) -> str:
+    """An expression for the longest of these sorted strings."""
+    branches = [
+        (_escaped(first), _tree([stem[1:] for stem in group]))
+        for first, group in groupby(filter(None, stems), key=lambda stem: stem[0])
+    ]
+    if len(branches) == 1 and stems[0]:
+        return _one_of(branches)
+    return f"(?:{_one_of(branches)}){'' if stems[0] else '?'}" if branches else ""
+
+
+def _one_of(branches: Sequence[tuple[str, str]]) -> str:
+    if len(branches) <= _MAX_ALTERNATIVES:
+        return "|".join(first + rest for first, rest in branches)
+    halves = branches[: len(branches) // 2], branches[len(branches) // 2 :]
+    return "|".join(f"(?=[{half[0][0]}-{half[-1][0]}])(?:{_one_of(half)})" for half in halves)
+
+
+def _escaped(character: str) -> str:
+    plain = character.isascii() and character.isalnum()
+    return character if plain else rf"\x{{{ord(character):x}}}"

@@ -23,12 +23,12 @@ def fold_case(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
-def searchable(texts: Sequence[Column], keywords: Iterable[str] | None = None) -> Column:
+def searchable(texts: Sequence[Column], keywords: Iterable[str]) -> Column:
     """The texts as one case-folded byte string, ready for `mentions_any`.
 
     Null text is empty. The pass that unifies sigma is skipped if the given keywords hold none.
     """
-    needs_sigma = keywords is None or any("σ" in _fold_keyword(word) for word in keywords)
+    needs_sigma = any("σ" in fold_keyword(word) for word in keywords)
     fold = fold_case if needs_sigma else F.lower
     folded = [fold(F.coalesce(text, F.lit(""))).cast("binary") for text in texts]
     return reduce(lambda left, right: F.concat(left, F.lit(_TEXT_BOUNDARY), right), folded)
@@ -36,7 +36,7 @@ def searchable(texts: Sequence[Column], keywords: Iterable[str] | None = None) -
 
 def mentions_any(page: Column, keywords: Iterable[str]) -> Column:
     """Whether a `searchable` page holds one of the keywords, even inside a longer word."""
-    return any_of(F.contains(page, F.lit(_fold_keyword(word).encode())) for word in keywords)
+    return any_of(F.contains(page, F.lit(fold_keyword(word).encode())) for word in keywords)
 
 
 def matches_any(texts: Sequence[Column], patterns: Iterable[str]) -> Column:
@@ -45,5 +45,6 @@ def matches_any(texts: Sequence[Column], patterns: Iterable[str]) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def _fold_keyword(keyword: str) -> str:
+def fold_keyword(keyword: str) -> str:
+    """`fold_case` for a keyword from the settings."""
     return keyword.lower().replace("ς", "σ")

@@ -8,12 +8,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import fold_case, matches_any, mentions_any, searchable
-from holdfast.session import BROADCAST_BYTES, materialize
+from holdfast.functions.keyword_index import topics_in
+from holdfast.functions.text import fold_case, fold_keyword, matches_any, mentions_any, searchable
+from holdfast.session import materialize
 from holdfast.settings import FeatureSettings
 
 PAGE_TEXTS = ("title", "description")
 
+# Up to this many keywords, searching for each on its own is faster than using an index.
+MAX_PLAIN_SEARCHES = 100
+
+# The index of this much of a keyword table, some 100,000 rows, is built and sent at a time.
+KEYWORD_CHUNK_BYTES = 4 * 2**20
+
 # 2**14 sketch registers keep the standard error of a distinct count near 0.8%.
 _REACH_PRECISION = 14
 
@@ -28,7 +35,12 @@ def with_mentions(
         found = {flags[name]: matches_any(texts, words) for name, words in keywords.items()}
         return visits.withColumns(found), flags
 
-    page = searchable(texts, (word for words in keywords.values() for word in words))
+    pairs = [(name, fold_keyword(word)) for name, words in keywords.items() for word in words]
+    if len(pairs) > MAX_PLAIN_SEARCHES:
+        found = {flag: F.array_contains("_topics", name) for name, flag in flags.items()}
+        return _with_topics(visits, pairs).withColumns(found).drop("_topics"), flags
+
+    page = searchable(texts, (word for _, word in pairs))
     found = {flags[name]: mentions_any(F.col("_page"), words) for name, words in keywords.items()}
     return visits.withColumn("_page", page).withColumns(found).drop("_page"), flags
 
@@ -55,29 +67,27 @@ def monthly_reach(visits: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def topic_visits(
-    visits: DataFrame, topic_keywords: DataFrame, chunk_bytes: int = BROADCAST_BYTES
+    visits: DataFrame, topic_keywords: DataFrame, chunk_bytes: int = KEYWORD_CHUNK_BYTES
 ) -> DataFrame:
     """Visits per member and topic, for topics defined by a table of `(topic, keyword)` rows.
 
     Keywords are plain text. A visit counts once per topic, however many of them it holds.
 
-    The keywords are measured and sent to the scan of the visits as one value, so page text is never
+    The keywords are measured and sent to the scan of the visits as an index, so page text is never
     shuffled. A table of more than `chunk_bytes` is sent in chunks, with one pass for each.
     """
     usable = topic_keywords.where(F.col("topic").isNotNull() & (F.col("keyword") != ""))
-    keywords = usable.select("topic", fold_case(F.col("keyword")).cast("binary").alias("keyword"))
+    keywords = usable.select("topic", fold_case(F.col("keyword")).alias("keyword")).distinct()
     size = keywords.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
     chunks = math.ceil(size / chunk_bytes)
 
     tagged = visits.dropna(subset=["member_id", "url"]).select(
-        "member_id",
-        # Behind a generator the page is folded once, and not again for each keyword.
-        F.explode(F.array(searchable([F.col(name) for name in PAGE_TEXTS]))).alias("page"),
-        F.array().cast("array<string>").alias("topics"),
+        "member_id", *PAGE_TEXTS, F.array().cast("array<string>").alias("topics")
     )
     for number in range(chunks):
         chunk = keywords.where(F.pmod(F.hash("topic", "keyword"), F.lit(chunks)) == number)
-        tagged = _with_topics_of(materialize(tagged) if number else tagged, chunk)
+        tagged = _with_topics(materialize(tagged) if number else tagged, chunk.collect())
+        tagged = tagged.withColumn("topics", F.array_union("topics", "_topics")).drop("_topics")
     return (
         tagged.select("member_id", F.explode_outer("topics").alias("topic"))
         .where(F.col("topic").isNotNull())
@@ -86,11 +96,7 @@ def topic_visits(
     )
 
 
-def _with_topics_of(pages: DataFrame, keywords: DataFrame) -> DataFrame:
-    def mentioned(entry: Column) -> Column:
-        return F.exists(entry.keywords, lambda keyword: F.contains("page", keyword))
-
-    by_topic = keywords.groupBy("topic").agg(F.collect_set("keyword").alias("keywords"))
-    entries = by_topic.agg(F.collect_list(F.struct("topic", "keywords"))).scalar()
-    found = F.array_union("topics", F.filter("entries", mentioned).topic)
-    return pages.withColumn("entries", entries).withColumn("topics", found).drop("entries")
+def _with_topics(visits: DataFrame, keywords: Sequence[tuple[str, str]]) -> DataFrame:
+    folded = {f"_{name}": fold_case(F.coalesce(name, F.lit(""))) for name in PAGE_TEXTS}
+    topics = topics_in([F.col(name) for name in folded], keywords)
+    return visits.withColumns(folded).withColumn("_topics", topics).drop(*folded)

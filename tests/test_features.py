@@ -178,6 +178,23 @@ def test_many_keywords_of_mixed_lengths_match_plain_search(spark, sample_tables,
     assert_rows(found, [(*key, times) for key, times in expected.items()])
 
 
+def test_the_keyword_index_finds_nested_long_and_special_keywords(spark):
+    rng, letters = random.Random(2), "aab😀.(]\\-^ \nÉς"
+    texts = ["".join(rng.choices(letters, k=rng.randrange(70))) for _ in range(120)] + ["a" * 40]
+    words = [text[rng.randrange(3) :][: rng.choice([1, 3, 5, 32, 33, 50])] for text in texts]
+    words += [word + "a" for word in words] + ["a" * size for size in range(1, 3000, 13)]
+    keywords = {f"topic_{n}": [w for w in words[n::60] if w] for n in range(60)} | {"none": []}
+    pages = [(n, text, rng.choice([None, *texts])) for n, text in enumerate(texts)]
+    visits = frame(spark, pages, "member_id bigint, title string, description string")
+    expected = [
+        (number, topic)
+        for number, *own in pages
+        for topic, listed in keywords.items()
+        if any(word in text for word in listed for text in own if text)
+    ]
+    assert_rows(tag_visits(visits, keywords).select("member_id", "category"), expected)
+
+
 def test_a_rerun_replaces_the_stored_table(spark, tmp_path, members, logs):
     build_features(members, logs, str(tmp_path), SETTINGS)
     spoiled = frame(spark, [*MEMBERS, MEMBERS[0], (None, 0, None, 0)], "members")
