@@ -15,8 +15,8 @@ from holdfast.operators.members import has_label
 from holdfast.operators.splits import in_test, in_train, with_sides
 from holdfast.session import materialize
 
-# The id, the label, the treatment and the keys of the split. All other features are inputs.
-NON_INPUTS = ("member_id", "churn", "outreach", "signup_month", "signup_year")
+# The id, the label, the treatment, and the keys of split and storage. All else is an input.
+NON_INPUTS = ("member_id", "churn", "outreach", "signup_month", "signup_year", "bucket")
 
 # A fit makes hundreds of passes, so a task should be worth starting and still fit in memory.
 FEWEST_ROWS_PER_TASK = 1_000

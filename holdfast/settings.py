@@ -36,7 +36,7 @@ class FileSettings:
     """How delivered files and stored tables are read.
 
     The two patterns are Spark datetime patterns, for files that do not write `yyyy-MM-dd` and
-    `yyyy-MM-dd HH:mm:ss`. Tasks share the text of a large archive in pieces of about `piece_bytes`.
+    `yyyy-MM-dd HH:mm:ss`. Tasks share the reading of a large file in pieces of `piece_bytes`.
     With the `id_type` "string", member ids are any text and are compared exactly.
     """
 
@@ -47,7 +47,7 @@ class FileSettings:
     id_type: str = "bigint"
 
     def __post_init__(self) -> None:
-        _require(self.piece_bytes > 0, "piece_bytes must be positive")
+        _require(self.piece_bytes > 1, "piece_bytes must be at least 2")
         _require(self.id_type in ("bigint", "string"), "id_type must be bigint or string")
 
 
@@ -56,7 +56,8 @@ class FeatureSettings:
     """How activity becomes features.
 
     `as_of` ends tenure and nothing else: it does not limit which activity counts. Keywords are
-    plain text unless `regex_keywords` makes them Java regular expressions.
+    plain text unless `regex_keywords` makes them Java regular expressions. A refresh stores members
+    in `buckets`, and rewrites only those that a load touches.
     """
 
     as_of: date = field(default_factory=date.today)
@@ -64,9 +65,11 @@ class FeatureSettings:
     categories: Mapping[str, Sequence[str]] = field(default_factory=CATEGORIES.copy)
     conditions: Mapping[str, str] = field(default_factory=CONDITIONS.copy)
     regex_keywords: bool = False
+    buckets: int = 32
 
     def __post_init__(self) -> None:
         _require(self.recent_days > 0, "recent_days must be positive")
+        _require(self.buckets > 0, "buckets must be positive")
         for name in (*self.categories, *self.conditions):
             _require(name.isidentifier(), f"{name!r} cannot be part of a column name")
         _require("total" not in self.categories, "a category cannot be named 'total'")
@@ -79,7 +82,8 @@ class FeatureSettings:
     @property
     def counting_rules(self) -> str:
         """All that running totals depend on, as text. Totals under other rules cannot be merged."""
-        rules = {name: value for name, value in asdict(self).items() if name != "as_of"}
+        rules = asdict(self)
+        del rules["as_of"], rules["buckets"]
         return json.dumps(rules)
 
 
