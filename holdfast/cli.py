@@ -11,17 +11,20 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from holdfast.operators.scores import usable_scores
 from holdfast.plans.analysis import MODEL_COMPARISON, analyse_files, analyse_tables
+from holdfast.plans.call_queue import extend_call_queue
 from holdfast.plans.features import FEATURES, build_features, build_features_from_files
 from holdfast.plans.ingest import ingest, rejection_summary
 from holdfast.plans.modelling import export_call_list, score_members
+from holdfast.plans.nightly import score_new_files
 from holdfast.plans.refresh import FeatureRefresh
 from holdfast.plans.reporting import SUMMARY
 from holdfast.queries import activity, evaluation, features, members, outreach, training
 from holdfast.session import get_session
 from holdfast.settings import Settings
 from holdfast.sources.store import Store
-from holdfast.sources.tables import read_members_and_logs
+from holdfast.sources.tables import read_members_and_logs, read_table
 from holdfast.streaming.landing import keep_landing
 
 QUERIES = {
@@ -92,6 +95,23 @@ def _rank(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     _list_tables(export_call_list(table, options.model, options.size, options.output, per_file))
 
 
+def _nightly(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    """Take in new files, update the features, and rank everyone with a published model."""
+    given = options.files, options.model, options.size, options.output
+    _list_tables(score_new_files(spark, *given, settings))
+
+
+def _queue(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    """Add daily call lists to a contact history, going by one delivered model's scores."""
+    delivered, *tables = (
+        read_table(spark, options.tables, name, settings.files.id_type)
+        for name in ("model_scores", "members", "member_updates")
+    )
+    scores = usable_scores(delivered.where(delivered.model_name == options.model_name))
+    days = options.since or options.through, options.through
+    _list_tables(extend_call_queue(scores, *tables, *days, options.size, options.output))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     """Answer one of the ready-made questions."""
     result = QUERIES[options.name](spark, options.tables, settings)
@@ -148,7 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--through", type=date.fromisoformat, required=True, help="last load_date")
     command(_score, "features", "model", "output")
     rank = command(_rank, "features", "model", "output")
-    rank.add_argument("--size", type=int, required=True, help="members on the call list")
+    nightly = command(_nightly, "files", "model", "output")
+    queue = command(_queue, "tables", "output")
+    queue.add_argument("--model-name", required=True, help="the model in model_scores to go by")
+    queue.add_argument("--since", type=date.fromisoformat, help="first day of a new history")
+    queue.add_argument("--through", type=date.fromisoformat, required=True, help="last day to list")
+    for listing in (rank, nightly, queue):
+        listing.add_argument("--size", type=int, required=True, help="members on a call list")
     query = command(_query, "tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("--output", help=folders["output"])

@@ -76,6 +76,9 @@ def _logistic(learner: Logistic, training: TrainingSet, inputs: list[Column]) ->
     churner and has a tiny value in that input alone. Up to a constant, that row's loss is
     penalty * w**2 / 2.
     """
+    if not inputs:
+        stayers = training.members - training.churners
+        return LogisticWeights([], math.log(training.churners / stayers))
     one = F.lit(1.0)
     members = _labelled_vectors(training.rows, [*inputs, one]).withColumn("weight", one)
     own_input = [

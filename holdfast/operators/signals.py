@@ -9,33 +9,35 @@ from holdfast.functions.metrics import wide
 from holdfast.operators.content import PAGE_TEXTS
 
 
-def screen_signals(labelled: DataFrame, visits: DataFrame, claims: DataFrame) -> DataFrame:
-    """Per word and code, however rare: churn with and without it, and their correlation.
+def member_signals(members: DataFrame, visits: DataFrame, claims: DataFrame) -> DataFrame:
+    """The rows of unique members, once for each `signal_kind` and `signal` that they have.
 
     Words are lower-cased runs of letters in the pages of visits that have a URL. A member either
     has a signal or not, so pages are made distinct per member before they are cut into words.
     """
-    labels = labelled.select("member_id", "churn")
     pages = visits.where(F.col("url").isNotNull()).select(
         "member_id", F.concat_ws(" ", *PAGE_TEXTS).alias("page")
     )
     runs = F.array_distinct(F.regexp_extract_all("page", F.lit(r"\p{L}+"), 0))
     words = (
         pages.distinct()
-        .join(labels, "member_id")
-        .select(*labels.columns, F.explode(runs).alias("run"))
-        .select(*labels.columns, F.lit("word").alias("signal_kind"), F.lower("run").alias("signal"))
+        .join(members, "member_id")
+        .select(*members.columns, F.lit("word").alias("signal_kind"), F.explode(runs).alias("run"))
+        .select(*members.columns, "signal_kind", F.lower("run").alias("signal"))
     )
-    diagnosed = claims.select("member_id", "icd_code").dropna().distinct().join(labels, "member_id")
-    codes = diagnosed.select(*labels.columns, F.lit("icd_code"), "icd_code")
+    coded = claims.select("member_id", "icd_code").dropna().distinct().join(members, "member_id")
+    return words.union(coded.select(*members.columns, F.lit("icd_code"), "icd_code")).distinct()
+
 
+def screen_signals(labelled: DataFrame, visits: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per word and code, however rare: churn with and without it, and their correlation."""
+    labels = labelled.select("member_id", "churn")
     everyone, all_churners = labels.agg(F.count("*"), F.count_if(F.col("churn") == 1)).first()
     having, churners = F.col("member_count"), F.col("churners")
     covariation = (wide(churners) * everyone - wide(having) * all_churners).cast("double")
     variation = having * float(all_churners * (everyone - all_churners)) * (everyone - having)
     return (
-        words.union(codes)
-        .distinct()
+        member_signals(labels, visits, claims)
         .groupBy("signal_kind", "signal")
         .agg(F.count("*").alias("member_count"), F.sum("churn").alias("churners"))
         .withColumns(

@@ -20,7 +20,7 @@ from holdfast.plans.features import FEATURES, build_features_from_files, landed_
 from holdfast.plans.reporting import RECOMMENDATIONS
 from holdfast.settings import FAMILIES, Learner, Settings, TrainingSettings
 from holdfast.sources.call_lists import write_call_list
-from holdfast.sources.store import Store
+from holdfast.sources.store import Change, Store
 
 MODEL_INPUTS = "model_inputs"
 SCORES = "scores"
@@ -72,17 +72,25 @@ def export_call_list(
     Nothing is fitted and no label is read. `RANKING` holds everyone, and `RECOMMENDATIONS` the CSV.
     """
     spark = features.sparkSession
-    model = ChurnModel.load(Store(spark, model_folder))
-    scored = model.classify(features).withColumnRenamed("churn_probability", "prioritization_score")
-    ranked, _ = number_rows(scored, [F.desc("prioritization_score"), "member_id"], "rank")
     store = Store(spark, folder)
-    with store.commit(model_name=model.name) as change:
-        everyone = change.replace(RANKING, ranked.withColumn("recommended", F.col("rank") <= size))
-        export = change.replace_files(RECOMMENDATIONS)
-        write_call_list(everyone.where("recommended"), size, export, members_per_file)
+    with store.commit() as change:
+        write_ranking(change, features, Store(spark, model_folder), size, members_per_file)
     return store
 
 
+def write_ranking(
+    change: Change, features: DataFrame, published: Store, size: int, members_per_file: int | None
+) -> None:
+    """Replace the two results of `export_call_list`."""
+    model = ChurnModel.load(published)
+    change.notes["model_name"] = model.name
+    scored = model.classify(features).withColumnRenamed("churn_probability", "prioritization_score")
+    ranked, _ = number_rows(scored, [F.desc("prioritization_score"), "member_id"], "rank")
+    everyone = change.replace(RANKING, ranked.withColumn("recommended", F.col("rank") <= size))
+    export = change.replace_files(RECOMMENDATIONS)
+    write_call_list(everyone.where("recommended"), size, export, members_per_file)
+
+
 def call_list_from_files(
     spark: SparkSession, inbox: str, learner: Learner, size: int, folder: str, settings: Settings
 ) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
-from holdfast.operators import conditions, content, log_health, recency, signals
+from holdfast.operators import conditions, content, log_health, recency, signals, silences
+from holdfast.operators.members import unique_members
 from holdfast.operators.splits import in_train
 from holdfast.queries.inputs import Inputs, query
 
@@ -83,3 +86,17 @@ def churn_signal_screen(data: Inputs) -> DataFrame:
     """How each word read and each diagnosis code goes with churn among the training members."""
     train = data.split().where(in_train())
     return signals.screen_signals(train, data.table("web_visits"), data.table("claims"))
+
+
+@query
+def engagement_survival(data: Inputs) -> DataFrame:
+    """The share of members who have not yet had 30 silent days, by days since their first activity.
+
+    There is a curve for everyone and one per priority condition, up to the last complete day.
+    """
+    settings = data.settings.features
+    times = silences.activity_times(data.table("web_visits"), data.table("app_usage"))
+    durations = silences.engagement_durations(times, settings.as_of - timedelta(1))
+    of_members = durations.join(unique_members(data.table("members")), "member_id", "left_semi")
+    diagnosed = conditions.member_conditions(data.table("claims"), settings.conditions)
+    return silences.survival_curves(of_members, diagnosed)

@@ -1,6 +1,12 @@
 """The results of `holdfast.queries.activity`, stated in DuckDB SQL."""
 
-from holdfast.queries.inputs_sql import CATEGORY_PATTERNS, PRIORITY_CLAIMS, mentions
+from holdfast.queries.inputs_sql import (
+    ACTIVITY,
+    CATEGORY_PATTERNS,
+    PRIORITY_CLAIMS,
+    UNIQUE_MEMBERS,
+    mentions,
+)
 
 _LOGS = (
     ("web_visits", "url", "ts"),
@@ -92,3 +98,35 @@ LOG_QUALITY_REPORT_SQL = " UNION ALL ".join(
     FROM {log}"""
     for log, value, time in _LOGS
 )
+
+ENGAGEMENT_SURVIVAL_SQL = f"""
+WITH {UNIQUE_MEMBERS}, {ACTIVITY}, {PRIORITY_CLAIMS},
+days AS (
+    SELECT *, lead(day, 1, DATE '2025-07-16') OVER (PARTITION BY member_id ORDER BY day) AS next_day
+    FROM (SELECT DISTINCT member_id, ts::DATE AS day FROM activity)
+    SEMI JOIN unique_members USING (member_id)
+    WHERE day <= DATE '2025-07-15'
+),
+outcomes AS (
+    SELECT member_id, min(day + 30) FILTER (next_day - day > 30) AS lapse,
+           (coalesce(lapse, DATE '2025-07-15') - min(day))::INT AS duration_days
+    FROM days
+    GROUP BY member_id
+),
+counted AS (
+    SELECT group_name, duration_days,
+           (sum(count(*)) OVER (PARTITION BY group_name ORDER BY duration_days DESC))::BIGINT
+               AS at_risk,
+           count(lapse) AS lapsed, count(*) - count(lapse) AS censored
+    FROM outcomes
+    JOIN (
+        SELECT member_id, 'all' AS group_name FROM outcomes
+        UNION SELECT member_id, condition_name FROM priority_claims
+    ) USING (member_id)
+    GROUP BY group_name, duration_days
+)
+SELECT *,
+       product(1 - lapsed / at_risk) OVER (PARTITION BY group_name ORDER BY duration_days)
+           AS survival
+FROM counted
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.models.blending import blend_scores
 from holdfast.operators import curves, segments, thresholds
 from holdfast.operators.calibration import calibrate
 from holdfast.operators.conditions import member_conditions
@@ -15,6 +16,7 @@ from holdfast.operators.significance import compare_aucs
 from holdfast.operators.splits import in_test
 from holdfast.queries.inputs import Inputs, query
 from holdfast.session import materialize
+from holdfast.settings import Logistic
 
 
 @query
@@ -96,6 +98,14 @@ def best_model(data: Inputs) -> DataFrame:
     return ranking.drop("optimal_cells", "default_cells")
 
 
+@query
+def blended_scores(data: Inputs) -> DataFrame:
+    """One probability per member from all delivered models, and its test AUC beside their best."""
+    members = data.with_split(unique_members(data.table("members")))
+    seed = data.settings.training.seed
+    return blend_scores(data.table("model_scores"), members, Logistic(), seed)
+
+
 @query
 def auc_by_cohort(data: Inputs) -> DataFrame:
     """Each model's AUC and calibration per signup month."""

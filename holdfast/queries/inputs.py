@@ -64,6 +64,10 @@ class Inputs:
         """The labelled members with their side of the split."""
         return with_sides(with_cohort(self.labelled()), self.settings.training.test_fraction)
 
+    def with_split(self, members: DataFrame) -> DataFrame:
+        """Add `split` to rows of unique members. It is null for those without a usable label."""
+        return members.join(self.split().select("member_id", "split"), "member_id", "left")
+
     def all_scores(self) -> DataFrame:
         """The usable delivered scores, whether or not the label table lists the id."""
         return usable_scores(self.table("model_scores"))

@@ -39,6 +39,13 @@ priority_claims AS (
     WHERE member_id IS NOT NULL
 )"""
 
+# Defines `activity`: the different times at which each id used web or app.
+ACTIVITY = """
+activity AS (
+    SELECT member_id, ts FROM web_visits WHERE url IS NOT NULL AND ts IS NOT NULL
+    UNION SELECT member_id, ts FROM app_usage WHERE event_type IS NOT NULL AND ts IS NOT NULL
+)"""
+
 # Health content categories and the pattern of each.
 CATEGORY_PATTERNS = {
     "nutrition": "nutrition|diet|mediterranean|fiber|eating",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from holdfast.operators import risk, sizing
 from holdfast.operators.campaign import plan_campaign
 from holdfast.operators.conditions import member_conditions
 from holdfast.operators.selection import rank_models
+from holdfast.plans.call_queue import CONTACT_HISTORY, extend_call_queue
 from holdfast.plans.reporting import RECOMMENDATIONS, SUMMARY, evaluate_scores, export_call_lists
 from holdfast.queries.inputs import Inputs, query
 from holdfast.session import materialize
@@ -19,6 +21,7 @@ from holdfast.sources.call_lists import read_call_list_per_model
 
 CUTOFF_PERCENTS = (1, 5, 10, 20, 50)
 OVERLAP_PERCENTS = (1, 5, 10, 20)
+QUEUE_DAYS = 15
 
 
 @query
@@ -103,6 +106,19 @@ def outreach_list(data: Inputs) -> DataFrame:
     return plan_campaign(scores, ranking, data.settings.outreach).outreach_list()
 
 
+@query
+def daily_call_queue(data: Inputs) -> DataFrame:
+    """Fifteen days of call lists by the best model, without anyone who left or was contacted."""
+    ranking = rank_models(materialize(data.split_scores()), data.settings.evaluation)
+    best = [row.model_name for row in ranking.where("selected").collect()]
+    scores = data.all_scores().where(F.col("model_name").isin(best))
+    tables = data.table("members"), data.table("member_updates")
+    first, folder = data.settings.features.as_of, data.work_folder("calls")
+    last = first + timedelta(QUEUE_DAYS - 1)
+    store = extend_call_queue(scores, *tables, first, last, data.call_list_size(), folder)
+    return store.read(CONTACT_HISTORY)
+
+
 @query
 def recommendations_csv(data: Inputs) -> DataFrame:
     """Export a call list of 200 per model as CSV, and return what the files hold."""

@@ -164,3 +164,36 @@ SELECT model_name, auc_test, 0.501202::DOUBLE AS baseline_auc, auc_test - 0.5012
        optimal_threshold, 'f1' AS objective, outreach_size, avg(churn) AS list_churn_rate
 FROM contacts GROUP BY model_name, auc_test, optimal_threshold, outreach_size
 """
+
+DAILY_CALL_QUEUE_SQL = f"""
+WITH RECURSIVE {RANKING},
+daily_members AS (
+    SELECT DATE '2025-07-16' + day::INT AS call_date, member_id, churn, outreach
+    FROM range(15) AS days (day), (FROM unique_members UNION ALL BY NAME FROM member_updates)
+    WHERE updated_at IS NULL OR updated_at < call_date
+    QUALIFY row_number() OVER (
+        PARTITION BY day, member_id ORDER BY updated_at DESC NULLS LAST, update_id DESC NULLS LAST
+    ) = 1
+),
+eligible AS MATERIALIZED (
+    SELECT call_date, member_id, score
+    FROM daily_members JOIN usable USING (member_id) JOIN ranking USING (model_name)
+    WHERE model_rank = 1 AND churn IS DISTINCT FROM 1 AND outreach IS DISTINCT FROM 1
+),
+queue (call_date, called) AS (
+    SELECT DATE '2025-07-16', []::BIGINT[]
+    UNION ALL
+    SELECT call_date + 1, list_concat(called, (
+        SELECT list(member_id ORDER BY score DESC, member_id)[:200]
+        FROM eligible
+        WHERE eligible.call_date = queue.call_date AND NOT list_contains(called, member_id)
+    ))
+    FROM queue
+    WHERE call_date < DATE '2025-07-30'
+)
+SELECT call_date, row_number() OVER (PARTITION BY call_date ORDER BY score DESC, member_id) AS rank,
+       member_id, score
+FROM eligible JOIN queue USING (call_date)
+WHERE NOT list_contains(called, member_id)
+QUALIFY rank <= 200
+"""

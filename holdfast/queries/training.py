@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from holdfast.models import inspection, validation
 from holdfast.models.churn_model import ChurnModel
-from holdfast.models.examples import Examples
+from holdfast.models.content_model import ContentModel, with_signals
+from holdfast.models.examples import Examples, input_names
 from holdfast.models.fitting import fit
 from holdfast.models.lapses import forecast_lapses
 from holdfast.models.uplift import rank_by_uplift
@@ -19,6 +20,7 @@ from holdfast.operators.campaign import plan_campaign
 from holdfast.operators.features import feature_table
 from holdfast.operators.selection import rank_models
 from holdfast.operators.snapshots import feature_snapshots
+from holdfast.operators.splits import in_train
 from holdfast.operators.totals import columns_by_log
 from holdfast.plans import modelling, promotion
 from holdfast.plans.analysis import MODEL_COMPARISON, RANKED_MEMBERS, Analysis, analyse_tables
@@ -67,6 +69,18 @@ def neural_network_scores(data: Inputs) -> DataFrame:
     return _fit_and_score(data, Network())
 
 
+@query
+def content_churn_model(data: Inputs) -> DataFrame:
+    """Every member's risk under a saved model of their features, words read and diagnosis codes."""
+    features = materialize(data.features())
+    described = with_signals(features, data.table("web_visits"), data.table("claims"))
+    rows = materialize(data.with_split(described))
+    store = Store(data.spark, data.work_folder("content-model"))
+    with store.commit() as change:
+        ContentModel.fit(rows.where(in_train()), input_names(features), Logistic()).save(change)
+    return ContentModel.load(store).score(rows, "split")
+
+
 @query
 def logistic_coefficients(data: Inputs) -> DataFrame:
     """How strongly each standardised input raises or lowers risk in the logistic model."""

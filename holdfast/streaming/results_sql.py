@@ -3,7 +3,7 @@
 The feature streams need no statement of their own: they end at the batch features.
 """
 
-from holdfast.queries.inputs_sql import RISK_RANK, SCORES
+from holdfast.queries.inputs_sql import ACTIVITY, RISK_RANK, SCORES, UNIQUE_MEMBERS
 
 DAILY_ENGAGEMENT_SQL = """
 SELECT ts::DATE AS activity_date, count(url) AS visits, count(event_type) AS sessions,
@@ -19,3 +19,16 @@ SELECT model_name, {RISK_RANK} AS rank, member_id, score, outreach AS received_o
 FROM scores
 QUALIFY rank <= 200
 """
+
+SILENCE_ALERTS_SQL = f"""
+WITH {UNIQUE_MEMBERS}, {ACTIVITY},
+silences AS (
+    SELECT member_id, ts AS silent_since, max(ts) OVER () AS clock,
+           lead(ts) OVER (PARTITION BY member_id ORDER BY ts) AS returned_at
+    FROM activity
+)
+SELECT member_id, silent_since, returned_at,
+       date_sub('day', silent_since, coalesce(returned_at, clock)) AS silent_days
+FROM silences SEMI JOIN unique_members USING (member_id)
+WHERE silent_days >= 30
+"""

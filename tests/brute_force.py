@@ -39,10 +39,14 @@ def best_list_size(ranked_labels: np.ndarray, limit: float = 1500) -> int:
 class ExactLogistic:
     """The minimiser of summed log-loss plus half the squared weights, on standardised inputs."""
 
-    def __init__(self, inputs: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> None:
+    def __init__(
+        self, inputs: np.ndarray, labels: np.ndarray, penalty: float = 1.0, unscaled: int = 0
+    ) -> None:
+        """The last `unscaled` inputs keep their size."""
         inputs, labels = np.asarray(inputs, float), np.asarray(labels, float)
         self.mean = inputs.mean(axis=0)
         self.scale = np.where(np.ptp(inputs, axis=0) == 0, 1, inputs.std(axis=0))
+        self.scale[len(self.scale) - unscaled :] = 1
         design = self._design(inputs)
         ridge = np.diag([penalty] * inputs.shape[1] + [0])
         self.weights = np.zeros(design.shape[1])

@@ -4,6 +4,7 @@ import pytest
 
 from holdfast import cli
 from holdfast.plans.analysis import RANKED_MEMBERS
+from holdfast.plans.call_queue import CONTACT_HISTORY
 from holdfast.plans.features import FEATURES
 from holdfast.plans.modelling import SCORES
 from holdfast.plans.reporting import RECOMMENDATIONS
@@ -48,6 +49,21 @@ def test_a_model_from_files_scores_refreshed_features_alike(spark, tmp_path, run
     riskiest = sorted(everyone, key=lambda row: (-row.churn_probability, row.member_id))[:7]
     assert [row.member_id for row in contacts.collect()] == [row.member_id for row in riskiest]
 
+    run("nightly --files @/files --model @/analysis/results --size 7 --output @/nightly")
+    export = Store(spark, tmp_path / "nightly").paths(RECOMMENDATIONS)
+    assert_rows(read_call_list(spark, *export), contacts.collect())
+
+
+def test_the_call_queue_goes_on_from_its_history(spark, tmp_path, run):
+    scores = [(n, name, n / 9 if name == "m" else 1 - n / 9) for n in range(4) for name in "mx"]
+    members = [(n, 0, None, 0) for n in range(4)]
+    tables = {"members": members, "model_scores": scores, "member_updates": []}
+    write_tables(tmp_path / "own", tables)
+    for day in ("2025-07-16", "2025-07-17"):
+        run(f"queue --tables @/own --model-name m --size 1 --through {day} --output @/calls")
+    history = Store(spark, tmp_path / "calls").read(CONTACT_HISTORY).collect()
+    assert {row.call_date.day: row.member_id for row in history} == {16: 3, 17: 2}
+
 
 def test_features_are_the_same_from_files_and_from_tables(spark, tmp_path, run):
     run("features --files @/files --output @/a")

@@ -35,6 +35,7 @@ STATED = [
     (activity.member_activity_spans, activity_sql.MEMBER_ACTIVITY_SPANS_SQL),
     (activity.unknown_member_activity, activity_sql.UNKNOWN_MEMBER_ACTIVITY_SQL),
     (activity.log_quality_report, activity_sql.LOG_QUALITY_REPORT_SQL),
+    (activity.engagement_survival, activity_sql.ENGAGEMENT_SURVIVAL_SQL),
     (features.web_features, features_sql.WEB_FEATURES_SQL),
     (features.app_features, features_sql.APP_FEATURES_SQL),
     (features.clinical_features, features_sql.CLINICAL_FEATURES_SQL),
@@ -66,6 +67,7 @@ STATED = [
     (outreach.optimal_outreach_size, outreach_sql.OPTIMAL_OUTREACH_SIZE_SQL),
     (outreach.outreach_plan_sizes, outreach_sql.OUTREACH_PLAN_SIZES_SQL),
     (outreach.outreach_list, outreach_sql.OUTREACH_LIST_SQL),
+    (outreach.daily_call_queue, outreach_sql.DAILY_CALL_QUEUE_SQL),
     (outreach.recommendations_csv, outreach_sql.RECOMMENDATIONS_SQL),
     (outreach.analysis_summary, outreach_sql.ANALYSIS_SUMMARY_SQL),
 ]
