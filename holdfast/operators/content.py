@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.keyword_index import topics_in
@@ -76,8 +76,7 @@ def topic_visits(
     The keywords are measured and sent to the scan of the visits as an index, so page text is never
     shuffled. A table of more than `chunk_bytes` is sent in chunks, with one pass for each.
     """
-    usable = topic_keywords.where(F.col("topic").isNotNull() & (F.col("keyword") != ""))
-    keywords = usable.select("topic", fold_case(F.col("keyword")).alias("keyword")).distinct()
+    keywords = _usable(topic_keywords).withColumn("keyword", fold_case(F.col("keyword")))
     size = keywords.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
     chunks = math.ceil(size / chunk_bytes)
 
@@ -96,6 +95,23 @@ def topic_visits(
     )
 
 
+def keyword_usage(visits: DataFrame, topic_keywords: DataFrame) -> DataFrame:
+    """The `visits` and different `readers` that each row of a keyword table catches by itself.
+
+    It shows the keywords that match nothing, and those that match far more than was meant.
+    """
+    listed = _usable(topic_keywords)
+    per_reader = topic_visits(visits, listed.withColumn("topic", F.col("keyword")))
+    counts = F.sum("visits").alias("visits"), F.count("*").alias("readers")
+    per_keyword = per_reader.groupBy(F.col("topic").alias("keyword")).agg(*counts)
+    caught = listed.join(per_keyword, "keyword", "left").fillna(0)
+    return caught.select("topic", "keyword", "visits", "readers")
+
+
+def _usable(topic_keywords: DataFrame) -> DataFrame:
+    return topic_keywords.select("topic", "keyword").dropna().where("keyword != ''").distinct()
+
+
 def _with_topics(visits: DataFrame, keywords: Sequence[tuple[str, str]]) -> DataFrame:
     folded = {f"_{name}": fold_case(F.coalesce(name, F.lit(""))) for name in PAGE_TEXTS}
     topics = topics_in([F.col(name) for name in folded], keywords)

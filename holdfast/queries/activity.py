@@ -35,6 +35,12 @@ def custom_topic_visits(data: Inputs) -> DataFrame:
     return content.topic_visits(data.table("web_visits"), keywords)
 
 
+@query
+def keyword_usage(data: Inputs) -> DataFrame:
+    """The visits and readers that each of the user's keywords catches, to weed the table."""
+    return content.keyword_usage(data.table("web_visits"), data.table("topic_keywords"))
+
+
 @query
 def recent_app_events(data: Inputs) -> DataFrame:
     """The app events of the 30 days before the newest one."""

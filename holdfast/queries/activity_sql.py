@@ -130,3 +130,11 @@ SELECT *,
            AS survival
 FROM counted
 """
+
+KEYWORD_USAGE_SQL = """
+SELECT topic, keyword, count(member_id) AS visits, count(DISTINCT member_id) AS readers
+FROM (SELECT DISTINCT * FROM topic_keywords WHERE topic IS NOT NULL AND keyword <> '')
+LEFT JOIN (FROM web_visits WHERE url IS NOT NULL)
+    ON contains(lower(title), lower(keyword)) OR contains(lower(description), lower(keyword))
+GROUP BY topic, keyword
+"""

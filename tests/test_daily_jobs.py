@@ -9,7 +9,7 @@ from holdfast.operators.features import feature_table
 from holdfast.operators.silences import engagement_durations
 from holdfast.plans import nightly
 from holdfast.plans.call_queue import CONTACT_HISTORY, extend_call_queue
-from holdfast.plans.ingest import REJECTED
+from holdfast.plans.ingest import REJECTED, ingest
 from holdfast.plans.modelling import RANKING, export_call_list, publish_model
 from holdfast.plans.reporting import RECOMMENDATIONS
 from holdfast.queries.inputs import SETTINGS
@@ -63,6 +63,10 @@ def test_nightly_runs_survive_stops_and_never_read_a_file_twice(spark, tmp_path,
     assert_rows(store.read(REJECTED).select("reason"), [("unknown_name",)])
     assert run().version == store.version
 
+    ingest(spark, f"{remote}/in", f"{remote}/out", SETTINGS.files)
+    with pytest.raises(ValueError, match="another job"):
+        run()
+
 
 def test_the_call_queue_follows_updates_and_never_changes_a_past_day(spark, tmp_path):
     rows = [(n, int(n == 1), None, {2: 1, 3: None, 4: 9}.get(n, 0)) for n in (*range(1, 10), 9)]

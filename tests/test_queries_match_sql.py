@@ -28,6 +28,7 @@ STATED = [
     (members.cohort_churn, members_sql.COHORT_CHURN_SQL),
     (activity.keyword_visits, activity_sql.KEYWORD_VISITS_SQL),
     (activity.custom_topic_visits, activity_sql.CUSTOM_TOPIC_VISITS_SQL),
+    (activity.keyword_usage, activity_sql.KEYWORD_USAGE_SQL),
     (activity.recent_app_events, activity_sql.RECENT_APP_EVENTS_SQL),
     (activity.recent_sessions_by_window, activity_sql.RECENT_SESSIONS_BY_WINDOW_SQL),
     (activity.priority_condition_members, activity_sql.PRIORITY_CONDITION_MEMBERS_SQL),
