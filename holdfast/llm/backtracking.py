@@ -32,17 +32,16 @@ class Backtracker:
 
     def pieces(self, word: str) -> list[str]:
         """The pieces of a word that is not empty."""
-        longest = dict(reversed(list(self._automaton.iter(word[::-1]))))
-        last, compatible = len(word) - 1, self._compatible
-        failed = bytearray(len(word) // 8 + 1)
-        found, start, piece = [""], 0, longest.get(last) or word[0]
+        longest, size, compatible = self._longest_matches(word), len(word), self._compatible
+        failed = bytearray(size // 8 + 1)
+        found, start, piece = [""], 0, longest[0]
         while True:
             end = start + len(piece)
             if not failed[end >> 3] >> (end & 7) & 1 and compatible(found[-1], piece):
                 found.append(piece)
-                if end > last:
+                if end == size:
                     return found[1:]
-                start, piece = end, longest.get(last - end) or word[end]
+                start, piece = end, longest[end]
                 continue
             while len(piece) == 1:
                 failed[start >> 3] |= 1 << (start & 7)
@@ -50,6 +49,13 @@ class Backtracker:
                 start -= len(piece)
             piece = self._shorter[piece]
 
+    def _longest_matches(self, word: str) -> list[str]:
+        longest, settled = list(word), -1
+        for from_end, piece in self._automaton.iter(word[::-1]):
+            if from_end != settled:
+                longest[~from_end], settled = piece, from_end
+        return longest
+
     def _longest_prefix(self, piece: str) -> str:
         prefixes = (piece[:size] for size in range(len(piece) - 1, 1, -1))
         return next((prefix for prefix in prefixes if prefix in self._scores), piece[0])

@@ -135,7 +135,7 @@ class _WordEncoder(dict):
         if self._size > _REMEMBERED_BYTES:
             self.clear()
             self._size = 0
-        packed, pieces = self._packed, self._pieces(word.decode())
+        packed, pieces = self._packed, self._pieces(word.decode(errors="replace"))
         self[word] = ids = b"".join([packed.get(piece) or self._bytes(piece) for piece in pieces])
         self._size += _BYTES_PER_WORD + len(word) + len(ids)
         return ids
