@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import LOWER_CASE, offsets_of, scramble, slices
+from holdfast.llm.tallies import PACKED, packed, summed, unpacked
 from holdfast.operators.frames import stack
-from holdfast.session import BROADCAST_BYTES, new_work_folder, session_options
+from holdfast.session import BROADCAST_BYTES, new_work_folder, session_options, shuffle_partitions
 from holdfast.sources.folders import Folder
 
 UNKNOWN_LANGUAGE = "und"
@@ -37,7 +39,8 @@ _FOLDED = LOWER_CASE.translate(bytes.maketrans(b"\t" + BREAKS, b" " + b"\n" * le
 _SLICE_BYTES = 4 * 2**20
 _NEVER = 254
 
-_TALLY = "lang string, phrase string, words tinyint, since smallint, count bigint"
+# There is a bucket of phrases for this much text, so that the counts of one fit into a task.
+_TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
 # Each step is stored, so its shuffle files can go at once. Shards are written without a sort.
 _OPTIONS = {
@@ -81,22 +84,23 @@ def count_phrases(documents: DataFrame, counting: Counting = Counting()) -> Data
     step, last_step, running, results = 0, counting.shards - 1, [], []
     with session_options(spark, _OPTIONS):
         shards = _dealt(documents, counting.shards, folder.path("shards"))
+        text_bytes = shards.agg(F.sum("bytes")).first()[0] or 0
+        buckets = max(4 * shuffle_partitions(spark), text_bytes // _TEXT_BYTES_PER_BUCKET)
         while step <= last_step:
             shared = spark.sparkContext.broadcast(schedule)
             shard = shards.where(F.col("shard") == step % counting.shards)
-            counts = stack(_scan(shard, shared, step, counting), *running)
-            summed = counts.groupBy(counts.columns[:-1]).agg(F.sum("count").alias("count"))
+            counts = summed(stack(_scan(shard, shared, step, counting, buckets), *running))
             under_way = F.col("since") + counting.shards - 1 > step
-            stored = _stored(summed.where(under_way | frequent), folder.path(f"step-{step}"))
+            stored = _stored(counts.where(under_way | frequent), folder.path(f"step-{step}"))
             shared.destroy()
 
             running = [stored.where(under_way)]
             results.append(stored.where(~under_way))
             extensible = F.col("words").between(1, counting.max_words - 1)
-            if _enter(schedule, stored.where(frequent & extensible), step):
+            if _enter(schedule, unpacked(stored.where(frequent & extensible)), step):
                 last_step = step + counting.shards
             step += 1
-        counted = _stored(stack(*results), folder.path("counts"))
+        counted = _stored(unpacked(stack(*results)), folder.path("counts"))
     for name in ("shards", *(f"step-{number}" for number in range(step))):
         folder.remove(name)
     return counted
@@ -107,6 +111,7 @@ def _dealt(documents: DataFrame, shards: int, path: str) -> DataFrame:
     rows = documents.where(F.col("text").isNotNull()).select(
         F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         "text",
+        F.octet_length("text").alias("bytes"),
         (F.monotonically_increasing_id() % shards).alias("shard"),
     )
     return _stored(rows, path, "shard")
@@ -117,18 +122,20 @@ def _stored(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _scan(shard: DataFrame, schedule: Broadcast, step: int, counting: Counting) -> DataFrame:
+def _scan(
+    shard: DataFrame, schedule: Broadcast, step: int, counting: Counting, buckets: int
+) -> DataFrame:
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _words_in(batches):
-            if step < counting.shards:
-                everywhere = np.arange(len(words.codes))
-                for length in (0, 1):
-                    yield words.tally(length, everywhere, np.zeros_like(everywhere))
-            for length, since in words.activations(schedule.value, counting.max_words):
+            phrases = zip(words.hashes(), words.activations(schedule.value))
+            for length, (hashes, since) in zip(range(counting.max_words + 1), phrases):
                 active = np.flatnonzero((since <= step) & (step < since + counting.shards))
-                yield words.tally(length, active, since)
+                if len(active):
+                    tallies, examples = words.tally(length, active)
+                    tallies["bucket"] = (hashes[examples] % np.uint64(buckets)).astype(np.int64)
+                    yield from packed(pa.table(tallies | {"since": since[examples]})).to_batches()
 
-    return shard.select("lang", "text").mapInArrow(tally, _TALLY)
+    return shard.select("lang", "text").mapInArrow(tally, PACKED)
 
 
 def _enter(schedule: np.ndarray, frequent: DataFrame, step: int) -> bool:
@@ -191,35 +198,38 @@ class _Words:
         self.languages = np.repeat(languages.indices.to_numpy(), np.diff(self.firsts))
         self.follows_break = np.zeros(len(starts) + 1, bool)
         self.follows_break[np.searchsorted(starts, np.flatnonzero(breaks))] = True
+        self._of_words = _hashed(self.vocabulary)[self.codes]
+        self._of_phrases = [scramble(_hashed(self.names))[self.languages]]
 
     def hashes(self) -> Iterator[np.ndarray]:
-        """For lengths 1, 2 and so on: the hash of the phrase that starts at each word."""
-        own = _hashed(self.vocabulary)[self.codes]
-        hashes = scramble(_hashed(self.names))[self.languages]
-        while True:
-            hashes = scramble(hashes + own)
-            yield hashes
-            hashes, own = hashes[:-1], own[1:]
+        """For lengths 0, 1 and so on: the hash of the phrase that starts at each word."""
+        for length in count():
+            if length == len(self._of_phrases):
+                last_words = self._of_words[length - 1 :]
+                shorter = self._of_phrases[-1][: len(last_words)]
+                self._of_phrases.append(scramble(shorter + last_words))
+            yield self._of_phrases[length]
 
     def text_hashes(self) -> np.ndarray:
         """The hash of each whole text, which must be one phrase."""
         lengths, found = np.diff(self.firsts), np.zeros(len(self.firsts) - 1, np.uint64)
-        for length, hashes in zip(range(1, lengths.max(initial=0) + 1), self.hashes()):
+        for length, hashes in zip(range(lengths.max(initial=0) + 1), self.hashes()):
             found[lengths == length] = hashes[self.firsts[:-1][lengths == length]]
         return found
 
-    def activations(self, schedule: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For lengths 2 and up: the step from which the phrase that starts at each word counts."""
+    def activations(self, schedule: np.ndarray) -> Iterator[np.ndarray]:
+        """For lengths 0, 1 and so on: the step from which the phrase at each word is counted."""
         since = np.zeros(len(self.codes), np.int16)
-        for length, hashes in zip(range(2, max_words + 1), self.hashes()):
+        yield from (since, since)
+        for hashes in islice(self.hashes(), 1, None):
             reached = np.maximum(*(schedule[cell] for cell in _cells(hashes, len(schedule))))
             ready = np.maximum(since, reached + 1)
             since = np.maximum(ready[:-1], ready[1:])
             since[self.follows_break[1 : len(since) + 1]] = _NEVER + 1
-            yield length, since
+            yield since
 
-    def tally(self, length: int, starts: np.ndarray, since: np.ndarray) -> pa.RecordBatch:
-        """Count the phrases of this length that begin at `starts`."""
+    def tally(self, length: int, starts: np.ndarray) -> tuple[dict, np.ndarray]:
+        """Count the phrases of this length that begin at `starts`. Also gives a place of each."""
         kinds = self.languages[starts]
         for ahead in range(length):
             longer = kinds.astype(np.int64) * len(self.vocabulary) + self.codes[starts + ahead]
@@ -230,12 +240,6 @@ class _Words:
         example, counts = example[counts > 0], counts[counts > 0]
         words = [self.vocabulary.take(self.codes[example + ahead]) for ahead in range(length)]
         phrases = pc.binary_join_element_wise(*words or [pa.repeat("", len(counts))], " ")
-        return pa.record_batch(
-            {
-                "lang": self.names.take(self.languages[example]),
-                "phrase": phrases,
-                "words": np.full(len(counts), length, np.int8),
-                "since": since[example].astype(np.int16),
-                "count": counts,
-            }
-        )
+        languages = pa.DictionaryArray.from_arrays(self.languages[example], self.names)
+        sizes = np.full(len(counts), length, np.int8)
+        return {"lang": languages, "phrase": phrases, "words": sizes, "count": counts}, example
