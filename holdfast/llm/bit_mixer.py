@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.batches import LOWER_CASE, lists_of, offsets_of, owners, ranges
+from holdfast.llm.batches import LOWER_CASE, lists_of, offsets_of, ranges
 
 # The mixer learns after every block, and keeps what it has learnt to the end of the text.
 BLOCK_BYTES = 128
@@ -168,17 +168,9 @@ class Predictors:
         odds, gates = self.inputs(events)
         return Opinions(codes, odds.view(np.int64), gates.astype(np.uint8))
 
-    def lacking(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the keys of the slots that it asks for and the tables do not hold."""
-        blocks = Blocks.of(texts)
-        events, codes = self._distinct_events(blocks)
-        keys = self.lacking_for(events)
-        sizes = np.diff(keys.offsets.to_numpy())
-        rows, columns = np.nonzero((sizes > 0)[codes] & blocks.in_use(slice(None)))
-        pairs = np.unique(owners(blocks.offsets)[rows] * len(events) + codes[rows, columns])
-        text, event = np.divmod(pairs, len(events))
-        per_text = np.bincount(text, sizes[event], len(texts)).astype(np.int64)
-        return lists_of(per_text, keys.take(event).flatten())
+    def lacking(self, texts: pa.Array) -> pa.Array:
+        """The different keys of the slots that these texts ask for and the tables do not hold."""
+        return self.lacking_for(self.contexts.count(texts)[0]).flatten().unique()
 
     def lacking_for(self, events: np.ndarray) -> pa.ListArray:
         """For each event, the keys of the slots that it asks for and the tables do not hold."""

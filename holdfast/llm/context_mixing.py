@@ -9,7 +9,7 @@ foreign matter take many. Texts are modelled as UTF-8 with A to Z lower-cased, a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import SLICE_BYTES, per_text, slices
+from holdfast.llm.batches import SLICE_BYTES, lists_of, slices
 from holdfast.llm.bit_mixer import Contexts, Mixer
 from holdfast.llm.columns import or_empty
 from holdfast.llm.context_counts import COMMON_SLOTS, SlotTable, count_events, tabulate, with_rare
 from holdfast.llm.mixer_weights import fit_weights
+from holdfast.session import materialize
 
 # The texts of a slice share their look-ups and their steps, so larger slices are cheaper.
 _SCORING_BYTES = 2 * SLICE_BYTES
@@ -63,21 +64,43 @@ def score_documents(
     texts tie, null or repeated ids do not matter, and no rows give no rows. A null text is empty.
     Other columns are ignored.
     """
-    common, weights = model.slots.common, model.weights
-
-    def code_lengths(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        bits, start = [], 0
-        for part in slices(texts, _SCORING_BYTES):
-            predictors = with_rare(common, rare.slice(start, len(part)))
-            bits.append(Mixer(predictors, weights).code_lengths(part))
-            start += len(part)
-        return pa.array(np.concatenate(bits))
-
-    lacking = per_text(common.lacking, "array<long>", "text")
-    rows = model.slots.attach(documents.select("doc_id", "text"), lacking)
-    bits = F.arrow_udf(code_lengths, "double")("text", "rare")
+    rows, bits = documents.select("doc_id", "text"), F.col("bits")
+    if model.slots.rare is None:
+        mixer = Mixer(model.slots.common, model.weights)
+        bits = F.arrow_udf(lambda texts: _code_lengths(mixer, texts), "double")("text")
+    else:
+        rows = _score_in_bundles(rows, model)
     return rows.select(
         *beside,
         (bits * -math.log10(2)).alias("score"),
         (bits / (F.octet_length(or_empty("text")) + 1)).alias("bits_per_byte"),
     )
+
+
+def _code_lengths(mixer: Mixer, texts: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate(list(map(mixer.code_lengths, slices(texts, _SCORING_BYTES)))))
+
+
+def _score_in_bundles(rows: DataFrame, model: ContextModel) -> DataFrame:
+    """Add `bits`. Megabytes of texts ask for rare slots together, so none is asked for often."""
+    common, weights, fields = model.slots.common, model.weights, rows.schema.toNullable()
+    names = ["rows", "lacking"]
+
+    def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = batch.to_struct_array()
+            for texts in slices(batch["text"], _SCORING_BYTES):
+                lists = rest[: len(texts)], common.lacking(texts)
+                yield pa.record_batch([lists_of([len(own)], own) for own in lists], names)
+                rest = rest[len(texts) :]
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundled in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            own = pa.RecordBatch.from_struct_array(bundled["rows"].flatten())
+            mixer = Mixer(with_rare(common, bundled["rare"]), weights)
+            yield own.append_column("bits", _code_lengths(mixer, own["text"]))
+
+    schema = f"rows array<{fields.simpleString()}>, lacking array<bigint>"
+    bundles = materialize(rows.mapInArrow(bundle, schema))
+    answered = model.slots.attach(bundles, F.col("lacking")).drop("lacking")
+    return answered.mapInArrow(score, f"{fields.toDDL()}, bits double")

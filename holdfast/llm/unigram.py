@@ -59,7 +59,9 @@ def unigram_scores(
 
     The most frequent words of up to `max_common_bytes`, at most `common_words`, go to the tasks,
     and all others are looked up by a join. The result is exact either way, but frequent words never
-    meet in a shuffle. Rows are scored by themselves, whatever their ids.
+    meet in a shuffle. Rows are scored whole and by themselves, also repeated ones and whatever
+    their ids. A null or empty text has only its end token, no rows give no rows, and columns that
+    are not `beside` are ignored.
     """
     words = model.counts.where(F.octet_length("word").between(1, max_common_bytes))
     common = _most_frequent(words, common_words).toArrow()

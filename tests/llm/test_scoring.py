@@ -100,6 +100,52 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
     assert np.exp(nats[256] - nats[:256]).sum() == pytest.approx(1, abs=1e-3)
 
 
+def bit_by_bit(text, training, start_weights):
+    """The code length of a text, from plain counts and one bit at a time."""
+
+    def bits_of(own):
+        data = b"\xff" * 4 + ascii_lower(own).encode() + b"\xff"
+        for at in range(4, len(data)):
+            for bit in range(8):
+                seen = bit, data[at] >> 8 - bit
+                contexts = [(data[at - order : at], seen) for order in CONTEXTS.orders]
+                yield at - 4, bit, contexts, data[at] >> 7 - bit & 1
+
+    def log_odds(context):
+        exact = math.log((counts[context, 1] + 0.4) / (counts[context, 0] + 0.4))
+        return max(-127, min(127, round(exact * 12))) / 12
+
+    events = (event for own in training for event in bits_of(own))
+    counts = Counter((context, value) for _, _, contexts, value in events for context in contexts)
+    weights, inertia, slopes = start_weights.astype(float), 400.0, np.zeros(start_weights.shape)
+    corrections, pending, length = Counter(), Counter(), 0
+    for at, bit, contexts, value in bits_of(text):
+        if at % 128 == bit == 0:
+            inertia += slopes**2
+            weights += 0.1 * slopes / np.sqrt(inertia)
+            corrections.update(pending)
+            slopes, pending = slopes * 0, Counter()
+        inputs = np.array([log_odds(context) for context in contexts])
+        if bit == 0:
+            before = contexts[0][0]
+            kinds = [before in b" \t\n\r\xff", before.isalpha(), before >= b"\x80", True]
+            gate = 2 * kinds.index(True) + (inputs[-1] != 0)
+        mixed = max(-15.99, min(15.99, weights[:, gate, bit] @ inputs))
+        chance = 1 / (1 + math.exp(-mixed - corrections[bit, int(mixed + 16)]))
+        length -= math.log2(chance if value else 1 - chance)
+        slopes[:, gate, bit] += (value - chance) * inputs
+        pending[bit, int(mixed + 16)] += 0.005 * (value - chance)
+    return length
+
+
+def test_scores_equal_those_of_a_mixer_that_goes_bit_by_bit(spark, model):
+    rows = [(1, sentence(700, 200)), (2, f"{prose(2)} Ünï, 12\n" * 3), (3, None)]
+    scores = dict(score_documents(documents(spark, rows), model).drop("bits_per_byte").collect())
+    training = [text for _, text in TRAINING]
+    expected = {n: -math.log10(2) * bit_by_bit(text, training, model.weights) for n, text in rows}
+    assert scores == pytest.approx(expected, rel=1e-4)
+
+
 def test_tuning_and_adapting_both_save_bits(mixer):
     unseen = pa.array([sentence(n) for n in range(500, 520)])
     untuned = Mixer.untuned(mixer.predictors)
