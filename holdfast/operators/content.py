@@ -8,19 +8,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.keyword_index import topics_in
-from holdfast.functions.text import fold_case, fold_keyword, matches_any, mentions_any, searchable
-from holdfast.session import materialize
+from holdfast.functions.text import fold_case, matches_any, mentions_any, searchable
+from holdfast.operators.frames import stack
+from holdfast.operators.keyword_index import occurrences
+from holdfast.session import BROADCAST_BYTES
 from holdfast.settings import FeatureSettings
 
 PAGE_TEXTS = ("title", "description")
 
-# Up to this many keywords, searching for each on its own is faster than using an index.
+# Up to this many keywords, searching for each on its own is faster than probing an index.
 MAX_PLAIN_SEARCHES = 100
 
-# The index of this much of a keyword table, some 100,000 rows, is built and sent at a time.
-KEYWORD_CHUNK_BYTES = 4 * 2**20
-
 # 2**14 sketch registers keep the standard error of a distinct count near 0.8%.
 _REACH_PRECISION = 14
 
@@ -35,12 +33,7 @@ def with_mentions(
         found = {flags[name]: matches_any(texts, words) for name, words in keywords.items()}
         return visits.withColumns(found), flags
 
-    pairs = [(name, fold_keyword(word)) for name, words in keywords.items() for word in words]
-    if len(pairs) > MAX_PLAIN_SEARCHES:
-        found = {flag: F.array_contains("_topics", name) for name, flag in flags.items()}
-        return _with_topics(visits, pairs).withColumns(found).drop("_topics"), flags
-
-    page = searchable(texts, (word for _, word in pairs))
+    page = searchable(texts, (word for words in keywords.values() for word in words))
     found = {flags[name]: mentions_any(F.col("_page"), words) for name, words in keywords.items()}
     return visits.withColumn("_page", page).withColumns(found).drop("_page"), flags
 
@@ -67,32 +60,25 @@ def monthly_reach(visits: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def topic_visits(
-    visits: DataFrame, topic_keywords: DataFrame, chunk_bytes: int = KEYWORD_CHUNK_BYTES
+    visits: DataFrame, topic_keywords: DataFrame, chunk_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Visits per member and topic, for topics defined by a table of `(topic, keyword)` rows.
 
     Keywords are plain text. A visit counts once per topic, however many of them it holds.
 
-    The keywords are measured and sent to the scan of the visits as an index, so page text is never
-    shuffled. A table of more than `chunk_bytes` is sent in chunks, with one pass for each.
+    The keywords are measured and sent to the scan of the visits, so page text is never shuffled. A
+    table of more than `chunk_bytes` is sent in chunks, with one scan for each.
     """
-    keywords = _usable(topic_keywords).withColumn("keyword", fold_case(F.col("keyword")))
-    size = keywords.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
-    chunks = math.ceil(size / chunk_bytes)
-
-    tagged = visits.dropna(subset=["member_id", "url"]).select(
-        "member_id", *PAGE_TEXTS, F.array().cast("array<string>").alias("topics")
-    )
-    for number in range(chunks):
-        chunk = keywords.where(F.pmod(F.hash("topic", "keyword"), F.lit(chunks)) == number)
-        tagged = _with_topics(materialize(tagged) if number else tagged, chunk.collect())
-        tagged = tagged.withColumn("topics", F.array_union("topics", "_topics")).drop("_topics")
-    return (
-        tagged.select("member_id", F.explode_outer("topics").alias("topic"))
-        .where(F.col("topic").isNotNull())
-        .groupBy("member_id", "topic")
-        .agg(F.count("*").alias("visits"))
-    )
+    folded = fold_case(F.col("keyword")).cast("binary")
+    keywords = _usable(topic_keywords).withColumn("keyword", folded).distinct()
+    count, size = keywords.agg(F.count("*"), F.sum(F.length(F.to_json(F.struct("*"))))).first()
+    page = searchable([F.col(name) for name in PAGE_TEXTS]).alias("page")
+    pages = visits.dropna(subset=["member_id", "url"]).select("member_id", page)
+    if count <= MAX_PLAIN_SEARCHES:
+        tagged = _searched_one_by_one(pages, keywords.collect())
+    else:
+        tagged = _looked_up(pages, keywords, math.ceil(size / chunk_bytes))
+    return tagged.groupBy("member_id", "topic").agg(F.sum("visits").alias("visits"))
 
 
 def keyword_usage(visits: DataFrame, topic_keywords: DataFrame) -> DataFrame:
@@ -112,7 +98,16 @@ def _usable(topic_keywords: DataFrame) -> DataFrame:
     return topic_keywords.select("topic", "keyword").dropna().where("keyword != ''").distinct()
 
 
-def _with_topics(visits: DataFrame, keywords: Sequence[tuple[str, str]]) -> DataFrame:
-    folded = {f"_{name}": fold_case(F.coalesce(name, F.lit(""))) for name in PAGE_TEXTS}
-    topics = topics_in([F.col(name) for name in folded], keywords)
-    return visits.withColumns(folded).withColumn("_topics", topics).drop(*folded)
+def _searched_one_by_one(pages: DataFrame, keywords: Sequence[tuple[str, bytes]]) -> DataFrame:
+    found = F.array(*(F.when(F.contains("page", F.lit(word)), topic) for topic, word in keywords))
+    topic = F.explode(F.array_distinct(found.cast("array<string>"))).alias("topic")
+    return pages.select("member_id", topic, F.lit(1).alias("visits")).dropna()
+
+
+def _looked_up(pages: DataFrame, keywords: DataFrame, chunks: int) -> DataFrame:
+    """Any one occurrence in a page is found as often as the member has visited that page."""
+    chunk = F.pmod(F.hash("topic", "keyword"), F.lit(chunks))
+    found = stack(*(occurrences(pages, keywords.where(chunk == n)) for n in range(chunks)))
+    page, occurrence = F.xxhash64("page").alias("page"), F.xxhash64("keyword", "start")
+    each = found.groupBy("member_id", "topic", page, occurrence).count()
+    return each.groupBy("member_id", "topic", "page").agg(F.max("count").alias("visits"))

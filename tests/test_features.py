@@ -147,11 +147,12 @@ def test_case_is_ignored_but_not_accents_and_texts_are_searched_apart(spark):
     assert_rows(tagged.select("member_id", "category"), [(1, "coffee"), (4, "world")])
 
 
-def test_a_keyword_table_in_chunks_gives_the_same_result(spark):
+def test_a_keyword_table_in_chunks_gives_the_same_result(spark, monkeypatch):
     tables = awkward_tables()
     visits, keywords = (frame(spark, tables[n], n) for n in ("web_visits", "topic_keywords"))
     at_once = topic_visits(visits, keywords).collect()
     assert len({row.topic for row in at_once}) == 4
+    monkeypatch.setattr("holdfast.operators.content.MAX_PLAIN_SEARCHES", 0)
     assert_rows(topic_visits(visits, keywords, chunk_bytes=80), at_once)
     assert topic_visits(visits, keywords.limit(0)).isEmpty()
 
@@ -181,18 +182,21 @@ def test_many_keywords_of_mixed_lengths_match_plain_search(spark, sample_tables,
 def test_the_keyword_index_finds_nested_long_and_special_keywords(spark):
     rng, letters = random.Random(2), "aab😀.(]\\-^ \nÉς"
     texts = ["".join(rng.choices(letters, k=rng.randrange(70))) for _ in range(120)] + ["a" * 40]
-    words = [text[rng.randrange(3) :][: rng.choice([1, 3, 5, 32, 33, 50])] for text in texts]
+    sizes = [1, 2, 3, 4, 7, 8, 9, 50]
+    words = [text[rng.randrange(3) :][: rng.choice(sizes)] for text in texts]
     words += [word + "a" for word in words] + ["a" * size for size in range(1, 3000, 13)]
     keywords = {f"topic_{n}": [w for w in words[n::60] if w] for n in range(60)} | {"none": []}
     pages = [(n, text, rng.choice([None, *texts])) for n, text in enumerate(texts)]
     visits = frame(spark, pages, "member_id bigint, title string, description string")
     expected = [
-        (number, topic)
+        (number, topic, 2)
         for number, *own in pages
         for topic, listed in keywords.items()
         if any(word in text for word in listed for text in own if text)
     ]
-    assert_rows(tag_visits(visits, keywords).select("member_id", "category"), expected)
+    pairs = [(topic, word) for topic, listed in keywords.items() for word in listed]
+    twice = visits.union(visits).withColumn("url", F.lit("/"))
+    assert_rows(topic_visits(twice, frame(spark, pairs, "topic_keywords")), expected)
 
 
 def test_a_rerun_replaces_the_stored_table(spark, tmp_path, members, logs):
