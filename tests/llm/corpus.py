@@ -6,6 +6,7 @@ import random
 import re
 import string
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +79,20 @@ def blank_words(text: str | None) -> list[str]:
 
 def windows(words: Sequence, width: int) -> list[tuple]:
     return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+
+
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = blank_words(ascii_lower(text))
+    return set(windows(words, min(width, len(words)) or 1))
+
+
+def all_pairs(rows: Iterable[Sequence], width: int) -> list[tuple]:
+    """Group near copies by comparing every document with every other."""
+    sets = {doc_id: shingles(text, width) for doc_id, text in rows}
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for (one, own), (other, theirs) in combinations(sets.items(), 2):
+        shared = len(own & theirs) if 0.7 * len(own) < len(theirs) < len(own) / 0.7 else 0
+        if shared and 100 * shared >= 80 * (len(own) + len(theirs) - shared):
+            joined = groups[one] | groups[other]
+            groups.update(dict.fromkeys(joined, joined))
+    return [(n, len(sets[n]), min(group), n == min(group)) for n, group in groups.items()]

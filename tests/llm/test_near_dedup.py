@@ -1,5 +1,4 @@
 import random
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,34 +12,16 @@ from holdfast.llm.queries import near_duplicates
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import (
-    ascii_lower,
-    blank_words,
+    all_pairs,
     documents,
     odd_documents,
     own_columns,
     prose,
+    shingles,
     stored_rows,
-    windows,
 )
 
 
-def shingles(text, width):
-    words = blank_words(ascii_lower(text))
-    return set(windows(words, min(width, len(words)) or 1))
-
-
-def all_pairs(rows, width):
-    """Compare every document with every other."""
-    sets = {doc_id: shingles(text, width) for doc_id, text in rows}
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for (one, own), (other, theirs) in combinations(sets.items(), 2):
-        shared = len(own & theirs) if 0.7 * len(own) < len(theirs) < len(own) / 0.7 else 0
-        if shared and 100 * shared >= 80 * (len(own) + len(theirs) - shared):
-            joined = groups[one] | groups[other]
-            groups.update(dict.fromkeys(joined, joined))
-    return [(n, len(sets[n]), min(group), n == min(group)) for n, group in groups.items()]
-
-
 def estimates(size, shared, pairs=300):
     rng, sets = np.random.default_rng(size), []
     for _ in range(pairs):

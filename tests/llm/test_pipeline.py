@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,15 @@ import corpus_pipeline
 from holdfast.llm import queries
 from holdfast.llm.tables import SCHEMAS, read_table
 from tests.building import arrow_table
-from tests.llm.corpus import blank_words, odd_documents, own_columns, prose, with_clashes
+from tests.llm.corpus import (
+    all_pairs,
+    blank_words,
+    documents,
+    odd_documents,
+    own_columns,
+    prose,
+    with_clashes,
+)
 
 CLEAN = range(100, 160)
 PASSAGE, QUESTION = prose("passage"), prose("question", 15)
@@ -61,6 +70,18 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert rate > 2 and abs(ids["source_mixing"].count(doc_id) - rate) < 1
 
 
+def test_copies_with_scattered_edits_go_as_by_comparing_all_pairs(spark, tmp_path):
+    rng, rows = random.Random(1), []
+    for doc_id in range(120):
+        words = prose(doc_id % 40, 400).split()
+        for at in rng.sample(range(400), doc_id // 40 * (1 + doc_id % 12)):
+            words[at] = "edit"
+        rows.append((doc_id, " ".join(words)))
+    expected = {row[0] for row in all_pairs(rows, 5) if row[3]}
+    kept = corpus_pipeline.near_dedup(spark, documents(spark, rows), str(tmp_path))
+    assert {row.doc_id for row in kept.collect()} == expected and 40 < len(expected) < 100
+
+
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert result.isEmpty() and result.columns == ["doc_id", "text", "lang", "source", "n_chars"]
