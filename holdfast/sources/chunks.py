@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -29,6 +29,9 @@ from holdfast.session import session_options, shuffle_partitions
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The lengths of files by their paths.
+Files = Mapping[str, int]
+
 _MAX_BLOCK_BYTES = 4 * 2**20
 _CHUNK = "file_key bigint, length bigint, block bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -39,9 +42,11 @@ def block_bytes(piece_bytes: int) -> int:
     return min(piece_bytes, _MAX_BLOCK_BYTES)
 
 
-def read_whole(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each file as a single chunk."""
-    return _load(spark, "binaryFile", paths).select(
+def read_whole(spark: SparkSession, files: Files, piece_bytes: int) -> DataFrame:
+    """Each file as a single chunk. Small files share tasks, so they do not land as small files."""
+    tasks = max(spark.sparkContext.defaultParallelism, sum(files.values()) // piece_bytes)
+    scan = _load(spark, "binaryFile", files).coalesce(tasks)
+    return scan.select(
         F.xxhash64("path").alias("file_key"),
         "length",
         F.lit(0).cast("long").alias("block"),
@@ -49,10 +54,10 @@ def read_whole(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def read_in_chunks(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
+def read_in_chunks(spark: SparkSession, files: Files, piece_bytes: int) -> DataFrame:
     """Each file in pieces that different tasks read. Every evaluation gives the same chunks."""
     uri = F.col("_metadata.file_path")
-    lines = _load(_with_fixed_splits(spark, piece_bytes), "text", paths).select(
+    lines = _load(_with_fixed_splits(spark, piece_bytes), "text", files).select(
         F.xxhash64(F.when(uri.contains("%"), as_path(uri)).otherwise(uri)),
         "_metadata.file_size",
         "_metadata.file_block_start",
@@ -80,7 +85,7 @@ def _ended(content: Column) -> Column:
     return F.concat(content, F.lit(b"\n")).alias("content")
 
 
-def _load(spark: SparkSession, source: str, paths: Sequence[str]) -> DataFrame:
+def _load(spark: SparkSession, source: str, paths: Iterable[str]) -> DataFrame:
     """Exactly these files. No folder is listed, and no character of a name is a wildcard."""
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     with session_options(spark, {_LISTING_TASKS: shuffle_partitions(spark)}):

@@ -19,7 +19,7 @@ from holdfast.operators.frames import stack
 from holdfast.session import materialize
 from holdfast.settings import FileSettings
 from holdfast.sources.archives import inflate_chunked, inflate_whole
-from holdfast.sources.chunks import as_path, block_bytes, read_in_chunks, read_whole
+from holdfast.sources.chunks import Files, as_path, block_bytes, read_in_chunks, read_whole
 from holdfast.sources.csv_lines import assemble_records, split_fields
 from holdfast.sources.feeds import COLUMN_TYPES, FEEDS, column_types
 from holdfast.sources.folders import Folder
@@ -116,7 +116,7 @@ def _inflated(spark: SparkSession, files: Sequence[Row], piece_bytes: int, path:
     """Row groups are kept small, as they are what tasks can share of one archive's text."""
     small, large = _by_size(files, piece_bytes)
     size = block_bytes(piece_bytes)
-    blocks = inflate_whole(read_whole(spark, small), size)
+    blocks = inflate_whole(read_whole(spark, small, piece_bytes), size)
     if not files:
         return blocks.limit(0)
     if large:
@@ -134,16 +134,16 @@ def _inflated(spark: SparkSession, files: Sequence[Row], piece_bytes: int, path:
 def _decoded(spark: SparkSession, files: Sequence[Row], piece_bytes: int) -> DataFrame:
     """As in Spark's own readers, bytes outside UTF-8 are replaced."""
     small, large = _by_size(files, block_bytes(piece_bytes))
-    chunks = read_whole(spark, small)
+    chunks = read_whole(spark, small, piece_bytes)
     if large:
         chunks = chunks.union(read_in_chunks(spark, large, piece_bytes))
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return chunks.select("file_key", "block", text.alias("text"))
 
 
-def _by_size(files: Sequence[Row], limit: int) -> tuple[list[str], list[str]]:
-    small = [row.path for row in files if row.length <= limit]
-    return small, [row.path for row in files if row.length > limit]
+def _by_size(files: Sequence[Row], limit: int) -> tuple[Files, Files]:
+    small = {row.path: row.length for row in files if row.length <= limit}
+    return small, {row.path: row.length for row in files if row.length > limit}
 
 
 def _with_layout(files: DataFrame, headers: DataFrame) -> DataFrame:
