@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import fold_case, matches_any, mentions_any, searchable
 from holdfast.operators.frames import stack
 from holdfast.operators.keyword_index import occurrences
-from holdfast.session import BROADCAST_BYTES
+from holdfast.session import BROADCAST_BYTES, materialize
 from holdfast.settings import FeatureSettings
 
 PAGE_TEXTS = ("title", "description")
@@ -78,7 +78,7 @@ def topic_visits(
         tagged = _searched_one_by_one(pages, keywords.collect())
     else:
         tagged = _looked_up(pages, keywords, math.ceil(size / chunk_bytes))
-    return tagged.groupBy("member_id", "topic").agg(F.sum("visits").alias("visits"))
+    return tagged.groupBy("member_id", "topic").agg(F.count("*").alias("visits"))
 
 
 def keyword_usage(visits: DataFrame, topic_keywords: DataFrame) -> DataFrame:
@@ -101,13 +101,13 @@ def _usable(topic_keywords: DataFrame) -> DataFrame:
 def _searched_one_by_one(pages: DataFrame, keywords: Sequence[tuple[str, bytes]]) -> DataFrame:
     found = F.array(*(F.when(F.contains("page", F.lit(word)), topic) for topic, word in keywords))
     topic = F.explode(F.array_distinct(found.cast("array<string>"))).alias("topic")
-    return pages.select("member_id", topic, F.lit(1).alias("visits")).dropna()
+    return pages.select("member_id", topic).dropna()
 
 
 def _looked_up(pages: DataFrame, keywords: DataFrame, chunks: int) -> DataFrame:
-    """Any one occurrence in a page is found as often as the member has visited that page."""
+    """Several scans must agree on the numbers of the visits, so for those the pages are stored."""
+    numbered = pages.withColumn("visit", F.monotonically_increasing_id())
+    numbered = materialize(numbered) if chunks > 1 else numbered
     chunk = F.pmod(F.hash("topic", "keyword"), F.lit(chunks))
-    found = stack(*(occurrences(pages, keywords.where(chunk == n)) for n in range(chunks)))
-    page, occurrence = F.xxhash64("page").alias("page"), F.xxhash64("keyword", "start")
-    each = found.groupBy("member_id", "topic", page, occurrence).count()
-    return each.groupBy("member_id", "topic", "page").agg(F.max("count").alias("visits"))
+    found = stack(*(occurrences(numbered, keywords.where(chunk == n)) for n in range(chunks)))
+    return found.select("member_id", "topic", "visit").distinct()
