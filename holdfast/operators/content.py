@@ -67,7 +67,8 @@ def topic_visits(
     Keywords are plain text. A visit counts once per topic, however many of them it holds.
 
     The keywords are measured and sent to the scan of the visits, so page text is never shuffled. A
-    table of more than `chunk_bytes` is sent in chunks, with one scan for each.
+    table of more than `chunk_bytes` is sent in chunks, with one scan for each. Visits are told
+    apart by their position, so pass a stored table, which a retried task reads in the same order.
     """
     folded = fold_case(F.col("keyword")).cast("binary")
     keywords = _usable(topic_keywords).withColumn("keyword", folded).distinct()
