@@ -5,13 +5,13 @@
 3. Each node is compared with the leaders of its buckets. This linear step joins nearly every group.
 4. In buckets that still hold several components, the nodes outside the largest are compared with
    all others, so no link is lost to an unlucky leader.
-5. Where those are many, as among pages that share a template, that would be quadratic. Such nodes
-   go through steps 3 and 4 in new buckets, one for each of their rarest shingles, which an exact
-   prefix filter keeps free of pages that have too much of their own.
+5. Where those overflow one tile, as among many pages of one template, that would be quadratic. Such
+   nodes go through steps 3 and 4 in new buckets, one for each of their rarest shingles, which an
+   exact prefix filter keeps free of pages that have too much of their own.
 
-Comparisons happen in tiles of bounded size, however large a bucket is. The sketches' estimate rules
-out hopeless pairs, the full sets decide the rest, and a tile returns only links that join two
-components, never all pairs.
+Comparisons happen in tiles of bounded size, however large a bucket is. The sketches' estimate and a
+count of unshared shingles rule out hopeless pairs, the full sets decide the rest, and a tile
+returns only links that join two components, never all pairs.
 """
 
 from __future__ import annotations
@@ -31,9 +31,6 @@ from holdfast.llm.grouping import document_key, join_groups, salted, salts_in_us
 from holdfast.llm.hyperminhash import BUCKETS, REGISTER, Sketches, shingle_sets, sketch
 from holdfast.session import materialize
 
-# A band's bucket with more nodes than this outside its largest component counts as crowded.
-_MAX_OUTSIDERS = 16
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -143,7 +140,7 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
 
     stars = connected_components(links(_seats_beside_leaders(members, similarity)))
     split = materialize(_in_split_buckets(members.withColumn("may_be_smaller", F.lit(True)), stars))
-    crowded = F.col("outsiders") > _MAX_OUTSIDERS
+    crowded = _shares(F.col("probe_load"), similarity) > 1
     if not split.where(crowded).isEmpty():
         crowd = details.join(split.where(crowded).select("node").distinct(), "node")
         sorted_anew = materialize(_in_prefix_buckets(crowd, similarity))
@@ -239,17 +236,14 @@ def _in_split_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
     """
     placed, load, smaller = _placed(members, stars), F.col("load"), F.col("may_be_smaller")
     parts = placed.groupBy("bucket", "component").agg(
-        F.count("*").alias("nodes"),
         F.sum(load).alias("load"),
         F.sum(load * smaller.cast("int")).alias("smaller_load"),
         F.bit_xor(F.xxhash64("node", smaller)).alias("content"),
         salts_in_use(),
     )
     outside_load, smaller_load = F.sum(load) - F.max(load), F.sum("smaller_load")
-    largest = F.max(F.struct("load", "component", "nodes"))
     split = parts.groupBy("bucket").agg(
-        largest.component.alias("largest"),
-        (F.sum("nodes") - largest.nodes).alias("outsiders"),
+        F.max(F.struct("load", "component")).component.alias("largest"),
         (smaller_load < outside_load).alias("by_size"),
         F.least(smaller_load, outside_load).alias("probe_load"),
         F.sum(load).alias("whole_load"),
@@ -258,7 +252,7 @@ def _in_split_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
     )
     probe = F.when(F.col("by_size"), smaller).otherwise(F.col("component") != F.col("largest"))
     rows = join_groups(placed, split.where(F.col("probe_load") > 0), "bucket")
-    of_bucket = ["content", "outsiders", "probe_load", "whole_load"]
+    of_bucket = ["content", "probe_load", "whole_load"]
     return rows.select(*of_bucket, "node", "component", probe.alias("probe"))
 
 
@@ -298,28 +292,44 @@ def _link(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sizes, component = tile["n_shingles"].to_numpy(), tile["component"].to_numpy().copy()
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), REGISTER)
     sketches = Sketches(registers.reshape(len(tile), BUCKETS), sizes)
-    waiting, sets, nodes, partners = np.ones(len(tile), bool), [], [], []
+    waiting, sets, nodes, partners = np.ones(len(tile), bool), None, [], []
+
+    def enough(shared: np.ndarray, others: np.ndarray) -> np.ndarray:
+        union = sizes[probe] + sizes[others] - shared
+        return others[100 * shared >= similarity.min_percent * union]
+
     for probe in np.flatnonzero(tile["probe"].to_numpy()):
         waiting[probe] = False
         others = np.flatnonzero(waiting & (component != component[probe]))
-        others = others[sketches.jaccard(probe, others) >= similarity.least_estimate]
+        if sets:
+            others = enough(np.minimum(sets.shareable[probe], sets.shareable[others]), others)
+        if len(others):
+            others = others[sketches.jaccard(probe, others) >= similarity.least_estimate]
         if not len(others):
             continue
-        if not sets:
-            for texts in slices(tile["text"]):
-                sets += shingle_sets(texts, similarity.shingle_words)
-        shared = _overlaps(sets[probe], [sets[other] for other in others])
-        union = sizes[probe] + sizes[others] - shared
-        for joined in set(component[others[100 * shared >= similarity.min_percent * union]]):
+        sets = sets or _TileSets(tile["text"], similarity.shingle_words)
+        for joined in set(component[enough(sets.overlaps(probe, others), others)]):
             nodes.append(component[probe])
             partners.append(joined)
             component[component == joined] = component[probe]
     return pa.table({"node": pa.array(nodes, pa.int64()), "other": pa.array(partners, pa.int64())})
 
 
-def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """How many members of a sorted set each of the other sets has."""
-    theirs = np.concatenate(others)
-    found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-    starts = offsets_of([len(other) for other in others])[:-1]
-    return np.add.reduceat(found, starts, dtype=np.int64)
+class _TileSets:
+    """The shingle sets of a tile, and how many of each are `shareable`: also in another of them."""
+
+    def __init__(self, texts: pa.ChunkedArray, width: int) -> None:
+        sets = [own for part in slices(texts) for own in shingle_sets(part, width)]
+        starts = offsets_of([len(own) for own in sets])[:-1]
+        codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+        repeated = np.bincount(codes) > 1
+        self.shareable = np.add.reduceat(repeated[codes], starts, dtype=np.int64)
+        self._codes, self._marks = np.split(codes, starts[1:]), np.zeros_like(repeated)
+
+    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many members of one set each of the other sets has."""
+        theirs = [self._codes[other] for other in others]
+        self._marks[self._codes[one]] = True
+        found = self._marks[np.concatenate(theirs)]
+        self._marks[self._codes[one]] = False
+        return np.add.reduceat(found, offsets_of(list(map(len, theirs)))[:-1], dtype=np.int64)

@@ -96,7 +96,8 @@ def test_comparisons_among_pages_of_one_template_are_few_per_page(spark, monkeyp
         return link(tile, similarity)
 
     monkeypatch.setattr(near_dedup, "_link", counting)
-    groups = find_groups(documents(spark, templated_pages(3000, [30])), Similarity(2))
+    pages = documents(spark, templated_pages(3000, [30]))
+    groups = find_groups(pages, Similarity(2, tile_rows=16))
     assert groups.where("kept").count() == 3000
     assert 3000 < compared.value < 3000 * 20
 
