@@ -10,17 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.grouping import join_groups, salted, salts_in_use
-from holdfast.session import materialize
+from holdfast.llm.tables import written
+from holdfast.session import new_work_folder
+from holdfast.sources.folders import Folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links `(node, other)`, the edges `(node, other)` to each component's smallest node.
 
-    That smallest node has no row of its own, like a node without links.
+    That smallest node has no row of its own, like a node without links. Each pass is stored in the
+    shared folder and replaces the one before it.
     """
-    edges = _stored_edges(links, F.greatest("node", "other"), F.least("node", "other"))
+    spark, passes = links.sparkSession, 0
+    folder = Folder(spark, new_work_folder(spark, "components"))
+    edges = _edges(links, F.greatest("node", "other"), F.least("node", "other"))
+    edges = written(edges, folder.path(str(passes)))
     while not _only_stars(edges):
-        edges = _small_star(_large_star(edges))
+        passes += 1
+        edges = written(_small_star(_large_star(edges)), folder.path(str(passes)))
+        folder.remove(str(passes - 1))
     return edges
 
 
@@ -33,7 +41,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node, with its smaller neighbours, to the smallest of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _stored_edges(_with_least_neighbour(edges), moved, F.col("least"))
+    return _edges(_with_least_neighbour(edges), moved, F.col("least"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -54,6 +62,6 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
 
 
-def _stored_edges(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:
+def _edges(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:
     edges = rows.select(larger.alias("node"), smaller.alias("other"))
-    return materialize(edges.where(F.col("node") != F.col("other")).distinct())
+    return edges.where(F.col("node") != F.col("other")).distinct()

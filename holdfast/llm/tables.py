@@ -23,6 +23,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def written(frame: DataFrame, folder: str) -> DataFrame:
+    """Store a frame as Parquet in a new folder and read it back, with its size now measured.
+
+    A loop must cut its lineage this way. A checkpoint keeps the estimated size of the joins that
+    made it, and every pass raises that number to a power, until planning takes all time and memory.
+    """
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that `$TOKENIZER_DIR` names."""
     if "TOKENIZER_DIR" not in os.environ:
