@@ -25,6 +25,7 @@ from holdfast.functions.shaping import constant
 from holdfast.llm.columns import fields_once, let, words_of
 from holdfast.llm.domains import OTHER, DomainModel
 from holdfast.llm.grouping import document_key, join_groups, salted, salts_in_use, with_facts
+from holdfast.llm.tables import written
 from holdfast.operators.frames import literal_rows
 from holdfast.session import BROADCAST_BYTES, materialize, new_work_folder
 from holdfast.sources.folders import Folder
@@ -35,8 +36,8 @@ log = logging.getLogger(__name__)
 _STEP = 2 / 3
 _STEPS_PER_CHECKPOINT = 8
 
-# What a source's pull takes in a broadcast, besides its name.
-_PULL_BYTES = 48
+# What a source's pulls take in a broadcast, besides its name.
+_PULL_BYTES = 64 + 8 * _STEPS_PER_CHECKPOINT
 
 
 @dataclass(frozen=True)
@@ -182,23 +183,24 @@ def _descend(
     pull_bytes = F.coalesce(F.sum(F.octet_length("name") + _PULL_BYTES), F.lit(0))
     source_gap, size = sources.agg(_largest(gap), pull_bytes).first()
     folder = Folder(state.sparkSession, new_work_folder(state.sparkSession, "sources"))
+    stored, domain_pulls = state, []
     for step in count(1):
         gaps = (wanted - expected) / scale
         if max(np.abs(gaps).max(), source_gap) <= targets.tolerance:
             break
         # Rounding hides the order in which tasks were summed, so that reruns draw the same mix.
-        of_domains = constant((_STEP * gaps).round(9).tolist(), "array<double>")
-        of_sources = sources.select("group", "salts", F.round(_STEP * gap, 9).alias("pull"))
+        latest = F.array(F.round(_STEP * gap, 9))
+        sources = sources.withColumn("pulls", F.concat("pulls", latest) if domain_pulls else latest)
+        domain_pulls.append((_STEP * gaps).round(9).tolist())
+        of_sources = sources.select("group", "salts", "pulls")
         if size <= BROADCAST_BYTES:
-            state = state.join(F.broadcast(of_sources.drop("salts")), "group")
+            state = stored.join(F.broadcast(of_sources.drop("salts")), "group")
         else:
-            state = join_groups(state, of_sources, "group")
-        pulls = F.zip_with("posteriors", of_domains, lambda posterior, pull: posterior * pull)
-        moved = F.aggregate(pulls, F.col("rate") + F.col("pull"), lambda rate, pull: rate + pull)
-        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(targets.max_rate)))
-        state = state.withColumn("rate", projected).drop("pull")
+            state = join_groups(stored, of_sources, "group")
+        state = state.withColumn("rate", _rate_after(domain_pulls, targets)).drop("pulls")
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
+            stored, domain_pulls = state, []
             for superseded in set(folder.names_in(".")) - {str(step - 1)}:
                 folder.remove(superseded)
 
@@ -213,18 +215,28 @@ def _descend(
     return state, sources, expected
 
 
-def _with_totals(sources: DataFrame, state: DataFrame, n_domains: int, folder: str) -> DataFrame:
-    """The sources with the tokens now `expected`, also `by_domain`, and those expected `before`.
+def _rate_after(domain_pulls: list[list[float]], targets: Targets) -> Column:
+    """A stored `rate` after all steps since: those of the domains, and its source's `pulls`.
 
-    They are stored as Parquet, whose size Spark measures. A checkpoint would keep the estimated
-    size of the joins, which the next step multiplies by itself.
+    The steps are replayed in one expression, so that a plan has one join however many they are.
     """
-    tokens, spark = F.col("n_tokens") * F.col("rate"), state.sparkSession
+    of_domains = constant(domain_pulls, "array<array<double>>")
+
+    def move(rate: Column, step: Column) -> Column:
+        pulls = F.zip_with("posteriors", of_domains[step], lambda posterior, pull: posterior * pull)
+        moved = F.aggregate(pulls, rate + F.col("pulls")[step], lambda total, pull: total + pull)
+        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(targets.max_rate)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(domain_pulls) - 1)), F.col("rate"), move)
+
+
+def _with_totals(sources: DataFrame, state: DataFrame, n_domains: int, folder: str) -> DataFrame:
+    """The sources with the tokens now `expected`, also `by_domain`, and those expected `before`."""
+    tokens = F.col("n_tokens") * F.col("rate")
     sums = F.sum(tokens).alias("expected"), _by_domain(tokens, n_domains)
     earlier = sources.drop("before", "by_domain").withColumnRenamed("expected", "before")
     updated = earlier.join(state.groupBy("group").agg(*sums), "group", "left").fillna(0, "expected")
-    updated.write.parquet(folder)
-    return spark.read.schema(updated.schema).parquet(folder)
+    return written(updated, folder)
 
 
 def _by_domain(tokens: Column, n_domains: int) -> Column:
