@@ -1,7 +1,8 @@
 """Grouping near-duplicate documents with HyperMinHash, and keeping one of each group.
 
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
-2. Bands of a node's registers put it into buckets with the nodes that it may resemble.
+2. Bands of a node's registers put it into buckets with the nodes that it may resemble. Buckets with
+   the same leader become one, so copies that agree in most bands meet once, not once per band.
 3. Each node is compared with the leaders of its buckets. This linear step joins nearly every group.
 4. In buckets that still hold several components, the nodes outside the largest are compared with
    all others, so no link is lost to an unlucky leader.
@@ -123,7 +124,7 @@ def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    members = materialize(_in_shared_buckets(nodes, similarity))
+    members = materialize(_merged_by_leader(_in_shared_buckets(nodes, similarity)))
     involved = nodes.join(members.select("node").distinct(), "node")
     texts = with_facts(
         documents.select("doc_id", "text"), involved.select("key"), document_key(), "left_semi"
@@ -144,7 +145,7 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     if not split.where(crowded).isEmpty():
         crowd = details.join(split.where(crowded).select("node").distinct(), "node")
         sorted_anew = materialize(_in_prefix_buckets(crowd, similarity))
-        found = links(_seats_beside_leaders(sorted_anew, similarity))
+        found = links(_seats_beside_leaders(_merged_by_leader(sorted_anew), similarity))
         stars = connected_components(stars.union(found))
         split = split.where(~crowded).union(_in_split_buckets(sorted_anew, stars))
     return connected_components(stars.union(links(_seats_beside_probes(split, similarity))))
@@ -201,6 +202,12 @@ def _in_prefix_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return within_reach.withColumn("may_be_smaller", reach >= size)
 
 
+def _merged_by_leader(members: DataFrame) -> DataFrame:
+    """One bucket for all that share a leader. Nodes that had a bucket in common still have one."""
+    merged = members.groupBy("leader", "node", "salt", "load")
+    return merged.agg(F.max("bucket_load").alias("bucket_load"), F.col("leader").alias("bucket"))
+
+
 def _load(similarity: Similarity) -> Column:
     least = similarity.tile_shingles // similarity.tile_rows
     return F.greatest("n_shingles", F.lit(least)).alias("load")
@@ -214,10 +221,10 @@ def _placed(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _seats_beside_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which a leader is the probe for a share of its followers."""
-    pairs = (
-        members.where(F.col("node") != F.col("leader"))
-        .groupBy("leader", F.col("node").alias("follower"))
-        .agg(_shares(F.max("bucket_load"), similarity).alias("shares"))
+    pairs = members.where(F.col("node") != F.col("leader")).select(
+        "leader",
+        F.col("node").alias("follower"),
+        _shares(F.col("bucket_load"), similarity).alias("shares"),
     )
     seats = pairs.withColumn("node", F.explode(F.array("leader", "follower")))
     return seats.select(

@@ -22,6 +22,19 @@ from tests.llm.corpus import (
 )
 
 
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs that tiles are given to compare."""
+    pairs, link = spark.sparkContext.accumulator(0), near_dedup._link
+
+    def counting(tile, similarity):
+        pairs.add(sum(tile["probe"].to_pylist()) * len(tile))
+        return link(tile, similarity)
+
+    monkeypatch.setattr(near_dedup, "_link", counting)
+    return pairs
+
+
 def estimates(size, shared, pairs=300):
     rng, sets = np.random.default_rng(size), []
     for _ in range(pairs):
@@ -61,6 +74,21 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert_rows(found, expected)
 
 
+def test_many_passes_leave_the_planner_a_true_size(spark):
+    chain = spark.range(2000).selectExpr("id AS node", "id + 1 AS other")
+    found = connected_components(chain)
+    assert_rows(found, [(n, 0) for n in range(1, 2001)])
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
+def test_a_text_beside_a_large_group_is_not_compared_with_it_once_per_band(spark, compared):
+    text = prose("copied", 200)
+    rows = [(n, f"{text} {prose(n, 6)}") for n in range(1000)] + [(1000, f"{text} {prose(-1, 60)}")]
+    groups = find_groups(documents(spark, rows), Similarity(2))
+    assert_rows(groups.where("kept").select("doc_id"), [(0,), (1000,)])
+    assert compared.value < 1000 * 12
+
+
 def test_no_link_is_lost_in_a_crowd_of_borderline_copies_cut_into_small_tiles(spark):
     rng, original, rows = random.Random(6), prose("original", 80).split(), []
     for doc_id in range(200):
@@ -88,14 +116,7 @@ def test_pages_of_one_template_on_both_sides_of_the_threshold(spark):
     assert_rows(find_groups(documents(spark, rows), Similarity(2, tile_rows=32)), expected)
 
 
-def test_comparisons_among_pages_of_one_template_are_few_per_page(spark, monkeypatch):
-    compared, link = spark.sparkContext.accumulator(0), near_dedup._link
-
-    def counting(tile, similarity):
-        compared.add(sum(tile["probe"].to_pylist()) * len(tile))
-        return link(tile, similarity)
-
-    monkeypatch.setattr(near_dedup, "_link", counting)
+def test_comparisons_among_pages_of_one_template_are_few_per_page(spark, compared):
     pages = documents(spark, templated_pages(3000, [30]))
     groups = find_groups(pages, Similarity(2, tile_rows=16))
     assert groups.where("kept").count() == 3000
