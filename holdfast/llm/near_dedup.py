@@ -26,12 +26,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.shaping import constant
 from holdfast.llm.batches import lists_of, offsets_of, per_text, slices, struct_of
 from holdfast.llm.components import connected_components
 from holdfast.llm.grouping import document_key, join_groups, salted, salts_in_use, with_facts
 from holdfast.llm.hyperminhash import BUCKETS, REGISTER, Sketches, shingle_sets, sketch
 from holdfast.session import materialize
 
+# How many buckets are merged by a look-up in the plan. All others are merged after the join.
+_MERGED_EARLY = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -152,21 +156,49 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
 
 
 def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per node and bucket that it shares, with the bucket's `leader` and `bucket_load`."""
+    """A row per node and bucket that it shares, with the bucket's `leader` and `bucket_load`.
+
+    The largest buckets are merged by leader before their rows are made, so a large group of copies
+    goes through the join a few times, not once per band.
+    """
     band_bytes = similarity.band_registers * REGISTER.itemsize
+
+    def bucket_of(band: Column) -> Column:
+        return F.xxhash64(band, F.substring("registers", band * band_bytes + 1, band_bytes))
+
+    def spread_over(buckets: Column) -> DataFrame:
+        each_bucket = F.explode(buckets).alias("bucket")
+        return salted(nodes.select("node", each_bucket, _load(similarity)), "node")
+
     bands = F.sequence(F.lit(0), F.lit(BUCKETS // similarity.band_registers - 1))
-    registers = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
-    banded = nodes.withColumn("band", F.explode(bands)).select(
-        "node", F.xxhash64("band", registers).alias("bucket"), _load(similarity)
-    )
-    spread = salted(banded, "node")
-    buckets = spread.groupBy("bucket").agg(
+    own = F.transform(bands, bucket_of)
+    summaries = spread_over(own).groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.min_by("node", F.xxhash64("node")).alias("leader"),
         F.sum("load").alias("bucket_load"),
         salts_in_use(),
     )
-    return join_groups(spread, buckets.where(F.col("size") > 1).drop("size"), "bucket")
+    shared = materialize(summaries.where(F.col("size") > 1))
+    large = F.col("size") > similarity.tile_rows
+    # A bucket that stands for others must meet their nodes too, whatever their salts.
+    salts = F.when(large, F.lit(-1)).otherwise(F.col("salts"))
+    spread = spread_over(_with_largest_merged(own, shared.where(large)))
+    return join_groups(spread, shared.withColumn("salts", salts).drop("size"), "bucket")
+
+
+def _with_largest_merged(own: Column, buckets: DataFrame) -> Column:
+    """A node's buckets, with each of the largest replaced by the largest one of the same leader."""
+    of_leader: dict[int, int] = {}
+    largest = buckets.orderBy(F.desc("bucket_load"), "bucket").take(_MERGED_EARLY)
+    into = {row.bucket: of_leader.setdefault(row.leader, row.bucket) for row in largest}
+    replacements = F.map_from_arrays(
+        constant(list(into), "array<bigint>"), constant(list(into.values()), "array<bigint>")
+    )
+
+    def replaced(bucket: Column) -> Column:
+        return F.when(bucket.isin(list(into)), replacements[bucket]).otherwise(bucket)
+
+    return F.array_distinct(F.transform(own, replaced))
 
 
 def _in_prefix_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:

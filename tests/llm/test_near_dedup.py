@@ -89,6 +89,19 @@ def test_a_text_beside_a_large_group_is_not_compared_with_it_once_per_band(spark
     assert compared.value < 1000 * 12
 
 
+def test_merging_large_buckets_early_joins_fewer_rows_and_loses_no_member(spark, monkeypatch):
+    text, similarity = prose("copied", 200), Similarity(2, tile_rows=8)
+    copies = documents(spark, [(n, f"{text} {prose(n, 6 + n % 50)}") for n in range(150)])
+    nodes = near_dedup._profiles(copies, similarity).selectExpr("*", "key.doc_id AS node").cache()
+    joined = {}
+    for early in (0, 10, 1000):
+        monkeypatch.setattr(near_dedup, "_MERGED_EARLY", early)
+        members = near_dedup._in_shared_buckets(nodes, similarity)
+        joined[early] = members.select("leader", "node").collect()
+    assert set(joined[0]) == set(joined[10]) == set(joined[1000])
+    assert len(joined[1000]) < len(joined[0]) / 3
+
+
 def test_no_link_is_lost_in_a_crowd_of_borderline_copies_cut_into_small_tiles(spark):
     rng, original, rows = random.Random(6), prose("original", 80).split(), []
     for doc_id in range(200):
