@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ from holdfast.session import materialize
 # How many buckets are merged by a look-up in the plan. All others are merged after the join.
 _MERGED_EARLY = 1024
 
+# How many shingles are ranked by a list sent to the tasks. All others are ranked by a join.
+_RANKED_EARLY = 2**14
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -208,18 +212,21 @@ def _in_prefix_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). It stays in the
     bucket only if the leader, the smallest node there, is within that `reach`.
     """
-
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, similarity.shingle_words)
-        return lists_of([len(own) for own in sets], np.concatenate(sets).view(np.int64))
-
-    each_shingle = F.explode_outer(per_text(shingles, "array<bigint>", "text")).alias("bucket")
-    having = salted(nodes.select("node", "n_shingles", each_shingle), "node")
-    counts = having.groupBy("bucket").agg(F.count("*").alias("nodes"), salts_in_use())
-    not_rarer = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("nodes"), "bucket"))
+    each_shingle = F.explode_outer(_shingles_past([], similarity)).alias("bucket")
+    by_shingle = salted(nodes.select("node", each_shingle), "node").groupBy("bucket")
+    counts = by_shingle.agg(F.count("*").alias("nodes"), salts_in_use())
+    shared, commonest_first = materialize(counts.where("nodes > 1")), [F.desc("nodes"), "bucket"]
+    commonest = [row.bucket for row in shared.orderBy(commonest_first).take(_RANKED_EARLY)]
+
+    rest = nodes.withColumn("rest", _shingles_past(commonest, similarity))
+    skipped = rest.withColumn("skipped", F.col("n_shingles") - F.size("rest"))
+    each_left = F.explode_outer("rest").alias("bucket")
+    having = salted(skipped.select("node", "n_shingles", "skipped", each_left), "node")
+    ranking = Window.partitionBy("node").orderBy(*commonest_first)
+    not_rarer = F.col("skipped") + F.row_number().over(ranking)
     size, reach, percent = F.col("n_shingles"), F.col("reach"), similarity.min_percent
     prefixes = materialize(
-        join_groups(having, counts.where(F.col("nodes") > 1), "bucket")
+        join_groups(having, shared, "bucket")
         .withColumn("reach", F.floor(not_rarer.cast("long") * (100 + percent) / percent) - size)
         .where(100 * reach >= percent * size)
         .select("bucket", "salt", "node", "n_shingles", "reach", _load(similarity))
@@ -234,6 +241,27 @@ def _in_prefix_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return within_reach.withColumn("may_be_smaller", reach >= size)
 
 
+def _shingles_past(commonest: list[int], similarity: Similarity) -> Column:
+    """A text's shingles, less those of the `commonest` that cannot be the rarest that it shares.
+
+    A linked pair shares `min_percent` of either set, so nearly that many are skipped, commonest
+    first. The shingles of a template thus stay where they are instead of being joined to counts.
+    """
+
+    def remaining(texts: pa.Array) -> pa.Array:
+        sets = [own.view(np.int64) for own in shingle_sets(texts, similarity.shingle_words)]
+        found = pc.index_in(pa.array(np.concatenate(sets)), pa.array(commonest, pa.int64()))
+        ends = offsets_of([len(own) for own in sets])[1:-1]
+        kept = []
+        for own, ranks in zip(sets, np.split(found.fill_null(len(commonest)).to_numpy(), ends)):
+            too_few_to_link = (similarity.min_percent * len(own) - 1) // 100
+            skipped = min(np.count_nonzero(ranks < len(commonest)), too_few_to_link)
+            kept.append(own[np.argsort(ranks)[skipped:]])
+        return lists_of([len(own) for own in kept], np.concatenate(kept))
+
+    return per_text(remaining, "array<bigint>", "text")
+
+
 def _merged_by_leader(members: DataFrame) -> DataFrame:
     """One bucket for all that share a leader. Nodes that had a bucket in common still have one."""
     merged = members.groupBy("leader", "node", "salt", "load")
