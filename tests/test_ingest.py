@@ -301,3 +301,14 @@ def test_many_files_are_landed_in_passes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("holdfast.sources.deliveries.FILES_PER_PASS", 10)
     inbox = write_files(tmp_path / "in", ODD_FILES)
     assert_landed(build_features_from_files(spark, inbox, tmp_path / "out", Settings()), ODD_FILES)
+
+
+def test_inflated_text_is_not_kept_as_statistics(spark, tmp_path):
+    content = zipped({"a": VISITS + "1,/a,Diet,,\n" * 500})
+    files = identify(list_files(spark, write_files(tmp_path / "in", {"web_visits.zip": content})))
+    records = read_records(files, FileSettings(piece_bytes=500), str(tmp_path / "scratch"))
+    assert records.where("reason IS NULL").count() == 500
+    footers = map(pq.read_metadata, (tmp_path / "scratch").glob("*.parquet"))
+    texts = [own.row_group(n).column(2) for own in footers for n in range(own.num_row_groups)]
+    assert {text.path_in_schema for text in texts} == {"text"}
+    assert not any(text.is_stats_set and text.statistics.has_min_max for text in texts)
