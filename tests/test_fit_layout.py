@@ -40,3 +40,9 @@ def test_beyond_a_few_tasks_more_are_added_only_when_they_are_full(training):
     assert (training.rows.rdd.getNumPartitions(), training.members) == (8, 40_000)
     sizes = [0, 1_600, 16_000, 160_000, 1_600_000, 15_000_000]
     assert [Layout().tasks(rows) for rows in sizes] == [1, 1, 8, 8, 11, 100]
+
+
+def test_boosted_folds_take_few_tasks_and_all_members(training, tasks):
+    folds = validation.cross_validate(training, [STUMP], TrainingSettings(folds=2)).collect()
+    assert [(fold.member_count, fold.auc) for fold in folds] == [(20_000, 1.0)] * 2
+    assert tasks == [2, 2]
