@@ -46,3 +46,9 @@ def test_boosted_folds_take_few_tasks_and_all_members(training, tasks):
     folds = validation.cross_validate(training, [STUMP], TrainingSettings(folds=2)).collect()
     assert [(fold.member_count, fold.auc) for fold in folds] == [(20_000, 1.0)] * 2
     assert tasks == [2, 2]
+
+
+def test_a_search_gives_each_family_its_own_layout(training, tasks):
+    candidates = [STUMP, Forest(trees=2, depth=1)]
+    assert validation.search_settings(training, candidates, TrainingSettings(folds=2)).count() == 2
+    assert sorted(tasks) == [2, 2, 8, 8]
