@@ -42,11 +42,11 @@ _PIPELINE_FOLDER = "pipeline"
 def with_signals(features: DataFrame, visits: DataFrame, claims: DataFrame) -> DataFrame:
     """Add each member's different `words` and `codes` to a feature table."""
     signals = member_signals(features.select("member_id"), visits, claims)
-    lists = (
-        F.collect_list(F.when(F.col("signal_kind") == kind, F.col("signal"))).alias(name)
-        for kind, name in SIGNAL_COLUMNS.items()
-    )
-    joined = features.join(signals.groupBy("member_id").agg(*lists), "member_id", "left")
+    joined = features
+    for kind, name in SIGNAL_COLUMNS.items():
+        by_member = signals.where(F.col("signal_kind") == kind).groupBy("member_id")
+        lists = by_member.agg(F.flatten(F.collect_list("signals")).alias(name))
+        joined = joined.join(lists, "member_id", "left")
     return joined.withColumns({name: F.nvl(name, F.array()) for name in SIGNAL_COLUMNS.values()})
 
 

@@ -2,31 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import wide
+from holdfast.functions.shaping import named
 from holdfast.operators.content import PAGE_TEXTS
+from holdfast.operators.frames import stack
+from holdfast.session import broadcast_if_small, materialize, shuffle_partitions
+
+# How much page text a task is given, and how much of one member's may be put together in a row.
+_BYTES_PER_TASK = 32 * 2**20
+_BYTES_PER_READER = 2**20
+
+# What a visit takes up beside its text.
+_ROW_BYTES = 40
 
 
 def member_signals(members: DataFrame, visits: DataFrame, claims: DataFrame) -> DataFrame:
-    """The rows of unique members, once for each `signal_kind` and `signal` that they have.
+    """The rows of unique members, once for each list of `signals` of a `signal_kind` they have.
 
     Words are lower-cased runs of letters in the pages of visits that have a URL. A member either
-    has a signal or not, so pages are made distinct per member before they are cut into words.
+    has a signal or not, so it stands once in one of their lists.
+
+    The number of tasks follows the amount of text. A member's pages meet in one of them and are cut
+    into words there, so no words are shuffled. Only those who read too much for that are spread
+    over all tasks, and get a list per word.
     """
-    pages = visits.where(F.col("url").isNotNull()).select(
-        "member_id", F.concat_ws(" ", *PAGE_TEXTS).alias("page")
-    )
-    runs = F.array_distinct(F.regexp_extract_all("page", F.lit(r"\p{L}+"), 0))
-    words = (
-        pages.distinct()
-        .join(members, "member_id")
-        .select(*members.columns, F.lit("word").alias("signal_kind"), F.explode(runs).alias("run"))
-        .select(*members.columns, "signal_kind", F.lower("run").alias("signal"))
+    pages = visits.dropna(subset=["member_id", "url"]).select(
+        "member_id", F.concat_ws(" ", *PAGE_TEXTS).alias("text")
     )
-    coded = claims.select("member_id", "icd_code").dropna().distinct().join(members, "member_id")
-    return words.union(coded.select(*members.columns, F.lit("icd_code"), "icd_code")).distinct()
+    size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")
+    readers = materialize(pages.groupBy("member_id").agg(size))
+    heavy = F.col("size") > _BYTES_PER_READER
+    total, any_heavy = readers.agg(F.sum("size"), F.bool_or(heavy)).first()
+    tasks = max(shuffle_partitions(visits.sparkSession), math.ceil((total or 0) / _BYTES_PER_TASK))
+
+    def listed(rows: DataFrame, kind: str, signals: Column) -> DataFrame:
+        added = named({"signal_kind": kind, "signals": signals})
+        return rows.join(members, "member_id").select(*members.columns, *added)
+
+    codes = claims.select("member_id", "icd_code").dropna().distinct()
+    lists = [listed(codes, "icd_code", F.array("icd_code"))]
+    if any_heavy:
+        heavy_readers = broadcast_if_small(readers.where(heavy).select("member_id"))
+        words = _spread_words(pages.join(heavy_readers, "member_id", "left_semi"), tasks)
+        lists.append(listed(words, "word", F.array("word")))
+        pages = pages.join(heavy_readers, "member_id", "left_anti")
+    all_read = F.array_join(F.collect_set("text"), " ").alias("text")
+    texts = pages.repartition(tasks, "member_id").groupBy("member_id").agg(all_read)
+    return stack(listed(texts, "word", _words()), *lists)
 
 
 def screen_signals(labelled: DataFrame, visits: DataFrame, claims: DataFrame) -> DataFrame:
@@ -38,6 +65,9 @@ def screen_signals(labelled: DataFrame, visits: DataFrame, claims: DataFrame) ->
     variation = having * float(all_churners * (everyone - all_churners)) * (everyone - having)
     return (
         member_signals(labels, visits, claims)
+        # A plain explode would also cut the words a second time, to see if there are any.
+        .select("churn", "signal_kind", F.explode_outer("signals").alias("signal"))
+        .where(F.col("signal").isNotNull())
         .groupBy("signal_kind", "signal")
         .agg(F.count("*").alias("member_count"), F.sum("churn").alias("churners"))
         .withColumns(
@@ -48,3 +78,13 @@ def screen_signals(labelled: DataFrame, visits: DataFrame, claims: DataFrame) ->
             }
         )
     )
+
+
+def _words() -> Column:
+    runs = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
+    return F.array_distinct(F.transform(runs, F.lower))
+
+
+def _spread_words(pages: DataFrame, tasks: int) -> DataFrame:
+    different = pages.repartition(tasks, "member_id", "text").distinct()
+    return different.select("member_id", F.explode(_words()).alias("word")).distinct()
