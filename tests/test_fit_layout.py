@@ -52,3 +52,12 @@ def test_a_search_gives_each_family_its_own_layout(training, tasks):
     candidates = [STUMP, Forest(trees=2, depth=1)]
     assert validation.search_settings(training, candidates, TrainingSettings(folds=2)).count() == 2
     assert sorted(tasks) == [2, 2, 8, 8]
+
+
+def test_a_resumed_analysis_fits_once_and_in_few_tasks(spark, tmp_path, tasks):
+    members = spark.range(50_000).selectExpr(
+        "id AS member_id", "int(id % 2) AS churn", "date(NULL) AS signup_date", "0 AS outreach"
+    )
+    for _ in range(2):
+        stage = Analysis(members, {}, 1, str(tmp_path), Settings()).fitted(STUMP)
+    assert (tasks, stage.notes["train_members"]) == ([2], 40_000)
