@@ -32,3 +32,10 @@ def test_a_member_s_words_stay_in_one_list_unless_they_read_too_much(tables):
         (3, [], []),
         (4, [], []),
     ]
+
+
+def test_more_text_is_screened_in_more_tasks(tables, monkeypatch):
+    monkeypatch.setattr(signals, "_BYTES_PER_TASK", 100)
+    assert signals.member_signals(*tables).rdd.getNumPartitions() > 50
+    counts = signals.screen_signals(*tables).select("signal", "member_count", "churners")
+    assert_rows(counts, [("diet", 2, 1), ("été", 1, 1), ("sleep", 1, 0), ("I10", 1, 0), ("", 1, 0)])
