@@ -61,3 +61,8 @@ def test_a_resumed_analysis_fits_once_and_in_few_tasks(spark, tmp_path, tasks):
     for _ in range(2):
         stage = Analysis(members, {}, 1, str(tmp_path), Settings()).fitted(STUMP)
     assert (tasks, stage.notes["train_members"]) == ([2], 40_000)
+
+
+def test_boosting_takes_few_tasks(training, tasks):
+    assert_separates_the_classes(STUMP, training)
+    assert tasks == [2]
