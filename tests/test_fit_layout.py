@@ -66,3 +66,8 @@ def test_a_resumed_analysis_fits_once_and_in_few_tasks(spark, tmp_path, tasks):
 def test_boosting_takes_few_tasks(training, tasks):
     assert_separates_the_classes(STUMP, training)
     assert tasks == [2]
+
+
+def test_the_network_takes_few_tasks(training, tasks):
+    assert_separates_the_classes(Network(hidden_layers=(4,), max_passes=10), training)
+    assert tasks == [8]
