@@ -77,3 +77,8 @@ def test_importances_come_from_fits_in_few_tasks(spark, training, tasks):
     models = [fitting.fit(learner, training, 42) for learner in (Forest(10, 2), STUMP)]
     first = inspection.importances(spark, models).where("importance_rank = 1").collect()
     assert ([row.feature_name for row in first], tasks) == (["signal"] * 2, [8, 2])
+
+
+def test_the_forest_takes_few_tasks(training, tasks):
+    assert_separates_the_classes(Forest(trees=10, depth=2), training)
+    assert tasks == [8]
