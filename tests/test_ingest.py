@@ -312,3 +312,17 @@ def test_inflated_text_is_not_kept_as_statistics(spark, tmp_path):
     texts = [own.row_group(n).column(2) for own in footers for n in range(own.num_row_groups)]
     assert {text.path_in_schema for text in texts} == {"text"}
     assert not any(text.is_stats_set and text.statistics.has_min_max for text in texts)
+
+
+def test_listing_many_files_takes_few_tasks(spark, tmp_path):
+    inbox = write_files(tmp_path / "in", {f"{n}_claims.csv": CLAIMS for n in range(2000)})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        lengths = [row.length for row in list_files(spark, inbox).collect()]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lengths == [len(CLAIMS)] * 2000
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= context.defaultParallelism
