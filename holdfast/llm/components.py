@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.grouping import join_groups, salted, salts_in_use
 from holdfast.llm.tables import written
-from holdfast.session import new_work_folder
+from holdfast.session import broadcast_if_small, new_work_folder
 from holdfast.sources.folders import Folder
 
 
@@ -32,6 +32,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def merge_components(stars: DataFrame, merges: DataFrame) -> DataFrame:
+    """Join the components in `stars` as `merges`, the components of their smallest nodes, says.
+
+    Links that are found later thus go through the passes alone, without the edges already settled.
+    """
+    renamed = broadcast_if_small(merges.toDF("other", "smallest"))
+    moved = stars.join(renamed, "other", "left").select("node", F.coalesce("smallest", "other"))
+    return written(merges.union(moved), new_work_folder(stars.sparkSession, "components"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to the smallest node that it knows."""
     larger = _with_least_neighbour(_both_ways(edges)).where(F.col("other") > F.col("node"))

@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.shaping import constant
 from holdfast.llm.batches import lists_of, offsets_of, per_text, slices, struct_of
-from holdfast.llm.components import connected_components
+from holdfast.llm.components import connected_components, merge_components
 from holdfast.llm.grouping import document_key, join_groups, salted, salts_in_use, with_facts
 from holdfast.llm.hyperminhash import BUCKETS, REGISTER, Sketches, shingle_sets, sketch
-from holdfast.session import materialize
+from holdfast.session import materialize, materialize_by
 
 # How many buckets are merged by a look-up in the plan. All others are merged after the join.
 _MERGED_EARLY = 1024
@@ -133,15 +133,7 @@ def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_merged_by_leader(_in_shared_buckets(nodes, similarity)))
-    involved = nodes.join(members.select("node").distinct(), "node")
-    texts = with_facts(
-        documents.select("doc_id", "text"), involved.select("key"), document_key(), "left_semi"
-    )
-    details = materialize(
-        texts.dropDuplicates(["key"])
-        .join(involved, "key")
-        .select("node", "n_shingles", "registers", "row.text")
-    )
+    details = _with_texts(nodes, members, documents)
 
     def links(seats: DataFrame) -> DataFrame:
         tiles = seats.join(details, "node").groupBy("tile")
@@ -150,20 +142,35 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     stars = connected_components(links(_seats_beside_leaders(members, similarity)))
     split = materialize(_in_split_buckets(members.withColumn("may_be_smaller", F.lit(True)), stars))
     crowded = _shares(F.col("probe_load"), similarity) > 1
+    merges = stars.limit(0)
     if not split.where(crowded).isEmpty():
-        crowd = details.join(split.where(crowded).select("node").distinct(), "node")
+        crowd = details.join(split.where(crowded), "node", "left_semi")
         sorted_anew = materialize(_in_prefix_buckets(crowd, similarity))
-        found = links(_seats_beside_leaders(_merged_by_leader(sorted_anew), similarity))
-        stars = connected_components(stars.union(found))
-        split = split.where(~crowded).union(_in_split_buckets(sorted_anew, stars))
-    return connected_components(stars.union(links(_seats_beside_probes(split, similarity))))
+        seats = _seats_beside_leaders(_merged_by_leader(sorted_anew), similarity)
+        merges = connected_components(links(_placed(seats, stars)))
+        still_split = _in_split_buckets(sorted_anew, merge_components(stars, merges))
+        split = split.where(~crowded).union(still_split)
+    found = links(_seats_beside_probes(split, similarity))
+    return merge_components(stars, connected_components(merges.union(found)))
+
+
+def _with_texts(nodes: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, each with a text, stored so that no join moves them again."""
+    involved = materialize(nodes.join(members.select("node").distinct(), "node"))
+    texts = with_facts(
+        documents.select("doc_id", "text"), involved.select("key", "node"), document_key(), "inner"
+    )
+    one_each = texts.select("node", "row.text").dropDuplicates(["node"])
+    sketches = involved.select("node", "n_shingles", "registers")
+    return materialize_by(one_each.join(sketches, "node"), "node")
 
 
 def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per node and bucket that it shares, with the bucket's `leader` and `bucket_load`.
 
     The largest buckets are merged by leader before their rows are made, so a large group of copies
-    goes through the join a few times, not once per band.
+    goes through the join a few times, not once per band. The smallest node leads, as it also names
+    a component: links to it need no further pass to be turned round.
     """
     band_bytes = similarity.band_registers * REGISTER.itemsize
 
@@ -178,7 +185,7 @@ def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     own = F.transform(bands, bucket_of)
     summaries = spread_over(own).groupBy("bucket").agg(
         F.count("*").alias("size"),
-        F.min_by("node", F.xxhash64("node")).alias("leader"),
+        F.min("node").alias("leader"),
         F.sum("load").alias("bucket_load"),
         salts_in_use(),
     )
@@ -338,7 +345,8 @@ def _seats_beside_probes(split: DataFrame, similarity: Similarity) -> DataFrame:
     as_probe = F.transform(up_to("shares"), lambda column: seat(own_row, column, True))
     seats = F.when(F.col("probe"), F.concat(as_target, as_probe)).otherwise(as_target)
     return (
-        split.withColumn("probe_shares", _shares(F.col("probe_load"), similarity))
+        split.repartition("node")
+        .withColumn("probe_shares", _shares(F.col("probe_load"), similarity))
         .withColumn("shares", _shares(F.col("whole_load"), similarity))
         .select("node", "component", F.inline(seats))
         .groupBy("tile", "node", "component")

@@ -55,6 +55,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_by(frame: DataFrame, key: str) -> DataFrame:
+    """Store a frame dealt by a key, so that joins on that key shuffle only their other side.
+
+    A checkpoint remembers how its rows are dealt only if its plan is not adaptive.
+    """
+    with session_options(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(frame.repartition(key).sortWithinPartitions(key))
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute one side of a join and mark it for broadcast if it measures small enough.
 

@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm import near_dedup
-from holdfast.llm.components import connected_components
+from holdfast.llm.components import connected_components, merge_components
 from holdfast.llm.hyperminhash import Sketches, shingle_sets, sketch
 from holdfast.llm.near_dedup import Similarity, drop_near_duplicates, find_groups
 from holdfast.llm.queries import near_duplicates
+from holdfast.session import materialize_by
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import (
@@ -81,6 +82,19 @@ def test_many_passes_leave_the_planner_a_true_size(spark):
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
 
 
+def test_later_links_join_whole_components(spark):
+    stars = frame(spark, [(2, 1), (4, 3), (5, 3), (8, 7)], "node bigint, other bigint")
+    merges = frame(spark, [(3, 1), (6, 1)], "node bigint, other bigint")
+    assert_rows(merge_components(stars, merges), [*((n, 1) for n in range(2, 7)), (8, 7)])
+
+
+def test_texts_stored_by_node_are_not_shuffled_to_be_joined(spark):
+    texts = materialize_by(spark.range(100).selectExpr("id AS node", "string(id) AS text"), "node")
+    joined = spark.range(50).toDF("node").join(texts.hint("merge"), "node")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_rows(joined, [(n, str(n)) for n in range(50)])
+
+
 def test_a_text_beside_a_large_group_is_not_compared_with_it_once_per_band(spark, compared):
     text = prose("copied", 200)
     rows = [(n, f"{text} {prose(n, 6)}") for n in range(1000)] + [(1000, f"{text} {prose(-1, 60)}")]
