@@ -1,70 +1,62 @@
 """Inflating ZIP archives into blocks of lines, which Spark's own sources cannot do.
 
-Python opens no file here: all bytes arrive as rows. An archive has its directory at the end but is
-inflated from the front. So one that comes in many chunks is preceded by a preview of their sizes
-and last bytes, and then streams past once. Neither it nor its text is ever held whole.
+Python opens no delivered file here: all bytes arrive as rows. An archive has its directory at the
+end but is inflated from the front. So one that is larger than a block waits in a nameless file on
+the executor's scratch disk. Neither a large archive nor any archive's text is ever held in memory.
 """
 
 from __future__ import annotations
 
 import io
+import os
 import sys
 import zipfile
 from collections.abc import Iterable, Iterator
+from errno import EINVAL
 from itertools import count, groupby
 from operator import itemgetter
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from holdfast.functions.shaping import rows_of
+from holdfast.sources.chunks import joined_by_file
 
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Room for the longest comment, and for a directory with some two thousand folders beside the file.
-_TAIL_BYTES = 2**18
-
 _BLOCK = pa.schema(
     {"file_key": pa.int64(), "block": pa.int64(), "text": pa.string(), "damaged": pa.bool_()}
 )
 
 
-def inflate_whole(archives: DataFrame, block_bytes: int) -> DataFrame:
-    """Blocks of `text`, in whole lines, from archives that are one chunk each. Nothing moves.
+def inflate(archives: DataFrame, block_bytes: int) -> DataFrame:
+    """Blocks of `text`, in whole lines, from archives whose rows each pass one task in order.
 
     Unless an archive holds exactly one sound UTF-8 file, it also gives a row that is marked
-    `damaged`, and its others must not be used.
+    `damaged`, and its others must not be used. Nothing is shuffled or sorted.
     """
-    return _inflate(archives.withColumns(_preview(F.col("content"))), block_bytes)
-
-
-def inflate_chunked(chunks: DataFrame, block_bytes: int) -> DataFrame:
-    """The same for archives in many chunks, which meet in order while they are still packed."""
-    last_bytes = F.substr("content", F.greatest(-F.length("content"), F.lit(-_TAIL_BYTES)))
-    passes = [_preview(last_bytes), _preview(F.col("content")) | {"preview": False}]
-    twice = chunks.select("file_key", "length", "block", rows_of(passes)).repartition("file_key")
-    return _inflate(twice.sortWithinPartitions("file_key", F.desc("preview"), "block"), block_bytes)
-
 
-def _preview(shown: Column) -> dict[str, Column]:
-    return {"preview": F.lit(True), "size": F.length("content"), "content": shown}
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file_key, length), parts in groupby(joined_by_file(batches), itemgetter(0)):
+            with io.BytesIO() if length <= block_bytes else _scratch_file() as packed:
+                packed.writelines(content for _, content in parts)
+                packed.truncate(min(packed.tell(), length))
+                for block in _blocks(packed, block_bytes):
+                    yield pa.RecordBatch.from_pylist([{"file_key": file_key, **block}], _BLOCK)
 
+    contents = archives.select("file_key", "length", "content")
+    return contents.mapInArrow(read, "file_key bigint, block bigint, text string, damaged boolean")
 
-def _inflate(chunks: DataFrame, block_bytes: int) -> DataFrame:
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for file_key, own in groupby(rows, itemgetter("file_key")):
-            for block in _blocks(_PassingFile(own), block_bytes):
-                yield pa.RecordBatch.from_pylist([{"file_key": file_key, **block}], _BLOCK)
 
-    return chunks.mapInArrow(read, "file_key bigint, block bigint, text string, damaged boolean")
+def _scratch_file() -> BinaryIO:
+    return TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").partition(",")[0] or None)
 
 
-def _blocks(packed: _PassingFile, size: int) -> Iterator[dict]:
-    """Damage shows as errors of many kinds. Failing storage is not among them: Spark sees that."""
+def _blocks(packed: BinaryIO, size: int) -> Iterator[dict]:
+    """Damage shows as errors of many kinds. Those of the machine fail the task instead."""
     try:
         archive = zipfile.ZipFile(packed)
         (entry,) = (entry for entry in archive.infolist() if not entry.is_dir())
@@ -74,47 +66,8 @@ def _blocks(packed: _PassingFile, size: int) -> Iterator[dict]:
                     return
                 ended = lines if lines.endswith(b"\n") else lines + b"\n"
                 yield {"block": block, "text": ended.decode(), "damaged": False}
-    except MemoryError:
-        raise
-    except Exception:
+    except Exception as error:
+        # A seek to an offset that makes no sense is the one system error that damage causes.
+        if isinstance(error, MemoryError) or getattr(error, "errno", None) not in (None, EINVAL):
+            raise
         yield {"damaged": True}
-
-
-class _PassingFile(io.RawIOBase):
-    """A file whose tail can be read at any time, and the rest only from front to back."""
-
-    def __init__(self, chunks: Iterator[dict]) -> None:
-        self._chunks, self._at, self._start, self._held, self._tail = chunks, 0, 0, b"", b""
-        size = 0
-        for chunk in chunks:
-            if not chunk["preview"]:
-                self._held = chunk["content"]
-                break
-            adjoins = len(chunk["content"]) == chunk["size"]
-            self._tail = self._tail[-_TAIL_BYTES:] * adjoins + chunk["content"]
-            size += chunk["size"]
-        self._tail_start, self._length = size - len(self._tail), min(size, chunk["length"])
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        self._at = max(0, offset + (0, self._at, self._length)[whence])
-        return self._at
-
-    def read(self, size: int = -1) -> bytes:
-        end, parts = self._length if size < 0 else min(self._at + size, self._length), []
-        while self._at < end:
-            start, content = self._around(self._at)
-            parts.append(content[self._at - start : end - start])
-            self._at += len(parts[-1])
-        return b"".join(parts)
-
-    def _around(self, place: int) -> tuple[int, bytes]:
-        if place >= self._tail_start:
-            return self._tail_start, self._tail
-        if place < self._start:
-            raise zipfile.BadZipFile("the directory is too long for an archive of one file")
-        while place >= self._start + len(self._held):
-            self._start, self._held = self._start + len(self._held), next(self._chunks)["content"]
-        return self._start, self._held

@@ -56,23 +56,28 @@ def read_whole(spark: SparkSession, files: Files, piece_bytes: int) -> DataFrame
 
 def read_in_chunks(spark: SparkSession, files: Files, piece_bytes: int) -> DataFrame:
     """Each file in pieces that different tasks read. Every evaluation gives the same chunks."""
-    uri = F.col("_metadata.file_path")
-    lines = _load(_with_fixed_splits(spark, piece_bytes), "text", files).select(
-        F.xxhash64(F.when(uri.contains("%"), as_path(uri)).otherwise(uri)),
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        _ended(F.col("value").cast("binary")),
-    )
+    lines = _lines(spark, files, piece_bytes)
+    names = lines.columns
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, runs in groupby(_runs(batches, block_bytes(piece_bytes)), itemgetter(0)):
             row = (*place, b"".join(content for _, content in runs))
             yield pa.record_batch([[value] for value in row], names)
 
-    # The first side of a union decides in which session it runs.
-    nothing = literal_rows(spark, [], _CHUNK).limit(0)
-    names = nothing.columns
-    return nothing.union(lines).mapInArrow(pack, _CHUNK)
+    return lines.mapInArrow(pack, _CHUNK)
+
+
+def read_in_order(spark: SparkSession, files: Files) -> DataFrame:
+    """Each file from front to back in a task of its own, one line per row and without `block`."""
+    return _lines(spark, files, max(files.values())).drop("block")
+
+
+def joined_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bytes]]:
+    """What each batch holds of a file's content, under the file's key and length."""
+    for batch in batches:
+        keys, lengths = batch["file_key"].to_numpy(), batch["length"].to_numpy()
+        for first, last in _stretches(keys):
+            yield (keys[first], lengths[first]), _joined(batch["content"], (first, last))
 
 
 def as_path(uri: Column) -> Column:
@@ -81,6 +86,18 @@ def as_path(uri: Column) -> Column:
     return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
 
 
+def _lines(spark: SparkSession, files: Files, piece_bytes: int) -> DataFrame:
+    uri = F.col("_metadata.file_path")
+    lines = _load(_with_fixed_splits(spark, piece_bytes), "text", files).select(
+        F.xxhash64(F.when(uri.contains("%"), as_path(uri)).otherwise(uri)),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        _ended(F.col("value").cast("binary")),
+    )
+    # The first side of a union decides in which session it runs.
+    return literal_rows(spark, [], _CHUNK).limit(0).union(lines)
+
+
 def _ended(content: Column) -> Column:
     return F.concat(content, F.lit(b"\n")).alias("content")
 
@@ -115,8 +132,12 @@ def _runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[tuple,
             ends = offset + np.cumsum(sizes, dtype=np.int64)
             blocks, offset = starts[first] + (ends - sizes) // size, ends[-1]
             for bounds in _stretches(blocks):
-                (joined,) = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), b"")
-                yield (keys[first], lengths[first], blocks[bounds[0]]), joined.as_py()
+                yield (keys[first], lengths[first], blocks[bounds[0]]), _joined(lines, bounds)
+
+
+def _joined(lines: pa.Array, bounds: tuple[int, int]) -> bytes:
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar(b"", lines.type))
+    return joined.as_py()
 
 
 def _stretches(*columns: np.ndarray) -> Iterator[tuple[int, int]]:

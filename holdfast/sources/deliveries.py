@@ -18,8 +18,15 @@ from holdfast.functions.shaping import named
 from holdfast.operators.frames import stack
 from holdfast.session import materialize
 from holdfast.settings import FileSettings
-from holdfast.sources.archives import inflate_chunked, inflate_whole
-from holdfast.sources.chunks import Files, as_path, block_bytes, read_in_chunks, read_whole
+from holdfast.sources.archives import inflate
+from holdfast.sources.chunks import (
+    Files,
+    as_path,
+    block_bytes,
+    read_in_chunks,
+    read_in_order,
+    read_whole,
+)
 from holdfast.sources.csv_lines import assemble_records, split_fields
 from holdfast.sources.feeds import COLUMN_TYPES, FEEDS, column_types
 from holdfast.sources.folders import Folder
@@ -124,11 +131,11 @@ def _inflated(spark: SparkSession, files: Sequence[Row], piece_bytes: int, path:
     """
     small, large = _by_size(files, piece_bytes)
     size = block_bytes(piece_bytes)
-    blocks = inflate_whole(read_whole(spark, small, piece_bytes), size)
+    blocks = inflate(read_whole(spark, small, piece_bytes), size)
     if not files:
         return blocks.limit(0)
     if large:
-        blocks = blocks.union(inflate_chunked(read_in_chunks(spark, large, piece_bytes), size))
+        blocks = blocks.union(inflate(read_in_order(spark, large), size))
     layout = {
         "parquet.block.size": size,
         "parquet.page.size.row.check.min": 1,

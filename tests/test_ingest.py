@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from holdfast.plans.features import build_features_from_files
@@ -314,6 +315,25 @@ def test_inflated_text_is_not_kept_as_statistics(spark, tmp_path):
     assert not any(text.is_stats_set and text.statistics.has_min_max for text in texts)
 
 
+def test_large_archives_are_inflated_without_a_sort_or_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    visits = "".join(f"{n},/{n * n},Diet,,\n" for n in range(3000))
+    archives = {f"{n}_web_visits.zip": zipped({"a": VISITS + visits * n}) for n in (1, 2)}
+    files = identify(list_files(spark, write_files(tmp_path / "in", archives)))
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        records = read_records(files, FileSettings(piece_bytes=2000), str(tmp_path / "scratch"))
+    expected = [(file, n, f"/{n * n}") for file in (1, 2, 2) for n in range(3000)]
+    assert_rows(records.select("file_id", "member_id", "url"), expected)
+    (plan,) = plans
+    assert "MapInArrow" in plan and "Sort" not in plan and "Exchange" not in plan
+
+
 def test_listing_many_files_takes_few_tasks(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {f"{n}_claims.csv": CLAIMS for n in range(2000)})
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
