@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import wide
@@ -13,11 +13,11 @@ from holdfast.operators.content import PAGE_TEXTS
 from holdfast.operators.frames import stack
 from holdfast.session import broadcast_if_small, materialize, shuffle_partitions
 
-# How much page text a task is given, and how much of one member's may be put together in a row.
+# How much text a task is given, and how much of one member's pages may be put together in a row.
 _BYTES_PER_TASK = 32 * 2**20
 _BYTES_PER_READER = 2**20
 
-# What a visit takes up beside its text.
+# What a visit or a claim takes up beside its text.
 _ROW_BYTES = 40
 
 
@@ -29,23 +29,21 @@ def member_signals(members: DataFrame, visits: DataFrame, claims: DataFrame) ->
 
     The number of tasks follows the amount of text. A member's pages meet in one of them and are cut
     into words there, so no words are shuffled. Only those who read too much for that are spread
-    over all tasks, and get a list per word.
+    over all tasks, and get a list per word. Codes get as many tasks as the claims need.
     """
     pages = visits.dropna(subset=["member_id", "url"]).select(
         "member_id", F.concat_ws(" ", *PAGE_TEXTS).alias("text")
     )
-    size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")
-    readers = materialize(pages.groupBy("member_id").agg(size))
+    readers = materialize(pages.groupBy("member_id").agg(_size("text")))
     heavy = F.col("size") > _BYTES_PER_READER
     total, any_heavy = readers.agg(F.sum("size"), F.bool_or(heavy)).first()
-    tasks = max(shuffle_partitions(visits.sparkSession), math.ceil((total or 0) / _BYTES_PER_TASK))
+    tasks = _tasks_for(visits.sparkSession, total)
 
     def listed(rows: DataFrame, kind: str, signals: Column) -> DataFrame:
         added = named({"signal_kind": kind, "signals": signals})
         return rows.join(members, "member_id").select(*members.columns, *added)
 
-    codes = claims.select("member_id", "icd_code").dropna().distinct()
-    lists = [listed(codes, "icd_code", F.array("icd_code"))]
+    lists = [listed(_member_codes(claims), "icd_code", F.array("icd_code"))]
     if any_heavy:
         heavy_readers = broadcast_if_small(readers.where(heavy).select("member_id"))
         words = _spread_words(pages.join(heavy_readers, "member_id", "left_semi"), tasks)
@@ -80,6 +78,24 @@ def screen_signals(labelled: DataFrame, visits: DataFrame, claims: DataFrame) ->
     )
 
 
+def _size(text: str) -> Column:
+    return F.sum(F.octet_length(text) + _ROW_BYTES).alias("size")
+
+
+def _tasks_for(spark: SparkSession, size: int | None) -> int:
+    return max(shuffle_partitions(spark), math.ceil((size or 0) / _BYTES_PER_TASK))
+
+
+def _member_codes(claims: DataFrame) -> DataFrame:
+    """Each member's different codes, dealt by member once their repeats are gone.
+
+    Claims pack so well that a task which Spark sizes by packed bytes would hold millions of them.
+    """
+    codes = claims.select("member_id", "icd_code").dropna()
+    tasks = _tasks_for(claims.sparkSession, codes.agg(_size("icd_code")).first()[0])
+    return codes.repartition(tasks, *codes.columns).distinct().repartition(tasks, "member_id")
+
+
 def _words() -> Column:
     runs = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
     return F.array_distinct(F.transform(runs, F.lower))

@@ -39,3 +39,13 @@ def test_more_text_is_screened_in_more_tasks(tables, monkeypatch):
     assert signals.member_signals(*tables).rdd.getNumPartitions() > 50
     counts = signals.screen_signals(*tables).select("signal", "member_count", "churners")
     assert_rows(counts, [("diet", 2, 1), ("été", 1, 1), ("sleep", 1, 0), ("I10", 1, 0), ("", 1, 0)])
+
+
+def test_more_claims_are_screened_in_more_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr(signals, "_BYTES_PER_TASK", 430)
+    members, visits, _ = tables
+    claims = frame(spark, [(1 + n % 3, f"I1{n % 2}", None, None) for n in range(300)], "claims")
+    inputs = members, visits.limit(0), claims
+    assert signals.member_signals(*inputs).rdd.getNumPartitions() >= 30
+    counts = signals.screen_signals(*inputs).select("signal", "member_count", "churners")
+    assert_rows(counts, [("I10", 3, 1), ("I11", 3, 1)])
