@@ -1,10 +1,11 @@
-"""The four model families as distributed MLlib fits."""
+"""The four model families as distributed fits of MLlib's models."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -12,13 +13,15 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import balanced_weight
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import LogisticWeights, MllibClassifier, as_vector
+from holdfast.models.descent import Point, descend
 from holdfast.models.examples import Layout, TrainingSet, input_columns, require_both_classes
+from holdfast.models.perceptron import log_loss_of
 from holdfast.operators.ordering import value_at
 from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 
@@ -135,21 +138,32 @@ def _network(
 ) -> MllibClassifier:
     """Train `patience` passes at a time and keep the last weights that helped held-out members."""
     learning, held_out = hold_out(training, learner.held_out_fraction, seed)
-    vectors = _labelled_vectors(learning, inputs)
-    layers = [len(inputs), *learner.hidden_layers, 2]
-    trainer = MultilayerPerceptronClassifier(layers=layers, seed=seed)
+    spark, layers = learning.sparkSession, [len(inputs), *learner.hidden_layers, 2]
+    drawn = _perceptron(spark, layers, seed).model.weights.toArray()
     best, best_loss = None, math.inf
-    for passes in range(0, learner.max_passes, learner.patience):
-        trainer.setMaxIter(min(learner.patience, learner.max_passes - passes))
-        network = MllibClassifier(trainer.fit(vectors))
-        loss = _log_loss(network.with_score(held_out, inputs))
-        if loss > best_loss - _LEAST_GAIN:
-            break
-        best, best_loss = network, loss
-        trainer.setInitialWeights(network.model.weights)
+    with log_loss_of(_labelled_vectors(learning, inputs), layers) as objective:
+        point = Point(drawn, *objective(drawn))
+        for passes in range(0, learner.max_passes, learner.patience):
+            point = descend(objective, point, min(learner.patience, learner.max_passes - passes))
+            network = _perceptron(spark, layers, seed, point.weights)
+            loss = _log_loss(network.with_score(held_out, inputs))
+            if loss > best_loss - _LEAST_GAIN:
+                break
+            best, best_loss = network, loss
     return best
 
 
+def _perceptron(
+    spark: SparkSession, layers: list[int], seed: int, weights: np.ndarray | None = None
+) -> MllibClassifier:
+    """MLlib's network with these weights or with random ones, from a fit that takes no step."""
+    maker = MultilayerPerceptronClassifier(layers=layers, seed=seed, maxIter=0)
+    if weights is not None:
+        maker.setInitialWeights(weights)
+    blank = {"label": F.lit(0.0), "features": as_vector([F.lit(0.0)] * layers[0])}
+    return MllibClassifier(maker.fit(spark.range(1, numPartitions=1).withColumns(blank)))
+
+
 def hold_out(training: TrainingSet, fraction: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """The members to learn from, and an exact share chosen by hash. Neither side is empty."""
     size = min(max(1, round(training.members * fraction)), training.members - 1)
