@@ -21,7 +21,7 @@ from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import LogisticWeights, MllibClassifier, as_vector
 from holdfast.models.descent import Point, descend
 from holdfast.models.examples import Layout, TrainingSet, input_columns, require_both_classes
-from holdfast.models.perceptron import log_loss_of
+from holdfast.models.perceptron import churn_probability, log_loss_of
 from holdfast.operators.ordering import value_at
 from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 
@@ -146,12 +146,12 @@ def _network(
         point = Point(drawn, *objective(drawn))
         for passes in range(0, learner.max_passes, learner.patience):
             point = descend(objective, point, min(learner.patience, learner.max_passes - passes))
-            network = _perceptron(spark, layers, seed, point.weights)
-            loss = _log_loss(network.with_score(held_out, inputs))
+            score = churn_probability(inputs, layers, point.weights)
+            loss = _log_loss(held_out.withColumn("score", score))
             if loss > best_loss - _LEAST_GAIN:
                 break
-            best, best_loss = network, loss
-    return best
+            best, best_loss = point.weights, loss
+    return _perceptron(spark, layers, seed, best)
 
 
 def _perceptron(

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # This module travels with its tasks, so executors need no copy of the package.
@@ -41,6 +41,16 @@ def matrices_of(
     return (matrices.coalesce(tasks) if tasks and tasks < parts else matrices), parts
 
 
+def per_member(compute: Callable[[np.ndarray], np.ndarray], inputs: Iterable[Column]) -> Column:
+    """One number per row, computed from matrices of the inputs with a column per member."""
+
+    @F.arrow_udf("double")
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(compute(np.stack([column.to_numpy() for column in columns])))
+
+    return of_batch(*inputs)
+
+
 def sum_over(
     blocks: RDD, parts: int, sums: Callable[[Iterable], np.ndarray], most_terms: int
 ) -> np.ndarray:

@@ -13,10 +13,10 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from holdfast.models.descent import Objective
-from holdfast.models.passes import matrices_of, sum_over
+from holdfast.models.passes import matrices_of, per_member, sum_over
 
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,6 +49,18 @@ def log_loss_of(
         matrices.unpersist()
 
 
+def churn_probability(
+    inputs: Iterable[Column], layers: Sequence[int], weights: np.ndarray
+) -> Column:
+    """The score under these weights, which is MLlib's but for rounding."""
+
+    def of_matrix(matrix: np.ndarray) -> np.ndarray:
+        outputs = _room_for(layers, matrix.shape[1])
+        return np.exp(-np.logaddexp(0, -_log_odds(matrix, _by_layer(weights, layers), outputs)))
+
+    return per_member(of_matrix, inputs)
+
+
 def _sums(matrices: Iterable[np.ndarray], layers: Sequence[int], weights: np.ndarray) -> np.ndarray:
     """The number of blocks, then the sum of their losses, then the sum of their gradients."""
     sums, members = np.zeros(2 + len(weights)), 0

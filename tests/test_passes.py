@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.sql import functions as F
 
 from holdfast.models import fitting, perceptron, validation
 from holdfast.models.examples import TrainingSet
@@ -39,3 +41,16 @@ def test_the_gradient_is_exactly_the_same_in_fewer_tasks(training):
         with perceptron.log_loss_of(vectors, LAYERS, tasks) as objective:
             results.append(np.hstack(objective(WEIGHTS)).tolist())
     assert results[0] == results[1]
+
+
+def test_early_stopping_does_not_score_row_by_row(training, monkeypatch):
+    monkeypatch.setattr(MultilayerPerceptronClassificationModel, "transform", None)
+    model = fitting.fit(Network(hidden_layers=(4,), max_passes=4, patience=2), training, 42)
+    assert len(model.classifier.model.weights) == len(WEIGHTS)
+
+
+def test_early_stopping_sees_the_scores_of_the_finished_network(spark, training):
+    inputs = list(map(F.col, INPUTS))
+    scored = fitting._perceptron(spark, LAYERS, 42, WEIGHTS).with_score(training.rows, inputs)
+    gap = F.abs(F.col("score") - perceptron.churn_probability(inputs, LAYERS, WEIGHTS))
+    assert scored.agg(F.max(gap)).first()[0] < 1e-14
