@@ -1,15 +1,17 @@
-"""The two forms that a fitted classifier takes, with a common way to apply and store them."""
+"""The forms that a fitted classifier takes, with a common way to apply and store them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.models.trees import TREES_FILE, TreeEnsemble
 from holdfast.sources.folders import Folder
 
 _WEIGHTS_FILE = "weights.json"
@@ -41,6 +43,10 @@ class MllibClassifier:
 
     model: Transformer
 
+    @property
+    def importances(self) -> np.ndarray:
+        return self.model.featureImportances.toArray()
+
     def with_score(self, rows: DataFrame, inputs: Iterable[Column]) -> DataFrame:
         predicted = self.model.transform(rows.withColumn("features", as_vector(inputs)))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
@@ -49,11 +55,14 @@ class MllibClassifier:
         PipelineModel([self.model]).save(folder.path(_MLLIB_FOLDER))
 
 
-Classifier = LogisticWeights | MllibClassifier
+Classifier = LogisticWeights | MllibClassifier | TreeEnsemble
 
 
 def load_classifier(folder: Folder) -> Classifier:
     """The classifier that was saved to a folder."""
-    if _WEIGHTS_FILE in folder.names_in("."):
+    names = folder.names_in(".")
+    if TREES_FILE in names:
+        return TreeEnsemble.load(folder)
+    if _WEIGHTS_FILE in names:
         return LogisticWeights(**folder.read_json(_WEIGHTS_FILE))
     return MllibClassifier(*PipelineModel.load(folder.path(_MLLIB_FOLDER)).stages)

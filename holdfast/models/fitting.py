@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import balanced_weight
+from holdfast.models.boosting import boost
 from holdfast.models.churn_model import ChurnModel
-from holdfast.models.classifiers import LogisticWeights, MllibClassifier, as_vector
+from holdfast.models.classifiers import Classifier, LogisticWeights, MllibClassifier, as_vector
 from holdfast.models.descent import Point, descend
 from holdfast.models.examples import Layout, TrainingSet, input_columns, require_both_classes
 from holdfast.models.perceptron import churn_probability, log_loss_of
+from holdfast.models.trees import MAX_DEPTH
 from holdfast.operators.ordering import value_at
 from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 
@@ -34,6 +36,9 @@ _PENALTY_ROW_INPUT = 1e-4
 # A boosting pass does so little per row that smaller tasks cost more to start than to run.
 _BOOSTING_LAYOUT = Layout(fewest_rows=6_000, most_small_tasks=2)
 
+# From this many members on, the work per row outweighs what it costs to hand trees to NumPy.
+_MANY_MEMBERS = 100_000
+
 # A fall in held-out log-loss smaller than this is no gain.
 _LEAST_GAIN = 1e-4
 
@@ -122,7 +127,10 @@ def _forest(
 
 def _boosting(
     learner: Boosting, training: TrainingSet, inputs: list[Column], seed: int
-) -> MllibClassifier:
+) -> Classifier:
+    vectors = _labelled_vectors(training.rows, inputs)
+    if _suits_arrays(learner, training):
+        return boost(vectors, training.members, learner, seed, training.packed_tasks)
     boosting = GBTClassifier(
         maxIter=learner.trees,
         maxDepth=learner.depth,
@@ -130,7 +138,11 @@ def _boosting(
         checkpointInterval=5,
         seed=seed,
     )
-    return MllibClassifier(boosting.fit(_labelled_vectors(training.rows, inputs)))
+    return MllibClassifier(boosting.fit(vectors))
+
+
+def _suits_arrays(learner: Forest | Boosting, training: TrainingSet) -> bool:
+    return training.members >= _MANY_MEMBERS and learner.depth <= MAX_DEPTH
 
 
 def _network(

@@ -66,7 +66,7 @@ def importances(spark: SparkSession, models: Sequence[ChurnModel]) -> DataFrame:
     """Per tree model and input: its share of the impurity that all splits remove, and its rank."""
     rows = []
     for model in models:
-        shares = model.classifier.model.featureImportances.toArray().tolist()
+        shares = model.classifier.importances.tolist()
         ranked = sorted(zip(model.inputs, shares, strict=True), key=lambda pair: -pair[1])
         rows += [(model.name, *pair, rank) for rank, pair in enumerate(ranked, start=1)]
     schema = "model_name string, feature_name string, importance double, importance_rank int"
