@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from holdfast.models import fitting
+from holdfast.models import fitting, inspection
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.examples import TrainingSet
 from holdfast.settings import Boosting
@@ -64,3 +64,9 @@ def test_reloaded_trees_score_alike(spark, remote, training, boosted):
         boosted[0].save(change)
     loaded = ChurnModel.load(Store(spark, remote))
     assert (scores_of(loaded, training) == scores_of(boosted[0], training)).all()
+
+
+def test_importances_from_histograms_are_mllib_s(spark, boosted):
+    table, expected = (inspection.importances(spark, [model]).toPandas() for model in boosted)
+    assert list(table.feature_name) == list(expected.feature_name)
+    assert list(table.importance) == pytest.approx(list(expected.importance), abs=1e-12)
