@@ -23,7 +23,7 @@ from holdfast.models.classifiers import Classifier, LogisticWeights, MllibClassi
 from holdfast.models.descent import Point, descend
 from holdfast.models.examples import Layout, TrainingSet, input_columns, require_both_classes
 from holdfast.models.perceptron import churn_probability, log_loss_of
-from holdfast.models.trees import MAX_DEPTH
+from holdfast.models.trees import MAX_DEPTH, flatten
 from holdfast.operators.ordering import value_at
 from holdfast.settings import Boosting, Forest, Learner, Logistic, Network
 
@@ -109,9 +109,7 @@ def _logistic(learner: Logistic, training: TrainingSet, inputs: list[Column]) ->
     return LogisticWeights(careful.coefficients.toArray().tolist(), careful.intercept)
 
 
-def _forest(
-    learner: Forest, training: TrainingSet, inputs: list[Column], seed: int
-) -> MllibClassifier:
+def _forest(learner: Forest, training: TrainingSet, inputs: list[Column], seed: int) -> Classifier:
     weight = balanced_weight(F.col("label"), training.members, training.churners)
     forest = RandomForestClassifier(
         numTrees=learner.trees,
@@ -122,7 +120,10 @@ def _forest(
         seed=seed,
     )
     weighted = _labelled_vectors(training.rows, inputs).withColumn("weight", weight)
-    return MllibClassifier(forest.fit(weighted))
+    model = forest.fit(weighted)
+    if _suits_arrays(learner, training):
+        return flatten(weighted.sparkSession, model)
+    return MllibClassifier(model)
 
 
 def _boosting(

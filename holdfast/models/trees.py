@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdfast.models.passes import per_member
+from holdfast.session import new_work_folder
 from holdfast.sources.folders import Folder
 
 # This module travels with its tasks, so executors need no copy of the package.
@@ -46,6 +48,37 @@ class TreeEnsemble:
         return cls(**{name: np.array(part) for name, part in folder.read_json(TREES_FILE).items()})
 
 
+def flatten(spark: SparkSession, forest: RandomForestClassificationModel) -> TreeEnsemble:
+    """The same forest as arrays. MLlib hands out its nodes only as the table that it saves."""
+    folder = new_work_folder(spark, "forest")
+    forest.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    table = saved.selectExpr(
+        "treeID",
+        "id",
+        "if(leftChild < 0, 0, leftChild - id) AS to_left",
+        "if(rightChild < 0, 0, rightChild - id) AS to_right",
+        "bigint(greatest(split.featureIndex, 0)) AS input",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "impurityStats[0] AS stayers",
+        "impurityStats[1] AS churners",
+    ).toArrow()
+    in_order = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    _, ids, to_left, to_right, inputs, thresholds, *weights = map(np.asarray, in_order.columns)
+
+    # A leaf is its own child, so it reaches the last level. The root also fills the unused place 0.
+    level = np.flatnonzero(ids == 0)[:, None]
+    nodes = level
+    for _ in range(forest.getMaxDepth()):
+        nodes = np.hstack([nodes, level])
+        level = np.dstack([level + to_left[level], level + to_right[level]]).reshape(len(level), -1)
+    votes = np.column_stack(weights)[level]
+    total = votes.sum(axis=-1, keepdims=True)
+    np.divide(votes, total, out=votes, where=total != 0)
+    importances = forest.featureImportances.toArray()
+    return TreeEnsemble(inputs[nodes], thresholds[nodes], votes, importances)
+
+
 def nodes_reached(matrix: np.ndarray, inputs: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Each member's place from the left below these splits. Values up to a threshold go left."""
     values, members = matrix.ravel(), np.arange(matrix.shape[1])

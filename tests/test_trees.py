@@ -1,12 +1,12 @@
 """Trees for many members are kept as arrays, and give the scores of MLlib's own."""
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel
 
 from holdfast.models import fitting, inspection
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.examples import TrainingSet
-from holdfast.settings import Boosting
+from holdfast.settings import Boosting, Forest
 from holdfast.sources.store import Store
 
 INPUTS = ["strong", "count", "sparse", "flag", "constant"]
@@ -70,3 +70,13 @@ def test_importances_from_histograms_are_mllib_s(spark, boosted):
     table, expected = (inspection.importances(spark, [model]).toPandas() for model in boosted)
     assert list(table.feature_name) == list(expected.feature_name)
     assert list(table.importance) == pytest.approx(list(expected.importance), abs=1e-12)
+
+
+def test_a_large_forest_scores_in_batches_exactly_as_row_by_row(training, monkeypatch):
+    learner = Forest(trees=5, depth=7)
+    expected = by_mllib_alone(learner, training)
+    row_by_row = scores_of(expected, training)
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", None)
+    model = fitting.fit(learner, training, 42)
+    assert (scores_of(model, training) == row_by_row).all()
+    assert (model.classifier.importances == expected.classifier.importances).all()
