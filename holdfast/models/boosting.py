@@ -13,9 +13,10 @@ from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from holdfast.models.bins import CELLS, bins_of, thresholds_of
 from holdfast.models.passes import matrices_of, sum_over
 from holdfast.models.trees import TreeEnsemble, nodes_reached
 from holdfast.session import shared_folder
@@ -24,13 +25,6 @@ from holdfast.settings import Boosting
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# As in MLlib: the bins per input, and about how many members place the thresholds between them.
-_BINS = 32
-_THRESHOLD_SAMPLE = 10_000
-
-# A sample that comes out large fills a bin or two more, so histograms have cells to spare.
-_CELLS = _BINS + 4
-
 # The working arrays for this many members stay in a processor's cache.
 _BLOCK_ROWS = 16_000
 
@@ -51,7 +45,7 @@ def boost(
 ) -> TreeEnsemble:
     """Fit all rows of `label` and `features`, of which there are `members`."""
     shared_folder(vectors.sparkSession)
-    thresholds = _thresholds(vectors, members, seed)
+    thresholds = thresholds_of(vectors, F.lit(1.0), members, seed)
     width, trees, gains = len(thresholds), [], np.zeros(len(thresholds))
     matrices, parts = matrices_of(vectors, width, _BLOCK_ROWS, tasks)
     blocks, cached = matrices.mapValues(partial(_binned, thresholds)), []
@@ -77,41 +71,13 @@ def boost(
     return TreeEnsemble(*map(np.array, zip(*trees)), gains / (gains.sum() or 1))
 
 
-def _thresholds(vectors: DataFrame, members: int, seed: int) -> np.ndarray:
-    """Per input, the upper end of each bin. The JVM draws the sample, so that it is MLlib's."""
-    spark, size = vectors.sparkSession, min(members, _THRESHOLD_SAMPLE)
-    rows = vectors.select("features")._jdf
-    draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-    drawn = rows.javaRDD().sample(False, size / members, draw)
-    sample = DataFrame(spark._jsparkSession.createDataFrame(drawn, rows.schema()), spark)
-    columns = np.array([row[0] for row in sample.select(vector_to_array("features")).collect()]).T
-    return np.array([_bin_ends(column, size / members * members) for column in columns])
-
-
-def _bin_ends(sample: np.ndarray, expected_size: float) -> np.ndarray:
-    """Midpoints between values that fill bins evenly. What the sample lacks counts as zeros."""
-    values, counts = np.unique(sample[sample != 0], return_counts=True)
-    if (zeros := expected_size - counts.sum()) > 0.5:
-        place = np.searchsorted(values, 0)
-        values, counts = np.insert(values, place, 0), np.insert(counts.astype(float), place, zeros)
-    ends = (values[:-1] + values[1:]) / 2
-    if len(ends) >= _BINS:
-        chosen, so_far, target = [], np.cumsum(counts), expected_size / _BINS
-        for end, below, above in zip(ends, so_far, so_far[1:]):
-            if abs(below - target) < abs(above - target):
-                chosen.append(end)
-                target += expected_size / _BINS
-        ends = np.array(chosen)
-    return np.pad(ends, (0, _CELLS - len(ends)), constant_values=np.inf)
-
-
 def _grow(blocks: RDD, parts: int, width: int, depth: int) -> tuple[np.ndarray, ...]:
     """One tree: per node its input, last bin to the left and gain, and per leaf its mean residual.
 
     A node that is not worth splitting sends everyone left, and both children keep its mean.
     """
     inputs, gains = np.zeros(2**depth, int), np.zeros(2**depth)
-    cuts = np.full(2**depth, _CELLS - 1, np.uint8)
+    cuts = np.full(2**depth, CELLS - 1, np.uint8)
 
     def count(level: int, nodes: np.ndarray) -> np.ndarray:
         above = inputs[: 2**level], cuts[: 2**level]
@@ -126,7 +92,7 @@ def _grow(blocks: RDD, parts: int, width: int, depth: int) -> tuple[np.ndarray,
         means = means.repeat(2)
         means[2 * nodes], means[2 * nodes + 1] = left[1] / left[0], right[1] / right[0]
 
-        parents, cells = cells[:, nodes], np.zeros((2, len(means), width, _CELLS))
+        parents, cells = cells[:, nodes], np.zeros((2, len(means), width, CELLS))
         if len(nodes) and level + 1 < depth:
             smaller = 2 * nodes + (right[0] < left[0])
             cells[:, smaller] = count(level + 1, smaller)
@@ -148,15 +114,13 @@ def _best_splits(cells: np.ndarray) -> tuple[np.ndarray, ...]:
     most = gain.max(axis=1)
     nodes = np.flatnonzero(most > _LEAST_GAIN * whole[0, :, 0, 0])
     first = (gain[nodes] >= most[nodes, None] * (1 - _EQUAL_GAINS)).argmax(axis=1)
-    inputs, cuts = np.divmod(first, _CELLS)
+    inputs, cuts = np.divmod(first, CELLS)
     sides = left[:, nodes, inputs, cuts], right[:, nodes, inputs, cuts]
     return nodes, inputs, cuts, most[nodes], *sides
 
 
 def _binned(thresholds: Sequence[np.ndarray], matrix: np.ndarray) -> _Block:
-    if not np.isfinite(matrix).all():
-        raise ValueError("model inputs must be finite")
-    bins = np.array(list(map(np.searchsorted, thresholds, matrix)), np.uint8)
+    bins = bins_of(thresholds, matrix)
     return bins, (2 * matrix[-1] - 1).astype(np.int8), np.zeros(matrix.shape[1])
 
 
@@ -169,8 +133,8 @@ def _histograms(
     inputs: np.ndarray, cuts: np.ndarray, nodes: np.ndarray, width: int, blocks: Iterable[_Block]
 ) -> np.ndarray:
     """Members and summed residuals by node, input and bin, for `nodes` below the given splits."""
-    size, first_cell = len(nodes) * _CELLS, np.full(len(inputs), -1)
-    first_cell[nodes] = range(0, size, _CELLS)
+    size, first_cell = len(nodes) * CELLS, np.full(len(inputs), -1)
+    first_cell[nodes] = range(0, size, CELLS)
     sums = np.zeros((2, width, size))
     for bins, signs, margins in blocks:
         starts = first_cell.take(nodes_reached(bins, inputs, cuts))
@@ -184,4 +148,4 @@ def _histograms(
             cells = starts + own
             counts += np.bincount(cells, minlength=size)
             totals += np.bincount(cells, residuals, size)
-    return sums.reshape(2, width, len(nodes), _CELLS).swapaxes(1, 2)
+    return sums.reshape(2, width, len(nodes), CELLS).swapaxes(1, 2)

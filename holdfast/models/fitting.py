@@ -22,6 +22,7 @@ from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import Classifier, LogisticWeights, MllibClassifier, as_vector
 from holdfast.models.descent import Point, descend
 from holdfast.models.examples import Layout, TrainingSet, input_columns, require_both_classes
+from holdfast.models.forest import grow_forest, grows_by_level
 from holdfast.models.perceptron import churn_probability, log_loss_of
 from holdfast.models.trees import MAX_DEPTH, flatten
 from holdfast.operators.ordering import value_at
@@ -110,16 +111,19 @@ def _logistic(learner: Logistic, training: TrainingSet, inputs: list[Column]) ->
 
 
 def _forest(learner: Forest, training: TrainingSet, inputs: list[Column], seed: int) -> Classifier:
+    vectors, per_node = _labelled_vectors(training.rows, inputs), math.isqrt(len(inputs))
+    if _suits_arrays(learner, training) and grows_by_level(learner, per_node):
+        return grow_forest(vectors, training.members, training.churners, learner, per_node, seed)
     weight = balanced_weight(F.col("label"), training.members, training.churners)
     forest = RandomForestClassifier(
         numTrees=learner.trees,
         maxDepth=learner.depth,
-        featureSubsetStrategy=str(math.isqrt(len(inputs))),
+        featureSubsetStrategy=str(per_node),
         weightCol="weight",
         cacheNodeIds=True,
         seed=seed,
     )
-    weighted = _labelled_vectors(training.rows, inputs).withColumn("weight", weight)
+    weighted = vectors.withColumn("weight", weight)
     model = forest.fit(weighted)
     if _suits_arrays(learner, training):
         return flatten(weighted.sparkSession, model)

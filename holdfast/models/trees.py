@@ -79,10 +79,15 @@ def flatten(spark: SparkSession, forest: RandomForestClassificationModel) -> Tre
     return TreeEnsemble(inputs[nodes], thresholds[nodes], votes, importances)
 
 
-def nodes_reached(matrix: np.ndarray, inputs: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+def nodes_reached(
+    matrix: np.ndarray,
+    inputs: np.ndarray,
+    thresholds: np.ndarray,
+    members: np.ndarray | None = None,
+) -> np.ndarray:
     """Each member's place from the left below these splits. Values up to a threshold go left."""
-    values, members = matrix.ravel(), np.arange(matrix.shape[1])
-    starts, nodes = inputs * len(members), np.ones_like(members)
+    members = np.arange(matrix.shape[1]) if members is None else members
+    values, starts, nodes = matrix.ravel(), inputs * matrix.shape[1], np.ones_like(members)
     for _ in range(len(inputs).bit_length() - 1):
         places = starts.take(nodes, mode="clip")
         places += members
