@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the batch in which it first appears.
+def first_sightings(stream: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+    """Each different row once, in the batch in which it first appears. `counts` are not compared.
 
     Streaming de-duplication has no map-side step of its own, so a very frequent row would send all
-    its copies to one task. Repeats are therefore thinned out per Arrow batch before the shuffle.
+    its copies to one task. Repeats are therefore thinned out before the shuffle.
     """
+    return thinned(stream, counts).dropDuplicates(stream.drop(*counts).columns)
+
+
+def thinned(stream: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+    """Merge the repeats within each Arrow batch, adding up their `counts`.
+
+    Rows with counts are dealt out as de-duplication needs them. Totals can then be read from the
+    same shuffle as `first_sightings`, instead of scanning the stream again.
+    """
+    keys = stream.drop(*counts).columns
+    rows = stream.select(*keys, *(F.col(name).cast("long") for name in counts))
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            different = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from different.aggregate([]).to_batches()
+            different = pa.table(batch).group_by(keys, use_threads=False)
+            merged = different.aggregate([(name, "sum") for name in counts])
+            yield from merged.rename_columns([*keys, *counts]).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates()
+    fewer = rows.mapInArrow(thin, rows.schema.toNullable())
+    return fewer.repartition(*keys) if counts else fewer

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators.frames import stack
-from holdfast.operators.totals import combine
+from holdfast.operators.totals import combine, one_if
 from holdfast.sources.keyed import KeyedTable
 from holdfast.sources.store import Store
-from holdfast.streaming.distinct import first_sightings
+from holdfast.streaming.distinct import first_sightings, thinned
 from holdfast.streaming.sink import start_stream
 
 DAILY_ENGAGEMENT = KeyedTable("daily_engagement", "activity_date")
 
+_COUNTS = ("visits", "sessions")
+
 
 def keep_daily_engagement(
     visits: DataFrame, events: DataFrame, folder: str, interval: str | None = None
@@ -24,10 +26,11 @@ def keep_daily_engagement(
     A row counts on the day of its own time, so a late row corrects a past day.
     """
     activity = stack(_counted(visits, "url", "visits"), _counted(events, "event_type", "sessions"))
-    newly_active = first_sightings(activity.select("activity_date", "member_id"))
+    # Always 1. Both parts thus use the same columns, so they share one scan and one shuffle.
+    active = one_if(F.coalesce(*_COUNTS) > 0).alias("active_members")
     daily = combine(
-        activity.drop("member_id"),
-        newly_active.select("activity_date", F.lit(1).alias("active_members")),
+        thinned(activity, _COUNTS).drop("member_id"),
+        first_sightings(activity, _COUNTS).select("activity_date", active),
         by=["activity_date"],
     ).fillna(0)
     return start_stream(daily, Store(daily.sparkSession, folder), DAILY_ENGAGEMENT.upsert, interval)

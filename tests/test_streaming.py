@@ -1,7 +1,7 @@
 """After every batch, and across stops and replays, each stored table equals the batch result."""
 
 import time
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -94,6 +94,28 @@ def test_daily_engagement(spark, tmp_path):
         assert_matches_sql(stored, results_sql.DAILY_ENGAGEMENT_SQL, so_far)
 
 
+def test_daily_engagement_reads_each_row_once_and_still_counts_repeats(spark, tmp_path):
+    first, second = datetime(2025, 1, 1, 23), datetime(2025, 1, 2)
+    unusable = [(None, "a", first), (3, None, first), (3, "a", None)]
+    visits = [(1, "a", first)] * 25 + [(2, "", first), *unusable]
+    events = [(1, "a", first), (1, "", second), (1, "", second), *unusable]
+    tables = {
+        "web_visits": [(member, url, None, None, ts, None) for member, url, ts in visits],
+        "app_usage": [(*event, None) for event in events],
+    }
+    streams = [
+        stream_table(spark, write_tables(tmp_path / name, {name: rows}), name)
+        for name, rows in tables.items()
+    ]
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        query = engagement.keep_daily_engagement(*streams, tmp_path / "output")
+    query.awaitTermination()
+
+    stored = engagement.DAILY_ENGAGEMENT.read(Store(spark, tmp_path / "output"))
+    assert_rows(stored, [(first.date(), 26, 1, 2), (second.date(), 0, 2, 1)])
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(visits) + len(events)
+
+
 def test_outreach_lists(spark, tmp_path):
     def start(scores, folder):
         members = frame(spark, TABLES["members"], "members")
