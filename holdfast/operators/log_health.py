log_quality_report: hold less per task while finding repeats

Symptom: On large web logs the search for repeated rows spilled to disk on both sides of its shuffle.
Evidence: Nearly every visit is its own group (4,008,336 of 4,060,000 left the scan), each keyed by its whole URL, title and description, and the number of shuffle tasks did not follow the data.
Fix: Key a visit by one SHA-256 digest of its texts, and compute the report at once in splits of at most 16 MB with at least as many shuffle partitions. Copies still merge before the shuffle. On a cluster the report now needs the shared checkpoint folder.
Effect: at 1 GB of input CPU 591 -> 542 s, shuffle 4.26 -> 3.00 GB, spill 2.88 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 885 -> 218 MB; at 6 GB of input CPU 2620 -> 1971 s, shuffle 25.81 -> 18.55 GB, spill 18.02 -> 0.00 GB, read 5.57 -> 5.57 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 885 -> 319 MB; with hot keys, at 1 GB of input CPU 649 -> 469 s, shuffle 3.93 -> 2.85 GB, spill 2.51 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 885 -> 218 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.shaping import named
 from holdfast.operators.frames import stack
 from holdfast.operators.totals import identified
+from holdfast.session import materialize, small_tasks
 from holdfast.sources.tables import LOGS, Logs
 
 _ROW_COUNT_NAMES = {"web_visits": "web_rows", "app_usage": "app_rows", "claims": "claim_rows"}
@@ -15,6 +16,9 @@ _ROW_COUNT_NAMES = {"web_visits": "web_rows", "app_usage": "app_rows", "claims":
 # Longer texts travel through the search for repeated rows as a SHA-256 digest.
 _LONGEST_SHUFFLED_TEXT = 256
 
+# In that search a task holds nearly every row that it is given, at many times its packed size.
+_PACKED_BYTES_PER_TASK = 16 * 2**20
+
 
 def activity_spans(logs: Logs) -> DataFrame:
     """Per log and id: the counted rows, and the first and last time of any row."""
@@ -77,14 +81,20 @@ def unknown_member_activity(members: DataFrame, logs: Logs) -> DataFrame:
 
 
 def quality_report(members: DataFrame, logs: Logs) -> DataFrame:
-    """One row per log: how many rows are incomplete, repeated or of unknown ids, and how late."""
+    """One row per log: how many rows are incomplete, repeated or of unknown ids, and how late.
+
+    The report is computed at once, so that the number of its tasks can follow the size of the logs.
+    """
     listed = identified(members).select("member_id").distinct().withColumn("listed", F.lit(True))
-    return stack(*(_log_quality(name, log, listed) for name, log in logs.items()))
+    report = stack(*(_log_quality(name, log, listed) for name, log in logs.items()))
+    with small_tasks(members.sparkSession, logs.values(), _PACKED_BYTES_PER_TASK):
+        return materialize(report)
 
 
 def _log_quality(name: str, log: DataFrame, listed: DataFrame) -> DataFrame:
     """Scan a log once and fold it in three steps: into different rows, into ids, into one row."""
     value, time = F.col(LOGS[name].value), F.col(LOGS[name].time)
+    log = _with_texts_as_one(log, LOGS[name].value)
     content = [
         (_comparable(F.col(column)) if kind == "string" else F.col(column)).alias(column)
         for column, kind in log.dtypes
@@ -122,6 +132,20 @@ def _log_quality(name: str, log: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts_as_one(log: DataFrame, value: str) -> DataFrame:
+    """Replace several texts by one SHA-256 digest. Of `value`, only whether it is null remains."""
+    texts = [column for column, kind in log.drop("member_id").dtypes if kind == "string"]
+    if len(texts) < 2:
+        return log
+    # The lengths tell null from empty text, and where one text ends and the next begins.
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
+    return log.select(
+        *log.drop(*texts).columns,
+        F.when(F.col(value).isNotNull(), True).alias(value),
+        F.unhex(F.sha2(F.concat_ws(" ", *lengths, *texts), 256)).alias("texts"),
+    )
+
+
 def _comparable(text: Column) -> Column:
     """Short text as it is. Long text as a digest, padded so that no short text can equal it."""
     digest = F.rpad(F.sha2(text, 256), _LONGEST_SHUFFLED_TEXT + 1, " ")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 16 * 2**20
 
+# How much of the files, and how much of a shuffle's small partitions, Spark puts into one task.
+_TASK_SIZES = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # Per session and option: its original value, then the value of each open `session_options` block.
 _OPEN_BLOCKS: dict[tuple[SparkSession, str], dict[object, str | int | None]] = {}
 _OPTIONS_LOCK = Lock()
@@ -110,6 +113,21 @@ def _close_block(spark: SparkSession, key: str, block: object) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, tables: Iterable[DataFrame], max_bytes: int) -> Iterator[None]:
+    """Size the tasks of a block's actions by `max_bytes`, unless the session's are smaller.
+
+    Shuffles get at least as many partitions as the largest of the stored `tables` then has splits.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(in_bytes(spark.conf.get(key)), max_bytes) for key in _TASK_SIZES}
+    with session_options(spark, sizes):
+        splits = [table.rdd.getNumPartitions() for table in tables]
+        partitions = max([shuffle_partitions(spark), *splits])
+        with session_options(spark, {"spark.sql.shuffle.partitions": partitions}):
+            yield
+
+
 def in_parallel[T](
     spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8
 ) -> list[T]:
