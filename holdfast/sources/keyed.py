@@ -20,16 +20,28 @@ def in_key_order(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartitionByRange(key).sortWithinPartitions(key)
 
 
-def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+class BatchKeys:
+    """The different keys of a batch, found once however many tables are searched for them.
+
+    A rough `expected` number saves the attempt to list too many. No result depends on it.
+    """
+
+    def __init__(self, batch: DataFrame, key: str, expected: int = 0) -> None:
+        keys = batch.select(key).distinct()
+        first = keys.take(MAX_PUSHED_KEYS + 1) if expected <= MAX_PUSHED_KEYS else None
+        self.few = first is not None and len(first) <= MAX_PUSHED_KEYS
+        self.found = [row[0] for row in first] if self.few else broadcast_if_small(keys)
+
+
+def rows_with_keys(stored: DataFrame, batch: DataFrame | BatchKeys, key: str) -> DataFrame:
     """The stored rows whose key occurs in a batch, picked out before anything is shuffled.
 
     Few keys become a filter of the scan. More are broadcast if they measure small enough.
     """
-    keys = batch.select(key).distinct()
-    listed = [row[0] for row in keys.take(MAX_PUSHED_KEYS + 1)]
-    if len(listed) <= MAX_PUSHED_KEYS:
-        return stored.where(F.col(key).isin(listed))
-    return stored.join(broadcast_if_small(keys), key, "left_semi")
+    keys = batch if isinstance(batch, BatchKeys) else BatchKeys(batch, key)
+    if keys.few:
+        return stored.where(F.col(key).isin(keys.found))
+    return stored.join(keys.found, key, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -52,7 +64,7 @@ class KeyedTable:
             lambda all_rows: in_key_order(self._winners(all_rows), self.key),
         )
 
-    def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, store: Store, keys: DataFrame | BatchKeys | None = None) -> DataFrame:
         """The current rows, of all keys or of those that occur in `keys`."""
         rows = store.read(self.name)
         if keys is not None:

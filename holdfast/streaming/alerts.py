@@ -16,7 +16,7 @@ from holdfast.operators.silences import (
     spells,
     stretches,
 )
-from holdfast.sources.keyed import KeyedTable, in_key_order, rows_with_keys
+from holdfast.sources.keyed import BatchKeys, KeyedTable, in_key_order, rows_with_keys
 from holdfast.sources.store import Change, Store
 from holdfast.streaming.sink import start_stream
 
@@ -65,15 +65,19 @@ def _update(change: Change, members: DataFrame, times: DataFrame) -> None:
     arrived = change.intermediate(stretches(times, days))
     old_clock = time_literal(store.notes.get("clock"))
     latest = F.greatest(F.max("last"), old_clock).cast("string")
-    change.notes["clock"] = arrived.agg(latest).first()[0]
+    change.notes["clock"], arrivals = arrived.agg(latest, F.count("*")).first()
     clock = time_literal(change.notes["clock"])
 
-    active = arrived.join(rows_with_keys(members, arrived, "member_id"), "member_id")
+    affected = arrived
     if _SILENCES.name in store:
         last_seen = F.col("last_seen")
         overtaken = is_recent(last_seen, old_clock, days) & ~is_recent(last_seen, clock, days)
         affected = stack(arrived, store.read(_SILENCES.name).where(overtaken).select("member_id"))
-        stored = _SILENCES.read(store, keys=affected)
+    keys = BatchKeys(affected, "member_id", expected=arrivals)
+
+    active = arrived.join(rows_with_keys(members, keys, "member_id"), "member_id")
+    if _SILENCES.name in store:
+        stored = _SILENCES.read(store, keys=keys)
         active = stack(active, stored.select("member_id", F.inline("spells")))
 
     in_order = F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spells")

@@ -15,9 +15,10 @@ from holdfast.plans.modelling import publish_model
 from holdfast.queries import features_sql
 from holdfast.session import session_options
 from holdfast.settings import FeatureSettings, FileSettings, Logistic, Settings
+from holdfast.sources import keyed
 from holdfast.sources.store import Store
 from holdfast.sources.tables import read_logs, read_table, stream_table
-from holdfast.streaming import engagement, features, landing, results_sql, risk
+from holdfast.streaming import alerts, engagement, features, landing, results_sql, risk
 from tests.building import awkward_tables, frame, write_files, write_tables, zipped
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -116,6 +117,47 @@ def test_daily_engagement_reads_each_row_once_and_still_counts_repeats(spark, tm
     assert sum(batch.numInputRows for batch in query.recentProgress) == len(visits) + len(events)
 
 
+@pytest.mark.parametrize("pushed_keys", [5, keyed.MAX_PUSHED_KEYS])
+def test_silence_alerts_search_a_batch_once_for_its_keys(spark, tmp_path, monkeypatch, pushed_keys):
+    members, searches = frame(spark, TABLES["members"], "members"), []
+
+    def recorded(action):
+        def run(rows):
+            if any("/scratch-" in file for file in rows.inputFiles()):
+                searches.append(action)
+            return action(rows)
+
+        return run
+
+    def start(visits, events, folder):
+        return alerts.keep_silence_alerts(visits, events, members, folder)
+
+    monkeypatch.setattr(keyed, "MAX_PUSHED_KEYS", pushed_keys)
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(type(members), name, recorded(getattr(type(members), name)))
+    for store, so_far in replay(spark, tmp_path, start, "web_visits", "app_usage"):
+        assert_matches_sql(alerts.read_alerts(store), results_sql.SILENCE_ALERTS_SQL, so_far)
+        # Each update adds a part, after one search for the clock and one for the keys.
+        assert len(searches) == 2 * len(store.paths("silences"))
+
+
+def test_a_batch_without_activity_leaves_the_clock_and_the_alerts_as_they_are(spark, tmp_path):
+    members = frame(spark, [(1, None, None, None)], "members")
+    since, clock = datetime(2025, 1, 1), datetime(2025, 2, 1, microsecond=1)
+    write_tables(tmp_path / "web_visits", {"web_visits": []})
+
+    def alerts_after(batch, *events):
+        write_tables(tmp_path / "app_usage" / batch, {"app_usage": events})
+        streams = [stream_table(spark, str(tmp_path / n), n) for n in ("web_visits", "app_usage")]
+        alerts.keep_silence_alerts(*streams, members, tmp_path / "output").awaitTermination()
+        return alerts.read_alerts(Store(spark, tmp_path / "output"))
+
+    silent = [(1, since, None, 31)]
+    assert_rows(alerts_after("a"), [])
+    assert_rows(alerts_after("b", (1, "", since, None), (None, "", clock, None)), silent)
+    assert_rows(alerts_after("c", (1, None, clock, None), (1, "", None, None)), silent)
+
+
 def test_outreach_lists(spark, tmp_path):
     def start(scores, folder):
         members = frame(spark, TABLES["members"], "members")
